@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from millrace.operators.dedup import latest_per_key
-from millrace.operators.logistic import LogisticModel
+from millrace.operators.logistic import LogisticModel, fit, indicator_terms
+from millrace.session import checkpointed
 
 MODEL_INPUTS = ["event_id", "desk", "quantity", "venue", "status", "event_timestamp"]
 ALERT_SCORE = 0.5
@@ -16,15 +17,18 @@ TERMS = {
     "night": "if(hour(event_timestamp) NOT BETWEEN 6 AND 20, 1, 0)",
 }
 DEPLOYED_MODEL = LogisticModel(TERMS, {"intercept": -6.0, "size": 0.5, "otc": 1.2, "amend": 1.0, "night": 1.5})
-
-# The challenger may also learn that size weighs more off the exchanges, and that commodities draw reviews.
-CHALLENGER_TERMS = TERMS | {
-    "otc_size": f"{TERMS['otc']} * {TERMS['size']}",
-    "commodities": "if(desk IN ('energy', 'metals', 'softs'), 1, 0)",
-}
+# The busiest desks get a weight of their own in the challenger; all others share the intercept.
+CHALLENGER_DESKS = 16
 
 
 def labelled_events(events: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each reviewed event once, with `flagged` from its last decided review."""
     verdicts = latest_per_key(reviews.dropna(subset="flagged"), ["event_id"], ["reviewed_at", "review_id"])
     return events.select(*MODEL_INPUTS).join(verdicts.select("event_id", "flagged"), "event_id").distinct()
+
+
+def fit_challenger(examples: DataFrame) -> LogisticModel:
+    """A model that may also learn each desk's own risk, and whether size weighs more off the exchanges."""
+    examples = checkpointed(examples)
+    terms = TERMS | {"otc_size": f"{TERMS['otc']} * {TERMS['size']}"}
+    return fit(examples, terms | indicator_terms(examples, "desk", CHALLENGER_DESKS), "flagged")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import total
 from millrace.operators import expectations
-from millrace.operators.dedup import latest_per_key
 from millrace.operators.expectations import Suite
 
 SUPPORTED_CURRENCIES = ["USD", "EUR", "GBP", "JPY", "CHF", "CAD"]
@@ -35,10 +34,14 @@ def market_risk_suite(now: datetime) -> Suite:
 
 def latest_valuations(positions: DataFrame) -> DataFrame:
     """Each trade's latest valuation by event time, with how many it has had."""
-    columns = ["trade_id", "position_id", "event_timestamp", "feed", "position_value", "currency"]
-    valuations = positions.dropna(subset="trade_id").groupBy(*columns).agg(F.count("*").alias("copies"))
-    counts = F.count("*").alias("valuations"), F.sum("copies").alias("raw_rows")
-    return latest_per_key(valuations, ["trade_id"], VALUATION_ORDER, *counts).drop("copies")
+    columns = ["position_id", "event_timestamp", "feed", "position_value", "currency"]
+    valuations = positions.dropna(subset="trade_id").groupBy("trade_id", *columns).count()
+    trades = valuations.groupBy("trade_id").agg(
+        F.max_by(F.struct(*columns), F.struct(*VALUATION_ORDER)).alias("latest"),
+        F.count("*").alias("valuations"),
+        F.sum("count").alias("raw_rows"),
+    )
+    return trades.select("trade_id", "latest.*", "valuations", "raw_rows")
 
 
 def exposure(positions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.domain.quotes import closing_marks
 from millrace.functions import payloads
-from millrace.functions.columns import MONEY, money_total, total
+from millrace.functions.columns import MONEY, all_present, money_total, total
 from millrace.operators.cdc import with_state_at
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.incremental import Rollup
@@ -53,12 +53,11 @@ MESSAGE_MEMBERS = {
 
 def keyed(events: DataFrame) -> DataFrame:
     """The events that name their trade in full."""
-    return events.dropna(subset=KEY)
+    return events.where(all_present(KEY))
 
 
-def current(events: DataFrame, *columns: str) -> DataFrame:
-    """One row per trade, from its last event. Naming `columns` keeps the others out of the shuffle."""
-    events = events.select(*KEY, *ARRIVAL, *columns) if columns else events
+def current(events: DataFrame) -> DataFrame:
+    """One row per trade, from its last event."""
     return latest_per_key(keyed(events), KEY, ARRIVAL)
 
 

@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM; none needs a Python worker."""
+"""Column expressions. All but the Avro encoder run inside the JVM."""

@@ -1,93 +1,92 @@
-"""The schema registry's wire format as a column expression: a zero byte, the schema id, an Avro record.
+"""The schema registry's wire format: a zero byte, the schema id, then the record in Avro binary encoding.
 
-Spark's `to_avro` takes one fixed schema and an extra jar. This takes the schema from the row, so
-messages of all topics are encoded in one pass.
+Spark's `to_avro` needs an extra jar and one fixed schema, and SQL has no access to the bits of a double.
+So this is an Arrow UDF. It takes the schema from the row, and one pass encodes messages of all topics.
 """
 
+import json
+import math
+import struct
+import sys
+from decimal import Decimal
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from millrace.functions import payloads
-from millrace.functions.record_schema import value_or_default
-
-
-def wire_format(schema_id: Column, fields: Column, members: Column, payload: Column) -> Column:
-    """Encode a payload that conforms to `fields`; `members` is its parsed form and `payload` its text."""
-
-    def append(encoded: Column, field: Column) -> Column:
-        return F.concat(encoded, _field_bytes(field, value_or_default(members, field), payload))
+# The encoder travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    return F.aggregate(fields, F.concat(F.lit(b"\x00"), _big_endian(schema_id, 4)), append)
+# A nullable value starts with the encoded index of its branch in `["null", base type]`.
+NULL_BRANCH = b"\x00"
+VALUE_BRANCH = b"\x02"
 
 
-def _field_bytes(field: Column, value: Column, payload: Column) -> Column:
-    base_type = field["base_type"]
-    text = value.try_cast("string").cast("binary")
-    number = value.try_cast("double")
-    # A variant holds -0.0 as a decimal without sign, so the sign of a zero is looked up in the text.
-    written = F.map_entries(F.from_json(payload, "map<string,string>"))
-    spelling = F.try_element_at(F.filter(written, lambda member: member["key"] == field["name"]), F.lit(-1))
-    negative = F.when(number == 0, spelling["value"].startswith("-")).otherwise(number < 0)
-    body = (
-        F.when(base_type == "string", F.concat(_varint(F.octet_length(text).cast("bigint")), text))
-        .when(base_type == "double", _ieee_754(number, negative, exponent_bits=11, fraction_bits=52))
-        .when(base_type == "float", _ieee_754(value.try_cast("float"), negative, 8, 23))
-        .when(base_type == "boolean", _big_endian(value.try_cast("boolean").cast("bigint"), 1))
-        .otherwise(_varint(value.try_cast("bigint")))
-    )
-    # A union starts with the zigzag index of its branch: 0 for null, 2 for the base type.
-    return (
-        F.when(payloads.is_missing(value), F.lit(b"\x00"))
-        .otherwise(F.concat(F.when(field["nullable"], F.lit(b"\x02")).otherwise(F.lit(b"")), body))
-    )
+def wire_format(schema_id: Column | str, schema_text: Column | str, payload: Column | str) -> Column:
+    """Encode JSON text that conforms to its schema. A null payload gives null."""
+    return F.arrow_udf(_encode_batch, BinaryType())(schema_id, schema_text, payload)
 
 
-def _let(value: Column, use) -> Column:
-    """`use(value)` with `value` computed once, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _encode_batch(schema_ids: pa.Array, schema_texts: pa.Array, payloads: pa.Array) -> pa.Array:
+    schemas = schema_texts.dictionary_encode()
+    fields = [json.loads(text, parse_float=str)["fields"] for text in schemas.dictionary.to_pylist()]
+    messages = [
+        payload and _message(schema_id, fields[schema], json.loads(payload, parse_float=str))
+        for schema_id, schema, payload in zip(schema_ids.to_pylist(), schemas.indices.to_pylist(), payloads.to_pylist())
+    ]
+    return pa.array(messages, pa.binary())
 
 
-def _big_endian(number: Column, size: int) -> Column:
-    """The low `size` bytes of a long."""
-    return F.substring(F.unhex(F.lpad(F.hex(number), 16, "0")), 9 - size, size)
+def _message(schema_id: int, fields: list[dict], members: dict) -> bytes:
+    parts = [struct.pack(">BI", 0, schema_id & 0xFFFFFFFF)]
+    for field in fields:
+        value, declared = members.get(field["name"], field.get("default")), field["type"]
+        if value is None:
+            parts.append(NULL_BRANCH)
+        elif isinstance(declared, list):
+            parts.append(VALUE_BRANCH + ENCODERS[declared[1]](value))
+        else:
+            parts.append(ENCODERS[declared](value))
+    return b"".join(parts)
 
 
-def _varint(number: Column) -> Column:
+def _varint(number: int) -> bytes:
     """Zigzag coding, then seven bits per byte from the low end, with the high bit set while more follow."""
-
-    def groups(zigzag: Column) -> Column:
-        def append(encoded: Column, shift: Column) -> Column:
-            rest = F.call_function("shiftrightunsigned", zigzag, shift)
-            more = F.when(F.shiftrightunsigned(rest, 7) != 0, 128).otherwise(0)
-            byte = _big_endian(rest.bitwiseAND(127) + more, 1)
-            return F.when(rest != 0, F.concat(encoded, byte)).otherwise(encoded)
-
-        several = F.aggregate(F.expr("sequence(0, 63, 7)"), F.lit(b""), append)
-        return F.when(zigzag.between(0, 127), F.char(zigzag).cast("binary")).otherwise(several)
-
-    return _let(F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63)), groups)
-
-
-def _ieee_754(number: Column, negative: Column, exponent_bits: int, fraction_bits: int) -> Column:
-    """The little-endian bytes of a float or double. Scaling by powers of two is exact, so they are too."""
-    size = (1 + exponent_bits + fraction_bits) // 8
-    bias = 2 ** (exponent_bits - 1) - 1
-
-    def magnitude_bits(magnitude: Column) -> Column:
-        guess = F.floor(F.log2(magnitude))
-        too_high = (F.pow(2.0, guess) > magnitude).cast("bigint")
-        too_low = (F.pow(2.0, guess + 1) <= magnitude).cast("bigint")
-
-        def pack(exponent: Column) -> Column:
-            # The significand's leading one carries into the exponent field; subnormals have none.
-            significand = (magnitude / F.pow(2.0, exponent - fraction_bits)).cast("bigint")
-            return F.shiftleft(exponent + (bias - 1), fraction_bits) + significand
-
-        finite = _let(F.greatest(guess - too_high + too_low, F.lit(1 - bias)), pack)
-        return F.when(magnitude == float("inf"), (2 * bias + 1) << fraction_bits).otherwise(finite)
-
-    sign = F.shiftleft(F.when(negative, 1).otherwise(0).cast("bigint"), 8 * size - 1)
-    bits = _let(F.abs(number.cast("double")), magnitude_bits).bitwiseOR(sign)
-    return _let(
-        _big_endian(bits, size), lambda big: F.concat(*[F.substring(big, at, 1) for at in range(size, 0, -1)])
-    )
+    rest, encoded = (number << 1) ^ (number >> 63), bytearray()
+    while rest > 0x7F:
+        encoded.append(rest & 0x7F | 0x80)
+        rest >>= 7
+    encoded.append(rest)
+    return bytes(encoded)
+
+
+def _string(text: str) -> bytes:
+    encoded = text.encode(errors="replace")
+    return _varint(len(encoded)) + encoded
+
+
+def _double(number: int | str) -> bytes:
+    return struct.pack("<d", float(number))
+
+
+def _float(number: int | str) -> bytes:
+    # Going through a double rounds twice. Taking its odd neighbour when it is inexact makes that harmless.
+    near = float(number)
+    if near and not _double(near)[0] & 1 and (exact := Decimal(number)) != near:
+        near = math.nextafter(near, math.inf if exact > near else -math.inf)
+    try:
+        return struct.pack("<f", near)
+    except OverflowError:
+        return struct.pack("<f", math.copysign(math.inf, near))
+
+
+ENCODERS = {
+    "string": _string,
+    "boolean": lambda flag: bytes([flag]),
+    "int": _varint,
+    "long": _varint,
+    "float": _float,
+    "double": _double,
+}

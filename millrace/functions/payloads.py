@@ -12,6 +12,17 @@ from millrace.functions.columns import as_column, is_finite
 JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MEMBERS_TYPE = "map<string,variant>"
+# The types that Spark gives to parsed JSON values, which differ within three letters, and their JSON kinds.
+JSON_KINDS = {
+    "ARRAY": "array",
+    "BIGINT": "number",
+    "BOOLEAN": "boolean",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "OBJECT": "object",
+    "STRING": "string",
+    "VOID": "null",
+}
 
 
 def with_members(rows: DataFrame, payload: Column | str, name: str = "members") -> DataFrame:
@@ -27,16 +38,15 @@ def with_members(rows: DataFrame, payload: Column | str, name: str = "members")
 def evaluated_once(value: Column) -> Column:
     """Keep an expensive column from being copied into every filter that mentions it.
 
-    Filters are pushed through projections by substitution, but not through a generator.
+    Filters are pushed through a projection by substitution, unless it depends on the task that runs it.
     """
-    return F.explode(F.array(value))
+    return F.when(F.spark_partition_id() >= 0, value)
 
 
 def kind(value: Column) -> Column:
     """'array', 'boolean', 'null', 'number', 'object' or 'string'; null for an absent member."""
-    kinds = "map('ARR', 'array', 'BOO', 'boolean', 'VOI', 'null', 'OBJ', 'object', 'STR', 'string', "
-    kinds += "'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"
-    return F.try_element_at(F.expr(kinds), F.substring(F.schema_of_variant(value), 1, 3))
+    kinds = ", ".join(f"'{spark_type[:3]}', '{name}'" for spark_type, name in JSON_KINDS.items())
+    return F.try_element_at(F.expr(f"map({kinds})"), F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def is_missing(value: Column) -> Column:

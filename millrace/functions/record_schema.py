@@ -76,11 +76,6 @@ def conforms(members: Column, fields: Column) -> Column:
     return members.isNotNull() & is_true(F.forall(fields, lambda field: satisfies(members, field)))
 
 
-def value_or_default(members: Column, field: Column) -> Column:
-    """The member named like the field, else the field's default. An explicit null stays null."""
-    return F.coalesce(members[field["name"]], field["default"])
-
-
 def field_named(fields: Column, name: Column) -> Column:
     """The field called `name`, or null."""
     return F.get(F.filter(fields, lambda field: field["name"] == name), 0)

@@ -39,7 +39,8 @@ def hourly_profile(observations: DataFrame) -> DataFrame:
     spread_out = hours.withColumn("until", until).withColumn("hour", each_hour("hour_start", "until"))
     active = F.col("hour") == F.col("hour_start")
     measures = [F.when(active, F.col(name)).alias(name) for name in hours.columns[len(FEED) + 1 :]]
-    return spread_out.select(*FEED, F.col("hour").alias("hour_start"), *measures).fillna(0, ["row_count", "faulty_rows"])
+    profile = spread_out.select(*FEED, F.col("hour").alias("hour_start"), *measures)
+    return profile.fillna(0, ["row_count", "faulty_rows"])
 
 
 def score_hours(profile: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import first_where, is_true, or_zero
 from millrace.functions.times import HOUR, each_hour, instant, start_of
+from millrace.session import broadcast_if_small, materialized
 from millrace.sources.topics import ADDRESS, PARTITION
 
 SUBSCRIPTION = ["consumer_group", "cluster_id", "topic"]
@@ -65,16 +66,17 @@ def health(records: DataFrame, commits: DataFrame, now: datetime, patience: time
     A group is ok while no unread record is older than `patience`, and stalled if its last commit is too.
     """
     subscriptions = commits.groupBy(*SUBSCRIPTION).agg(F.max("committed_at").alias("last_commit_at"))
-    partitions = subscriptions.select(*SUBSCRIPTION).join(records.select(*PARTITION).distinct(), ["cluster_id", "topic"])
-    cursors = partitions.join(_cursors(commits).drop("last_commit_at"), CURSOR, "left")
+    logs = records.select(*PARTITION).distinct()
+    partitions = subscriptions.select(*SUBSCRIPTION).join(logs, ["cluster_id", "topic"])
+    cursors = materialized(partitions.join(_cursors(commits).drop("last_commit_at"), CURSOR, "left"))
     unread = F.col("committed_offset").isNull() | (F.col("log_offset") >= F.col("committed_offset"))
     # Most records have been read by every group; they are dropped before anything is shuffled.
     slowest = cursors.groupBy(*PARTITION).agg(F.min(F.struct("committed_offset")).alias("slowest"))
-    backlog = records.join(slowest.select(*PARTITION, "slowest.*"), PARTITION).where(unread)
+    backlog = records.join(broadcast_if_small(slowest.select(*PARTITION, "slowest.*")), PARTITION).where(unread)
     pending = (
         backlog.select(*ADDRESS, "appended_at")
         .distinct()
-        .join(cursors, PARTITION)
+        .join(broadcast_if_small(cursors), PARTITION)
         .where(unread)
         .groupBy(*SUBSCRIPTION)
         .agg(F.count("*").alias("pending_records"), F.min("appended_at").alias("oldest_pending_at"))

@@ -9,7 +9,7 @@ from millrace.functions.record_schema import conforms
 from millrace.functions.times import start_of
 from millrace.operators.merge import append_new
 from millrace.operators.registry import with_topic_schema
-from millrace.session import cached
+from millrace.session import cached, concurrently
 from millrace.sources.topics import HEADERS_TYPE
 from millrace.sources.versioned import VersionedTable
 
@@ -114,5 +114,9 @@ def replay(letters: DataFrame, submissions: DataFrame, log: VersionedTable, park
             F.lit(None).cast("int").alias("partition"),
             *LETTER_ADDRESS,
         )
-        append_new(log, messages, LETTER_ADDRESS)
-        append_new(parked, judged.where("outcome <> 'replayed'").drop("message_key", "payload"), LETTER_ADDRESS)
+        others = judged.where("outcome <> 'replayed'").drop("message_key", "payload")
+        concurrently(
+            letters.sparkSession,
+            lambda: append_new(log, messages, LETTER_ADDRESS),
+            lambda: append_new(parked, others, LETTER_ADDRESS),
+        )

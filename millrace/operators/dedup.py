@@ -1,25 +1,21 @@
-"""One row per key. Both operators are aggregations, so a hot key shrinks in every task before the shuffle."""
+"""One row per key. In both operators a hot key shrinks to one row per task before the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import quoted
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *also: Column
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's whole row with the greatest `order_by`, in which null ranks lowest.
 
-    `also` takes further named aggregates over all rows of the key.
+    Spark plans a filter on the first rank as a group limit on both sides of the shuffle.
     """
-    rest = ", ".join(quoted(name) for name in rows.columns if name not in keys)
-    winner = F.expr(f"max_by(struct({rest}), struct({', '.join(map(quoted, order_by))})) AS _winner")
-    grouped = rows.groupBy(*map(quoted, keys)).agg(winner, *also)
-    columns = [quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns]
-    return grouped.selectExpr(*columns, *map(quoted, grouped.columns[len(keys) + 1 :]))
+    newest_first = ", ".join(f"{quoted(name)} DESC NULLS LAST" for name in order_by)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {newest_first})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from millrace.errors import SchemaRefused
 from millrace.functions.columns import comma_list, first_where, non_empty, or_zero
 from millrace.operators.medallion import append_bronze
 from millrace.operators.merge import append_new
-from millrace.session import cached
+from millrace.session import cached, concurrently
 from millrace.sources import staged_text
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.versioned import VersionedTable
@@ -46,7 +46,7 @@ class BulkLoader:
 
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[CellRule]):
         self.rules = rules
-        self.rows = VersionedTable(spark, f"{folder}/rows")
+        self.rows = VersionedTable(spark, f"{folder}/rows", optimize_write=False)
         self.rejects = VersionedTable(spark, f"{folder}/rejects")
         self.history = VersionedTable(spark, f"{folder}/history")
 
@@ -57,8 +57,12 @@ class BulkLoader:
             files = staged.join(unseen, "file_id", "semi").select("file_id", "file_text")
             with cached(self._typed_lines(files)) as lines:
                 good = lines.where("reason IS NULL").drop("reason", "line")
-                append_new(self.rows, good, ["file_id"])
-                append_new(self.rejects, lines.dropna(subset="reason").select("file_id", "line_no", "reason", "line"), ["file_id"])
+                bad = lines.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line")
+                concurrently(
+                    staged.sparkSession,
+                    lambda: append_new(self.rows, good, ["file_id"]),
+                    lambda: append_new(self.rejects, bad, ["file_id"]),
+                )
                 counts = lines.groupBy("file_id").agg(
                     F.count_if(F.isnull("reason")).alias("rows_loaded"), F.count("reason").alias("rows_rejected")
                 )
@@ -103,16 +107,21 @@ def append_declared(
     """
     declared = F.lit(list(columns))
     extra = F.array_except("header", declared)
-    files = staged_text.with_header(staged).withColumn("accepted", staged_text.has_usable_header() & (F.size(extra) == 0))
+    accepted = staged_text.has_usable_header() & (F.size(extra) == 0)
+    files = staged_text.with_header(staged).withColumn("accepted", accepted)
     lines = staged_text.data_lines(files.where("accepted").select("file_id", "file_name", "header", "file_text"))
-    set_aside.append(lines.where("NOT complete").select("file_id", "file_name", "line_no", "line"), stamp)
+    ragged = lines.where("NOT complete").select("file_id", "file_name", "line_no", "line")
     rows = lines.where("complete").select(
         *[staged_text.cell(name).alias(name) for name in columns],
         F.col("file_id").alias("_file_id"),
         F.col("file_name").alias("_source_file"),
     )
     schema = StructType([*(StructField(name, StringType()) for name in columns), rows.schema["_file_id"]])
-    version = append_bronze(bronze, rows, stamp, schema).version
+    _, version = concurrently(
+        staged.sparkSession,
+        lambda: set_aside.append(ragged, stamp),
+        lambda: append_bronze(bronze, rows, stamp, schema).version,
+    )
 
     appended = bronze.changes(version, version).groupBy(F.col("_file_id").alias("file_id")).count()
     verdicts = files.select(

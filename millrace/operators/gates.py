@@ -10,7 +10,7 @@ from millrace.functions.columns import MONEY, all_present, money_total, same_key
 from millrace.operators import expectations
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.expectations import Suite
-from millrace.session import checkpointed
+from millrace.session import broadcast_if_small, checkpointed, concurrently, materialized
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.versioned import VersionedTable
 
@@ -34,8 +34,10 @@ def split_rows(
 ) -> None:
     """Append passing rows to `clean`, and the others to `quarantine` with their `failed_rules`."""
     passes = expectations.passes(suite)
-    quarantine.append(rows.where(~passes).withColumn("failed_rules", expectations.failed_rules(suite)), stamp)
-    clean.append(rows.where(passes), stamp)
+    failing = rows.where(~passes).withColumn("failed_rules", expectations.failed_rules(suite))
+    concurrently(
+        rows.sparkSession, lambda: quarantine.append(failing, stamp), lambda: clean.append(rows.where(passes), stamp)
+    )
 
 
 def load_deliveries(
@@ -52,11 +54,15 @@ def load_deliveries(
     """
     failing = F.count_if(~expectations.passes(suite))
     verdicts = rows.groupBy(*delivery).agg(F.count("*").alias("offered_rows"), failing.alias("failed_rows"))
-    verdicts = checkpointed(verdicts.withColumn("admitted", F.col("failed_rows") == 0)).alias("verdict")
-    judged = rows.alias("row").join(verdicts, same_key("row", "verdict", delivery, null_safe=True))
-    refused = judged.where("NOT admitted").select("row.*")
-    held.append(refused.withColumn("failed_rules", expectations.failed_rules(suite)), stamp)
-    version = target.append(judged.where("admitted").select("row.*"), stamp).version
+    verdicts = materialized(verdicts.withColumn("admitted", F.col("failed_rows") == 0)).alias("verdict")
+    refusals = broadcast_if_small(verdicts.where("NOT admitted"))
+    offered, belongs = rows.alias("offered"), same_key("offered", "verdict", delivery, null_safe=True)
+    refused = offered.join(refusals, belongs, "semi").withColumn("failed_rules", expectations.failed_rules(suite))
+    _, version = concurrently(
+        rows.sparkSession,
+        lambda: held.append(refused, stamp),
+        lambda: target.append(offered.join(refusals, belongs, "anti"), stamp).version,
+    )
 
     stored = target.changes(version, version).groupBy(*delivery)
     stored = stored.agg(F.count("*").alias("loaded_rows"), failing.alias("loaded_failures")).alias("stored")
@@ -82,7 +88,7 @@ def reconcile_load(
     `stored`. The first three are worked out from the source alone, so a row lost on the way shows.
     """
     narrow = source.select(*dict.fromkeys([row_id, *keys, *order_by]), date.alias("date"), amount.alias("amount"))
-    events = checkpointed(narrow.groupBy(*narrow.columns).count())
+    events = materialized(narrow.groupBy(*narrow.columns).count())
     keyed = all_present(keys)
     offered = events.groupBy("date").agg(
         F.sum("count").alias("source_rows"),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.merge import Reach
+from millrace.operators.reach import Reach
 from millrace.session import cached
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.versioned import CHANGE_TYPE, VersionedTable

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, AtomicType, VariantType
 
 from millrace.functions.columns import quoted
 from millrace.session import local_rows
-from millrace.sources.commits import Commit, Segment, Stamp
+from millrace.sources.commits import Commit, Segment, Stamp, partition_texts
 from millrace.sources.versioned import CHANGE_TYPE, VersionedTable
 
 TARGET_FILE_BYTES = 128 << 20
@@ -37,13 +37,14 @@ def z_ordered(
         placed = rows.withColumn("_z", F.col(quoted(columns[0])))
     else:
         bits = min(math.ceil(CURVE_BITS / len(columns)), MAX_BITS_PER_COLUMN)
-        ranks = _quantile_ranks(rows, columns, row_count, bits)
+        ranks = [f"_rank{place}" for place in range(len(columns))]
         interleaved = " + ".join(
             f"shiftleft(bigint(bit_get({rank}, {bit})), {bit * len(ranks) + place})"
             for place, rank in enumerate(reversed(ranks))
             for bit in range(bits)
         )
-        placed = rows.withColumns(ranks).selectExpr("*", f"{interleaved} AS _z").drop(*ranks)
+        ranked = _with_quantile_ranks(rows, dict(zip(ranks, columns)), row_count, bits)
+        placed = ranked.selectExpr("*", f"{interleaved} AS _z").drop(*ranks)
     plain = [f for f in rows.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
     order = [*map(quoted, partition_by), "_z"]
     spread = [*order, F.xxhash64(*[quoted(field.name) for field in plain])]
@@ -51,28 +52,30 @@ def z_ordered(
     return ranged.sortWithinPartitions(*order).drop("_z")
 
 
-def _quantile_ranks(rows: DataFrame, columns: Sequence[str], row_count: int, bits: int) -> dict[str, Column]:
-    """Per column, the number of the quantile that a value falls in. Nulls rank 0.
+def _with_quantile_ranks(rows: DataFrame, ranks: Mapping[str, str], row_count: int, bits: int) -> DataFrame:
+    """Add each of `ranks`: the number of the quantile that its column's value falls in. Nulls rank 0.
 
     The quantiles come from a sample of fixed size. It shapes the layout and never affects the rows.
     """
     sample = rows.sample(min(1.0, QUANTILE_SAMPLE_ROWS / max(row_count, 1)), seed=0)
-    ordered = sample.agg(*[F.sort_array(F.collect_list(quoted(name))).alias(name) for name in columns])
-    cuts = ordered.selectExpr(
-        *[
-            f"to_json(transform(sequence(0, {2**bits - 1}), n -> get({name}, n * size({name}) >> {bits})))"
-            for name in map(quoted, columns)
-        ]
+    ordered = sample.agg(*[F.sort_array(F.collect_list(quoted(name))).alias(rank) for rank, name in ranks.items()])
+    quantiles = ordered.selectExpr(
+        *[f"to_json(transform(sequence(0, {2**bits - 1}), n -> get({r}, n * size({r}) >> {bits})))" for r in ranks]
     ).first()
-    halves = F.lit([2**bit for bit in reversed(range(bits))])
+    bounds = {
+        rank: F.from_json(F.lit(text), ArrayType(rows.schema[ranks[rank]].dataType))
+        for rank, text in zip(ranks, quantiles)
+    }
 
-    def binary_search(name: str, cuts_json: str) -> Column:
-        value, bounds = F.col(quoted(name)), F.from_json(F.lit(cuts_json), ArrayType(rows.schema[name].dataType))
-        return F.aggregate(
-            halves, F.lit(0), lambda rank, half: F.when(value >= bounds[rank + half], rank + half).otherwise(rank)
-        )
+    def narrowed(rank: str, step: int) -> Column:
+        probe = F.expr(f"{rank} + {step}")
+        return F.when(F.col(quoted(ranks[rank])) >= bounds[rank][probe], probe).otherwise(F.col(rank))
 
-    return {f"_rank{place}": binary_search(name, cuts[place]) for place, name in enumerate(columns)}
+    # A binary search with one projection per step, which unlike a fold is compiled.
+    rows = rows.withColumns(dict.fromkeys(ranks, F.lit(0)))
+    for bit in reversed(range(bits)):
+        rows = rows.withColumns({rank: narrowed(rank, 2**bit) for rank in ranks})
+    return rows
 
 
 def cluster(
@@ -92,38 +95,38 @@ def cluster(
 def compact(
     table: VersionedTable,
     min_surplus_files: int = 1,
+    small_file_bytes: int = TARGET_FILE_BYTES // 2,
     target_file_bytes: int = TARGET_FILE_BYTES,
     stamp: Stamp = Stamp(),
 ) -> Commit:
     """Fold small files into large ones, as a new version with the same rows.
 
-    Segments whose files already average half the target stay. A partition is rewritten only if that
-    saves `min_surplus_files`; if none is, no version is made.
+    Segments whose files average `small_file_bytes` stay, and so do clustered ones. A partition is
+    rewritten only if that saves `min_surplus_files`; if none is, no version is made.
     """
     base = table.resolve()
     small = defaultdict(list)
     for segment in base.segments:
-        if segment.size < segment.files * target_file_bytes / 2 and not (segment.packed and segment.files > 1):
+        if segment.size < segment.files * small_file_bytes and not (segment.packed and segment.files > 1):
             small[segment.partition(base.partition_by)].append(segment)
-    needed = {
-        partition: files
-        for partition, segments in small.items()
-        if sum(s.files for s in segments) - (files := _files_needed(segments, target_file_bytes))
-        >= min_surplus_files
-    }
-    if not needed:
+
+    chosen, plan, tasks = [], [], 0
+    for partition, segments in small.items():
+        files = _files_needed(segments, target_file_bytes)
+        if sum(segment.files for segment in segments) - files >= min_surplus_files:
+            chosen += segments
+            plan.append({"_partition": list(partition), "_first_task": tasks, "_files": files})
+            tasks += files
+    if not chosen:
         return base
 
-    chosen = [segment for partition in needed for segment in small[partition]]
-    values = ", ".join(f"coalesce(string({quoted(name)}), '')" for name in base.partition_by)
-    rows = table.scan(chosen, base.schema).selectExpr(
-        "*", f"cast(array({values}) AS array<string>) AS _partition", "xxhash64(_metadata.file_path) AS _file"
-    )
     # One row per rewritten partition, taken from the commit record: small enough to broadcast.
-    plan = [{"_partition": list(partition), "_files": files} for partition, files in needed.items()]
-    plan = F.broadcast(local_rows(table.spark, plan, "_partition array<string>, _files int"))
-    binned = rows.join(plan, "_partition").repartition(sum(needed.values()), "_partition", F.pmod("_file", "_files"))
-    rows = binned.drop("_partition", "_file", "_files")
+    plan = F.broadcast(local_rows(table.spark, plan, "_partition array<string>, _first_task int, _files int"))
+    rows = table.scan(chosen, base.schema).withColumns(
+        {"_partition": partition_texts(base.partition_by), "_file": F.hash("_metadata.file_path")}
+    )
+    binned = rows.join(plan, "_partition").repartitionById(tasks, F.expr("_first_task + pmod(_file, _files)"))
+    rows = binned.selectExpr(*map(quoted, base.schema.names))
     return table.rewrite(base, chosen, _unchanged(rows), "compact", stamp, packed=True)
 
 

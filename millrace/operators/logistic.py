@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import CheckFailed
+from millrace.functions.columns import quoted, total
 from millrace.operators.ordered import over_earlier_rows
 from millrace.session import checkpointed, local_rows
 from millrace.sources.commits import Commit
@@ -54,44 +54,56 @@ class LogisticModel:
         return cls(terms, weights, rows[0].examples, rows[0].positives)
 
 
+def indicator_terms(examples: DataFrame, column: str, count: int) -> dict[str, str]:
+    """One 0/1 term for each of the `count` most frequent values of a text column."""
+    frequent = examples.dropna(subset=column).groupBy(column).count().orderBy(F.desc("count"), column).take(count)
+    return {
+        f"{column}={value}": f"if({quoted(column)} = string(X'{value.encode().hex()}'), 1, 0)" for value, _ in frequent
+    }
+
+
 def fit(examples: DataFrame, terms: Mapping[str, str], label: str, penalty: float = 1.0) -> LogisticModel:
     """Minimise the summed log loss plus `penalty` times half the squared weights, by Newton's method.
 
-    Examples with equal features are counted together first. Each step is then one aggregation that
-    returns the loss, the gradient and the Hessian, and a handful of steps reach the exact optimum.
+    Examples with equal features are counted together first. Each step is then one aggregation, and a
+    handful of steps reach the exact optimum. A step that raises the loss is halved.
     """
     features = [F.expr(f"double({sql}) AS x{index}") for index, sql in enumerate(terms.values())]
     groups = checkpointed(examples.groupBy(*features).agg(F.count("*").alias("n"), F.count_if(label).alias("hits")))
-    size = len(terms)
-    pairs = list(combinations_with_replacement(range(size), 2))
-    sums = [
-        "n",
-        "hits",
-        "n * (greatest(z, 0) + log1p(exp(-abs(z)))) - hits * z",
-        *[f"(n * p - hits) * x{i}" for i in range(size)],
-        *[f"n * p * (1 - p) * x{i} * x{j}" for i, j in pairs],
-    ]
-
-    weights, step, best_loss = np.zeros(size), np.zeros(size), np.inf
+    weights, step, best_loss = np.zeros(len(terms)), np.zeros(len(terms)), np.inf
     for _ in range(MAX_NEWTON_STEPS):
-        logit = " + ".join(f"{weight!r}D * x{i}" for i, weight in enumerate(weights.tolist()))
-        scored = groups.selectExpr("*", f"{logit} AS z", "1 / (1 + exp(-z)) AS p")
-        count, hits, loss, *rest = scored.selectExpr(*[f"coalesce(sum({term}), 0)" for term in sums]).first()
+        loss, gradient, hessian = _loss_and_derivatives(groups, weights)
         loss += penalty * weights @ weights / 2
         if loss > best_loss * (1 + 1e-9):
             step /= 2
             weights += step
             continue
-        hessian = penalty * np.eye(size)
-        for (i, j), curvature in zip(pairs, rest[size:]):
-            hessian[i, j] = hessian[j, i] = hessian[i, j] + curvature
-        step, best_loss = np.linalg.solve(hessian, np.array(rest[:size]) + penalty * weights), loss
-        weights -= step
+        step = np.linalg.solve(hessian + penalty * np.eye(len(terms)), gradient + penalty * weights)
+        weights, best_loss = weights - step, loss
         if np.abs(step).max() < LAST_STEP_SIZE:
-            return LogisticModel(terms, dict(zip(terms, weights.tolist())), count, hits)
+            counts = groups.agg(total("n"), total("hits")).first()
+            return LogisticModel(terms, dict(zip(terms, weights.tolist())), *counts)
     raise CheckFailed(f"the fit didn't converge in {MAX_NEWTON_STEPS} steps")
 
 
+def _loss_and_derivatives(groups: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The log loss, its gradient and its Hessian, fetched as one row per term. Zero features are skipped."""
+    places = range(len(weights))
+    features = ", ".join(f"x{place}" for place in places)
+    logit = " + ".join(f"{weight!r}D * x{place}" for place, weight in enumerate(weights.tolist()))
+    scored = groups.selectExpr("*", f"{logit} AS z", "1 / (1 + exp(-z)) AS p")
+    by_term = scored.selectExpr("*", f"posexplode(array({features})) AS (term, x)").where("term = 0 OR x <> 0")
+    sums = [
+        "if(term = 0, n * (greatest(z, 0) + log1p(exp(-abs(z)))) - hits * z, 0)",
+        "(n * p - hits) * x",
+        *[f"n * p * (1 - p) * x * x{place}" for place in places],
+    ]
+    table = np.zeros((len(weights), len(sums)))
+    for term, *values in by_term.groupBy("term").agg(*[F.expr(f"sum({sql})") for sql in sums]).collect():
+        table[term] = values
+    return table[0, 0], table[:, 1], table[:, 2:]
+
+
 def evaluate_scores(scored: DataFrame, keys: Sequence[str], label: str, threshold: float) -> DataFrame:
     """Per key: alert counts at `threshold`, the mean score, and the exact ROC AUC with ties counting half.
 

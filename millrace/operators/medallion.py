@@ -10,18 +10,20 @@ from millrace.functions.columns import all_present, non_empty
 from millrace.functions.times import instant, utc_now
 from millrace.operators.layout import compact, z_ordered
 from millrace.operators.merge import MergeSpec, merge_into
-from millrace.session import checkpointed
+from millrace.session import checkpointed, concurrently
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.table_schema import conform, reconcile
 from millrace.sources.versioned import VersionedTable
 
-# A partition is compacted after a write once that would save this many files.
+# A partition is compacted after a write once that would save this many files below this size. The size
+# lies well under that of a bulk write's files, which are therefore never rewritten right away.
 AUTO_COMPACT_SURPLUS_FILES = 50
+AUTO_COMPACT_FILE_BYTES = 4 << 20
 
 
 def bronze_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A table partitioned by ingestion date, the usual layout of Bronze."""
-    return VersionedTable(spark, path, partition_by=["_ingest_date"])
+    """A table partitioned by ingestion date. A load falls on one date, so it is written without a shuffle."""
+    return VersionedTable(spark, path, partition_by=["_ingest_date"], optimize_write=False)
 
 
 def with_source_file(rows: DataFrame) -> DataFrame:
@@ -59,12 +61,22 @@ def upsert_silver(
     Rows with a null key part go to `rejects`, each different row once however often it is offered.
     Without a reject table they make the merge fail, unless `spec` is null-safe.
     """
-    if rejects is not None:
-        keyed = all_present(spec.keys)
-        keyless = rows.where(~keyed)
-        rejects.append(keyless.subtract(rejects.read()) if rejects.exists() else keyless.distinct(), stamp)
-        rows = rows.where(keyed)
-    return auto_compacted(table, merge_into(table, rows, spec, stamp))
+    if rejects is None:
+        return auto_compacted(table, merge_into(table, rows, spec, stamp))
+    keyed = all_present(spec.keys)
+    commit, _ = concurrently(
+        table.spark,
+        lambda: upsert_silver(table, rows.where(keyed), spec, stamp),
+        lambda: _reject(rejects, rows.where(~keyed).distinct(), stamp),
+    )
+    return commit
+
+
+def _reject(rejects: VersionedTable, rows: DataFrame, stamp: Stamp) -> Commit:
+    if rejects.exists():
+        schema = reconcile(rejects.resolve().schema, rows.schema, evolve=True)
+        rows = conform(rows, schema).subtract(conform(rejects.read(), schema))
+    return rejects.append(rows, stamp, evolve_schema=True)
 
 
 def overwrite_gold(
@@ -80,5 +92,5 @@ def overwrite_gold(
 
 def auto_compacted(table: VersionedTable, commit: Commit) -> Commit:
     """Pass `commit` on, after folding the small files that frequent writes have piled up."""
-    compact(table, AUTO_COMPACT_SURPLUS_FILES, stamp=Stamp(at=commit.committed_at))
+    compact(table, AUTO_COMPACT_SURPLUS_FILES, AUTO_COMPACT_FILE_BYTES, stamp=Stamp(at=commit.committed_at))
     return commit

@@ -3,22 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql import DataFrame
 
 from millrace.errors import AmbiguousSource, NullKeys, SchemaRefused
-from millrace.functions.columns import all_present, quoted, same_key
+from millrace.functions.columns import quoted, same_key
 from millrace.operators.dedup import latest_per_key, repeated_keys
-from millrace.session import BROADCAST_LIMIT_BYTES
-from millrace.sources.commits import Commit, Segment, Stamp
+from millrace.operators.reach import Reach
+from millrace.sources.commits import Commit, Stamp
 from millrace.sources.table_schema import all_nullable, conform, reconcile
-from millrace.sources.versioned import CHANGE_TYPE, WRITE_ID, VersionedTable, with_change_type
-
-# Up to this size, rewriting the partitions in reach is cheaper than first searching them for matches.
-REWRITE_UNSEARCHED_BYTES = 128 << 20
-# What one key costs in a broadcast hash table besides its own bytes.
-KEY_OVERHEAD_BYTES = 64
+from millrace.sources.versioned import CHANGE_TYPE, VersionedTable, with_change_type
 
 
 @dataclass(frozen=True)
@@ -111,97 +104,36 @@ def merge_into(table: VersionedTable, source: DataFrame, spec: MergeSpec, stamp:
         inserted = source.where(f"{spec.insert} AND NOT (({spec.delete_when or 'false'}) <=> true)")
         return table.append(inserted, stamp.labelled("create"))
 
-    segments = reach.segments(base)
-    searched = sum(segment.size for segment in segments) > REWRITE_UNSEARCHED_BYTES
-    keys = reach.key_side(source).alias("new")
-    matches = same_key("old", "new", spec.keys, spec.null_safe)
-    if searched:
-        segments = _holding_matches(table, base, reach, keys, matches)
+    matches, searched = same_key("old", "new", spec.keys, spec.null_safe), reach.worth_searching(base)
+    segments = reach.matching_segments(table, base, matches) if searched else reach.segments(base)
     target = table.scan(segments, schema).alias("old")
     if searched and reach.is_small:
-        changed = table.arranged(merge(target.join(keys, matches, "semi"), source, spec))
-        tagged = conform(target.join(keys, matches, "anti"), with_change_type(schema)).unionByName(changed)
+        untouched = conform(target.join(reach.key_side(), matches, "anti"), with_change_type(schema))
+        changed = merge(target.join(reach.key_side(), matches, "semi"), source, spec)
+        tagged = untouched.unionByName(table.arranged(changed))
     else:
         tagged = merge(target, source, spec)
         tagged = table.arranged(tagged) if table.partition_by else tagged
     return table.rewrite(base, segments, tagged, "merge", stamp)
 
 
-def append_new(table: VersionedTable, rows: DataFrame, keys: Sequence[str], stamp: Stamp = Stamp()) -> Commit:
-    """Append the rows whose non-null key the table lacks. The table is the memory, so nothing expires.
-
-    Several rows may share a key, such as the lines of one file; they are added together or not at all.
-    """
-    if table.has_applied(stamp):
-        return table.resolve()
+def unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null key the table lacks. The table is the memory, so nothing expires."""
     base = table.commits.latest()
-    if base is not None and base.row_count and set(keys) <= set(base.schema.names):
-        reach = Reach.of(rows, keys, table.partition_by)
-        if segments := reach.segments(base):
-            stored = table.scan(segments, base.schema).where(reach.key_range)
-            rows = rows.alias("new").join(stored.alias("old"), same_key("old", "new", keys), "anti")
-    return table.append(rows, stamp, evolve_schema=True)
+    if base is None or not base.row_count or not set(keys) <= set(base.schema.names):
+        return rows
+    reach, matches = Reach.of(rows, keys, table.partition_by), same_key("old", "new", keys)
+    stored = table.scan(reach.segments(base), base.schema).where(reach.key_range).alias("old")
+    if reach.is_small and reach.worth_searching(base):
+        stored = stored.join(reach.key_side(), matches, "semi")
+    return rows.alias("new").join(stored, matches, "anti")
 
 
-@dataclass(frozen=True)
-class Reach:
-    """What one pass over a source's keys tells about the stored rows that it can touch."""
-
-    keys: Sequence[str]
-    partition_keys: Sequence[str]
-    partitions: frozenset[tuple[str, ...]]
-    key_range: str
-    key_bytes: int
-    null_keys: int
-
-    @classmethod
-    def of(cls, source: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> "Reach":
-        partition_keys = [name for name in partition_by if name in keys]
-        numbers = [quoted(key) for key in keys if isinstance(source.schema[key].dataType, IntegralType)]
-        key_text = ", ".join(f"string({quoted(key)})" for key in keys)
-        partitions, key_bytes, null_keys, *bounds = source.agg(
-            F.collect_set(_as_text(partition_keys)),
-            F.expr(f"sum(octet_length(concat_ws('', {key_text})) + {KEY_OVERHEAD_BYTES})"),
-            F.count_if(~all_present(keys)),
-            *[F.expr(f"array(min({key}), max({key}))") for key in numbers],
-        ).first()
-        ranges = [
-            f"({key} IS NULL OR {key} BETWEEN {low} AND {high})"
-            for key, (low, high) in zip(numbers, bounds)
-            if low is not None
-        ]
-        key_range = " AND ".join(ranges) or "true"
-        return cls(keys, partition_keys, frozenset(map(tuple, partitions)), key_range, key_bytes or 0, null_keys)
-
-    @property
-    def is_small(self) -> bool:
-        return self.key_bytes <= BROADCAST_LIMIT_BYTES
-
-    def key_side(self, source: DataFrame) -> DataFrame:
-        """The source's keys as a join side, broadcast only if their measured size allows it."""
-        keys = source.selectExpr(*map(quoted, self.keys))
-        return F.broadcast(keys) if self.is_small else keys
-
-    def segments(self, commit: Commit) -> list[Segment]:
-        """The segments in partitions that the source has a key for."""
-        return [s for s in commit.segments if s.partition(self.partition_keys) in self.partitions]
-
-
-def _as_text(partition_columns: Sequence[str]) -> Column:
-    """Partition values in the form that `Segment.partition` gives them."""
-    values = ", ".join(f"coalesce(string({quoted(name)}), '')" for name in partition_columns)
-    return F.expr(f"cast(array({values}) AS array<string>)")
-
-
-def _holding_matches(
-    table: VersionedTable, base: Commit, reach: Reach, keys: DataFrame, matches: Column
-) -> list[Segment]:
-    """The segments in reach that hold one of `keys`, found by reading key columns only."""
-    address, candidates = [WRITE_ID, *base.partition_by], reach.segments(base)
-    stored = table.scan(candidates, StructType([*base.schema, StructField(WRITE_ID, StringType())]))
-    matched = stored.where(reach.key_range).alias("old").join(keys, matches, "semi")
-    found = set(map(tuple, matched.agg(F.collect_set(_as_text(address))).first()[0]))
-    return [segment for segment in candidates if segment.partition(address) in found]
+def append_new(table: VersionedTable, rows: DataFrame, keys: Sequence[str], stamp: Stamp = Stamp()) -> Commit:
+    """Append the `unseen` rows. Rows that share a key, such as the lines of one file, are added together."""
+    if table.has_applied(stamp):
+        return table.resolve()
+    return table.append(unseen(table, rows, keys), stamp, evolve_schema=True)
 
 
 def _one_per_key(source: DataFrame, spec: MergeSpec) -> DataFrame:

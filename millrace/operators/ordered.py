@@ -73,14 +73,13 @@ def as_of_join(
     return answered.where("_asks").select(*rows.columns, name)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: Column | str, name: str) -> DataFrame:
-    """Per key, the median of the non-null values, without gathering a key's values in one place."""
-    counted = rows.groupBy(*keys, as_column(value).alias("_value")).count().dropna(subset="_value")
-    ranked = over_earlier_rows(counted, keys, ["_value"], sums={"_below": "count"})
-    sizes = counted.groupBy(*keys).agg(F.sum("count").alias("_size"))
+def exact_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Per key, the median of a frequency table that has one row for each non-null `value`, with its `count`."""
+    ranked = over_earlier_rows(counts, keys, [value], sums={"_below": "count"})
+    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("_size"))
     sized = ranked.alias("own").join(sizes.alias("all"), same_key("own", "all", keys, null_safe=True))
     middle = sized.where("2 * _below <= _size AND 2 * (_below + count) >= _size")
-    return middle.groupBy(*[f"own.{key}" for key in keys]).agg((F.min("_value") / 2 + F.max("_value") / 2).alias(name))
+    return middle.groupBy(*[f"own.{key}" for key in keys]).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
 
 
 def step_summary(

@@ -11,6 +11,8 @@ from millrace.functions.columns import first_where, non_empty, ratio
 from millrace.functions.payloads import evaluated_once, with_members
 from millrace.functions.record_schema import conforms
 from millrace.operators import dead_letters
+from millrace.operators.dedup import latest_per_key
+from millrace.operators.medallion import auto_compacted
 from millrace.operators.merge import append_new
 from millrace.operators.ordered import over_earlier_rows
 from millrace.operators.registry import with_topic_schema
@@ -20,11 +22,12 @@ from millrace.sources.versioned import VersionedTable
 
 # A request asks for this partition to leave the choice to the producer.
 ANY_PARTITION = -1
+CONFORMING = "error IS NULL OR error = 'bad_partition'"
 
 
 def validate(requests: DataFrame, submissions: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
     """One row per request, with its topic's schema, its parsed `members` and the first `error`, if any."""
-    checked = with_members(with_topic_schema(requests.dropDuplicates(["request_id"]), submissions), "payload")
+    checked = with_members(with_topic_schema(requests.distinct(), submissions), "payload")
     error = first_where(
         {
             "no_schema": F.col("version_no").isNull(),
@@ -53,8 +56,8 @@ def json_value() -> Column:
 
 
 def avro_value() -> Column:
-    """A validated request's payload in the registry's binary wire format."""
-    return avro.wire_format(F.col("schema_id"), F.col("fields"), F.col("members"), F.col("payload"))
+    """A validated request's payload in the registry's binary wire format; null unless it conforms."""
+    return avro.wire_format("schema_id", "schema_text", F.expr(f"if({CONFORMING}, payload, NULL)"))
 
 
 def route(validated: DataFrame, value: Column | None = None, dead_letter_topic: str = DEAD_LETTER_TOPIC) -> DataFrame:
@@ -85,7 +88,7 @@ def route(validated: DataFrame, value: Column | None = None, dead_letter_topic:
 
 def publish(log: VersionedTable, messages: DataFrame) -> Commit:
     """Add routed messages and dead letters to a topic log in one commit, skipping requests it already has."""
-    return append_new(log, messages, ["request_id"])
+    return auto_compacted(log, append_new(log, messages, ["request_id"]))
 
 
 def outcome_by_topic(messages: DataFrame) -> DataFrame:
@@ -135,6 +138,7 @@ def place(requests: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
 def write_placed(table: VersionedTable, requests: DataFrame, placements: DataFrame) -> Commit:
     """Store placed messages so that each partition's files, in the order of their names, are in send order."""
     placed = placements.dropna(subset="placed_partition").select("request_id", "placed_partition", "key_sequence")
-    messages = requests.dropDuplicates(["request_id"]).drop("partition_no").join(placed, "request_id")
+    once = latest_per_key(requests, ["request_id"], ["requested_at"])
+    messages = once.drop("partition_no").join(placed, "request_id")
     order = ["topic", "placed_partition", "requested_at", "request_id"]
     return table.overwrite(messages.repartitionByRange(*order).sortWithinPartitions(*order), packed=True)

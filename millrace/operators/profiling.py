@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from millrace.functions import payloads
 from millrace.functions.columns import comma_list, first_where, is_finite, is_true, or_zero, quoted
 from millrace.operators.ordered import exact_median
-from millrace.session import checkpointed
+from millrace.session import checkpointed, materialized
 
 # 2^14 registers: a standard error of 0.8%, in about 8 KB per sketch.
 SKETCH_LOG_REGISTERS = 14
@@ -86,7 +86,7 @@ def payload_drift(records: DataFrame) -> DataFrame:
     objects = payloads.with_members(records, "msg_value").dropna(subset="members")
     # The outer explode keeps a day that had only empty objects.
     members = objects.select(
-        "topic", F.col("appended_at").cast("date").alias("date"), F.explode_outer("members").alias("field_name", "value")
+        "topic", F.to_date("appended_at").alias("date"), F.explode_outer("members").alias("field_name", "value")
     )
     sightings = members.select("topic", "date", "field_name", payloads.kind(F.col("value")).alias("kind")).distinct()
     kinds = comma_list(F.sort_array(F.array_remove(F.collect_set("kind"), "null"))).alias("kinds")
@@ -113,9 +113,11 @@ def value_drift(
     size_factor: float = 4.0,
 ) -> DataFrame:
     """Compare each key's daily null rate and median absolute value with those of its previous active day."""
-    dated = rows.select(key, F.col(time).cast("date").alias("date"), value)
-    days = dated.groupBy(key, "date").agg(F.count("*").alias("row_count"), F.count_if(F.isnull(value)).alias("nulls"))
-    medians = exact_median(dated.where(is_finite(value)), [key, "date"], F.abs(value), "median_size")
+    sizes = materialized(rows.groupBy(key, F.col(time).cast("date").alias("date"), F.abs(value).alias("size")).count())
+    days = sizes.groupBy(key, "date").agg(
+        F.sum("count").alias("row_count"), F.expr("sum(if(size IS NULL, count, 0))").alias("nulls")
+    )
+    medians = exact_median(sizes.where(is_finite("size")), [key, "date"], "size", "median_size")
 
     def previous(name: str) -> Column:
         return F.lag(name).over(Window.partitionBy(key).orderBy("date"))

@@ -24,10 +24,11 @@ def parse_schemas(submissions: DataFrame) -> DataFrame:
 
 
 def topic_schemas(submissions: DataFrame) -> DataFrame:
-    """Per `topic`, the `version_no`, `schema_id` and `fields` of its highest version."""
+    """Per `topic`, the `version_no`, `schema_id`, `schema_text` and `fields` of its highest version."""
     topic = F.left("subject", F.length("subject") - len(VALUE_SUFFIX)).alias("topic")
     schemas = parse_schemas(submissions.where(F.col("subject").endswith(VALUE_SUFFIX)))
-    return latest_per_key(schemas.select(topic, "version_no", "schema_id", "fields"), ["topic"], ["version_no"])
+    latest = latest_per_key(schemas, ["subject"], ["version_no"])
+    return latest.select(topic, "version_no", "schema_id", "schema_text", "fields")
 
 
 def with_topic_schema(rows: DataFrame, submissions: DataFrame, topic: str = "topic") -> DataFrame:

@@ -29,7 +29,8 @@ def hourly_throughput(records: DataFrame, start: datetime, end: datetime, floor_
     every_hour = each_hour(instant(start), instant(end - HOUR)).alias("hour_start")
     calendar = records.select("topic").distinct().select("topic", every_hour)
     floor = floor_share * F.avg("records").over(Window.partitionBy("topic"))
-    return calendar.join(hours, ["topic", "hour_start"], "left").fillna(0).withColumn("below_floor", F.col("records") < floor)
+    all_hours = calendar.join(hours, ["topic", "hour_start"], "left").fillna(0)
+    return all_hours.withColumn("below_floor", F.col("records") < floor)
 
 
 def partition_load(records: DataFrame, proposed_partitions: int, partitions: int = PARTITIONS) -> DataFrame:

@@ -2,19 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import payloads, record_schema
-from millrace.functions.columns import first_where, names_where, quoted
+from millrace.functions import payloads
+from millrace.functions.columns import first_where, names_where
 from millrace.functions.times import from_micros
-from millrace.operators.merge import append_new
-from millrace.operators.registry import topic_schemas, with_topic_schema
-from millrace.session import work_folder
-from millrace.sources.topics import ADDRESS
-from millrace.sources.versioned import VersionedTable
 
 # The first millisecond of 2100: later "times" are taken for values in another unit.
 LAST_EPOCH_MILLIS = 4_102_444_800_000
@@ -35,12 +29,11 @@ def such_that(read: Reader, condition: Reader) -> Reader:
 
 def require_members(records: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
     """Add one column per required member of `msg_value`, and `reason`, which names the first fault."""
-    parsed = payloads.with_members(records, "msg_value")
-    values = F.struct(*[read(F.col("members")[name]).alias(name) for name, read in readers.items()])
-    typed = parsed.withColumn("_values", payloads.evaluated_once(values))
-    faults = {"not_a_json_object": F.col("members").isNull()}
-    faults |= {f"bad_{name}": F.col("_values")[name].isNull() for name in readers}
-    return typed.select(*records.columns, "_values.*", first_where(faults).alias("reason"))
+    members = F.col("members")
+    picked = payloads.with_members(records, "msg_value").withColumns({name: members[name] for name in readers})
+    typed = picked.withColumns({name: read(F.col(name)) for name, read in readers.items()})
+    faults = {"not_a_json_object": members.isNull()} | {f"bad_{name}": F.isnull(name) for name in readers}
+    return typed.withColumn("reason", payloads.evaluated_once(first_where(faults))).drop("members")
 
 
 @dataclass(frozen=True)
@@ -64,58 +57,3 @@ def cast_members(records: DataFrame, casts: list[MemberCast]) -> DataFrame:
     failures = {c.member: ~payloads.is_missing(members[c.member]) & F.col(c.column).isNull() for c in casts}
     failed_fields = F.when(members.isNull(), "msg_value").otherwise(names_where(dict(sorted(failures.items()))))
     return typed.withColumn("failed_fields", failed_fields).drop("members")
-
-
-def upgrade_topics(
-    records: DataFrame, submissions: DataFrame, folder: str, quarantine: VersionedTable
-) -> dict[str, VersionedTable]:
-    """Rebuild one typed table per topic under its latest schema, filling in the defaults.
-
-    A typed row holds the schema's fields and `_origin`: the record's address and the names of the
-    members that it lacked. Records that don't conform go to `quarantine`; topics without a schema are
-    passed over. The input is scanned once, however many topics it has.
-    """
-    spark, members = records.sparkSession, F.col("members")
-    governed = with_topic_schema(records.dropDuplicates(ADDRESS), submissions).dropna(subset="schema_id")
-    readable = record_schema.conforms(members, F.col("fields")).alias("readable")
-    sorted_out = VersionedTable(spark, work_folder(spark, "upgrade"), partition_by=["schema_id", "readable"])
-    staged = sorted_out.append(
-        payloads.with_members(governed, "msg_value").select(*records.columns, "schema_id", readable)
-    )
-    append_new(quarantine, sorted_out.read().where("NOT readable").drop("readable"), ADDRESS)
-
-    # A table's columns have to be known to plan its write: this fetches one schema per topic with traffic.
-    in_use = F.col("schema_id").isin([int(segment.values["schema_id"]) for segment in staged.segments])
-    described = "transform(fields, f -> struct(f.name, f.base_type, to_json(f.default) AS default)) AS fields"
-    tables = {}
-    for topic, schema_id, fields in (
-        topic_schemas(submissions).where(in_use).selectExpr("topic", "schema_id", described).collect()
-    ):
-        rows = sorted_out.read().where(F.col("readable") & (F.col("schema_id") == schema_id))
-        names = F.lit([field.name for field in fields]).cast("array<string>")
-        origin = F.struct(*ADDRESS, F.array_except(names, F.map_keys(members)).alias("filled_in"))
-        columns = [
-            F.coalesce(members[field.name], F.parse_json(F.lit(field.default).cast("string")))
-            .cast(record_schema.SPARK_TYPES[field.base_type])
-            .alias(field.name)
-            for field in fields
-        ]
-        tables[topic] = VersionedTable(spark, f"{folder}/topic-{quote(topic, safe='')}")
-        tables[topic].overwrite(payloads.with_members(rows, "msg_value").select(*columns, origin.alias("_origin")))
-    return tables
-
-
-def field_usage(typed: DataFrame) -> DataFrame:
-    """Per field of an upgraded table: its `readable` rows, how many were `filled_in`, and its `null_values`."""
-    usage = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.count("*").alias("readable"),
-            F.count_if(F.array_contains("_origin.filled_in", name)).alias("filled_in"),
-            F.count_if(F.col(quoted(name)).isNull()).alias("null_values"),
-        )
-        for name in typed.columns
-        if name != "_origin"
-    ]
-    shape = "array<struct<field_name:string,readable:bigint,filled_in:bigint,null_values:bigint>>"
-    return typed.agg(F.array(*usage).cast(shape).alias("usage")).select(F.inline("usage"))

@@ -18,12 +18,10 @@ from millrace.sources.inputs import read_input
 from millrace.sources.topics import ADDRESS
 from millrace.sources.versioned import VersionedTable
 
-TRADE_TERMS = ["status", "desk", "side", "quantity", "price"]
-
 
 def rebuild_daily_pnl(gold: VersionedTable, events: DataFrame, quotes: DataFrame) -> DataFrame:
     """Replace `gold`, whatever columns it had, with daily profit and loss laid out for analytical reads."""
-    pnl = trades.daily_pnl(trades.current(events, "instrument", *TRADE_TERMS), quotes)
+    pnl = trades.daily_pnl(trades.current(events), quotes)
     overwrite_gold(gold, pnl, cluster_by=trades.GOLD_KEY)
     return gold.read()
 
@@ -79,7 +77,7 @@ def historical_backfill(
     events, table = read_input(spark, data_dir, "trade_events"), new_table(spark, "desk-days", "event_date")
 
     def desk_days(source: DataFrame, written_by: str) -> DataFrame:
-        totals = trades.DESK_DAYS.of(trades.current(source, *TRADE_TERMS))
+        totals = trades.DESK_DAYS.of(trades.current(source))
         return totals.select("event_date", "desk", "trade_count", "notional", F.lit(written_by).alias("written_by"))
 
     def recompute(start: date, end: date) -> DataFrame:

@@ -23,7 +23,8 @@ from millrace.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 AUDIT_TIMES = [datetime(2024, 1, 21), datetime(2024, 1, 25, 23, 59, 59), CUT_OFF]
-# Enough files for a lookup on any one of three columns to skip most of them.
+LOOKUP_COLUMNS = ["desk", "instrument", "event_date"]
+# Enough files for a lookup on any one of these columns to skip most of them.
 CLUSTERED_FILES = 128
 SHIFT_HOURS = 8
 
@@ -86,10 +87,10 @@ def vacuum_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the trade events on desk, instrument and date together, and show each event's file."""
-    events, columns = new_table(spark, "clustered-events"), ["desk", "instrument", "event_date"]
+    events = new_table(spark, "clustered-events", optimize_write=False)
     events.append(read_input(spark, data_dir, "trade_events").distinct())
-    cluster(events, columns, min_files=CLUSTERED_FILES)
-    return events.read().select("event_id", *columns, F.xxhash64("_metadata.file_name").alias("file_no"))
+    cluster(events, LOOKUP_COLUMNS, min_files=CLUSTERED_FILES)
+    return events.read().select("event_id", *LOOKUP_COLUMNS, F.xxhash64("_metadata.file_name").alias("file_no"))
 
 
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from millrace.domain.account_features import account_features
 from millrace.functions.times import within
 from millrace.operators import logistic
 from millrace.operators.logistic import LogisticModel
-from millrace.plans.schedule import CUT_OFF, loads, new_replay, new_table, stored
+from millrace.plans.schedule import CUT_OFF, arrivals_table, loads, new_replay, new_table, stored
 from millrace.sources.inputs import read_input
 from millrace.streaming.scoring import scoring_sink
 
@@ -17,7 +17,8 @@ SCORING_COLUMNS = [*reviews.MODEL_INPUTS, "trade_id", "received_at"]
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.labelled_events(read_input(spark, data_dir, "trade_events"), read_input(spark, data_dir, "trade_reviews"))
+    events, verdicts = read_input(spark, data_dir, "trade_events"), read_input(spark, data_dir, "trade_reviews")
+    return reviews.labelled_events(events, verdicts)
 
 
 def ml_trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def stream_ml_score(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, models = new_replay(spark, "scoring"), new_table(spark, "review-model")
     reviews.DEPLOYED_MODEL.save(models)
     events = replay.stream(read_input(spark, data_dir, "trade_events").select(*SCORING_COLUMNS))
-    scores, alerts = new_table(spark, "scores", "received_date"), new_table(spark, "score-alerts", "received_date")
+    scores, alerts = arrivals_table(spark, "scores"), new_table(spark, "score-alerts")
     replay.run(scoring_sink(events, LogisticModel.load(models), scores, alerts))
     return scores.read().drop("received_date")
 
@@ -52,8 +53,8 @@ def stream_trained_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a challenger model on what was known at the cut-off, then score the later events as a stream."""
     past, later = loads(read_input(spark, data_dir, "trade_events").select(*SCORING_COLUMNS), cuts=[CUT_OFF])
     verdicts = read_input(spark, data_dir, "trade_reviews").where(within("reviewed_at", None, CUT_OFF))
-    models, scores = new_table(spark, "challenger-model"), new_table(spark, "scores", "received_date")
-    logistic.fit(reviews.labelled_events(past.rows, verdicts), reviews.CHALLENGER_TERMS, "flagged").save(models)
+    models, scores = new_table(spark, "challenger-model"), arrivals_table(spark, "scores")
+    reviews.fit_challenger(reviews.labelled_events(past.rows, verdicts)).save(models)
 
     replay = new_replay(spark, "scoring", cuts=[datetime(2024, 1, 28), datetime(2024, 1, 30)])
     replay.run(scoring_sink(replay.stream(later.rows), LogisticModel.load(models), scores))

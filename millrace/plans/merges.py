@@ -96,7 +96,9 @@ def merge_partition_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     after = merge_into(silver, last_day.rows, UPSERT, last_day.stamp)
 
     written_dates = {segment.values["event_date"] for segment in set(after.segments) - set(before.segments)}
-    sizes = silver.read().groupBy("event_date").agg(F.count("*").alias("row_count"), total("quantity").alias("quantity_sum"))
+    sizes = silver.read().groupBy("event_date").agg(
+        F.count("*").alias("row_count"), total("quantity").alias("quantity_sum")
+    )
     changes = silver.changes(after.version).groupBy("event_date").agg(
         F.expr("count_if(_change_type = 'insert') AS rows_inserted"),
         F.expr("count_if(_change_type = 'update_postimage') AS rows_updated"),

@@ -56,9 +56,9 @@ class RiskRun:
 
     def _validate_and_merge(self) -> dict:
         rules = [*risk.row_rules(), expectations.not_null("event_timestamp")]
-        rejected, stamp = unconsumed(self.bronze, self.quarantine)
-        rejected = rejected.select(*self.bronze.resolve().schema.names, expectations.failed_rules(rules).alias("failed_rules"))
-        self.quarantine.append(rejected.where(~expectations.passes(rules)), stamp)
+        arrivals, stamp = unconsumed(self.bronze, self.quarantine)
+        failing = arrivals.where(~expectations.passes(rules)).select(*self.bronze.resolve().schema.names)
+        self.quarantine.append(failing.withColumn("failed_rules", expectations.failed_rules(rules)), stamp)
 
         arrivals, stamp = unconsumed(self.bronze, self.silver)
         passing = arrivals.where(expectations.passes(rules))

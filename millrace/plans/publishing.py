@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import non_empty
 from millrace.operators import dead_letters, producer, registry
-from millrace.operators.typed_records import field_usage, upgrade_topics
+from millrace.operators.schema_upgrade import USAGE_SCHEMA, field_usage, upgrade_topics
 from millrace.plans.schedule import new_table, stored
-from millrace.session import checkpointed, work_folder
+from millrace.session import checkpointed, local_rows, work_folder
 from millrace.sources.inputs import read_input
 from millrace.sources.topics import DEAD_LETTER_TOPIC, records_of, topic_log
 
 
 def _validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return producer.validate(read_input(spark, data_dir, "send_requests"), read_input(spark, data_dir, "schema_versions"))
+    requests = read_input(spark, data_dir, "send_requests")
+    return producer.validate(requests, read_input(spark, data_dir, "schema_versions"))
 
 
 def _published(spark: SparkSession, validated: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def publish_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serialise every conforming event to the registry's binary wire format."""
-    conforming = _validated_requests(spark, data_dir).where("error IS NULL OR error = 'bad_partition'")
+    conforming = _validated_requests(spark, data_dir).where(producer.CONFORMING)
     key_bytes = non_empty("msg_key").cast("binary").alias("key_bytes")
     return conforming.select("request_id", "topic", "schema_id", key_bytes, producer.avro_value().alias("value_bytes"))
 
@@ -110,7 +111,7 @@ def schema_upgrade_read(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = new_table(spark, "unreadable-records")
     tables = upgrade_topics(records, submissions, work_folder(spark, "typed-topics"), quarantine)
 
-    nothing = field_usage(spark.range(0).drop("id")).withColumn("topic", F.lit(""))
+    nothing = local_rows(spark, [], f"{USAGE_SCHEMA}, topic string")
     usages = [field_usage(table.read()).withColumn("topic", F.lit(topic)) for topic, table in tables.items()]
     unreadable = quarantine.read().groupBy("topic").agg(F.count("*").alias("unreadable"))
     return (

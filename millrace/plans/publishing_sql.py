@@ -100,7 +100,8 @@ WITH checked AS (
     FROM {RECORDS} JOIN {TOPIC_SCHEMAS} USING (topic)),
 defaults AS (
     SELECT *, json_type(doc, '/' || field.name) AS kind, coalesce(json_type(list_filter(
-        json_extract(schema_text, '$.fields[*]'), lambda f: (f ->> 'name') = field.name)[1], '$.default'), 'NULL') AS filler
+        json_extract(schema_text, '$.fields[*]'), lambda f: (f ->> 'name') = field.name)[1],
+        '$.default'), 'NULL') AS filler
     FROM checked c JOIN schema_versions s ON subject = topic || '-value' AND c.version_no = s.version_no)
 SELECT topic, field.name AS field_name, version_no, count(*) FILTER (ok) AS readable,
     count(*) FILTER (NOT ok) AS unreadable, count(*) FILTER (ok AND kind IS NULL) AS filled_in,

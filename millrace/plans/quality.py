@@ -27,7 +27,8 @@ def dq_position_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split positions into a clean table and a quarantine that names every rule a row breaks."""
-    clean, quarantine = new_table(spark, "clean-positions"), new_table(spark, "quarantined-positions")
+    clean = new_table(spark, "clean-positions", optimize_write=False)
+    quarantine = new_table(spark, "quarantined-positions")
     gates.split_rows(read_input(spark, data_dir, "risk_positions").distinct(), risk.row_rules(), clean, quarantine)
     passed = clean.read().selectExpr("position_id", "feed", "'clean' AS route", "string(NULL) AS failed_rules")
     return passed.union(quarantine.read().selectExpr("position_id", "feed", "'quarantine'", "failed_rules"))
@@ -90,8 +91,9 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each feed's daily profile with its previous one, to catch jumps in nulls or in scale."""
-    positions = read_input(spark, data_dir, "risk_positions").select("position_id", "feed", "received_at", "position_value")
-    return profiling.value_drift(positions.distinct(), "feed", "received_at", "position_value")
+    columns = "position_id", "feed", "received_at", "position_value"
+    positions = read_input(spark, data_dir, "risk_positions").select(*columns).distinct()
+    return profiling.value_drift(positions, "feed", "received_at", "position_value")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,5 +119,6 @@ def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = read_input(spark, data_dir, "risk_positions")
     positions = positions.selectExpr("'risk_positions' AS source", "feed", *times, "position_value AS value")
     quotes = read_input(spark, data_dir, "market_quotes")
-    quotes = quotes.selectExpr("'market_quotes'", "venue", *times, "if(bid > 0 AND bid <= ask, double(bid + ask) / 2, NULL)")
+    mid = "if(bid > 0 AND bid <= ask, double(bid + ask) / 2, NULL)"
+    quotes = quotes.selectExpr("'market_quotes'", "venue", *times, mid)
     return anomalies.score_hours(anomalies.hourly_profile(positions.union(quotes)))

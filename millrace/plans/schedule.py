@@ -14,7 +14,7 @@ from millrace.session import work_folder
 from millrace.sources.commits import Stamp
 from millrace.sources.inputs import read_input
 from millrace.sources.versioned import VersionedTable
-from millrace.streaming.inbox import Replay
+from millrace.streaming.replay import Replay
 
 PERIOD_START = datetime(2024, 1, 17)
 FIRST_LOAD = datetime(2024, 1, 22)
@@ -44,9 +44,14 @@ def trade_loads(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = L
     return loads(trades.keyed(read_input(spark, data_dir, "trade_events")), cuts=cuts)
 
 
-def new_table(spark: SparkSession, name: str, *partition_by: str, change_feed: bool = False) -> VersionedTable:
-    """A table in a fresh folder of the shared work area."""
-    return VersionedTable(spark, work_folder(spark, name), partition_by, change_feed)
+def new_table(spark: SparkSession, name: str, *partition_by: str, **options: bool) -> VersionedTable:
+    """A table in a fresh folder of the shared work area; `options` are those of `VersionedTable`."""
+    return VersionedTable(spark, work_folder(spark, name), partition_by, **options)
+
+
+def arrivals_table(spark: SparkSession, name: str, date: str = "received_date") -> VersionedTable:
+    """A new table partitioned by date of arrival. A batch spans few dates, so it is written without a shuffle."""
+    return new_table(spark, name, date, optimize_write=False)
 
 
 def silver_trades(spark: SparkSession, upserts: Sequence[Load] = (), change_feed: bool = False) -> VersionedTable:
@@ -58,8 +63,8 @@ def silver_trades(spark: SparkSession, upserts: Sequence[Load] = (), change_feed
 
 
 def stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Write `rows` to a new table and read them back."""
-    table = new_table(spark, name)
+    """Write `rows` to a new table as they come out of their last shuffle, and read them back."""
+    table = new_table(spark, name, optimize_write=False)
     table.overwrite(rows)
     return table.read()
 

@@ -6,7 +6,7 @@ from millrace.domain import retail, risk, trades
 from millrace.operators import cdc
 from millrace.operators.typed_records import cast_members
 from millrace.plans.schedule import loads, new_table, stored
-from millrace.session import cached
+from millrace.session import cached, concurrently
 from millrace.sources.inputs import read_input
 from millrace.sources.topics import records_of
 
@@ -22,15 +22,18 @@ def silver_typecast(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = cast_members(records_of(read_input(spark, data_dir, "topic_records"), retail.TOPIC), retail.MESSAGE_CASTS)
     typed = typed.selectExpr(*columns, "failed_fields", "if(failed_fields IS NULL, NULL, msg_value) AS msg_value")
     with cached(typed):
-        silver = stored(spark, "silver-receipts", typed.where("failed_fields IS NULL").select(*columns))
-        rejects = stored(spark, "rejected-receipts", typed.where("failed_fields IS NOT NULL"))
+        silver, rejects = concurrently(
+            spark,
+            lambda: stored(spark, "silver-receipts", typed.where("failed_fields IS NULL").select(*columns)),
+            lambda: stored(spark, "rejected-receipts", typed.where("failed_fields IS NOT NULL")),
+        )
     return silver.unionByName(rejects.drop("msg_value"), allowMissingColumns=True)
 
 
 def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add instrument data to each trade, and its account's attributes as they were at trade time."""
     lookups = "instrument", "account_id", "event_timestamp"
-    current = trades.current(read_input(spark, data_dir, "trade_events"), *lookups).drop("received_at")
+    current = trades.current(read_input(spark, data_dir, "trade_events")).select(*trades.KEY, "event_id", *lookups)
     instruments, accounts = read_input(spark, data_dir, "instruments"), read_input(spark, data_dir, "account_changes")
     return trades.enrich(current, instruments, accounts).drop(*lookups)
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.plans.schedule import new_replay, new_table
 from millrace.sources.inputs import read_input
 from millrace.streaming import joins, windows
-from millrace.streaming.inbox import Replay
 from millrace.streaming.lateness import LateQuotes
+from millrace.streaming.replay import Replay
 from millrace.streaming.silence import SilenceMonitor
 
 
@@ -40,7 +40,8 @@ def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each desk's daily active accounts, with state that doesn't grow with their number."""
     replay = new_replay(spark, "active-accounts")
-    return replay.to_table(windows.active_accounts(_timed_stream(replay, data_dir, "trade_events", "desk", "account_id")))
+    events = _timed_stream(replay, data_dir, "trade_events", "desk", "account_id")
+    return replay.to_table(windows.active_accounts(events))
 
 
 def stream_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from millrace.domain import retail, trades
 from millrace.functions.columns import total
 from millrace.operators.medallion import bronze_table
-from millrace.plans.schedule import PERIOD_START, loads, new_replay, new_table
+from millrace.plans.schedule import PERIOD_START, arrivals_table, loads, new_replay, new_table
 from millrace.session import work_folder
 from millrace.sources.inputs import read_input
 from millrace.sources.topics import ADDRESS, PARTITION
 from millrace.streaming import latency, tables
 from millrace.streaming.drill import FailureDrill
-from millrace.streaming.inbox import Inbox
+from millrace.streaming.inbox import read_inbox
 from millrace.streaming.runner import batch_sink
 
 
@@ -37,8 +37,9 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse streamed trade messages, dead-letter the bad ones and merge the rest into Silver."""
     replay = new_replay(spark, "topic-to-silver")
-    source = replay.inbox(read_input(spark, data_dir, "topic_records"), "appended_at").path
-    *_, silver = replay.drive(lambda: tables.ingest_trade_topic(spark, source, replay.folder, replay.checkpoint))
+    source = replay.inbox(read_input(spark, data_dir, "topic_records"), "appended_at")
+    for _ in replay.deliveries():
+        silver = tables.ingest_trade_topic(spark, source, replay.folder, replay.checkpoint)
     return silver.read().select(*trades.MESSAGE_MEMBERS, "appended_at")
 
 
@@ -62,10 +63,11 @@ def stream_static_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redelivered trade events, so that each reaches the table exactly once."""
-    replay, unique = new_replay(spark, "dedup"), new_table(spark, "unique-events", "received_date")
+    replay, unique = new_replay(spark, "dedup"), arrivals_table(spark, "unique-events")
     columns = ["event_id", "trade_id", "event_timestamp", "received_at", "status", "quantity", "price"]
     events = replay.stream(read_input(spark, data_dir, "trade_events").select(*columns))
-    replay.run(tables.deduplicating_sink(events.withColumn("received_date", F.to_date("received_at")), unique, ["event_id"]))
+    dated = events.withColumn("received_date", F.to_date("received_at"))
+    replay.run(tables.deduplicating_sink(dated, unique, ["event_id"]))
     return unique.read().select(*columns)
 
 
@@ -89,11 +91,12 @@ def stream_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_exactly_once_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily till totals per store, and prove them safe with a drill: one batch fails after its writes."""
     replay = new_replay(spark, "till-totals")
-    ledger, totals = new_table(spark, "till-ledger", "date"), new_table(spark, "store-days", "date")
+    ledger, totals = arrivals_table(spark, "till-ledger", "date"), new_table(spark, "store-days", "date")
     records = read_input(spark, data_dir, "topic_records").select(*ADDRESS, "appended_at", "msg_value")
     drill = FailureDrill(tables.totals_updater(ledger, ADDRESS, totals, retail.STORE_DAYS), batch=1)
-    sink = batch_sink(retail.sales(replay.stream(records, "appended_at")), drill)
-    replay.drive(lambda: drill.run_available(sink, replay.checkpoint))
+    sink = batch_sink(retail.sales(replay.stream(records, "appended_at")), drill, cache=True)
+    for _ in replay.deliveries():
+        drill.run_available(sink, replay.checkpoint)
     return totals.read()
 
 
@@ -102,12 +105,9 @@ def stream_end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "latency")
     serving, timings = new_table(spark, "latest-quotes"), new_table(spark, "serving-timings")
     quotes = read_input(spark, data_dir, "market_quotes")
-    inbox = Inbox(spark, f"{folder}/inbox", quotes.schema)
-    query = latency.timed_serving_sink(inbox.stream(), serving, timings).start(f"{folder}/checkpoint")
-    try:
+    sink = latency.timed_serving_sink(read_inbox(spark, f"{folder}/inbox", quotes.schema), serving, timings)
+    with sink.running(f"{folder}/checkpoint") as query:
         for load in loads(quotes, cuts=[PERIOD_START + timedelta(days=day) for day in range(2, 14, 2)]):
-            inbox.deliver(load.rows)
+            load.rows.write.mode("append").parquet(f"{folder}/inbox")
         query.processAllAvailable()
-    finally:
-        query.stop()
     return latency.latency_summary(timings.read())

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,26 +18,47 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
-BROADCAST_LIMIT_BYTES = 32 << 20
+# These only affect speed, and give way to any value that the session has been given.
+PREFERRED_SETTINGS = {
+    # A task that writes to a few partitions needn't sort its rows by partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The JVM never compiles a longer method, so Spark should split such a stage into smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With isolation, every start of a stream gets its own class loader and compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+# The most that a broadcast may hold in memory, and how much Parquet data is taken to grow on its way there.
+BROADCAST_LIMIT_BYTES = 64 << 20
+PARQUET_EXPANSION = 8
+CONCURRENT_STEPS = 8
 
 
 def build_session(
     app_name: str = "millrace", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session that is ready for this library. The web UI stays off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure((builder.master(master) if master else builder).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS` to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required and the preferred settings to a session that was started elsewhere."""
+    for name, value in (unless_set(spark, PREFERRED_SETTINGS) | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
 
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of `settings` for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for the length of a block."""
@@ -77,16 +100,35 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: readers prune columns, and `estimated_bytes` is a measured size."""
+    path = work_folder(rows.sparkSession, "materialized")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several actions. Lineage stays intact, so lost blocks are recomputed."""
+    """Compute `rows` now and keep them for a block. Lineage stays intact, so lost parts are recomputed."""
     rows.persist()
     try:
+        rows.selectExpr("1").write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that one fills the cores which another leaves idle.
+
+    Returns their results in order. A failure is raised only after every step has ended.
+    """
+    in_same_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        running = [pool.submit(in_same_job_group(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which starts from file sizes and is huge where nothing is known."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -94,7 +136,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast a join side up to `BROADCAST_LIMIT_BYTES`; a larger one is left to a shuffle join."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if estimated_bytes(rows) * PARQUET_EXPANSION <= BROADCAST_LIMIT_BYTES else rows
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:

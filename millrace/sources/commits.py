@@ -2,13 +2,17 @@
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from urllib.parse import unquote
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import CommitConflict, VersionNotAvailable
+from millrace.functions.columns import quoted
 from millrace.sources.storage import Storage
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -50,12 +54,18 @@ class Segment:
         parts = [part.split("=", 1) for part in self.folder.split("/") if "=" in part]
         return {unquote(name): "" if value == NULL_PARTITION else unquote(value) for name, value in parts}
 
-    def partition(self, columns) -> tuple[str, ...]:
+    def partition(self, columns: Sequence[str]) -> tuple[str, ...]:
         """The segment's values for the given partition columns, as text."""
         values = self.values
         return tuple(values[column] for column in columns)
 
 
+def partition_texts(columns: Sequence[str]) -> Column:
+    """A row's values for the given partition columns, as an array of the texts that `Segment.partition` gives."""
+    values = ", ".join(f"coalesce(string({quoted(name)}), '')" for name in columns)
+    return F.expr(f"cast(array({values}) AS array<string>)")
+
+
 @dataclass(frozen=True)
 class WriteStats:
     """What one write did to a table."""

@@ -17,6 +17,11 @@ class Storage:
         self._fs = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._created: set[str] = set()
 
+    @property
+    def is_mounted(self) -> bool:
+        """True for a disk or network mount, false for HDFS and object stores."""
+        return self._fs.getUri().getScheme() == "file"
+
     def url(self, relative: str) -> str:
         """The full path, for Spark's readers and writers."""
         return f"{self.root}/{relative}".rstrip("/")
@@ -66,6 +71,11 @@ class Storage:
             self._created.add(relative)
         return published
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that isn't taken yet."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"can't move {self.url(source)} to {self.url(target)}")
+
     def new_folder(self, prefix: str) -> str:
         """Claim a folder with a random name, for Spark to write into."""
         folder = f"{prefix}{uuid.uuid4().hex}"

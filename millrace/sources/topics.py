@@ -33,13 +33,13 @@ PRODUCER_SETTINGS = {
 
 
 def topic_log(spark: SparkSession, path: str) -> VersionedTable:
-    """The table of published messages, partitioned by topic."""
-    return VersionedTable(spark, path, partition_by=["topic"])
+    """The table of published messages. Topics are few, so partitioning by them needs no shuffle."""
+    return VersionedTable(spark, path, partition_by=["topic"], optimize_write=False)
 
 
 def records_of(records: DataFrame, topic: str) -> DataFrame:
     """One topic's records, with those that were read more than once reduced to one."""
-    return records.where(F.col("topic") == topic).dropDuplicates(ADDRESS)
+    return records.where(F.col("topic") == topic).distinct()
 
 
 def key_partition(key: Column | str, partitions: int = PARTITIONS) -> Column:

@@ -1,7 +1,6 @@
 """A Parquet table with history: Spark writes immutable folders, and a commit record says which ones count.
 
-    <path>/data/write-id=w<random>/holds-what=rows/<partition>/*.parquet
-    <path>/data/write-id=w<random>/holds-what=changes/<partition>/*.parquet
+    <path>/data/write-id=w<random>/holds-what=<rows, arrived or departed>/<partition>/*.parquet
     <path>/_commits/<version>.json
 
 Files are written first and the record last, so readers see a write whole or not at all, and a write
@@ -34,6 +33,9 @@ log = logging.getLogger(__name__)
 WRITE_ID = "write-id"
 HOLDS = "holds-what"
 CHANGE_TYPE = "_change_type"
+# Rows that have arrived belong to the table and to its change feed alike, so no row is written twice.
+HOLDER = f"""CASE WHEN {CHANGE_TYPE} IS NULL THEN 'rows'
+    WHEN {CHANGE_TYPE} IN ('insert', 'update_postimage') THEN 'arrived' ELSE 'departed' END"""
 HISTORY_SCHEMA = """version bigint, committed_at timestamp_ntz, operation string, rows_inserted bigint,
     rows_updated bigint, rows_deleted bigint, rows_after bigint, files_written bigint,
     write_duration_ms double, retained boolean"""
@@ -44,6 +46,9 @@ class VersionedTable:
 
     `partition_by` applies when the table is created or overwritten. With `change_feed`, merges also
     store the rows that they change. An existing table remembers both.
+
+    `optimize_write` shuffles rows into files of even size. Turn it off where the tasks that produce the
+    rows already hold enough of them for each partition.
     """
 
     def __init__(
@@ -52,6 +57,7 @@ class VersionedTable:
         path: str,
         partition_by: Sequence[str] | None = None,
         change_feed: bool = False,
+        optimize_write: bool = True,
     ):
         self.spark = spark
         self.path = path
@@ -59,6 +65,7 @@ class VersionedTable:
         self.commits = CommitLog(self.storage)
         self._partition_by = None if partition_by is None else tuple(partition_by)
         self._change_feed = change_feed
+        self._optimize_write = optimize_write
 
     def exists(self) -> bool:
         return self.commits.latest() is not None
@@ -112,7 +119,7 @@ class VersionedTable:
         """The rows of some segments. Filters on partition columns prune folders as usual."""
         folders = [self.storage.url(segment.folder) for segment in segments]
         if not folders:
-            return self.spark.range(0).drop("id").to(schema)
+            return self.spark.range(0).drop("id").to(schema).where("false")
         reader = self.spark.read.schema(schema).option("basePath", self.storage.url("data"))
         return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
 
@@ -162,7 +169,7 @@ class VersionedTable:
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Spread rows over tasks so that small partitions share a task and a hot one is split."""
-        return rows.hint("rebalance", *map(quoted, self.partition_by))
+        return rows.hint("rebalance", *map(quoted, self.partition_by)) if self._optimize_write else rows
 
     def append(self, rows: DataFrame, stamp: Stamp = Stamp(), evolve_schema: bool = False) -> Commit:
         """Add rows, leaving earlier files as they are. New or wider columns need `evolve_schema`."""
@@ -214,31 +221,27 @@ class VersionedTable:
         Each row's `_change_type` says what happened to it; null means that it is carried over unchanged.
         One Spark job writes the new rows, the change feed and the statistics.
         """
-        started, change = time.monotonic(), F.col(CHANGE_TYPE)
+        started, tracked = time.monotonic(), base.change_feed or self._change_feed
         schema = all_nullable(tagged.drop(CHANGE_TYPE).schema)
-        tracked = base.change_feed or self._change_feed
-        if not tracked:
-            tagged = tagged.where(~change.eqNullSafe("update_preimage"))
         kinds = {"inserted": "insert", "updated": "update_postimage", "deleted": "delete"}
+        counters = [F.expr(f"count_if({CHANGE_TYPE} = '{kind}') AS {name}") for name, kind in kinds.items()]
         seen = Observation()
-        tagged = tagged.observe(seen, *[F.count_if(change == kind).alias(n) for n, kind in kinds.items()])
-        stays = F.when(change.isNull() | change.isin("insert", "update_postimage"), "rows")
+        tagged = tagged.observe(seen, *counters)
         if tracked:
-            holders = F.array_compact(F.array(stays, F.when(change.isNotNull(), "changes")))
-            written = self._write_files(tagged.withColumn(HOLDS, F.explode(holders)), packed)
+            written = self._write_files(tagged.withColumn(HOLDS, F.expr(HOLDER)), packed)
         else:
-            written = self._write_files(tagged.where(stays.isNotNull()).drop(CHANGE_TYPE), packed)
-        rows = tuple(segment for segment in written if segment.values[HOLDS] == "rows")
+            written = self._write_files(tagged.where(f"{HOLDER} <> 'departed'").drop(CHANGE_TYPE), packed)
+        added = tuple(segment for segment in written if segment.values[HOLDS] != "departed")
         gone, counts = set(replaced), seen.get
         return self._commit(
             base,
             operation,
             stamp,
-            _stats(started, rows, **counts),
+            _stats(started, added, **counts),
             schema=schema,
-            segments=tuple(segment for segment in base.segments if segment not in gone) + rows,
+            segments=tuple(segment for segment in base.segments if segment not in gone) + added,
             feed="recorded" if tracked or not any(counts.values()) else "untracked",
-            change_segments=tuple(segment for segment in written if segment.values[HOLDS] == "changes"),
+            change_segments=tuple(segment for segment in written if segment.values[HOLDS] != "rows"),
         )
 
     def restore(self, version: int, stamp: Stamp = Stamp()) -> Commit:

@@ -1,93 +1,25 @@
-"""Landing folders as stream sources, and the replay of stored tables through them."""
-
-import math
-from collections.abc import Callable, Sequence
-from datetime import datetime
-from itertools import pairwise
+"""Landing folders as stream sources."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from millrace.functions.times import instant, within
-from millrace.session import estimated_bytes, overridden
 from millrace.sources.storage import Storage
-from millrace.streaming.event_time import HEARTBEAT
-from millrace.streaming.runner import LARGE_STATE_SETTINGS, STATE_STORE, Sink, file_sink
-
-END_OF_TIME = datetime(9999, 1, 1)
-# Every state partition costs files in each checkpoint, so a replay uses no more than its input warrants.
-INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
-HEAP_STATE_INPUT_BYTES = 256 << 20
-
 
-class Inbox:
-    """A folder into which producers drop Parquet files and from which a stream reads them."""
+# The Parquet input that one task takes on per micro-batch. It bounds a batch's state and shuffle.
+BATCH_BYTES_PER_TASK = 32 << 20
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
-        Storage(spark, path).make_root()
 
-    def deliver(self, rows: DataFrame, heartbeat: datetime | None = None) -> None:
-        """Drop rows. A `heartbeat` tells event-time operators that the source has reached that time."""
-        if heartbeat is not None:
-            beat = self.spark.range(1, numPartitions=1).select(instant(heartbeat).alias(HEARTBEAT))
-            rows = rows.unionByName(beat, allowMissingColumns=True)
-        rows.write.mode("append").parquet(self.path)
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of a micro-batch that keeps this cluster busy for one wave of tasks."""
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tasks * BATCH_BYTES_PER_TASK
 
-    def stream(self, heartbeats: bool = False) -> DataFrame:
-        """The folder as a stream with the declared schema, and with the heartbeat column if wanted."""
-        beat = [StructField(HEARTBEAT, TimestampNTZType())] if heartbeats else []
-        return self.spark.readStream.schema(StructType([*self.schema, *beat])).parquet(self.path)
 
+def read_inbox(spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that land anywhere below `path`, as a stream with a declared schema.
 
-class Replay:
-    """Feeds stored tables to a streaming job in order of arrival, as when history is reprocessed.
-
-    The tables are cut at the given times. After each delivery the job runs from its checkpoint until it
-    has caught up and then stops, so every replay also exercises recovery.
+    With `max_bytes` a backlog is worked off in batches of that size, oldest file first.
     """
-
-    def __init__(self, spark: SparkSession, folder: str, cuts: Sequence[datetime]):
-        self.spark, self.folder, self.cuts = spark, folder, cuts
-        self.checkpoint = f"{folder}/checkpoint"
-        self._feeds: list[tuple[Inbox, DataFrame, str, bool]] = []
-
-    def inbox(self, rows: DataFrame, arrival: str = "received_at", heartbeats: bool = False) -> Inbox:
-        """The folder that `rows` will be delivered to, by their non-null column `arrival`."""
-        inbox = Inbox(self.spark, f"{self.folder}/inbox-{len(self._feeds)}", rows.schema)
-        self._feeds.append((inbox, rows, arrival, heartbeats))
-        return inbox
-
-    def stream(self, rows: DataFrame, arrival: str = "received_at", heartbeats: bool = False) -> DataFrame:
-        """`rows` as a stream. With `heartbeats` it ends with one that closes all windows still open."""
-        return self.inbox(rows, arrival, heartbeats).stream(heartbeats)
-
-    def drive(self, catch_up: Callable[[], object]) -> list:
-        """Make each delivery and call `catch_up` after it; returns what the calls return."""
-        outcomes, settings = [], self._state_settings()
-        for start, end in pairwise([None, *self.cuts, None]):
-            last = end is None
-            for inbox, rows, arrival, heartbeats in self._feeds:
-                inbox.deliver(rows.where(within(arrival, start, end)), END_OF_TIME if last and heartbeats else None)
-            # An extra batch that only closes windows is needed at the end; before, the next one does that.
-            closing = {"spark.sql.streaming.noDataMicroBatches.enabled": str(last).lower()}
-            with overridden(self.spark, settings | closing):
-                outcomes.append(catch_up())
-        return outcomes
-
-    def run(self, sink: Sink) -> list:
-        """Replay everything into `sink`; returns the progress of all batches."""
-        return [batch for run in self.drive(lambda: sink.run_available(self.checkpoint)) for batch in run]
-
-    def to_table(self, stream: DataFrame) -> DataFrame:
-        """Replay everything into a Parquet table, and read that back."""
-        path = f"{self.folder}/output"
-        self.run(file_sink(stream, path))
-        return self.spark.read.schema(stream.schema.toDDL()).parquet(path)
-
-    def _state_settings(self) -> dict[str, str]:
-        size = sum(estimated_bytes(rows) for _, rows, _, _ in self._feeds)
-        allowed = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(allowed, max(1, math.ceil(size / INPUT_BYTES_PER_STATE_PARTITION)))
-        off_heap = size > HEAP_STATE_INPUT_BYTES and self.spark.conf.get(STATE_STORE, None) is None
-        return {"spark.sql.shuffle.partitions": str(partitions)} | (LARGE_STATE_SETTINGS if off_heap else {})
+    Storage(spark, path).make_root()
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(path)

@@ -102,7 +102,9 @@ def traded_quotes(quotes: DataFrame, events: DataFrame, within: timedelta = QUOT
     return offered.join(activity, followed, "semi").drop("quote_key", "event_time", "received_at")
 
 
-def match_quotes(events: DataFrame, quotes: DataFrame, table: VersionedTable, lifetime: timedelta = QUOTE_LIFETIME) -> Sink:
+def match_quotes(
+    events: DataFrame, quotes: DataFrame, table: VersionedTable, lifetime: timedelta = QUOTE_LIFETIME
+) -> Sink:
     """Append each booking to `table` with its instrument's latest good quote of the preceding `lifetime`.
 
     Both streams wait in state, keyed by their own ids, until a slice of event time is complete. The slice
@@ -128,4 +130,4 @@ def match_quotes(events: DataFrame, quotes: DataFrame, table: VersionedTable, li
         columns = "event_id", "instrument", "price", "quote.quote_id", "quote.bid", "quote.ask"
         table.append(matched.selectExpr(*columns, "price NOT BETWEEN quote.bid AND quote.ask AS outside_spread"), stamp)
 
-    return batch_sink(complete, match)
+    return batch_sink(complete, match, cache=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import seconds_between, start_of
 from millrace.operators.incremental import accumulate
-from millrace.session import cached
+from millrace.session import broadcast_if_small, cached, concurrently
 from millrace.sources.commits import Stamp
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming.event_time import ALLOWED_DELAY, watermarked
@@ -36,22 +36,25 @@ class LateQuotes:
         """Process a quote stream that comes in order of `received_at`."""
         plausible = F.col("event_timestamp") <= F.col("received_at")
         arrivals = watermarked(quotes, "received_at", self.allowed_delay, plausible)
-        return batch_sink(arrivals.dropDuplicates(["quote_id", "event_time"]).drop("event_time"), self._process)
+        once = arrivals.dropDuplicates(["quote_id", "event_time"]).drop("event_time")
+        return batch_sink(once, self._process, cache=True)
 
     def _process(self, batch: DataFrame, stamp: Stamp) -> None:
         minute = start_of("minute", "received_at")
         with cached(self._minutes(batch.withColumn("minute", minute))) as minutes:
             behind = seconds_between("event_timestamp", F.col("newest_before") - self.allowed_delay)
-            judged = batch.withColumn("minute", minute).join(minutes, "minute")
+            judged = batch.withColumn("minute", minute).join(broadcast_if_small(minutes), "minute")
             judged = judged.select(*batch.columns, F.when(behind > 0, behind).alias("late_seconds"))
-            self.late.append(judged.dropna(subset="late_seconds"), stamp)
-
             hours = judged.groupBy("venue", start_of("hour", "event_timestamp").alias("window_start")).agg(
                 F.count_if(F.isnull("late_seconds")).alias("kept_rows"),
                 F.count("late_seconds").alias("late_rows"),
                 F.max("late_seconds").alias("max_late_seconds"),
             )
-            accumulate(self.counts, hours, ["venue", "window_start"], stamp, folds={"max_late_seconds": F.max})
+            concurrently(
+                batch.sparkSession,
+                lambda: self.late.append(judged.where("late_seconds IS NOT NULL"), stamp),
+                lambda: accumulate(self.counts, hours, ["venue", "window_start"], stamp, {"max_late_seconds": F.max}),
+            )
             # The clock goes last, so a batch that is offered again is judged exactly as the first time.
             # Two minutes are enough: the last may continue in the next batch, and then needs the one before.
             self.clock.overwrite(minutes.orderBy(F.desc("minute")).limit(2).select("minute", "newest"), stamp)

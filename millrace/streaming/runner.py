@@ -1,26 +1,38 @@
 """Sinks, and the two ways to run one: continuously, or until the available input is used up."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-from millrace.session import cached, overridden
+from millrace.session import cached, overridden, unless_set
 from millrace.sources.commits import Stamp
+from millrace.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # RocksDB keeps state off the heap, and its change log makes a checkpoint cost only what changed.
 LARGE_STATE_SETTINGS = {
-    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # Merging sessions before the shuffle keeps a hot key's events from all going to one task.
 STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# On a mounted disk Hadoop keeps checksums itself, and the default manager starts processes for each rename.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+# A stream fixes these for its own operators, but the jobs of a batch handler are ordinary ones.
+HANDLER_SETTINGS = ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
 
 BatchHandler = Callable[[DataFrame, Stamp], object]
 
@@ -31,26 +43,40 @@ class Sink:
 
     spark: SparkSession
     writer: DataStreamWriter
-
-    def start(self, checkpoint: str, every: timedelta = timedelta(0)) -> StreamingQuery:
-        """Run in the background, with a batch at most `every` so often."""
-        return self._start(checkpoint, processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-
-    def run_available(self, checkpoint: str) -> list:
-        """Process what has arrived since the checkpoint, then stop. Returns and logs the batches' progress."""
-        query = self._start(checkpoint, availableNow=True)
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def with_settings(self, settings: Mapping[str, str]) -> "Sink":
+        """This sink with Spark settings of its own, such as `LARGE_STATE_SETTINGS`."""
+        return replace(self, settings={**self.settings, **settings})
+
+    def start(self, checkpoint: str, every: timedelta | None = timedelta(0)) -> StreamingQuery:
+        """Run in the background with a batch at most `every` so often; with None, only until caught up."""
+        if every is None:
+            writer = self.writer.trigger(availableNow=True)
+        else:
+            writer = self.writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
+        mounted = MOUNTED_CHECKPOINT_SETTINGS if Storage(self.spark, checkpoint).is_mounted else {}
+        # A query copies the session's settings when it starts.
+        with overridden(self.spark, {**unless_set(self.spark, STREAM_SETTINGS | mounted), **self.settings}):
+            return writer.option("checkpointLocation", checkpoint).start()
+
+    @contextmanager
+    def running(self, checkpoint: str, every: timedelta | None = timedelta(0)) -> Iterator[StreamingQuery]:
+        """Run for the length of a block, then stop and log the progress of the batches."""
+        query = self.start(checkpoint, every)
         try:
-            query.awaitTermination()
+            yield query
         finally:
             query.stop()
-        progress = query.recentProgress
-        for batch in progress:
-            log_progress(batch)
-        return progress
+        if log.isEnabledFor(logging.INFO):
+            for batch in query.recentProgress:
+                log_progress(batch)
 
-    def _start(self, checkpoint: str, **trigger) -> StreamingQuery:
-        with overridden(self.spark, STREAM_SETTINGS):
-            return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    def run_available(self, checkpoint: str) -> StreamingQuery:
+        """Process what has arrived since the checkpoint, then stop. Returns the finished query."""
+        with self.running(checkpoint, every=None) as query:
+            query.awaitTermination()
+        return query
 
 
 def file_sink(stream: DataFrame, path: str) -> Sink:
@@ -58,27 +84,20 @@ def file_sink(stream: DataFrame, path: str) -> Sink:
     return Sink(stream.sparkSession, stream.writeStream.format("parquet").option("path", path))
 
 
-def batch_sink(stream: DataFrame, handle: BatchHandler, reused: bool = True) -> Sink:
+def batch_sink(stream: DataFrame, handle: BatchHandler, cache: bool = False) -> Sink:
     """Call `handle(batch, stamp)` for every micro-batch.
 
-    A batch may be offered again after a failure; writes that carry its stamp are then skipped. The
-    batch is cached, unless `reused` is off for a stateless stream that `handle` reads just once.
+    A batch may be offered again after a failure; writes that carry its stamp are then skipped. With
+    `cache` it is computed once and in full beforehand. That suits costly batches, and stateful streams
+    need it: their state is saved only if every partition runs, even when all writes are skipped.
     """
+    ordinary = {name: stream.sparkSession.conf.get(name) for name in HANDLER_SETTINGS}
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        stamp = Stamp(writer=f"stream {query_id}", batch=batch_id)
-        if not reused:
-            handle(batch, stamp)
-            return
-        # Stateful streams run without adaptive execution, but the handler's own jobs are ordinary ones.
-        stateful = spark.conf.get("spark.sql.adaptive.enabled") == "false"
-        with cached(batch), overridden(spark, {"spark.sql.adaptive.enabled": "true"}):
-            if stateful:
-                # State is saved only if every partition runs, even when the handler skips the batch.
-                batch.count()
-            handle(batch, stamp)
+        with cached(batch) if cache else nullcontext(), overridden(spark, ordinary):
+            handle(batch, Stamp(writer=f"stream {query_id}", batch=batch_id))
 
     return Sink(stream.sparkSession, stream.writeStream.foreachBatch(run_batch))
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.domain.reviews import ALERT_SCORE
+from millrace.operators.incremental import unconsumed
+from millrace.operators.medallion import auto_compacted
 from millrace.sources.commits import Stamp
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming.runner import Sink, batch_sink
@@ -18,10 +20,12 @@ class Scorer(Protocol):
     def transform(self, rows: DataFrame) -> DataFrame: ...
 
 
-def scoring_sink(events: DataFrame, model: Scorer, scores: VersionedTable, alerts: VersionedTable | None = None) -> Sink:
+def scoring_sink(
+    events: DataFrame, model: Scorer, scores: VersionedTable, alerts: VersionedTable | None = None
+) -> Sink:
     """Write each event's score once to `scores`, and to `alerts` too if it reaches `ALERT_SCORE`.
 
-    The rows carry `received_date`, by which both tables are best partitioned.
+    The rows carry `received_date`, by which `scores` is best partitioned.
     """
     scored = model.transform(events).select(
         "event_id",
@@ -34,6 +38,7 @@ def scoring_sink(events: DataFrame, model: Scorer, scores: VersionedTable, alert
     def record(batch: DataFrame, stamp: Stamp) -> None:
         append_once(scores, batch, ["event_id"], stamp)
         if alerts is not None:
-            append_once(alerts, batch.where("alert"), ["event_id"], stamp)
+            new_scores, consumed = unconsumed(scores, alerts)
+            auto_compacted(alerts, alerts.append(new_scores.where("alert").select(*batch.columns), consumed))
 
     return batch_sink(scored, record)

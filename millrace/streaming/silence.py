@@ -37,7 +37,7 @@ class SilenceMonitor:
         """Watch a quote stream. No silence fits inside a window of `limit`, so its two end times suffice."""
         heard = on_time(quotes, "venue IS NOT NULL").groupBy("venue", F.window("event_time", interval_text(self.limit)))
         spans = heard.agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
-        return batch_sink(spans.drop("window"), self._process)
+        return batch_sink(spans.drop("window"), self._process, cache=True)
 
     def _process(self, spans: DataFrame, stamp: Stamp) -> None:
         if self.last_seen.exists():
@@ -47,7 +47,9 @@ class SilenceMonitor:
         with cached(pauses):
             stream_time = pauses.agg(F.max("silent_from")).scalar()
             length = seconds_between("silent_from", F.coalesce("resumed_at", stream_time))
-            silences = pauses.withColumn("silent_seconds", length).where(F.col("silent_seconds") > self.limit.total_seconds())
+            too_long = F.col("silent_seconds") > self.limit.total_seconds()
+            silences = pauses.withColumn("silent_seconds", length).where(too_long)
             merge_into(self.alerts, silences, ALERT_UPSERT, stamp)
             # Written last, so a batch that is offered again starts from the same times as before.
-            self.last_seen.overwrite(pauses.where("resumed_at IS NULL").selectExpr("venue", "silent_from AS last"), stamp)
+            ongoing = pauses.where("resumed_at IS NULL")
+            self.last_seen.overwrite(ongoing.selectExpr("venue", "silent_from AS last"), stamp)

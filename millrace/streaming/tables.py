@@ -11,11 +11,13 @@ from millrace.domain import quotes as quote_rules
 from millrace.domain import trades
 from millrace.operators.incremental import Rollup, refresh
 from millrace.operators.medallion import append_bronze, auto_compacted, upsert_silver, with_source_file
-from millrace.operators.merge import MergeSpec, append_new
+from millrace.operators.merge import MergeSpec, unseen
+from millrace.session import concurrently, configure
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.inputs import INPUT_SCHEMAS
 from millrace.sources.topics import ADDRESS
 from millrace.sources.versioned import VersionedTable
+from millrace.streaming.inbox import batch_bytes, read_inbox
 from millrace.streaming.runner import BatchHandler, Sink, batch_sink
 
 log = logging.getLogger(__name__)
@@ -23,17 +25,17 @@ log = logging.getLogger(__name__)
 
 def bronze_sink(stream: DataFrame, bronze: VersionedTable) -> Sink:
     """Append every row of a stream to Bronze, with ingestion metadata."""
-    return batch_sink(with_source_file(stream), lambda batch, stamp: append_bronze(bronze, batch, stamp), reused=False)
+    return batch_sink(with_source_file(stream), lambda batch, stamp: append_bronze(bronze, batch, stamp))
 
 
 def append_once(table: VersionedTable, batch: DataFrame, identity: Sequence[str], stamp: Stamp) -> Commit:
-    """Append the rows of a batch that the table lacks, one per `identity`.
+    """Append the rows of a batch that the table lacks, each once. Rows of one `identity` must be copies.
 
-    Copies must agree on the table's partition columns; only the batch's partitions are then searched.
-    Unlike a state store this needs no watermark, so a copy is recognised however late it comes.
+    Only the batch's own partitions are searched. Unlike a state store this needs no watermark, so a
+    copy is recognised however late it comes.
     """
-    keys = [*identity, *table.partition_by]
-    return auto_compacted(table, append_new(table, batch.dropDuplicates(keys), keys, stamp))
+    new_rows = unseen(table, batch, [*identity, *table.partition_by]).distinct()
+    return auto_compacted(table, table.append(new_rows, stamp, evolve_schema=True))
 
 
 def deduplicating_sink(stream: DataFrame, table: VersionedTable, identity: Sequence[str]) -> Sink:
@@ -80,17 +82,20 @@ def trade_topic_sink(records: DataFrame, silver: VersionedTable, dead_letters: V
     """Merge the valid trade messages of a record stream into Silver, and dead-letter the others."""
 
     def route(parsed: DataFrame, stamp: Stamp) -> None:
-        rejected = append_once(dead_letters, trades.invalid_messages(parsed), ADDRESS, stamp).stats
-        merged = upsert_silver(silver, trades.valid_messages(parsed), trades.UPSERT_MESSAGES, stamp).stats
+        rejected, merged = concurrently(
+            parsed.sparkSession,
+            lambda: append_once(dead_letters, trades.invalid_messages(parsed), ADDRESS, stamp).stats,
+            lambda: upsert_silver(silver, trades.valid_messages(parsed), trades.UPSERT_MESSAGES, stamp).stats,
+        )
         counts = parsed.count(), merged.rows_inserted + merged.rows_updated, rejected.rows_inserted
         log.info("batch %d: %d read, %d merged, %d rejected", stamp.batch, *counts)
 
-    return batch_sink(trades.parse_messages(records.where(F.col("topic") == trades.TOPIC)), route)
+    return batch_sink(trades.parse_messages(records.where(F.col("topic") == trades.TOPIC)), route, cache=True)
 
 
 def ingest_trade_topic(spark: SparkSession, source: str, target: str, checkpoint: str) -> VersionedTable:
     """Bring `<target>/silver` and `<target>/dead_letters` up to date with the record files in `source`."""
     silver = VersionedTable(spark, f"{target}/silver", partition_by=["event_date"])
-    records = spark.readStream.schema(INPUT_SCHEMAS["topic_records"]).parquet(source)
+    records = read_inbox(configure(spark), source, INPUT_SCHEMAS["topic_records"], batch_bytes(spark))
     trade_topic_sink(records, silver, VersionedTable(spark, f"{target}/dead_letters")).run_available(checkpoint)
     return silver

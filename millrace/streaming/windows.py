@@ -9,7 +9,7 @@ from millrace.domain import trades
 from millrace.functions.columns import money_total, ratio, total
 from millrace.operators.delivery_metrics import delivery_totals
 from millrace.operators.profiling import SKETCH_LOG_REGISTERS
-from millrace.streaming.event_time import on_time, watermarked, window_bounds
+from millrace.streaming.event_time import ALLOWED_DELAY, on_time, watermarked, window_bounds
 
 PRICED_BOOKING = f"{trades.BOOKING} AND quantity > 0 AND price > 0"
 
@@ -61,7 +61,7 @@ def active_accounts(events: DataFrame) -> DataFrame:
     return counted.select("desk", F.to_date("window.start").alias("date"), "row_count", "active_accounts")
 
 
-def delivery_windows(reports: DataFrame, width: str = "5 minutes", disorder: timedelta = timedelta(minutes=10)) -> DataFrame:
+def delivery_windows(reports: DataFrame, width: str = "5 minutes", disorder: timedelta = ALLOWED_DELAY) -> DataFrame:
     """Throughput, error rate and latency per topic and window, for reports at most `disorder` out of order."""
     timed = watermarked(reports, "reported_at", disorder, keep=F.isnotnull("reported_at"))
     totals = timed.groupBy("topic", F.window("event_time", width)).agg(*delivery_totals())
