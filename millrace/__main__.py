@@ -1,38 +1,5 @@
-"""Command line: `python -m millrace list`, and `python -m millrace run JOB DATA_DIR`."""
+"""`python -m millrace`, or `spark-submit` on this file."""
 
-import argparse
-import inspect
-import logging
+from millrace.cli import main
 
-from millrace.plans.catalog import all_jobs
-from millrace.session import build_session
-
-
-def main(arguments: list[str] | None = None) -> None:
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="millrace", description="Run a ready-made job.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe all jobs")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs, metavar="JOB", help="a name from `list`")
-    run.add_argument("data_dir", metavar="DATA_DIR", help="folder of the input tables")
-    run.add_argument("--work-dir", help="shared folder for tables and checkpoints; sets spark.checkpoint.dir")
-    run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
-    options = parser.parse_args(arguments)
-
-    if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("millrace").setLevel(logging.INFO)
-    settings = {"spark.checkpoint.dir": options.work_dir} if options.work_dir else {}
-    result = jobs[options.job](build_session(f"millrace {options.job}", settings=settings), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-
-
-if __name__ == "__main__":
-    main()
+main()

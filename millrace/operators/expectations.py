@@ -1,10 +1,12 @@
 """Declared expectations. One suite serves as a report on a table and as a router of its rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
 from functools import reduce
+from numbers import Number
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,23 +71,35 @@ def _in_bounds(value: Column, low, high) -> Column:
     low, high = (instant(bound) if isinstance(bound, datetime) else bound for bound in (low, high))
     if low is None and high is None:
         raise ValueError("give at least one bound")
+    if high is None and isinstance(low, Number):
+        # Spark orders NaN above infinity, so it would meet any lower bound.
+        high = math.inf
     return value <= high if low is None else value >= low if high is None else value.between(low, high)
 
 
 def evaluate(rows: DataFrame, suite: Suite) -> DataFrame:
     """One result row per expectation, all from a single pass over `rows`."""
-    counts = [expectation.counts() for expectation in suite]
-    results = [
-        F.struct(F.lit(expectation.name).alias("expectation"), evaluated.alias("evaluated"), failed.alias("failed"))
-        for expectation, (evaluated, failed) in zip(suite, counts)
-    ]
     return (
-        rows.agg(F.array(*results).alias("results"))
+        rows.agg(_results(suite))
         .selectExpr("inline(results)", "forall(results, result -> result.failed = 0) AS suite_success")
         .selectExpr("expectation", "evaluated", "failed", "failed = 0 AS success", "suite_success")
     )
 
 
+def rule_counts(rows: DataFrame, suite: Suite, keys: Sequence[str]) -> DataFrame:
+    """The rows `evaluated` and `failed` per key and row expectation. The counts of batches can be added up."""
+    rules = [rule for rule in suite if isinstance(rule, RowExpectation)]
+    return rows.groupBy(*keys).agg(_results(rules)).select(*keys, F.inline("results"))
+
+
+def _results(suite: Suite) -> Column:
+    def result(expectation: RowExpectation | TableExpectation) -> Column:
+        name, (evaluated, failed) = F.lit(expectation.name), expectation.counts()
+        return F.struct(name.alias("expectation"), evaluated.alias("evaluated"), failed.alias("failed"))
+
+    return F.array(*map(result, suite)).alias("results")
+
+
 def failed_rules(suite: Suite) -> Column:
     """The names of the row expectations that a row breaks, joined by commas; null if none."""
     return names_where({rule.name: rule.broken for rule in suite if isinstance(rule, RowExpectation)})
@@ -96,6 +110,11 @@ def passes(suite: Suite) -> Column:
     return reduce(and_, [~rule.broken for rule in suite if isinstance(rule, RowExpectation)], F.lit(True))
 
 
+def failing_rows(rows: DataFrame, suite: Suite) -> DataFrame:
+    """The rows that break a row expectation, unchanged, with their `failed_rules`."""
+    return rows.where(~passes(suite)).withColumn("failed_rules", failed_rules(suite))
+
+
 def daily_pass_rate(
     rows: DataFrame, suite: Suite, key: str, time: Column | str, target: Fraction, trailing_days: int = 7
 ) -> DataFrame:

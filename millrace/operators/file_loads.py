@@ -14,7 +14,7 @@ from millrace.errors import SchemaRefused
 from millrace.functions.columns import comma_list, first_where, non_empty, or_zero
 from millrace.operators.medallion import append_bronze
 from millrace.operators.merge import append_new
-from millrace.session import cached, concurrently
+from millrace.session import broadcast_if_small, cached, concurrently, materialized
 from millrace.sources import staged_text
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.versioned import VersionedTable
@@ -95,7 +95,11 @@ def copy_into(table: VersionedTable, files: DataFrame, stamp: Stamp = Stamp()) -
     `files` comes straight from one of Spark's file readers. Each row keeps its `_source_file`, so the
     load history is committed together with the data.
     """
-    return append_new(table, files.withColumn("_source_file", F.col("_metadata.file_path")), ["_source_file"], stamp)
+    rows = files.withColumn("_source_file", F.col("_metadata.file_path"))
+    if table.exists():
+        loaded = materialized(table.read().select("_source_file").distinct())
+        rows = rows.join(broadcast_if_small(loaded), "_source_file", "anti")
+    return table.append(rows, stamp)
 
 
 def append_declared(

@@ -33,10 +33,10 @@ def split_rows(
     rows: DataFrame, suite: Suite, clean: VersionedTable, quarantine: VersionedTable, stamp: Stamp = Stamp()
 ) -> None:
     """Append passing rows to `clean`, and the others to `quarantine` with their `failed_rules`."""
-    passes = expectations.passes(suite)
-    failing = rows.where(~passes).withColumn("failed_rules", expectations.failed_rules(suite))
     concurrently(
-        rows.sparkSession, lambda: quarantine.append(failing, stamp), lambda: clean.append(rows.where(passes), stamp)
+        rows.sparkSession,
+        lambda: clean.append(rows.where(expectations.passes(suite)), stamp),
+        lambda: quarantine.append(expectations.failing_rows(rows, suite), stamp),
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, VariantType
 
 from millrace.functions.columns import quoted
-from millrace.session import local_rows
+from millrace.operators.ordered import over_earlier_rows
+from millrace.session import local_rows, materialized
 from millrace.sources.commits import Commit, Segment, Stamp, partition_texts
 from millrace.sources.versioned import CHANGE_TYPE, VersionedTable
 
@@ -89,7 +90,27 @@ def cluster(
     base = table.resolve()
     files = max(min_files, _files_needed(base.segments, target_file_bytes))
     rows = z_ordered(table.read(base.version), columns, base.row_count, files, base.partition_by)
-    return table.rewrite(base, base.segments, _unchanged(rows), "cluster", stamp, packed=True)
+    return table.rewrite(base, (), _unchanged(rows), "cluster", stamp, packed=True)
+
+
+def lookup_cost(rows: DataFrame, column: str) -> DataFrame:
+    """One row that tells how well the files that `rows` are read from suit lookups by `column`.
+
+    A lookup opens every file whose least and greatest value enclose the one sought. `share_opened` is
+    that share of the `files`, averaged over the column's `distinct_values`.
+    """
+    cells = materialized(rows.selectExpr("_metadata.file_path AS file", f"{quoted(column)} AS value").distinct())
+    spans = cells.groupBy("file").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    # Walking along the values, a file's span opens at its least value and closes after its greatest.
+    edges = spans.selectExpr("stack(2, low, 1, 0, high, 0, 1) AS (value, opens, closes)")
+    marks = edges.union(cells.selectExpr("value", "0", "0")).where("value IS NOT NULL")
+    values = marks.groupBy("value").agg(F.sum("opens").alias("opens"), F.sum("closes").alias("closes"))
+    walked = over_earlier_rows(values, [], ["value"], sums={"still_open": F.expr("opens - closes")})
+    return (
+        walked.agg(F.count("*").alias("distinct_values"), F.expr("avg(still_open + opens)").alias("opened"))
+        .withColumn("files", spans.agg(F.count("*")).scalar())
+        .selectExpr("files", "distinct_values", "try_divide(opened, files) AS share_opened")
+    )
 
 
 def compact(
@@ -110,11 +131,11 @@ def compact(
         if segment.size < segment.files * small_file_bytes and not (segment.packed and segment.files > 1):
             small[segment.partition(base.partition_by)].append(segment)
 
-    chosen, plan, tasks = [], [], 0
+    chosen, plan, tasks = set(), [], 0
     for partition, segments in small.items():
         files = _files_needed(segments, target_file_bytes)
         if sum(segment.files for segment in segments) - files >= min_surplus_files:
-            chosen += segments
+            chosen.update(segments)
             plan.append({"_partition": list(partition), "_first_task": tasks, "_files": files})
             tasks += files
     if not chosen:
@@ -127,7 +148,8 @@ def compact(
     )
     binned = rows.join(plan, "_partition").repartitionById(tasks, F.expr("_first_task + pmod(_file, _files)"))
     rows = binned.selectExpr(*map(quoted, base.schema.names))
-    return table.rewrite(base, chosen, _unchanged(rows), "compact", stamp, packed=True)
+    kept = [segment for segment in base.segments if segment not in chosen]
+    return table.rewrite(base, kept, _unchanged(rows), "compact", stamp, packed=True)
 
 
 def _files_needed(segments: Sequence[Segment], target_file_bytes: int) -> int:

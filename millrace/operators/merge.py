@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from millrace.errors import AmbiguousSource, NullKeys, SchemaRefused
 from millrace.functions.columns import quoted, same_key
 from millrace.operators.dedup import latest_per_key, repeated_keys
 from millrace.operators.reach import Reach
-from millrace.sources.commits import Commit, Stamp
+from millrace.sources.commits import Commit, Segment, Stamp
 from millrace.sources.table_schema import all_nullable, conform, reconcile
-from millrace.sources.versioned import CHANGE_TYPE, VersionedTable, with_change_type
+from millrace.sources.versioned import CHANGE_TYPE, VersionedTable, in_files, with_change_type
 
 
 @dataclass(frozen=True)
@@ -88,9 +89,9 @@ def _change_types(spec: MergeSpec) -> str:
 def merge_into(table: VersionedTable, source: DataFrame, spec: MergeSpec, stamp: Stamp = Stamp()) -> Commit:
     """Merge `source` into a table as one new version, creating the table if it is absent.
 
-    Only partitions that the source can reach are read. Where those are large, only the segments with a
+    Only partitions that the source can reach are read. Where those are large, only the files with a
     matching key are rewritten, and a small source's keys are broadcast so that the other rows of those
-    segments are copied without a shuffle. `source` is evaluated more than once and must be repeatable.
+    files are copied without a shuffle. `source` is evaluated more than once and must be repeatable.
     """
     if table.has_applied(stamp):
         return table.resolve()
@@ -104,17 +105,34 @@ def merge_into(table: VersionedTable, source: DataFrame, spec: MergeSpec, stamp:
         inserted = source.where(f"{spec.insert} AND NOT (({spec.delete_when or 'false'}) <=> true)")
         return table.append(inserted, stamp.labelled("create"))
 
-    matches, searched = same_key("old", "new", spec.keys, spec.null_safe), reach.worth_searching(base)
-    segments = reach.matching_segments(table, base, matches) if searched else reach.segments(base)
-    target = table.scan(segments, schema).alias("old")
-    if searched and reach.is_small:
-        untouched = conform(target.join(reach.key_side(), matches, "anti"), with_change_type(schema))
-        changed = merge(target.join(reach.key_side(), matches, "semi"), source, spec)
-        tagged = untouched.unionByName(table.arranged(changed))
+    if reach.worth_searching(base):
+        kept, tagged = _merge_files(table, base, schema, source, spec, reach)
     else:
-        tagged = merge(target, source, spec)
-        tagged = table.arranged(tagged) if table.partition_by else tagged
-    return table.rewrite(base, segments, tagged, "merge", stamp)
+        reached = set(reach.segments(base))
+        kept = [segment for segment in base.segments if segment not in reached]
+        tagged = _arranged(table, merge(table.scan(reached, schema), source, spec))
+    return table.rewrite(base, kept, tagged, "merge", stamp)
+
+
+def _merge_files(
+    table: VersionedTable, base: Commit, schema: StructType, source: DataFrame, spec: MergeSpec, reach: Reach
+) -> tuple[list[Segment], DataFrame]:
+    """What remains of `base` without the files that hold a match, and the rows that take their place."""
+    matches = same_key("old", "new", spec.keys, spec.null_safe)
+    files = reach.matching_files(table, base, matches)
+    kept = [rest for segment in base.segments if (rest := segment.without(files.get(segment, {}))).files]
+    file_ids = [file_id for sizes in files.values() for file_id in sizes]
+    target = table.scan(files, schema).where(in_files(file_ids)).alias("old")
+    if not reach.is_small:
+        return kept, _arranged(table, merge(target, source, spec))
+    untouched = conform(target.join(reach.key_side(), matches, "anti"), with_change_type(schema))
+    changed = merge(target.join(reach.key_side(), matches, "semi"), source, spec)
+    return kept, untouched.unionByName(_arranged(table, changed))
+
+
+def _arranged(table: VersionedTable, merged: DataFrame) -> DataFrame:
+    """The join has spread the rows evenly, so only a partitioned table needs them regrouped."""
+    return table.arranged(merged) if table.partition_by else merged
 
 
 def unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

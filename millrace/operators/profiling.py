@@ -21,6 +21,8 @@ def profile_columns(rows: DataFrame, measures: Sequence[str] | None = None) -> D
 
     `measures` names the numeric columns whose range and mean make sense; by default all do.
     """
+    if not rows.columns:
+        return profile_columns(rows.selectExpr("0 AS placeholder")).where("false")
 
     def profile(field: T.StructField) -> Column:
         value, kind, nothing = F.col(quoted(field.name)), field.dataType, F.lit(None)

@@ -1,5 +1,6 @@
 """Which stored rows a load can touch, so that a write reads and rewrites no others."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from millrace.functions.columns import all_present, quoted
 from millrace.session import BROADCAST_LIMIT_BYTES
 from millrace.sources.commits import Commit, Segment, partition_texts
-from millrace.sources.versioned import WRITE_ID, VersionedTable
+from millrace.sources.versioned import FILE_ID, HOLDS, WRITE_ID, VersionedTable
 
 # Up to this size, joining with all stored rows in reach is cheaper than first searching them for matches.
 UNSEARCHED_BYTES = 128 << 20
@@ -83,11 +84,17 @@ class Reach:
         """Whether so much is stored in reach that looking for the keys first pays off."""
         return sum(segment.size for segment in self.segments(commit)) > UNSEARCHED_BYTES
 
-    def matching_segments(self, table: VersionedTable, commit: Commit, matches: Column) -> list[Segment]:
-        """The segments with a row `old` that `matches` a key, found by reading key columns only."""
-        address, candidates = [WRITE_ID, *commit.partition_by], self.segments(commit)
-        stored = table.scan(candidates, StructType([*commit.schema, StructField(WRITE_ID, StringType())]))
+    def matching_files(self, table: VersionedTable, commit: Commit, matches: Column) -> dict[Segment, dict[str, int]]:
+        """The ids and sizes of the files with a row `old` that `matches` a key, by segment.
+
+        Only key columns are read, and one row is fetched per file.
+        """
+        address, candidates = [WRITE_ID, HOLDS, *commit.partition_by], self.segments(commit)
+        schema = StructType([*commit.schema, StructField(WRITE_ID, StringType()), StructField(HOLDS, StringType())])
+        stored = table.scan(candidates, schema).selectExpr("*", f"{FILE_ID} AS _file", "_metadata.file_size AS _size")
         matched = stored.where(self.key_range).alias("old").join(self.key_side(), matches, "semi")
-        addresses = matched.selectExpr(*map(quoted, address)).distinct().select(partition_texts(address))
-        found = {tuple(values) for (values,) in addresses.collect()}
-        return [segment for segment in candidates if segment.partition(address) in found]
+        files = matched.selectExpr(*map(quoted, address), "_file", "_size").distinct()
+        segment_at, found = {segment.partition(address): segment for segment in candidates}, defaultdict(dict)
+        for values, file_id, size in files.select(partition_texts(address), "_file", "_size").collect():
+            found[segment_at[tuple(values)]][file_id] = size
+        return dict(found)

@@ -12,6 +12,7 @@ from millrace.operators.medallion import append_bronze, bronze_table
 from millrace.operators.profiling import profile_columns
 from millrace.plans.schedule import CUT_OFF, loads, new_table
 from millrace.session import local_rows, work_folder
+from millrace.sources.commits import Stamp
 from millrace.sources.inputs import read_input
 
 
@@ -78,3 +79,11 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loader.load(loads(staged, "staged_at", cuts=[CUT_OFF])[0].rows)
     loader.load(staged)
     return loader.rows.read()
+
+
+def warehouse_copy_into(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the position files into a warehouse table in two runs, and report what each run loaded."""
+    warehouse = new_table(spark, "warehouse-positions", optimize_write=False)
+    for run in ("first run", "second run"):
+        file_loads.copy_into(warehouse, read_input(spark, data_dir, "risk_positions"), Stamp(operation=run))
+    return warehouse.history().selectExpr("operation AS run", "rows_inserted AS rows_loaded", "rows_after")

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from millrace.domain.trades import UPSERT
 from millrace.errors import VersionNotAvailable
 from millrace.functions.columns import money_total
 from millrace.functions.times import instant
-from millrace.operators.layout import cluster, compact
+from millrace.operators.layout import cluster, compact, lookup_cost
 from millrace.operators.merge import merge_into
 from millrace.operators.retention import vacuum
 from millrace.plans.merges import TRADE_SUMMARY
 from millrace.plans.schedule import CUT_OFF, LOAD_CUTS, NOW, new_table, silver_trades, trade_loads
+from millrace.session import concurrently
 from millrace.sources.inputs import read_input
 from millrace.sources.versioned import VersionedTable
 
@@ -85,12 +86,31 @@ def vacuum_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.join(reduce(DataFrame.union, sizes), "version", "left")
 
 
-def zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the trade events on desk, instrument and date together, and show each event's file."""
+def _clustered_events(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """The distinct trade events: in no particular order as version 0, and in Z-order as version 1."""
     events = new_table(spark, "clustered-events", optimize_write=False)
     events.append(read_input(spark, data_dir, "trade_events").distinct())
     cluster(events, LOOKUP_COLUMNS, min_files=CLUSTERED_FILES)
-    return events.read().select("event_id", *LOOKUP_COLUMNS, F.xxhash64("_metadata.file_name").alias("file_no"))
+    return events
+
+
+def zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the trade events on desk, instrument and date together, and show each event's file."""
+    file_no = F.xxhash64("_metadata.file_name").alias("file_no")
+    return _clustered_events(spark, data_dir).read().select("event_id", *LOOKUP_COLUMNS, file_no)
+
+
+def zorder_file_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what clustering gains: the share of files that a lookup by each column opens, before and after."""
+    events = _clustered_events(spark, data_dir)
+
+    def cost(layout: str, version: int, column: str) -> DataFrame:
+        labels = F.lit(layout).alias("layout"), F.lit(column).alias("column_name")
+        return lookup_cost(events.read(version), column).select(*labels, "*")
+
+    layouts = {"unordered": 0, "clustered": 1}
+    measurements = [partial(cost, *layout, column) for layout in layouts.items() for column in LOOKUP_COLUMNS]
+    return reduce(DataFrame.union, concurrently(spark, *measurements))
 
 
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

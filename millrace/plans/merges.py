@@ -95,7 +95,8 @@ def merge_partition_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     before = silver.resolve()
     after = merge_into(silver, last_day.rows, UPSERT, last_day.stamp)
 
-    written_dates = {segment.values["event_date"] for segment in set(after.segments) - set(before.segments)}
+    old_folders = {segment.folder for segment in before.segments}
+    written_dates = {segment.values["event_date"] for segment in after.segments if segment.folder not in old_folders}
     sizes = silver.read().groupBy("event_date").agg(
         F.count("*").alias("row_count"), total("quantity").alias("quantity_sum")
     )

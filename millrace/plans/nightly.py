@@ -57,8 +57,8 @@ class RiskRun:
     def _validate_and_merge(self) -> dict:
         rules = [*risk.row_rules(), expectations.not_null("event_timestamp")]
         arrivals, stamp = unconsumed(self.bronze, self.quarantine)
-        failing = arrivals.where(~expectations.passes(rules)).select(*self.bronze.resolve().schema.names)
-        self.quarantine.append(failing.withColumn("failed_rules", expectations.failed_rules(rules)), stamp)
+        raw = arrivals.select(*self.bronze.resolve().schema.names)
+        self.quarantine.append(expectations.failing_rows(raw, rules), stamp)
 
         arrivals, stamp = unconsumed(self.bronze, self.silver)
         passing = arrivals.where(expectations.passes(rules))

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.domain import retail, trades
+from millrace.domain import retail, risk, trades
 from millrace.functions.columns import total
+from millrace.operators import cdc
 from millrace.operators.medallion import bronze_table
 from millrace.plans.schedule import PERIOD_START, arrivals_table, loads, new_replay, new_table
 from millrace.session import work_folder
@@ -71,6 +72,23 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique.read().select(*columns)
 
 
+def stream_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a replica of the account table current as captured changes stream in out of order."""
+    replay, replica = new_replay(spark, "account-changes"), new_table(spark, "accounts")
+    changes = replay.stream(read_input(spark, data_dir, "account_changes"))
+    replay.run(tables.replica_sink(changes, replica, "account_id"))
+    return cdc.live_rows(replica)
+
+
+def stream_position_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check positions as they stream in: quarantine the bad ones, and count each feed's failures per rule."""
+    replay = new_replay(spark, "position-quality")
+    counts, quarantine = new_table(spark, "rule-counts"), new_table(spark, "quarantined-positions")
+    positions = replay.stream(read_input(spark, data_dir, "risk_positions"))
+    replay.run(tables.quality_sink(positions, risk.row_rules(), ["feed"], counts, quarantine))
+    return counts.read()
+
+
 def stream_serving_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a lookup table of each instrument's latest good quote."""
     replay, serving = new_replay(spark, "serving"), new_table(spark, "latest-quotes")

@@ -1,16 +1,19 @@
 """The final results of the `stream_loads` jobs in DuckDB SQL."""
 
 from millrace.plans.shared_sql import (
+    IN_RANGE,
     LIVE,
     MESSAGE_TRADES,
     NOTIONAL,
     RECORDS,
     SIGN,
+    SUPPORTED,
     int_member,
     number_member,
     string_member,
     trades,
 )
+from millrace.plans.silver_sql import CDC_APPLY
 
 BRONZE_STREAM_INGEST = """
 SELECT cluster_id, topic, partition_no, count(*) AS row_count, count(DISTINCT log_offset) AS distinct_offsets,
@@ -28,6 +31,17 @@ FROM trade_events t LEFT JOIN instruments i ON i.instrument = t.instrument"""
 STREAM_DEDUP = """
 SELECT DISTINCT event_id, trade_id, event_timestamp, received_at, status, quantity, price FROM trade_events"""
 
+STREAM_CDC_APPLY = CDC_APPLY
+
+STREAM_POSITION_QUALITY = f"""
+SELECT feed, expectation, count(holds) AS evaluated, count(*) FILTER (NOT holds) AS failed
+FROM (
+    SELECT feed, unnest([trade_id IS NOT NULL, position_value IS NOT NULL, {SUPPORTED}, {IN_RANGE}]) AS holds,
+        unnest(['trade_id_not_null', 'position_value_not_null', 'currency_supported', 'position_value_in_range'])
+            AS expectation
+    FROM risk_positions)
+GROUP BY ALL"""
+
 STREAM_SERVING_QUOTES = """
 SELECT instrument, quote_id, venue, event_timestamp, bid, ask, ((bid + ask) * 0.5)::DECIMAL(15, 5) AS mid
 FROM market_quotes WHERE instrument IS NOT NULL AND event_timestamp IS NOT NULL AND 0 < bid AND bid <= ask

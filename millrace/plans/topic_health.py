@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import HOUR
-from millrace.operators import consumers, delivery_metrics, topic_stats
+from millrace.operators import consumers, delivery_metrics, topic_admin, topic_stats
 from millrace.plans.schedule import NOW, PERIOD_START, stored
 from millrace.session import checkpointed
 from millrace.sources.inputs import read_input
@@ -61,6 +61,16 @@ def topic_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_stats.partition_load(read_input(spark, data_dir, "topic_records"), 2 * PARTITIONS)
 
 
+def topic_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's partition and offset after doubling its topic's partitions, with every key's order kept."""
+    return topic_admin.rebalance_plan(read_input(spark, data_dir, "topic_records"), 2 * PARTITIONS)
+
+
+def topic_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitions, executors and disk that each topic needs, from the peaks of its real traffic."""
+    return topic_admin.capacity_plan(read_input(spark, data_dir, "topic_records"))
+
+
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit exactly-once delivery per partition: rereads, resends and offsets never seen."""
     return topic_stats.delivery_audit(read_input(spark, data_dir, "topic_records"))

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from urllib.parse import unquote
@@ -40,13 +40,24 @@ class Stamp:
 class Segment:
     """The folder of Parquet files that one write left in one partition.
 
-    It is `packed` if a compaction or clustering chose its layout.
+    It is `packed` if a compaction or clustering chose its layout. `retired` names the files in it that
+    merges have since replaced; `files` and `size` count the others.
     """
 
     folder: str
     files: int
     size: int
     packed: bool = False
+    retired: tuple[str, ...] = ()
+
+    @classmethod
+    def from_record(cls, record: Mapping) -> "Segment":
+        return cls(**{**record, "retired": tuple(record["retired"])})
+
+    def without(self, sizes: Mapping[str, int]) -> "Segment":
+        """What is left after retiring some files, given by their ids and sizes."""
+        left = {"files": self.files - len(sizes), "size": self.size - sum(sizes.values())}
+        return replace(self, **left, retired=(*self.retired, *sorted(sizes)))
 
     @property
     def values(self) -> dict[str, str]:
@@ -110,9 +121,9 @@ class Commit:
             committed_at=datetime.fromisoformat(record["committed_at"]),
             schema=StructType.fromJson(record["schema"]),
             partition_by=tuple(record["partition_by"]),
-            segments=tuple(Segment(**segment) for segment in record["segments"]),
+            segments=tuple(map(Segment.from_record, record["segments"])),
             stats=WriteStats(**record["stats"]),
-            change_segments=tuple(Segment(**segment) for segment in record["change_segments"]),
+            change_segments=tuple(map(Segment.from_record, record["change_segments"])),
         )
         return cls(**record)
 

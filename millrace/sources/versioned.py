@@ -11,12 +11,12 @@ A table has one writer at a time.
 import logging
 import time
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,6 +31,8 @@ from millrace.sources.table_schema import all_nullable, conform, reconcile
 log = logging.getLogger(__name__)
 
 WRITE_ID = "write-id"
+# A data file's path from its write id on, which stays the same when the table is moved.
+FILE_ID = f"substring_index(_metadata.file_path, '{WRITE_ID}=', -1)"
 HOLDS = "holds-what"
 CHANGE_TYPE = "_change_type"
 # Rows that have arrived belong to the table and to its change feed alike, so no row is written twice.
@@ -115,13 +117,15 @@ class VersionedTable:
         commit = self.resolve(version, timestamp)
         return self.scan(commit.segments, commit.schema)
 
-    def scan(self, segments: Iterable[Segment], schema: StructType) -> DataFrame:
+    def scan(self, segments: Collection[Segment], schema: StructType) -> DataFrame:
         """The rows of some segments. Filters on partition columns prune folders as usual."""
-        folders = [self.storage.url(segment.folder) for segment in segments]
-        if not folders:
-            return self.spark.range(0).drop("id").to(schema).where("false")
+        if not segments:
+            return self.spark.read.schema(schema).parquet().where("false")
         reader = self.spark.read.schema(schema).option("basePath", self.storage.url("data"))
-        return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
+        rows = reader.parquet(*[self.storage.url(segment.folder) for segment in segments])
+        if retired := [file_id for segment in segments for file_id in segment.retired]:
+            rows = rows.where(~in_files(retired))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def history(self) -> DataFrame:
         """One row per commit, with its write statistics and whether it can still be read."""
@@ -210,13 +214,13 @@ class VersionedTable:
     def rewrite(
         self,
         base: Commit,
-        replaced: Iterable[Segment],
+        kept: Iterable[Segment],
         tagged: DataFrame,
         operation: str,
         stamp: Stamp = Stamp(),
         packed: bool = False,
     ) -> Commit:
-        """Swap some segments of `base` for `tagged`, which is written in the layout it comes in.
+        """Swap all of `base` but the `kept` segments for `tagged`, which is written in the layout it comes in.
 
         Each row's `_change_type` says what happened to it; null means that it is carried over unchanged.
         One Spark job writes the new rows, the change feed and the statistics.
@@ -232,14 +236,14 @@ class VersionedTable:
         else:
             written = self._write_files(tagged.where(f"{HOLDER} <> 'departed'").drop(CHANGE_TYPE), packed)
         added = tuple(segment for segment in written if segment.values[HOLDS] != "departed")
-        gone, counts = set(replaced), seen.get
+        counts = seen.get
         return self._commit(
             base,
             operation,
             stamp,
             _stats(started, added, **counts),
             schema=schema,
-            segments=tuple(segment for segment in base.segments if segment not in gone) + added,
+            segments=(*kept, *added),
             feed="recorded" if tracked or not any(counts.values()) else "untracked",
             change_segments=tuple(segment for segment in written if segment.values[HOLDS] != "rows"),
         )
@@ -310,6 +314,12 @@ class VersionedTable:
         return commit
 
 
+def in_files(file_ids: Collection[str]) -> Column:
+    """True for rows of these data files. Spark answers it while listing, so other files are never opened."""
+    listed = ", ".join(f"'{file_id}'" for file_id in file_ids)
+    return F.expr(f"{FILE_ID} IN ({listed})" if listed else "false")
+
+
 def with_change_type(schema: StructType) -> StructType:
     """`schema` followed by the `_change_type` column."""
     return StructType([*schema, StructField(CHANGE_TYPE, StringType())])

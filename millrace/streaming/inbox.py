@@ -7,12 +7,13 @@ from millrace.sources.storage import Storage
 
 # The Parquet input that one task takes on per micro-batch. It bounds a batch's state and shuffle.
 BATCH_BYTES_PER_TASK = 32 << 20
+BATCH_BYTES_SETTING = "spark.millrace.batchBytes"
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """The size of a micro-batch that keeps this cluster busy for one wave of tasks."""
+    """The size of a micro-batch: `spark.millrace.batchBytes`, or else one wave of this cluster's tasks."""
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return tasks * BATCH_BYTES_PER_TASK
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or tasks * BATCH_BYTES_PER_TASK)
 
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:

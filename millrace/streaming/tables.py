@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from millrace.domain import quotes as quote_rules
 from millrace.domain import trades
-from millrace.operators.incremental import Rollup, refresh
+from millrace.operators import cdc, expectations
+from millrace.operators.expectations import Suite
+from millrace.operators.incremental import Rollup, accumulate, refresh
 from millrace.operators.medallion import append_bronze, auto_compacted, upsert_silver, with_source_file
 from millrace.operators.merge import MergeSpec, unseen
 from millrace.session import concurrently, configure
@@ -66,6 +68,26 @@ def positions_sink(events: DataFrame, states: VersionedTable, positions: Version
     return batch_sink(trades.keyed(events), update)
 
 
+def replica_sink(changes: DataFrame, replica: VersionedTable, key: str) -> Sink:
+    """Keep a replica current from a stream of captured changes, in whatever order they come."""
+    return batch_sink(changes, lambda batch, stamp: cdc.apply_changes(replica, batch, key, stamp))
+
+
+def quality_sink(
+    rows: DataFrame, suite: Suite, keys: Sequence[str], counts: VersionedTable, quarantine: VersionedTable
+) -> Sink:
+    """Keep running `counts` per key and row expectation, and add the rows that fail one to `quarantine`."""
+
+    def check(batch: DataFrame, stamp: Stamp) -> None:
+        concurrently(
+            batch.sparkSession,
+            lambda: accumulate(counts, expectations.rule_counts(batch, suite, keys), [*keys, "expectation"], stamp),
+            lambda: auto_compacted(quarantine, quarantine.append(expectations.failing_rows(batch, suite), stamp)),
+        )
+
+    return batch_sink(rows, check)
+
+
 def serve_quotes(serving: VersionedTable, quotes: DataFrame, stamp: Stamp) -> Commit:
     """Merge a batch of quotes into the table of each instrument's latest good one."""
     columns = "instrument", "quote_id", "venue", "event_timestamp", "bid", "ask", f"{quote_rules.MID} AS mid"
@@ -93,9 +115,14 @@ def trade_topic_sink(records: DataFrame, silver: VersionedTable, dead_letters: V
     return batch_sink(trades.parse_messages(records.where(F.col("topic") == trades.TOPIC)), route, cache=True)
 
 
-def ingest_trade_topic(spark: SparkSession, source: str, target: str, checkpoint: str) -> VersionedTable:
-    """Bring `<target>/silver` and `<target>/dead_letters` up to date with the record files in `source`."""
-    silver = VersionedTable(spark, f"{target}/silver", partition_by=["event_date"])
+def trade_topic_ingest(spark: SparkSession, source: str, target: str) -> Sink:
+    """The stream from the record files in `source` to `<target>/silver` and `<target>/dead_letters`."""
     records = read_inbox(configure(spark), source, INPUT_SCHEMAS["topic_records"], batch_bytes(spark))
-    trade_topic_sink(records, silver, VersionedTable(spark, f"{target}/dead_letters")).run_available(checkpoint)
-    return silver
+    silver = VersionedTable(spark, f"{target}/silver", partition_by=["event_date"])
+    return trade_topic_sink(records, silver, VersionedTable(spark, f"{target}/dead_letters"))
+
+
+def ingest_trade_topic(spark: SparkSession, source: str, target: str, checkpoint: str) -> VersionedTable:
+    """Run `trade_topic_ingest` from its checkpoint until it has caught up, and return Silver."""
+    trade_topic_ingest(spark, source, target).run_available(checkpoint)
+    return VersionedTable(spark, f"{target}/silver")
