@@ -13,7 +13,7 @@ from millrace.operators.lineage import trace_to_roots
 from millrace.operators.merge import MergeSpec
 from millrace.operators.typed_records import require_members, such_that
 from millrace.session import broadcast_if_small
-from millrace.sources.topics import LOG_ORDER
+from millrace.sources.topics import LOG_ORDER, RAW_PARTS
 
 TOPIC = "market.trades"
 KEY = ["trade_id", "event_date"]
@@ -62,8 +62,9 @@ def current(events: DataFrame) -> DataFrame:
 
 
 def parse_messages(records: DataFrame) -> DataFrame:
-    """Add the typed members of trade messages, and a `reason` to those that aren't valid."""
-    return require_members(records, MESSAGE_MEMBERS)
+    """Add the typed members of trade messages. Invalid ones get a `reason`, and only they keep their raw parts."""
+    raw_parts = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in RAW_PARTS if name in records.columns}
+    return require_members(records, MESSAGE_MEMBERS).withColumns(raw_parts)
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:

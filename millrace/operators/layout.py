@@ -2,11 +2,11 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, VariantType
+from pyspark.sql.types import AtomicType, VariantType
 
 from millrace.functions.columns import quoted
 from millrace.operators.ordered import over_earlier_rows
@@ -15,9 +15,8 @@ from millrace.sources.commits import Commit, Segment, Stamp, partition_texts
 from millrace.sources.versioned import CHANGE_TYPE, VersionedTable
 
 TARGET_FILE_BYTES = 128 << 20
-# Cells of the Z-curve, in bits: far more than the files of even a very large table.
-CURVE_BITS = 24
-MAX_BITS_PER_COLUMN = 12
+# The quantiles of all clustering columns together. Three columns get 64 each, which makes 262,144 cells.
+CURVE_QUANTILES = 256
 QUANTILE_SAMPLE_ROWS = 20_000
 
 
@@ -30,53 +29,55 @@ def z_ordered(
 ) -> DataFrame:
     """Lay rows out along a Z-curve, so that every file covers a narrow range of each column.
 
-    The curve runs over quantile ranks, which suits any orderable type and any skew. A hash of the row
-    breaks ties, so that even one dominant combination is spread over files of even size. Without
-    `files`, adaptive execution chooses their number.
+    The curve runs over quantile ranks, which suits any simple type and any skew. Within a cell the
+    columns themselves decide and then a hash of the row, so that even one dominant combination is spread
+    over files of even size. Without `files`, adaptive execution chooses their number.
     """
-    if len(columns) == 1:
-        placed = rows.withColumn("_z", F.col(quoted(columns[0])))
-    else:
-        bits = min(math.ceil(CURVE_BITS / len(columns)), MAX_BITS_PER_COLUMN)
-        ranks = [f"_rank{place}" for place in range(len(columns))]
-        interleaved = " + ".join(
-            f"shiftleft(bigint(bit_get({rank}, {bit})), {bit * len(ranks) + place})"
-            for place, rank in enumerate(reversed(ranks))
-            for bit in range(bits)
-        )
-        ranked = _with_quantile_ranks(rows, dict(zip(ranks, columns)), row_count, bits)
-        placed = ranked.selectExpr("*", f"{interleaved} AS _z").drop(*ranks)
+    placed = rows.selectExpr("*", f"{_curve_position(rows, columns, row_count) if len(columns) > 1 else 0} AS _z")
     plain = [f for f in rows.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
-    order = [*map(quoted, partition_by), "_z"]
+    order = [*map(quoted, partition_by), "_z", *map(quoted, columns)]
     spread = [*order, F.xxhash64(*[quoted(field.name) for field in plain])]
     ranged = placed.repartitionByRange(files, *spread) if files else placed.repartitionByRange(*spread)
     return ranged.sortWithinPartitions(*order).drop("_z")
 
 
-def _with_quantile_ranks(rows: DataFrame, ranks: Mapping[str, str], row_count: int, bits: int) -> DataFrame:
-    """Add each of `ranks`: the number of the quantile that its column's value falls in. Nulls rank 0.
+def _curve_position(rows: DataFrame, columns: Sequence[str], row_count: int) -> str:
+    """SQL for a row's place on the curve: the bits of its columns' quantile ranks, interleaved. Nulls rank 0."""
+    width = len(columns)
+    bits = min(int(math.log2(CURVE_QUANTILES / width)), 63 // width)
 
-    The quantiles come from a sample of fixed size. It shapes the layout and never affects the rows.
+    def search(place: int, starts: list[tuple[str, int]]) -> str:
+        """A binary search of nested conditions, whose leaves hold their rank's bits already spread out."""
+        if len(starts) == 1:
+            rank = starts[0][1]
+            return f"{sum((rank >> bit & 1) << (bit * width + width - 1 - place) for bit in range(bits))}L"
+        lower, upper = starts[: len(starts) // 2], starts[len(starts) // 2 :]
+        return f"if({quoted(columns[place])} >= {upper[0][0]}, {search(place, upper)}, {search(place, lower)})"
+
+    searches = []
+    for place, bounds in enumerate(_quantiles(rows, columns, row_count, 2**bits)):
+        # A value that fills several quantiles takes the middle one.
+        ranks = {bound: bounds.index(bound) + bounds.count(bound) // 2 for bound in bounds}
+        searches.append(search(place, [("NULL", 0), *ranks.items()]))
+    return " + ".join(searches)
+
+
+def _quantiles(rows: DataFrame, columns: Sequence[str], row_count: int, count: int) -> list[list[str]]:
+    """Per column, the values at which its quantiles start, as SQL literals.
+
+    They come from a sample of fixed size, which shapes the layout and never affects the rows.
     """
     sample = rows.sample(min(1.0, QUANTILE_SAMPLE_ROWS / max(row_count, 1)), seed=0)
-    ordered = sample.agg(*[F.sort_array(F.collect_list(quoted(name))).alias(rank) for rank, name in ranks.items()])
-    quantiles = ordered.selectExpr(
-        *[f"to_json(transform(sequence(0, {2**bits - 1}), n -> get({r}, n * size({r}) >> {bits})))" for r in ranks]
-    ).first()
-    bounds = {
-        rank: F.from_json(F.lit(text), ArrayType(rows.schema[ranks[rank]].dataType))
-        for rank, text in zip(ranks, quantiles)
-    }
-
-    def narrowed(rank: str, step: int) -> Column:
-        probe = F.expr(f"{rank} + {step}")
-        return F.when(F.col(quoted(ranks[rank])) >= bounds[rank][probe], probe).otherwise(F.col(rank))
-
-    # A binary search with one projection per step, which unlike a fold is compiled.
-    rows = rows.withColumns(dict.fromkeys(ranks, F.lit(0)))
-    for bit in reversed(range(bits)):
-        rows = rows.withColumns({rank: narrowed(rank, 2**bit) for rank in ranks})
-    return rows
+    ordered = sample.agg(*[F.sort_array(F.collect_list(quoted(name))).alias(name) for name in columns])
+    starts = [
+        f"transform(sequence(0, {count - 1}), n -> hex(string(get({name}, int(n * size({name}) / {count})))))"
+        for name in map(quoted, columns)
+    ]
+    types = dict(rows.dtypes)
+    return [
+        [f"cast(string(X'{value}') AS {types[name]})" for value in values if value is not None]
+        for name, values in zip(columns, ordered.selectExpr(*starts).first())
+    ]
 
 
 def cluster(

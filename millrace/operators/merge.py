@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import AmbiguousSource, NullKeys, SchemaRefused
@@ -90,8 +91,8 @@ def merge_into(table: VersionedTable, source: DataFrame, spec: MergeSpec, stamp:
     """Merge `source` into a table as one new version, creating the table if it is absent.
 
     Only partitions that the source can reach are read. Where those are large, only the files with a
-    matching key are rewritten, and a small source's keys are broadcast so that the other rows of those
-    files are copied without a shuffle. `source` is evaluated more than once and must be repeatable.
+    matching key are rewritten, and if the matches are few, the other rows of those files are copied without
+    a shuffle. `source` is evaluated more than once and must be repeatable.
     """
     if table.has_applied(stamp):
         return table.resolve()
@@ -119,14 +120,15 @@ def _merge_files(
 ) -> tuple[list[Segment], DataFrame]:
     """What remains of `base` without the files that hold a match, and the rows that take their place."""
     matches = same_key("old", "new", spec.keys, spec.null_safe)
-    files = reach.matching_files(table, base, matches)
-    kept = [rest for segment in base.segments if (rest := segment.without(files.get(segment, {}))).files]
-    file_ids = [file_id for sizes in files.values() for file_id in sizes]
-    target = table.scan(files, schema).where(in_files(file_ids)).alias("old")
-    if not reach.is_small:
+    found = reach.search(table, base, matches)
+    kept = [rest for segment in base.segments if (rest := segment.without(found.files.get(segment, {}))).files]
+    file_ids = [file_id for sizes in found.files.values() for file_id in sizes]
+    target = table.scan(found.files, schema).where(in_files(file_ids)).alias("old")
+    if not found.are_few:
         return kept, _arranged(table, merge(target, source, spec))
-    untouched = conform(target.join(reach.key_side(), matches, "anti"), with_change_type(schema))
-    changed = merge(target.join(reach.key_side(), matches, "semi"), source, spec)
+    matched_keys = F.broadcast(found.keys).alias("new")
+    untouched = conform(target.join(matched_keys, matches, "anti"), with_change_type(schema))
+    changed = merge(target.join(matched_keys, matches, "semi"), source, spec)
     return kept, untouched.unionByName(_arranged(table, changed))
 
 
@@ -135,23 +137,24 @@ def _arranged(table: VersionedTable, merged: DataFrame) -> DataFrame:
     return table.arranged(merged) if table.partition_by else merged
 
 
-def unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose non-null key the table lacks. The table is the memory, so nothing expires."""
-    base = table.commits.latest()
-    if base is None or not base.row_count or not set(keys) <= set(base.schema.names):
-        return rows
-    reach, matches = Reach.of(rows, keys, table.partition_by), same_key("old", "new", keys)
-    stored = table.scan(reach.segments(base), base.schema).where(reach.key_range).alias("old")
-    if reach.is_small and reach.worth_searching(base):
-        stored = stored.join(reach.key_side(), matches, "semi")
-    return rows.alias("new").join(stored, matches, "anti")
-
+def append_new(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], stamp: Stamp = Stamp(), drop_copies: bool = False
+) -> Commit:
+    """Append the rows whose non-null key the table lacks. The table is the memory, so nothing expires.
 
-def append_new(table: VersionedTable, rows: DataFrame, keys: Sequence[str], stamp: Stamp = Stamp()) -> Commit:
-    """Append the `unseen` rows. Rows that share a key, such as the lines of one file, are added together."""
+    Rows that share a key, such as the lines of one file, are added together. With `drop_copies`, equal
+    rows are added once.
+    """
     if table.has_applied(stamp):
         return table.resolve()
-    return table.append(unseen(table, rows, keys), stamp, evolve_schema=True)
+    base, new_rows = table.commits.latest(), rows.distinct() if drop_copies else rows
+    if base is not None and base.row_count and set(keys) <= set(base.schema.names):
+        reach, matches = Reach.of(rows, keys, table.partition_by), same_key("old", "new", keys)
+        stored = table.scan(reach.segments(base), base.schema).where(reach.key_range).alias("old")
+        if reach.is_small and reach.worth_searching(base):
+            stored = stored.join(reach.key_side(), matches, "semi")
+        new_rows = new_rows.alias("new").join(stored, matches, "anti")
+    return table.append(new_rows, stamp, evolve_schema=True)
 
 
 def _one_per_key(source: DataFrame, spec: MergeSpec) -> DataFrame:

@@ -45,7 +45,9 @@ def over_earlier_rows(
     )
 
     earlier = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumns({name: fold(value).over(earlier) for name, (fold, value) in measures.items()})
+    # Each range moves to one task as a whole. Hashing the pieces instead would pile large ones up.
+    regrouped = ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+    local = regrouped.withColumns({name: fold(value).over(earlier) for name, (fold, value) in measures.items()})
     # Only the first key of a range can continue an earlier one, so `carried` has fewer rows than there
     # are shuffle partitions.
     joined = local.alias("own").join(

@@ -3,6 +3,8 @@
 Requests have the columns of `send_requests`. A request that is handed over again is sent once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from millrace.functions import avro
 from millrace.functions.columns import first_where, non_empty, ratio
 from millrace.functions.payloads import evaluated_once, with_members
 from millrace.functions.record_schema import conforms
+from millrace.functions.times import instant, utc_now
 from millrace.operators import dead_letters
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.medallion import auto_compacted
@@ -25,6 +28,30 @@ ANY_PARTITION = -1
 CONFORMING = "error IS NULL OR error = 'bad_partition'"
 
 
+def requests_for(
+    events: DataFrame,
+    topic: str,
+    event_id: str,
+    key: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    partition: int | None = None,
+) -> DataFrame:
+    """Ask for each row of `events` to be sent to `topic` as a JSON object of all its columns.
+
+    The column `event_id` must tell the event from all others of a topic log, so that a retry is recognised.
+    """
+    pairs = [F.struct(F.lit(name), F.lit(value)) for name, value in (headers or {}).items()]
+    return events.select(
+        F.col(event_id).cast("bigint").alias("request_id"),
+        F.lit(topic).alias("topic"),
+        (F.col(key) if key else F.lit(None)).cast("string").alias("msg_key"),
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("payload"),
+        F.array(*pairs).cast("array<struct<key:string,value:string>>").alias("headers"),
+        F.lit(partition).cast("int").alias("partition_no"),
+        instant(utc_now()).alias("requested_at"),
+    )
+
+
 def validate(requests: DataFrame, submissions: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
     """One row per request, with its topic's schema, its parsed `members` and the first `error`, if any."""
     checked = with_members(with_topic_schema(requests.distinct(), submissions), "payload")

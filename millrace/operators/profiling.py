@@ -14,6 +14,7 @@ from millrace.session import checkpointed, materialized
 
 # 2^14 registers: a standard error of 0.8%, in about 8 KB per sketch.
 SKETCH_LOG_REGISTERS = 14
+TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def profile_columns(rows: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
@@ -29,8 +30,7 @@ def profile_columns(rows: DataFrame, measures: Sequence[str] | None = None) -> D
         measured = isinstance(kind, T.NumericType) and (measures is None or field.name in measures)
         number = value if measured else nothing.cast("double")
         length = F.length(value) if isinstance(kind, T.StringType) else nothing.cast("int")
-        timed = isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType))
-        time = (value if timed else nothing).cast("timestamp_ntz")
+        time = (value if isinstance(kind, TIME_TYPES) else nothing).cast("timestamp_ntz")
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
@@ -46,14 +46,27 @@ def profile_columns(rows: DataFrame, measures: Sequence[str] | None = None) -> D
 
     summary = rows.agg(F.array(*map(profile, rows.schema)).alias("columns"))
     summary = summary.select(F.posexplode("columns").alias("place", "column")).select("place", "column.*")
-    # Stacking the columns as text counts them all in one narrow shuffle, spread by value.
-    texts = ", ".join(f"string({quoted(name)})" for name in rows.columns)
-    stacked = rows.selectExpr(f"posexplode(array({texts})) AS (place, text)").dropna()
-    counted = summary.join(stacked.distinct().groupBy("place").count(), "place", "left")
+    counted = summary.join(_distinct_counts(rows), "place", "left")
     names = summary.columns[1:]
     return counted.select(*names[:3], or_zero("count").alias("distinct_count"), *names[3:])
 
 
+def _distinct_counts(rows: DataFrame) -> DataFrame:
+    """The exact `count` of different values per column `place`, from one narrow shuffle that is spread by value."""
+
+    def number_and_text(field: T.StructField) -> str:
+        name = quoted(field.name)
+        if isinstance(field.dataType, T.IntegralType):
+            return f"bigint({name}), string(NULL)"
+        if isinstance(field.dataType, TIME_TYPES):
+            return f"unix_micros(timestamp({name})), string(NULL)"
+        return f"bigint(NULL), string({name})"
+
+    cells = ", ".join(f"{place}, {number_and_text(field)}" for place, field in enumerate(rows.schema))
+    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (place, number, text)")
+    return stacked.where("number IS NOT NULL OR text IS NOT NULL").distinct().groupBy("place").count()
+
+
 def daily_sketches(rows: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
     """Per date and column, the rows that have a value and a mergeable sketch of the different values."""
     summaries = [

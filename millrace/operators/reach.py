@@ -1,6 +1,5 @@
 """Which stored rows a load can touch, so that a write reads and rewrites no others."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from millrace.functions.columns import all_present, quoted
-from millrace.session import BROADCAST_LIMIT_BYTES
+from millrace.session import BROADCAST_LIMIT_BYTES, materialized
 from millrace.sources.commits import Commit, Segment, partition_texts
 from millrace.sources.versioned import FILE_ID, HOLDS, WRITE_ID, VersionedTable
 
@@ -40,11 +39,10 @@ class Reach:
         """Measure a source. One summary row is fetched per table partition that it has a key in."""
         partition_keys = [name for name in partition_by if name in keys]
         numbers = [quoted(key) for key in keys if isinstance(source.schema[key].dataType, IntegralType)]
-        key_text = ", ".join(f"string({quoted(key)})" for key in keys)
         summaries = (
             source.groupBy(*map(quoted, partition_keys))
             .agg(
-                F.expr(f"sum(octet_length(concat_ws('', {key_text})) + {KEY_OVERHEAD_BYTES}) AS key_bytes"),
+                _key_bytes(keys),
                 F.count_if(~all_present(keys)).alias("null_keys"),
                 F.array(*[F.expr(f"array_compact(array(min({key}), max({key})))") for key in numbers]).alias("ends"),
             )
@@ -84,17 +82,36 @@ class Reach:
         """Whether so much is stored in reach that looking for the keys first pays off."""
         return sum(segment.size for segment in self.segments(commit)) > UNSEARCHED_BYTES
 
-    def matching_files(self, table: VersionedTable, commit: Commit, matches: Column) -> dict[Segment, dict[str, int]]:
-        """The ids and sizes of the files with a row `old` that `matches` a key, by segment.
-
-        Only key columns are read, and one row is fetched per file.
-        """
+    def search(self, table: VersionedTable, commit: Commit, matches: Column) -> "Found":
+        """Look for the stored rows `old` that meet a key under `matches`, reading key columns only."""
         address, candidates = [WRITE_ID, HOLDS, *commit.partition_by], self.segments(commit)
         schema = StructType([*commit.schema, StructField(WRITE_ID, StringType()), StructField(HOLDS, StringType())])
         stored = table.scan(candidates, schema).selectExpr("*", f"{FILE_ID} AS _file", "_metadata.file_size AS _size")
         matched = stored.where(self.key_range).alias("old").join(self.key_side(), matches, "semi")
-        files = matched.selectExpr(*map(quoted, address), "_file", "_size").distinct()
-        segment_at, found = {segment.partition(address): segment for segment in candidates}, defaultdict(dict)
-        for values, file_id, size in files.select(partition_texts(address), "_file", "_size").collect():
-            found[segment_at[tuple(values)]][file_id] = size
-        return dict(found)
+        whereabouts = partition_texts(address).alias("_segment"), "_file", "_size"
+        matched = materialized(matched.select(*map(quoted, self.keys), *whereabouts))
+
+        per_file = matched.groupBy("_segment", "_file", "_size").agg(_key_bytes(self.keys)).collect()
+        segment_at, files = {segment.partition(address): segment for segment in candidates}, {}
+        for segment, file_id, size, _ in per_file:
+            files.setdefault(segment_at[tuple(segment)], {})[file_id] = size
+        keys = matched.selectExpr(*map(quoted, self.keys))
+        return Found(files, keys, sum(file.key_bytes for file in per_file) <= BROADCAST_LIMIT_BYTES)
+
+
+@dataclass(frozen=True)
+class Found:
+    """The matches of a source: their `files` as ids and sizes by segment, and their `keys`.
+
+    `are_few` tells whether the measured size of those keys allows a broadcast.
+    """
+
+    files: dict[Segment, dict[str, int]]
+    keys: DataFrame
+    are_few: bool
+
+
+def _key_bytes(keys: Sequence[str]) -> Column:
+    """An aggregate for the memory that these keys would take in a broadcast."""
+    text = ", ".join(f"string({quoted(key)})" for key in keys)
+    return F.expr(f"sum(octet_length(concat_ws('', {text})) + {KEY_OVERHEAD_BYTES}) AS key_bytes")

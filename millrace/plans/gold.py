@@ -47,7 +47,8 @@ def run_trade_layers(folder: str, records: DataFrame, instruments: DataFrame) ->
     append_bronze(bronze, records.where(F.col("topic") == trades.TOPIC))
     arrivals, stamp = unconsumed(bronze, silver)
     with cached(trades.parse_messages(arrivals.select(*bronze.resolve().schema.names))) as parsed:
-        append_new(quarantine, trades.invalid_messages(parsed).dropDuplicates(ADDRESS), ADDRESS)
+        # Silver's commit marks the records as taken in, so it has to come last.
+        append_new(quarantine, trades.invalid_messages(parsed), ADDRESS, drop_copies=True)
         enriched = trades.with_instrument(trades.valid_messages(parsed), instruments, "asset_class")
         upsert_silver(silver, enriched, trades.UPSERT_MESSAGES, stamp)
     overwrite_gold(gold, trades.daily_flows(silver.read()), cluster_by=trades.GOLD_KEY)

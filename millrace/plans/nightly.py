@@ -11,8 +11,8 @@ from millrace.operators.medallion import append_bronze, bronze_table, overwrite_
 from millrace.operators.merge import MergeSpec
 from millrace.operators.stages import StageLog
 from millrace.plans.schedule import NOW
-from millrace.session import work_folder
-from millrace.sources.commits import Stamp
+from millrace.session import concurrently, work_folder
+from millrace.sources.commits import Commit, Stamp
 from millrace.sources.inputs import read_input
 from millrace.sources.storage import Storage
 from millrace.sources.versioned import VersionedTable
@@ -30,6 +30,7 @@ class RiskRun:
     def __init__(self, folder: str, run_id: str, positions: DataFrame):
         self.spark = spark = positions.sparkSession
         self.positions = positions
+        self.rules = [*risk.row_rules(), expectations.not_null("event_timestamp")]
         self.stamp = Stamp(writer=f"run {run_id}")
         self.stages = StageLog(spark, f"{folder}/runs/{run_id}")
         self.exports = Storage(spark, f"{folder}/exports")
@@ -55,15 +56,19 @@ class RiskRun:
         return {"version": append_bronze(self.bronze, self.positions, self.stamp).version}
 
     def _validate_and_merge(self) -> dict:
-        rules = [*risk.row_rules(), expectations.not_null("event_timestamp")]
+        rejected, merged = concurrently(self.spark, self._quarantine_failing, self._merge_passing)
+        return {"version": merged.version, "quarantined": rejected.stats.rows_inserted}
+
+    def _quarantine_failing(self) -> Commit:
         arrivals, stamp = unconsumed(self.bronze, self.quarantine)
         raw = arrivals.select(*self.bronze.resolve().schema.names)
-        self.quarantine.append(expectations.failing_rows(raw, rules), stamp)
+        return self.quarantine.append(expectations.failing_rows(raw, self.rules), stamp)
 
+    def _merge_passing(self) -> Commit:
         arrivals, stamp = unconsumed(self.bronze, self.silver)
-        passing = arrivals.where(expectations.passes(rules))
-        passing = passing.select(*self.positions.columns, F.to_date("event_timestamp").alias("date"))
-        return {"version": upsert_silver(self.silver, passing, DAILY_VALUATION, stamp).version}
+        passing = arrivals.where(expectations.passes(self.rules))
+        dated = passing.select(*self.positions.columns, F.to_date("event_timestamp").alias("date"))
+        return upsert_silver(self.silver, dated, DAILY_VALUATION, stamp)
 
     def _aggregate(self) -> dict:
         return {"version": overwrite_gold(self.gold, risk.exposure(self.silver.read())).version}

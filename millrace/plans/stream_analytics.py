@@ -80,7 +80,7 @@ def stream_join_traded_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the prevailing quote to each booking, and flag prices outside the spread."""
-    replay, matched = new_replay(spark, "quote-match"), new_table(spark, "matched-bookings")
+    replay, matched = new_replay(spark, "quote-match"), new_table(spark, "matched-bookings", optimize_write=False)
     events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "instrument", "price")
     quotes = _timed_stream(replay, data_dir, "market_quotes", "quote_id", "instrument", "bid", "ask")
     replay.run(joins.match_quotes(events, quotes, matched))

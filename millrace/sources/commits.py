@@ -1,7 +1,7 @@
 """The commit history of a versioned table: one small JSON record per version."""
 
 import json
-import re
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -15,6 +15,8 @@ from millrace.errors import CommitConflict, VersionNotAvailable
 from millrace.functions.columns import quoted
 from millrace.sources.storage import Storage
 
+COMMITS_FOLDER = "_commits"
+EXPIRY_FOLDER = "_expiry"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -129,7 +131,10 @@ class Commit:
 
 
 class CommitLog:
-    """Reads and extends the `_commits` folder. A version exists from the moment its record does."""
+    """Reads and extends the `_commits` folder. A version exists from the moment its record does.
+
+    Versions have no gaps, so their ends are found by bisection and the folder is never listed.
+    """
 
     def __init__(self, storage: Storage):
         self._storage = storage
@@ -137,28 +142,33 @@ class CommitLog:
 
     @staticmethod
     def record_path(version: int) -> str:
-        return f"_commits/{version:012d}.json"
+        return f"{COMMITS_FOLDER}/{version:012d}.json"
 
-    def _numbers(self, folder: str) -> list[int]:
-        names = self._storage.names(folder)
-        return [int(name.removesuffix(".json")) for name in names if re.fullmatch(r"[0-9]+\.json", name)]
+    def _has(self, version: int) -> bool:
+        return self._storage.exists(self.record_path(version))
 
-    def versions(self) -> list[int]:
+    def versions(self) -> range:
         """All versions that still have a record, oldest first."""
-        return self._numbers("_commits")
+        latest = self.latest()
+        if latest is None:
+            return range(0)
+        return range(bisect_left(range(latest.version), True, key=self._has), latest.version + 1)
 
     def get(self, version: int) -> Commit:
         if self._latest is not None and self._latest.version == version:
             return self._latest
-        if not self._storage.exists(self.record_path(version)):
+        if not self._has(version):
             raise VersionNotAvailable(f"{self._storage.root} has no version {version}")
         return Commit.from_json(self._storage.read_text(self.record_path(version)))
 
     def latest(self) -> Commit | None:
-        """The current version. The folder is listed again only if another writer has moved on."""
-        if self._latest is None or self._storage.exists(self.record_path(self._latest.version + 1)):
-            versions = self.versions()
-            self._latest = self.get(versions[-1]) if versions else None
+        """The current version, also if another writer has made it."""
+        known = self._latest.version if self._latest else self.oldest_readable() - 1
+        ahead = 1
+        while self._has(known + ahead):
+            ahead *= 2
+        if newer := bisect_left(range(known + 1, known + ahead), True, key=lambda version: not self._has(version)):
+            self._latest = self.get(known + newer)
         return self._latest
 
     def add(self, commit: Commit) -> Commit:
@@ -169,9 +179,10 @@ class CommitLog:
 
     def oldest_readable(self) -> int:
         """Versions below this one have expired."""
-        return max(self._numbers("_expiry"), default=0)
+        notes = [name for name in self._storage.names(EXPIRY_FOLDER) if name.endswith(".json")]
+        return int(notes[-1].removesuffix(".json")) if notes else 0
 
     def expire_before(self, version: int, at: datetime) -> None:
         if version > self.oldest_readable():
             note = json.dumps({"expired_at": at.isoformat()})
-            self._storage.publish_text(f"_expiry/{version:012d}.json", note)
+            self._storage.publish_text(f"{EXPIRY_FOLDER}/{version:012d}.json", note)

@@ -19,6 +19,7 @@ BATCH_BYTES = 65536
 PARTITION = ["cluster_id", "topic", "partition_no"]
 ADDRESS = [*PARTITION, "log_offset"]
 LOG_ORDER = ["appended_at", "cluster_id", "partition_no", "log_offset"]
+RAW_PARTS = ["msg_key", "msg_value", "headers"]
 MESSAGE_COLUMNS = ["topic", "key", "value", "headers", "partition"]
 HEADERS_TYPE = "array<struct<key:string,value:binary>>"
 

@@ -12,7 +12,7 @@ import logging
 import time
 from bisect import bisect_right
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -23,8 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from millrace.errors import CommitConflict, SchemaRefused, VersionNotAvailable
 from millrace.functions.columns import quoted
 from millrace.functions.times import instant, utc_now
-from millrace.session import local_rows
-from millrace.sources.commits import Commit, CommitLog, Segment, Stamp, WriteStats
+from millrace.sources.commits import COMMITS_FOLDER, Commit, CommitLog, Segment, Stamp, WriteStats
 from millrace.sources.storage import Storage
 from millrace.sources.table_schema import all_nullable, conform, reconcile
 
@@ -38,9 +37,8 @@ CHANGE_TYPE = "_change_type"
 # Rows that have arrived belong to the table and to its change feed alike, so no row is written twice.
 HOLDER = f"""CASE WHEN {CHANGE_TYPE} IS NULL THEN 'rows'
     WHEN {CHANGE_TYPE} IN ('insert', 'update_postimage') THEN 'arrived' ELSE 'departed' END"""
-HISTORY_SCHEMA = """version bigint, committed_at timestamp_ntz, operation string, rows_inserted bigint,
-    rows_updated bigint, rows_deleted bigint, rows_after bigint, files_written bigint,
-    write_duration_ms double, retained boolean"""
+HISTORY_SCHEMA = """version bigint, committed_at timestamp_ntz, operation string, row_count bigint, stats struct<
+    rows_inserted bigint, rows_updated bigint, rows_deleted bigint, files_written bigint, write_duration_ms double>"""
 
 
 class VersionedTable:
@@ -129,14 +127,10 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per commit, with its write statistics and whether it can still be read."""
-        oldest = self.commits.oldest_readable()
-        rows = [
-            asdict(commit.stats)
-            | {"version": commit.version, "committed_at": commit.committed_at, "operation": commit.operation}
-            | {"rows_after": commit.row_count, "retained": commit.version >= oldest}
-            for commit in map(self.commits.get, self.commits.versions())
-        ]
-        return local_rows(self.spark, rows, HISTORY_SCHEMA)
+        self.resolve()
+        records = self.spark.read.schema(HISTORY_SCHEMA).json(self.storage.url(f"{COMMITS_FOLDER}/*.json"))
+        retained = f"version >= {self.commits.oldest_readable()} AS retained"
+        return records.selectExpr("version", "committed_at", "operation", "stats.*", "row_count rows_after", retained)
 
     def changes(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The row changes of versions `first` to `last`, read without touching unchanged rows.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.domain import quotes as quote_rules
 from millrace.domain.trades import BOOKING
 from millrace.functions.times import interval_text, millis_between, span_micros
+from millrace.operators.medallion import auto_compacted
 from millrace.sources.commits import Stamp
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming.event_time import on_time
@@ -128,6 +129,7 @@ def match_quotes(
         alive = F.col("time") - F.col("quote.time") <= span_micros(lifetime)
         matched = latest.withColumn("quote", F.when(alive, F.col("quote")))
         columns = "event_id", "instrument", "price", "quote.quote_id", "quote.bid", "quote.ask"
-        table.append(matched.selectExpr(*columns, "price NOT BETWEEN quote.bid AND quote.ask AS outside_spread"), stamp)
+        flagged = matched.selectExpr(*columns, "price NOT BETWEEN quote.bid AND quote.ask AS outside_spread")
+        auto_compacted(table, table.append(flagged, stamp))
 
     return batch_sink(complete, match, cache=True)

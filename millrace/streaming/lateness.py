@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import seconds_between, start_of
 from millrace.operators.incremental import accumulate
+from millrace.operators.medallion import auto_compacted
 from millrace.session import broadcast_if_small, cached, concurrently
 from millrace.sources.commits import Stamp
 from millrace.sources.versioned import VersionedTable
@@ -52,7 +53,7 @@ class LateQuotes:
             )
             concurrently(
                 batch.sparkSession,
-                lambda: self.late.append(judged.where("late_seconds IS NOT NULL"), stamp),
+                lambda: auto_compacted(self.late, self.late.append(judged.where("late_seconds IS NOT NULL"), stamp)),
                 lambda: accumulate(self.counts, hours, ["venue", "window_start"], stamp, {"max_late_seconds": F.max}),
             )
             # The clock goes last, so a batch that is offered again is judged exactly as the first time.

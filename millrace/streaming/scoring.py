@@ -1,7 +1,10 @@
 """Scoring trade events as they arrive."""
 
+from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +18,21 @@ from millrace.streaming.tables import append_once
 
 
 class Scorer(Protocol):
-    """Anything that adds a `score` column row by row, such as a `LogisticModel` or a fitted ML pipeline."""
+    """Anything that adds a `score` column row by row, such as a `LogisticModel` or a `PipelineScorer`."""
 
     def transform(self, rows: DataFrame) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class PipelineScorer:
+    """Scores with a fitted Spark ML pipeline that ends in a binary classifier."""
+
+    pipeline: PipelineModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(rows).withColumn("score", vector_to_array(F.col("probability"))[1])
+
+
 def scoring_sink(
     events: DataFrame, model: Scorer, scores: VersionedTable, alerts: VersionedTable | None = None
 ) -> Sink:

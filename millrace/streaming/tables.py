@@ -13,7 +13,7 @@ from millrace.operators import cdc, expectations
 from millrace.operators.expectations import Suite
 from millrace.operators.incremental import Rollup, accumulate, refresh
 from millrace.operators.medallion import append_bronze, auto_compacted, upsert_silver, with_source_file
-from millrace.operators.merge import MergeSpec, unseen
+from millrace.operators.merge import MergeSpec, append_new
 from millrace.session import concurrently, configure
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.inputs import INPUT_SCHEMAS
@@ -36,8 +36,7 @@ def append_once(table: VersionedTable, batch: DataFrame, identity: Sequence[str]
     Only the batch's own partitions are searched. Unlike a state store this needs no watermark, so a
     copy is recognised however late it comes.
     """
-    new_rows = unseen(table, batch, [*identity, *table.partition_by]).distinct()
-    return auto_compacted(table, table.append(new_rows, stamp, evolve_schema=True))
+    return auto_compacted(table, append_new(table, batch, [*identity, *table.partition_by], stamp, drop_copies=True))
 
 
 def deduplicating_sink(stream: DataFrame, table: VersionedTable, identity: Sequence[str]) -> Sink:

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("millrace tests", "local[*]", settings)
+    # Each task may be tried twice, as on a cluster.
+    session = build_session("millrace tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

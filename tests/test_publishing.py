@@ -48,6 +48,15 @@ def test_publishing_again_sends_nothing_twice(spark, tmp_path, value, sent):
     assert_rows(producer.outcome_by_topic(log.read()), [("orders", 1, 1, 0, 0.5)])
 
 
+def test_any_rows_can_be_sent_as_events(spark):
+    events = frame(spark, "id int, n int", [(1, 5), (2, None)])
+    requests = producer.requests_for(events, "orders", "id", key="n", headers={"origin": "test"}, partition=0)
+    messages = producer.route(producer.validate(requests, submissions(spark, schema_text(("n", "int", 0)))))
+    sent, refused = messages.orderBy("request_id").collect()
+    assert sent[:5] == ("orders", b"5", b'{"id":1,"n":5}', [("origin", b"test")], 0)
+    assert (refused.key, refused.error) == (b"unknown", "schema_mismatch")
+
+
 def test_envelopes_keep_everything_needed_to_reprocess(spark, odd_dir):
     def nested(text: str | None):
         try:

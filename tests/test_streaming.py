@@ -5,6 +5,9 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from millrace.plans import stream_analytics_sql, stream_loads, stream_loads_sql
 from millrace.plans.schedule import LOAD_CUTS
@@ -15,7 +18,7 @@ from millrace.streaming.drill import FailureDrill
 from millrace.streaming.inbox import BATCH_BYTES_SETTING, read_inbox
 from millrace.streaming.replay import Replay
 from millrace.streaming.runner import batch_sink, file_sink
-from millrace.streaming.scoring import scoring_sink
+from millrace.streaming.scoring import PipelineScorer, scoring_sink
 from tests.support import assert_matches_sql, assert_rows, input_frame, input_rows
 
 NOON = datetime(2024, 1, 20, 12)
@@ -129,18 +132,16 @@ def test_the_serving_table_is_current_after_each_batch(spark, hourly, new_table)
     assert seen == [(quote_id, Decimal("1.00005")) for quote_id in (1, 1, 3)]
 
 
-def test_any_model_scores_and_alerts_each_event_once(spark, hourly, new_table):
-    class ByQuantity:
-        def transform(self, rows):
-            return rows.selectExpr("*", "quantity / 10 AS score")
-
+def test_an_ml_pipeline_scores_and_alerts_each_event_once(spark, hourly, new_table):
     events = input_frame(spark, "trade_events", [at(0, event_id=1, quantity=9), at(0, event_id=2, quantity=1)] * 2)
+    stages = [VectorAssembler(inputCols=["quantity"], outputCol="features"), DecisionTreeClassifier()]
+    model = PipelineScorer(Pipeline(stages=stages).fit(events.selectExpr("quantity", "int(quantity > 5) AS label")))
     scores, alerts, inbox = new_table("received_date"), new_table(), f"{hourly.folder}/events"
-    sink = scoring_sink(read_inbox(spark, inbox, INPUT_SCHEMAS["trade_events"]), ByQuantity(), scores, alerts)
+    sink = scoring_sink(read_inbox(spark, inbox, INPUT_SCHEMAS["trade_events"]), model, scores, alerts)
     for _ in range(2):
         events.write.mode("append").parquet(inbox)
         sink.run_available(hourly.checkpoint)
-    assert_rows(scores.read().select("event_id", "score"), [(1, 0.9), (2, 0.1)])
+    assert_rows(scores.read().select("event_id", "score"), [(1, 1.0), (2, 0.0)])
     assert_rows(alerts.read().select("event_id"), [(1,)])
 
 

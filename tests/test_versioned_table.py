@@ -90,6 +90,14 @@ def test_a_writer_on_a_stale_version_is_refused(spark, three_versions):
     assert three_versions.resolve().operation == "restore"
 
 
+def test_a_reader_finds_the_latest_of_any_number_of_versions(spark, three_versions):
+    follower = VersionedTable(spark, three_versions.path)
+    for version in range(3, 20):
+        three_versions.restore(0)
+        assert VersionedTable(spark, three_versions.path).resolve().version == version
+        assert version % 6 or follower.resolve().version == version
+
+
 def test_commit_times_never_go_back(spark, three_versions):
     with pytest.raises(CommitConflict):
         three_versions.overwrite(numbers(spark, 1), on_day(29))
