@@ -1,41 +1,68 @@
 """Unusual hours of a feed, judged against what the feed itself usually does.
 
 Four signals are scored for every hour: the number of rows, their delay, the size of their values, and
-the share of rows without a usable value or time. Each signal's norm and spread are medians over the
-feed's own history, so outages and bad days don't shift them. The alarm level follows from the number of
+the share of rows without a usable value or time. Delays and values count by their rank among all of the
+feed's rows, so one extreme row can't make an hour unusual. The alarm level follows from the number of
 scores: it is the largest deviation that as many draws of pure noise would be expected to reach.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import is_finite, names_where
-from millrace.functions.times import each_hour, is_weekend, millis_between, start_of
+from millrace.functions.columns import is_finite, names_where, same_key, total
+from millrace.functions.times import HOUR, each_hour, is_weekend, millis_between, start_of
+from millrace.session import materialized
 
 FEED = ["source", "feed"]
 SIGNALS = ["volume", "delay", "value", "faults"]
 # The standard deviation of normal noise, in units of its median absolute deviation.
 SIGMAS_PER_MAD = 1.4826
+# Delays and values are ranked by class, with this many classes for each doubling.
+CLASSES_PER_DOUBLING = 2
 
 
 def hourly_profile(observations: DataFrame) -> DataFrame:
     """Reduce rows of `source`, `feed`, `event_timestamp`, `received_at` and `value` to one per feed and hour.
 
-    A feed gets a row for every hour from its first until its source's last, so silence is seen too.
+    Gives `row_count`, `faulty_rows`, and for `delay` and `value` the rank-sum statistic of the hour's rows.
     """
-    delay = F.log1p(F.abs(millis_between("event_timestamp", "received_at")))
-    size = F.when(is_finite("value"), F.log(F.abs("value")))
-    hours = observations.groupBy(*FEED, start_of("hour", "received_at").alias("hour_start")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(delay.isNull() | size.isNull()).alias("faulty_rows"),
-        F.avg(delay).alias("delay_mean"),
-        F.stddev(delay).alias("delay_spread"),
-        F.avg(size).alias("value_mean"),
-        F.stddev(size).alias("value_spread"),
+    sizes = {
+        "delay": 1 + F.abs(millis_between("event_timestamp", "received_at")),
+        "value": F.when(is_finite("value"), F.abs("value")),
+    }
+    classes = [F.floor(CLASSES_PER_DOUBLING * F.log2(size)).alias(signal) for signal, size in sizes.items()]
+    hour = start_of("hour", "received_at").alias("hour_start")
+    ranked = cells = materialized(observations.groupBy(*FEED, hour, *classes).count())
+    for signal in sizes:
+        same_class = same_key("cell", "class", [*FEED, signal], null_safe=True)
+        joined = ranked.alias("cell").join(_class_ranks(cells, signal).alias("class"), same_class, "left")
+        ranked = joined.select("cell.*", F.col("rank").alias(f"{signal}_rank"))
+
+    def rank_sum(signal: str) -> Column:
+        """About standard normal for an ordinary hour, because uniform ranks have a variance of 1/12."""
+        return F.expr(f"sum(count * {signal}_rank) / sqrt(sum(count) FILTER (WHERE {signal} IS NOT NULL) / 12)")
+
+    hours = ranked.groupBy(*FEED, "hour_start").agg(
+        F.sum("count").alias("row_count"),
+        total(F.expr("if(delay IS NULL OR value IS NULL, count, 0)")).alias("faulty_rows"),
+        *[rank_sum(signal).alias(signal) for signal in sizes],
     )
+    return _with_silent_hours(hours)
+
+
+def _class_ranks(cells: DataFrame, signal: str) -> DataFrame:
+    """The middle `rank` of each class within its feed, scaled to run from -0.5 to 0.5."""
+    classes = cells.where(F.isnotnull(signal)).groupBy(*FEED, signal).agg(F.sum("count").alias("size"))
+    feed = Window.partitionBy(*FEED)
+    middle = F.sum("size").over(feed.orderBy(signal)) - F.col("size") / 2
+    return classes.select(*FEED, signal, (middle / F.sum("size").over(feed) - 0.5).alias("rank"))
+
+
+def _with_silent_hours(hours: DataFrame) -> DataFrame:
+    """Give each feed a row for every hour from its first until its source's last."""
     in_time = Window.partitionBy(*FEED).orderBy("hour_start")
     source_end = F.max("hour_start").over(Window.partitionBy("source"))
-    until = F.coalesce(F.lead("hour_start").over(in_time) - F.expr("INTERVAL 1 HOUR"), source_end)
+    until = F.coalesce(F.lead("hour_start").over(in_time) - HOUR, source_end)
     spread_out = hours.withColumn("until", until).withColumn("hour", each_hour("hour_start", "until"))
     active = F.col("hour") == F.col("hour_start")
     measures = [F.when(active, F.col(name)).alias(name) for name in hours.columns[len(FEED) + 1 :]]
@@ -47,18 +74,10 @@ def score_hours(profile: DataFrame) -> DataFrame:
     """Score each hour of an `hourly_profile` in standard deviations, and name the signals that stand out."""
     feed = Window.partitionBy(*FEED)
     rows, faulty = F.col("row_count"), F.col("faulty_rows")
-
-    def shift_of_mean(signal: str) -> Column:
-        """How far the hour's mean lies from the usual one, given how many rows it rests on."""
-        mean, usual_spread = F.col(f"{signal}_mean"), F.median(f"{signal}_spread").over(feed)
-        return F.try_divide((mean - F.median(mean).over(feed)) * F.sqrt(rows), usual_spread)
-
     expected_faults = rows * F.sum(faulty).over(feed) / F.sum(rows).over(feed)
     deviations = _with_expected_rows(profile).withColumns(
         {
             "volume": _count_deviation(rows, F.col("expected_rows")),
-            "delay": shift_of_mean("delay"),
-            "value": shift_of_mean("value"),
             "faults": F.when(rows > 0, _count_deviation(faulty, expected_faults)),
         }
     )

@@ -59,7 +59,8 @@ def upsert_silver(
     """Merge a load into Silver, creating the table if it is absent.
 
     Rows with a null key part go to `rejects`, each different row once however often it is offered.
-    Without a reject table they make the merge fail, unless `spec` is null-safe.
+    Without a reject table they make the merge fail, unless `spec` is null-safe. Unlike a plain
+    `merge_into`, this may be followed by a compaction, which takes a version number of its own.
     """
     if rejects is None:
         return auto_compacted(table, merge_into(table, rows, spec, stamp))

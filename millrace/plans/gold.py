@@ -11,7 +11,7 @@ from millrace.functions.times import within
 from millrace.operators.backfill import backfill
 from millrace.operators.incremental import refresh, unconsumed
 from millrace.operators.medallion import append_bronze, bronze_table, overwrite_gold, upsert_silver
-from millrace.operators.merge import append_new
+from millrace.operators.merge import append_new, merge_into
 from millrace.plans.schedule import CUT_OFF, new_table, silver_trades, stored, trade_loads
 from millrace.session import cached, work_folder
 from millrace.sources.inputs import read_input
@@ -65,7 +65,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily desk totals current from Silver's change feed, and show them after each refresh."""
     silver, gold, states = silver_trades(spark, change_feed=True), new_table(spark, "desk-days"), []
     for load in trade_loads(spark, data_dir):
-        version = upsert_silver(silver, load.rows, trades.UPSERT, load.stamp).version
+        version = merge_into(silver, load.rows, trades.UPSERT, load.stamp).version
         refresh(gold, silver, trades.DESK_DAYS, version)
         states.append(gold.read().selectExpr(f"{version}L AS version", "*"))
     return reduce(DataFrame.union, states)

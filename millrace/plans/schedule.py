@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.domain import trades
 from millrace.functions.times import within
-from millrace.operators.medallion import upsert_silver
+from millrace.operators.merge import merge_into
 from millrace.session import work_folder
 from millrace.sources.commits import Stamp
 from millrace.sources.inputs import read_input
@@ -55,10 +55,10 @@ def arrivals_table(spark: SparkSession, name: str, date: str = "received_date")
 
 
 def silver_trades(spark: SparkSession, upserts: Sequence[Load] = (), change_feed: bool = False) -> VersionedTable:
-    """A new Silver trade table, partitioned by booking day, with one version per load in `upserts`."""
+    """A new Silver trade table, partitioned by booking day, with exactly one version per load in `upserts`."""
     silver = new_table(spark, "silver-trades", "event_date", change_feed=change_feed)
     for load in upserts:
-        upsert_silver(silver, load.rows, trades.UPSERT, load.stamp)
+        merge_into(silver, load.rows, trades.UPSERT, load.stamp)
     return silver
 
 

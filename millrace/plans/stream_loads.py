@@ -121,7 +121,7 @@ def stream_exactly_once_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver quotes to a running serving job, and measure the time until each is visible in its table."""
     folder = work_folder(spark, "latency")
-    serving, timings = new_table(spark, "latest-quotes"), new_table(spark, "serving-timings")
+    serving, timings = new_table(spark, "latest-quotes"), new_table(spark, "serving-timings", optimize_write=False)
     quotes = read_input(spark, data_dir, "market_quotes")
     sink = latency.timed_serving_sink(read_inbox(spark, f"{folder}/inbox", quotes.schema), serving, timings)
     with sink.running(f"{folder}/checkpoint") as query:

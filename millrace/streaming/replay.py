@@ -18,8 +18,11 @@ from millrace.streaming.inbox import batch_bytes, read_inbox
 from millrace.streaming.runner import LARGE_STATE_SETTINGS, Sink, file_sink
 
 END_OF_TIME = datetime(9999, 1, 1)
+BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
 # Beyond this many deliveries, they grow instead.
 MAX_DELIVERIES = 1000
+# Up to this many, each task writes its own file into every delivery. More would make too many small ones.
+UNSHUFFLED_DELIVERIES = 8
 # Every state partition costs files in each checkpoint, so a replay uses no more than its input warrants.
 INPUT_BYTES_PER_STATE_PARTITION = 256 << 10
 HEAP_STATE_INPUT_BYTES = 256 << 20
@@ -80,14 +83,13 @@ class Replay:
         """
         sink, deliveries = sink.with_settings(self._state_settings()), self.deliveries()
         to_come = next(deliveries)
-        unclosed = sink.with_settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-        with unclosed.running(self.checkpoint) as query:
+        with sink.with_settings({BATCHES_WITHOUT_INPUT: "false"}).running(self.checkpoint) as query:
             query.processAllAvailable()
             while to_come > 1:
                 to_come = next(deliveries)
                 query.processAllAvailable()
         next(deliveries, None)
-        return sink.run_available(self.checkpoint)
+        return sink.with_settings({BATCHES_WITHOUT_INPUT: "true"}).run_available(self.checkpoint)
 
     def to_table(self, stream: DataFrame) -> DataFrame:
         """Replay everything into a Parquet table, and read that back."""
@@ -98,8 +100,10 @@ class Replay:
     def _stage(self, feed: _Feed, cuts: Sequence[datetime]) -> None:
         ends = [f"WHEN {feed.arrival} < TIMESTAMP_NTZ '{cut}' THEN {number}" for number, cut in enumerate(cuts)]
         delivery = f"CASE {' '.join(ends)} WHEN true THEN {len(cuts)} END AS _delivery"
-        writer = feed.rows.selectExpr("*", delivery).write.partitionBy("_delivery")
-        writer.parquet(self._storage.url(f"staged/{feed.name}"))
+        rows = feed.rows.selectExpr("*", delivery)
+        if len(cuts) >= UNSHUFFLED_DELIVERIES:
+            rows = rows.hint("rebalance", "_delivery")
+        rows.write.partitionBy("_delivery").parquet(self._storage.url(f"staged/{feed.name}"))
 
     def _deliver(self, feed: _Feed, number: int) -> None:
         staged, landed = f"staged/{feed.name}/_delivery={number}", f"{feed.name}/{number}"

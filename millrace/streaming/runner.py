@@ -1,6 +1,7 @@
 """Sinks, and the two ways to run one: continuously, or until the available input is used up."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
@@ -34,6 +35,9 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 # A stream fixes these for its own operators, but the jobs of a batch handler are ordinary ones.
 HANDLER_SETTINGS = ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
 
+# A query copies its session's settings when it starts, so two must not start at once.
+_STARTING = threading.Lock()
+
 BatchHandler = Callable[[DataFrame, Stamp], object]
 
 
@@ -56,8 +60,7 @@ class Sink:
         else:
             writer = self.writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
         mounted = MOUNTED_CHECKPOINT_SETTINGS if Storage(self.spark, checkpoint).is_mounted else {}
-        # A query copies the session's settings when it starts.
-        with overridden(self.spark, {**unless_set(self.spark, STREAM_SETTINGS | mounted), **self.settings}):
+        with _STARTING, overridden(self.spark, {**unless_set(self.spark, STREAM_SETTINGS | mounted), **self.settings}):
             return writer.option("checkpointLocation", checkpoint).start()
 
     @contextmanager

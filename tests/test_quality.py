@@ -78,7 +78,7 @@ def test_a_null_rate_must_exceed_its_limit_to_count_as_drift(spark):
     assert [row.drifted for row in drift.orderBy("date").collect()] == [False, False, True]
 
 
-def test_planted_incidents_are_found_and_ordinary_hours_pass(spark):
+def test_planted_incidents_are_found_and_single_late_rows_pass(spark):
     draw, rows = random.Random(0), []
     incidents = {34: "volume", 59: "delay", 85: "value", 180: "faults"}
     for hour in range(14 * 24):
@@ -86,7 +86,8 @@ def test_planted_incidents_are_found_and_ordinary_hours_pass(spark):
         usual = (60 if 8 <= start.hour < 18 else 12) * (0.25 if start.weekday() >= 5 else 1)
         for _ in range(0 if incident == "volume" else max(1, round(draw.gauss(usual, usual**0.5)))):
             received = start + timedelta(seconds=draw.uniform(0, 3599))
-            delay = timedelta(seconds=draw.lognormvariate(0, 1) * (50 if incident == "delay" else 1))
+            slowdown = 50 if incident == "delay" else 100_000 if draw.random() < 0.03 else 1
+            delay = timedelta(seconds=draw.lognormvariate(0, 1) * slowdown)
             value = draw.lognormvariate(5, 1) * (100 if incident == "value" else 1)
             missing = draw.random() < (0.5 if incident == "faults" else 0.01)
             rows.append(("source", "feed", received - delay, received, None if missing else value))
