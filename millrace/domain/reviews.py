@@ -24,7 +24,9 @@ CHALLENGER_DESKS = 16
 def labelled_events(events: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each reviewed event once, with `flagged` from its last decided review."""
     verdicts = latest_per_key(reviews.dropna(subset="flagged"), ["event_id"], ["reviewed_at", "review_id"])
-    return events.select(*MODEL_INPUTS).join(verdicts.select("event_id", "flagged"), "event_id").distinct()
+    # Copies go before the join, in a way that leaves the events partitioned for it.
+    once = latest_per_key(events.select(*MODEL_INPUTS), ["event_id"], ["event_timestamp"])
+    return once.join(verdicts.select("event_id", "flagged"), "event_id")
 
 
 def fit_challenger(examples: DataFrame) -> LogisticModel:

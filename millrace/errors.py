@@ -24,11 +24,11 @@ class NullKeys(MillraceError):
 
 
 class AmbiguousSource(MillraceError):
-    """A merge source has different rows for one key and no order to choose by; `rows` holds them."""
+    """A merge source has different rows for one key and no order to choose by; `keys` holds all such keys."""
 
-    def __init__(self, message: str, rows: DataFrame):
+    def __init__(self, message: str, keys: DataFrame):
         super().__init__(message)
-        self.rows = rows
+        self.keys = keys
 
 
 class CheckFailed(MillraceError):

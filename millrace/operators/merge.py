@@ -163,7 +163,5 @@ def _one_per_key(source: DataFrame, spec: MergeSpec) -> DataFrame:
     source = source.distinct()
     contested = repeated_keys(source, spec.keys)
     if not contested.isEmpty():
-        on_key = same_key("new", "contested", spec.keys, spec.null_safe)
-        rivals = source.alias("new").join(contested.alias("contested"), on_key, "semi")
-        raise AmbiguousSource(f"several source rows share a value of {list(spec.keys)}", rivals)
+        raise AmbiguousSource(f"several source rows share a value of {list(spec.keys)}", contested)
     return source

@@ -17,7 +17,11 @@ from millrace.sources.inputs import read_input
 
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append topic records to an immutable Bronze audit table, one version per load."""
+    """Append topic records to an immutable Bronze audit table, one version per load.
+
+    Nothing is checked or dropped, so every later layer can be rebuilt from it. Returns each stored row with
+    the time of its load and the file it came from.
+    """
     bronze = bronze_table(spark, work_folder(spark, "bronze-records"))
     for load in loads(read_input(spark, data_dir, "topic_records"), "appended_at"):
         append_bronze(bronze, load.rows, load.stamp)
@@ -36,7 +40,10 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay raw trade events out by ingestion date, and summarise two days from just their partitions."""
+    """Lay raw trade events out by ingestion date, and summarise two days from just their partitions.
+
+    One row per day and desk. `backdated_rows` are those booked on an earlier day than they arrived.
+    """
     raw = new_table(spark, "raw-trades", "ingest_date")
     raw.append(read_input(spark, data_dir, "trade_events").withColumn("ingest_date", F.to_date("received_at")))
     two_days = raw.read().where(F.col("ingest_date").between(date(2024, 1, 23), date(2024, 1, 24)))
@@ -49,7 +56,11 @@ def partition_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append till exports to a Bronze table of declared columns, refusing any file that would change them."""
+    """Append till exports to a Bronze table of declared columns, refusing any file that would change them.
+
+    One row per file, with the verdict, the columns that it adds or lacks, and the rows taken. Lines with
+    the wrong number of cells are set aside.
+    """
     bronze = bronze_table(spark, work_folder(spark, "bronze-receipts"))
     columns = [rule.name for rule in retail.EXPORT_CELLS]
     staged = read_input(spark, data_dir, "staged_files")
@@ -57,7 +68,11 @@ def bronze_schema_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let a table's columns grow with the headers of two loads of till exports, and profile each column."""
+    """Let a table's columns grow with the headers of two loads of till exports, and profile each column.
+
+    Older files aren't rewritten; they read as null in newer columns. One row per column, with the load that
+    brought it.
+    """
     receipts = new_table(spark, "evolving-receipts")
     for load in loads(read_input(spark, data_dir, "staged_files"), "staged_at", cuts=[datetime(2024, 1, 24)]):
         file_loads.append_evolving(receipts, load.rows, load.stamp)
@@ -73,7 +88,11 @@ def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk load till exports into a typed table, at the cut-off and again now, taking each file once."""
+    """Bulk load till exports into a typed table, at the cut-off and again now, taking each file once.
+
+    A file is known by its name and content, so a corrected upload loads and a repeated one doesn't. One row
+    per loaded line; bad lines go to a reject table with their reason.
+    """
     staged = read_input(spark, data_dir, "staged_files")
     loader = file_loads.BulkLoader(spark, work_folder(spark, "warehouse-receipts"), retail.EXPORT_CELLS)
     loader.load(loads(staged, "staged_at", cuts=[CUT_OFF])[0].rows)

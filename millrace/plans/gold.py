@@ -27,7 +27,11 @@ def rebuild_daily_pnl(gold: VersionedTable, events: DataFrame, quotes: DataFrame
 
 
 def gold_daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the Gold table of daily profit and loss by desk, instrument and date."""
+    """Rebuild the Gold table of daily profit and loss by desk, instrument and date.
+
+    Live trades are marked to the middle of their day's last good quote; without one, mark and profit are
+    null. Currencies aren't converted.
+    """
     events, quotes = read_input(spark, data_dir, "trade_events"), read_input(spark, data_dir, "market_quotes")
     return rebuild_daily_pnl(new_table(spark, "daily-pnl"), events, quotes)
 
@@ -56,13 +60,21 @@ def run_trade_layers(folder: str, records: DataFrame, instruments: DataFrame) ->
 
 
 def medallion_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main batch flow: raw trade messages to Bronze, validated trades to Silver, daily flows to Gold."""
+    """The main batch flow: raw trade messages to Bronze, validated trades to Silver, daily flows to Gold.
+
+    Returns Gold: what each desk bought and sold per instrument and day. `run_trade_layers` does the same on
+    a lasting folder.
+    """
     records, instruments = read_input(spark, data_dir, "topic_records"), read_input(spark, data_dir, "instruments")
     return run_trade_layers(work_folder(spark, "trade-layers"), records, instruments)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily desk totals current from Silver's change feed, and show them after each refresh."""
+    """Keep daily desk totals current from Silver's change feed, and show them after each refresh.
+
+    A refresh adds new row images and takes back old ones, so its cost follows the changes and not the
+    table. One row per Silver version, desk and day.
+    """
     silver, gold, states = silver_trades(spark, change_feed=True), new_table(spark, "desk-days"), []
     for load in trade_loads(spark, data_dir):
         version = merge_into(silver, load.rows, trades.UPSERT, load.stamp).version
@@ -74,7 +86,11 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_backfill(
     spark: SparkSession, data_dir: str, first: date = date(2024, 1, 19), last: date = date(2024, 1, 25)
 ) -> DataFrame:
-    """Build daily desk totals from early arrivals, then recompute the dates `first` to `last` from all."""
+    """Build daily desk totals from early arrivals, then recompute the dates `first` to `last` from all.
+
+    This is how late arrivals reach finished days. Returns the whole table; `written_by` shows that other
+    dates were left alone.
+    """
     events, table = read_input(spark, data_dir, "trade_events"), new_table(spark, "desk-days", "event_date")
 
     def desk_days(source: DataFrame, written_by: str) -> DataFrame:
@@ -90,7 +106,10 @@ def historical_backfill(
 
 
 def regulatory_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report on Silver as it stood at the filing cut-off, although later events have been merged since."""
+    """Report on Silver as it stood at the filing cut-off, although later events have been merged since.
+
+    Pinning the version makes the filing reproducible. One row per booking day, asset class and currency.
+    """
     silver = silver_trades(spark, trade_loads(spark, data_dir, cuts=[CUT_OFF]))
     filed = silver.resolve(timestamp=CUT_OFF).version
     report = regulatory.trade_report(silver, filed, read_input(spark, data_dir, "instruments"))
@@ -98,7 +117,11 @@ def regulatory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regulatory_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trades whose late bookings, amendments or cancels make the filed report wrong."""
+    """List the trades whose late bookings, amendments or cancels make the filed report wrong.
+
+    One row per trade booked before the cut-off that is now 'new', 'withdrawn' or 'amended', with its
+    notional then and now.
+    """
     silver = silver_trades(spark, trade_loads(spark, data_dir, cuts=[CUT_OFF]))
     changed = regulatory.corrections(silver, silver.resolve(timestamp=CUT_OFF).version, silver.resolve().version)
     reported = changed.where(F.col("event_date") < CUT_OFF.date())

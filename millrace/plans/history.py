@@ -36,7 +36,11 @@ def _snapshot(silver: VersionedTable, version: int | None = None, timestamp: dat
 
 
 def time_travel_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read Silver by version, by version and time together (the version wins), and at its latest."""
+    """Read Silver by version, by version and time together (the version wins), and at its latest.
+
+    One row per read and trade, with the version that answered. Audits rely on later commits never altering
+    an earlier version.
+    """
     silver = silver_trades(spark, trade_loads(spark, data_dir))
     reads = {
         "first": _snapshot(silver, version=0),
@@ -47,7 +51,10 @@ def time_travel_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_travel_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read Silver as it stood at each audit time; a time before the first commit is refused."""
+    """Read Silver as it stood at each audit time; a time before the first commit is refused.
+
+    A read sees the last version committed at or before its time. One row per answered time and trade.
+    """
     silver, reads = silver_trades(spark, trade_loads(spark, data_dir)), []
     for as_of in AUDIT_TIMES:
         try:
@@ -58,7 +65,11 @@ def time_travel_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply loads in which a cancel deletes its trade, and give the row changes of every version."""
+    """Apply loads in which a cancel deletes its trade, and give the row changes of every version.
+
+    Consumers can follow Silver by these instead of reading it whole. An insert or delete gives one row, and
+    an update two: the old values and the new.
+    """
     silver = silver_trades(spark, change_feed=True)
     for load in trade_loads(spark, data_dir):
         merge_into(silver, load.rows, replace(UPSERT, delete_when="status = 'CANCEL'"), load.stamp)
@@ -66,7 +77,11 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo the second load by restoring the first version, then go on loading."""
+    """Undo the second load by restoring the first version, then go on loading.
+
+    The rollback is a commit of its own, so the bad version can still be audited. Returns the latest
+    version.
+    """
     first, second, third = trade_loads(spark, data_dir)
     silver = silver_trades(spark, [first, second])
     silver.restore(0, second.stamp)
@@ -75,7 +90,11 @@ def table_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vacuum_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vacuum Silver with seven days' retention, and count the rows of every version that is left."""
+    """Vacuum Silver with seven days' retention, and count the rows of every version that is left.
+
+    A version is retained if it was still current at some time in those seven days. One row per commit;
+    expired ones have no count.
+    """
     silver = silver_trades(spark, trade_loads(spark, data_dir, cuts=[datetime(2024, 1, 19), *LOAD_CUTS]))
     oldest = vacuum(silver, now=NOW).oldest_version
     sizes = [
@@ -95,13 +114,21 @@ def _clustered_events(spark: SparkSession, data_dir: str) -> VersionedTable:
 
 
 def zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the trade events on desk, instrument and date together, and show each event's file."""
+    """Cluster the trade events on desk, instrument and date together, and show each event's file.
+
+    Sorting would help lookups by the first column only; a Z-curve lets a filter on any of them skip most
+    files.
+    """
     file_no = F.xxhash64("_metadata.file_name").alias("file_no")
     return _clustered_events(spark, data_dir).read().select("event_id", *LOOKUP_COLUMNS, file_no)
 
 
 def zorder_file_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what clustering gains: the share of files that a lookup by each column opens, before and after."""
+    """Measure what clustering gains: the share of files that a lookup by each column opens, before and after.
+
+    One row per layout and column. It tells whether a column is worth its place among the clustering
+    columns.
+    """
     events = _clustered_events(spark, data_dir)
 
     def cost(layout: str, version: int, column: str) -> DataFrame:
@@ -114,7 +141,11 @@ def zorder_file_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append quotes shift by shift, compact the small files that this leaves, and compare both versions."""
+    """Append quotes shift by shift, compact the small files that this leaves, and compare both versions.
+
+    Readers pay for each file that they open. One row per ingestion date, with control totals and the
+    numbers of files before and after.
+    """
     table = new_table(spark, "quotes", "ingest_date")
     quotes = read_input(spark, data_dir, "market_quotes").withColumn("ingest_date", F.to_date("received_at"))
     for start in range(0, 24, SHIFT_HOURS):

@@ -22,25 +22,40 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ml_trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write point-in-time account behaviour features for every trade event."""
+    """Write point-in-time account behaviour features for every trade event.
+
+    Each event sees only what its account did before it, so a model trained on these can't learn from the
+    future.
+    """
     return stored(spark, "trade-features", account_features(read_input(spark, data_dir, "trade_events")))
 
 
 def ml_train_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic review-risk model on compliance verdicts, save it, and list its weights."""
+    """Fit the logistic review-risk model on compliance verdicts, save it, and list its weights.
+
+    An event's label is its last decided verdict. One row per term of the ridge-penalised optimum.
+    """
     models = new_table(spark, "review-model")
     logistic.fit(_examples(spark, data_dir), reviews.TERMS, "flagged").save(models)
     return models.read().select("term", "weight", "examples", "positives")
 
 
 def ml_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the deployed model against compliance verdicts per desk: alerts, ranking and calibration."""
+    """Check the deployed model against compliance verdicts per desk: alerts, ranking and calibration.
+
+    One row per desk with reviewed events. `auc` is the chance that a flagged event outscores an unflagged
+    one.
+    """
     scored = reviews.DEPLOYED_MODEL.transform(_examples(spark, data_dir))
     return logistic.evaluate_scores(scored, ["desk"], "flagged", reviews.ALERT_SCORE)
 
 
 def stream_ml_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each trade event with the deployed model as it arrives, and raise alerts."""
+    """Score each trade event with the deployed model as it arrives, and raise alerts.
+
+    The weights are loaded from a model table. One row per event, however late or often it comes; alerts
+    also go to a table of their own.
+    """
     replay, models = new_replay(spark, "scoring"), new_table(spark, "review-model")
     reviews.DEPLOYED_MODEL.save(models)
     events = replay.stream(read_input(spark, data_dir, "trade_events").select(*SCORING_COLUMNS))
@@ -50,7 +65,11 @@ def stream_ml_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trained_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a challenger model on what was known at the cut-off, then score the later events as a stream."""
+    """Train a challenger model on what was known at the cut-off, then score the later events as a stream.
+
+    Neither later events nor later verdicts reach the training. One row per later event, with its estimated
+    chance of being flagged.
+    """
     past, later = loads(read_input(spark, data_dir, "trade_events").select(*SCORING_COLUMNS), cuts=[CUT_OFF])
     verdicts = read_input(spark, data_dir, "trade_reviews").where(within("reviewed_at", None, CUT_OFF))
     models, scores = new_table(spark, "challenger-model"), arrivals_table(spark, "scores")

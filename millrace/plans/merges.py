@@ -19,7 +19,11 @@ TRADE_SUMMARY = [*KEY, "event_id", "status", "desk", "quantity", "price"]
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create Silver from the first load and upsert the others; replaying the last one changes no row."""
+    """Create Silver from the first load and upsert the others; replaying the last one changes no row.
+
+    One row per trade and booking day, from the event that arrived last; cancelled trades stay. Events
+    without a full key go to a reject table.
+    """
     silver, rejects = silver_trades(spark), new_table(spark, "keyless-trades")
     first, second, third = loads(read_input(spark, data_dir, "trade_events"))
     for load in (first, second, third, third):
@@ -49,23 +53,36 @@ def _merged_after_cut_off(spark: SparkSession, data_dir: str, spec: MergeSpec) -
 
 
 def merge_update_subset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge corrections that may change only status, quantity and price; new trades are inserted whole."""
+    """Merge corrections that may change only status, quantity and price; new trades are inserted whole.
+
+    A correction therefore can't move a trade to another desk. Returns Silver after the merge.
+    """
     return _merged_after_cut_off(spark, data_dir, replace(UPSERT, update_columns=["status", "quantity", "price"]))
 
 
 def merge_update_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the trades that Silver knows and ignore all others."""
+    """Refresh the trades that Silver knows and ignore all others.
+
+    This suits a source that may correct trades but has no right to create them. Returns Silver after the
+    merge.
+    """
     return _merged_after_cut_off(spark, data_dir, replace(UPSERT, insert=False))
 
 
 def merge_delete_matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the trades whose last event cancels them, and change nothing else."""
+    """Remove the trades whose last event cancels them, and change nothing else.
+
+    Returns Silver after the merge. The removed trades stay readable in the version before.
+    """
     spec = replace(UPSERT, delete_when="status = 'CANCEL'", update_columns=[], insert=False)
     return _merged_after_cut_off(spark, data_dir, spec)
 
 
 def merge_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge on keys in which null equals null, so that a replay doesn't insert null-keyed rows again."""
+    """Merge on keys in which null equals null, so that a replay doesn't insert null-keyed rows again.
+
+    The later load is merged twice. Returns Silver with one row per key, null parts included.
+    """
     silver = silver_trades(spark)
     earlier, later = loads(read_input(spark, data_dir, "trade_events"), cuts=[CUT_OFF])
     for load in (earlier, later, later):
@@ -74,7 +91,11 @@ def merge_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_write_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make five kinds of write, and report from the commit history what each did to the table."""
+    """Make five kinds of write, and report from the commit history what each did to the table.
+
+    One row per version: rows inserted, updated and deleted, the size afterwards, files written and time
+    taken. A matched key counts as updated even if no value changes.
+    """
     silver = silver_trades(spark)
     first, second, third = trade_loads(spark, data_dir)
     for operation, load, spec in [
@@ -89,7 +110,11 @@ def merge_write_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_partition_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the last day's arrivals, and show per booking date what changed and whether files were written."""
+    """Merge the last day's arrivals, and show per booking date what changed and whether files were written.
+
+    A daily load must cost what the day brought and not what the table holds: dates without a source key
+    keep their files.
+    """
     earlier, last_day = trade_loads(spark, data_dir, cuts=[datetime(2024, 1, 30)])
     silver = silver_trades(spark, [earlier], change_feed=True)
     before = silver.resolve()
@@ -110,18 +135,22 @@ def merge_partition_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_ambiguous_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try a merge that has no rule for choosing among a key's rows, and list the keys that get it refused."""
+    """Try a merge that has no rule for choosing among a key's rows, and list the keys that get it refused.
+
+    Picking a row at random would make a rerun differ, so the table is left as it was. One row per contested
+    key.
+    """
     earlier, later = trade_loads(spark, data_dir, cuts=[CUT_OFF])
     silver = silver_trades(spark, [earlier])
     stored_keys = silver.read().select(*KEY, F.lit(True).alias("in_target"))
     try:
         merge_into(silver, later.rows, MergeSpec(KEY), later.stamp)
-        rivals = later.rows.where("false")
+        contested = stored_keys.where("false")
     except AmbiguousSource as refusal:
-        rivals = refusal.rows
-    contested = rivals.groupBy(*KEY).agg(
-        F.count("*").alias("source_rows"),
+        contested = refusal.keys
+    offered = later.rows.groupBy(*KEY).agg(
+        F.count_distinct("event_id").alias("source_rows"),
         F.min("event_id").alias("first_event_id"),
         F.max("event_id").alias("last_event_id"),
     )
-    return contested.join(stored_keys, KEY, "left").fillna(False)
+    return offered.join(contested, KEY, "semi").join(stored_keys, KEY, "left").fillna(False)

@@ -89,7 +89,11 @@ class RiskRun:
 
 
 def nightly_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the night's stages, with a stop after Silver and a resume, and return the warehouse's exposure."""
+    """Run the night's stages, with a stop after Silver and a resume, and return the warehouse's exposure.
+
+    One row per date, desk and currency, from each trade's last valid valuation of the day. `RiskRun` does
+    the same on a lasting folder.
+    """
     folder, positions = work_folder(spark, "risk"), read_input(spark, data_dir, "risk_positions")
     RiskRun(folder, str(NOW.date()), positions).run(stop_after="silver")
     resumed = RiskRun(folder, str(NOW.date()), positions)

@@ -26,7 +26,11 @@ def _published(spark: SparkSession, validated: DataFrame) -> DataFrame:
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the events that fit their topic's latest schema, dead-letter the rest, and say where each went."""
+    """Publish the events that fit their topic's latest schema, dead-letter the rest, and say where each went.
+
+    Checking first keeps a bad event from poisoning every consumer. One row per request, however often it
+    was retried; `error` names the first fault found. The counts per topic are stored as a report.
+    """
     messages = _published(spark, _validated_requests(spark, data_dir))
     stored(spark, "publish-report", producer.outcome_by_topic(messages))
     return messages.selectExpr(
@@ -41,21 +45,33 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send bare keys and values per topic, dead-lettering failures one by one, and count what was written."""
+    """Send bare keys and values per topic, dead-lettering failures one by one, and count what was written.
+
+    Headers and partition wishes play no part, and a missing value is sent as the empty object. One row per
+    requested topic.
+    """
     requests = producer.as_batch_messages(read_input(spark, data_dir, "send_requests"))
     validated = producer.validate(requests, read_input(spark, data_dir, "schema_versions"))
     return producer.outcome_by_topic(_published(spark, validated))
 
 
 def topic_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serialise every conforming event to the registry's binary wire format."""
+    """Serialise every conforming event to the registry's binary wire format.
+
+    One row per request that fits its topic's latest schema. The value starts with the schema's id, so that
+    a consumer can look up how to read it; absent members take their defaults.
+    """
     conforming = _validated_requests(spark, data_dir).where(producer.CONFORMING)
     key_bytes = non_empty("msg_key").cast("binary").alias("key_bytes")
     return conforming.select("request_id", "topic", "schema_id", key_bytes, producer.avro_value().alias("value_bytes"))
 
 
 def topic_key_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place outgoing messages on their topic's partitions so that each key stays together and in order."""
+    """Place outgoing messages on their topic's partitions so that each key stays together and in order.
+
+    One row per request. An explicit wish comes first, then the CRC-32 of the key; keyless messages go to
+    each partition in turn. The placed messages are stored by topic and partition.
+    """
     requests = read_input(spark, data_dir, "send_requests")
     placements = checkpointed(producer.place(requests))
     producer.write_placed(new_table(spark, "placed-messages", "topic", "placed_partition"), requests, placements)
@@ -63,7 +79,11 @@ def topic_key_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dlq_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each failed send to the dead-letter topic in its envelope, and read the envelopes back."""
+    """Write each failed send to the dead-letter topic in its envelope, and read the envelopes back.
+
+    One row per failed request. The envelope holds the topic, key, payload, error and time, which is all
+    that a later replay needs.
+    """
     letters = _published(spark, _validated_requests(spark, data_dir).where("error IS NOT NULL"))
     texts = letters.selectExpr("request_id", "string(key) AS message_key", "string(value) AS envelope")
     opened = texts.withColumn("letter", F.from_json("envelope", dead_letters.ENVELOPE_SCHEMA))
@@ -71,7 +91,11 @@ def dlq_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dlq_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise dead letters by topic, error and hour, and write the surges to an alert table."""
+    """Summarise dead letters by topic, error and hour, and write the surges to an alert table.
+
+    An hour is a surge if it has more than twice the letters of the mean hour in which that failure
+    occurred. Letters that can't be read are counted too, under a null topic and error.
+    """
     letters = records_of(read_input(spark, data_dir, "topic_records"), DEAD_LETTER_TOPIC)
     failures = checkpointed(dead_letters.hourly_failures(letters))
     stored(spark, "dead-letter-alerts", failures.where("alert"))
@@ -79,7 +103,11 @@ def dlq_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the dead letters that pass today's schemas, park the others, and list each one's outcome."""
+    """Republish the dead letters that pass today's schemas, park the others, and list each one's outcome.
+
+    Many letters fail only because a schema lagged behind its senders. One row per letter, which is
+    'replayed', 'still_invalid', 'no_schema' or 'unreadable'.
+    """
     letters = records_of(read_input(spark, data_dir, "topic_records"), DEAD_LETTER_TOPIC)
     topics, parked = topic_log(spark, work_folder(spark, "topics")), new_table(spark, "parked-letters")
     dead_letters.replay(letters, read_input(spark, data_dir, "schema_versions"), topics, parked)
@@ -91,22 +119,38 @@ def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields of the schema in force for every topic."""
+    """List the fields of the schema in force for every topic.
+
+    That is the highest readable version of the subject `<topic>-value`, whenever it was submitted. One row
+    per topic and field.
+    """
     return registry.fields_in_force(read_input(spark, data_dir, "schema_versions"))
 
 
 def schema_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the field changes between consecutive schema versions, marking those that break old data."""
+    """List the field changes between consecutive schema versions, marking those that break old data.
+
+    One row per version and field that it adds, removes or retypes. A new field without a default, a type
+    that can't be promoted and a lost null are breaking.
+    """
     return registry.field_changes(read_input(spark, data_dir, "schema_versions"))
 
 
 def schema_registration_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register submitted schemas in order, refusing each that can't read the last accepted one's data."""
+    """Register submitted schemas in order, refusing each that can't read the last accepted one's data.
+
+    Consumers on a new schema must still read what is already in the topic. One row per submission, with the
+    version that it was checked against and the number of offending fields.
+    """
     return registry.register(new_table(spark, "schema-registry"), read_input(spark, data_dir, "schema_versions"))
 
 
 def schema_upgrade_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every topic into a typed table under its latest schema, and report how each field fared."""
+    """Read every topic into a typed table under its latest schema, and report how each field fared.
+
+    One row per topic and field: how many records could be read, and how many of them lacked the field or
+    hold null. That shows which senders are still on an old schema.
+    """
     records, submissions = read_input(spark, data_dir, "topic_records"), read_input(spark, data_dir, "schema_versions")
     quarantine = new_table(spark, "unreadable-records")
     tables = upgrade_topics(records, submissions, work_folder(spark, "typed-topics"), quarantine)

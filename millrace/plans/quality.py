@@ -21,12 +21,19 @@ FOREIGN_KEYS = [
 
 
 def dq_position_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the market risk suite: completeness, supported currencies, value range and freshness."""
+    """Run the market risk suite: completeness, supported currencies, value range and freshness.
+
+    One row per expectation, with the numbers evaluated and failed. One failure doesn't keep the others from
+    being checked.
+    """
     return expectations.evaluate(read_input(spark, data_dir, "risk_positions"), risk.market_risk_suite(NOW))
 
 
 def dq_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split positions into a clean table and a quarantine that names every rule a row breaks."""
+    """Split positions into a clean table and a quarantine that names every rule a row breaks.
+
+    A bad row then holds up nothing else. One row per position, with the table that it went to.
+    """
     clean = new_table(spark, "clean-positions", optimize_write=False)
     quarantine = new_table(spark, "quarantined-positions")
     gates.split_rows(read_input(spark, data_dir, "risk_positions").distinct(), risk.row_rules(), clean, quarantine)
@@ -35,13 +42,19 @@ def dq_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the share of valid positions per feed and day against the 99.97% target."""
+    """Track the share of valid positions per feed and day against the 99.97% target.
+
+    The rate over the trailing seven days tells a bad day from a feed that is getting worse.
+    """
     positions = read_input(spark, data_dir, "risk_positions")
     return expectations.daily_pass_rate(positions, risk.row_rules(), "feed", "received_at", risk.PASS_RATE_TARGET)
 
 
 def dq_referential(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that name an instrument, account or trade that doesn't exist."""
+    """Count the rows that name an instrument, account or trade that doesn't exist.
+
+    One row per relationship in `FOREIGN_KEYS`. Nulls are counted apart and are never orphans.
+    """
     checks = [
         expectations.orphans(read_input(spark, data_dir, child), column, read_input(spark, data_dir, parent)).select(
             F.lit(f"{child}.{column}").alias("child_column"), "*"
@@ -52,14 +65,22 @@ def dq_referential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit a feed's daily delivery only if every row passes, and hold back the others whole."""
+    """Admit a feed's daily delivery only if every row passes, and hold back the others whole.
+
+    Half a day's positions would understate risk without anyone noticing. One row per feed and day, with the
+    rows found in the target afterwards.
+    """
     positions = read_input(spark, data_dir, "risk_positions").distinct().withColumn("date", F.to_date("received_at"))
     target, held = new_table(spark, "admitted-positions", "date"), new_table(spark, "held-deliveries")
     return gates.load_deliveries(positions, risk.row_rules(), ["feed", "date"], target, held)
 
 
 def dq_load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load Silver, account for every source row and control total per day, and fail if a day is off."""
+    """Load Silver, account for every source row and control total per day, and fail if a day is off.
+
+    Each source row is a repeat, rejected, superseded or loaded. The loaded figures are read from the stored
+    table, so a row lost on the way shows.
+    """
     silver = silver_trades(spark, trade_loads(spark, data_dir, cuts=[]))
     ledger = gates.reconcile_load(
         source=read_input(spark, data_dir, "trade_events"),
@@ -76,12 +97,19 @@ def dq_load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the trade events: nulls, distinct values, ranges and lengths."""
+    """Profile every column of the trade events: nulls, distinct values, ranges and lengths.
+
+    One row per column. All figures are exact and include repeated rows.
+    """
     return profiling.profile_columns(read_input(spark, data_dir, "trade_events"), measures=["quantity", "price"])
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day of each key column, load by load, and estimate distinct counts from those."""
+    """Store a sketch per day of each key column, load by load, and estimate distinct counts from those.
+
+    Sketches can be merged, so the count to date never rereads earlier days. One row per day and column,
+    with a standard error under one percent.
+    """
     sketches = new_table(spark, "column-sketches")
     for load in loads(read_input(spark, data_dir, "trade_events")):
         daily = profiling.daily_sketches(load.rows, "received_at", ["trade_id", "account_id", "instrument"])
@@ -90,31 +118,50 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each feed's daily profile with its previous one, to catch jumps in nulls or in scale."""
+    """Compare each feed's daily profile with its previous one, to catch jumps in nulls or in scale.
+
+    One row per feed and day. A day has drifted if its null rate rose by over three points, or its median
+    size changed more than fourfold, as after a change of unit.
+    """
     columns = "position_id", "feed", "received_at", "position_value"
     positions = read_input(spark, data_dir, "risk_positions").select(*columns).distinct()
     return profiling.value_drift(positions, "feed", "received_at", "position_value")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the payload members that appear, vanish or change type from day to day."""
+    """Find the payload members that appear, vanish or change type from day to day.
+
+    It looks at the payloads themselves, so it also catches senders that bypass the registry. One row per
+    topic, day and changed member.
+    """
     return profiling.payload_drift(read_input(spark, data_dir, "topic_records"))
 
 
 def sla_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each risk feed against the five-minute freshness target, and report its longest silence."""
+    """Check each risk feed against the five-minute freshness target, and report its longest silence.
+
+    One row per feed. `breaches` counts the gaps between its event times that were longer than the target.
+    """
     positions = read_input(spark, data_dir, "risk_positions")
     return service_levels.freshness(positions, "feed", "event_timestamp", NOW, risk.FRESHNESS_LIMIT)
 
 
 def sla_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hours in which a risk feed delivered nothing, or far less than usual."""
+    """Find the hours in which a risk feed delivered nothing, or far less than usual.
+
+    One row per feed and hour of the period. Usual is the median of the same hour on the same kind of day,
+    so nights and weekends have norms of their own.
+    """
     positions = read_input(spark, data_dir, "risk_positions")
     return service_levels.completeness(positions, "feed", "event_timestamp", "position_id", PERIOD_START, NOW)
 
 
 def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every hour of every risk feed and quote venue against its own habits, and flag the unusual ones."""
+    """Score every hour of every risk feed and quote venue against its own habits, and flag the unusual ones.
+
+    One row per feed and hour of arrival, with a score each for volume, delay, value and faults. `reasons`
+    names those beyond the alarm level, which follows from the data.
+    """
     times = "event_timestamp", "received_at"
     positions = read_input(spark, data_dir, "risk_positions")
     positions = positions.selectExpr("'risk_positions' AS source", "feed", *times, "position_value AS value")

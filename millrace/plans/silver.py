@@ -12,12 +12,20 @@ from millrace.sources.topics import records_of
 
 
 def silver_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce raw valuations to the latest one per trade."""
+    """Reduce raw valuations to the latest one per trade.
+
+    Latest means by event time, not by arrival. One row per trade, which also counts its valuations with and
+    without copies.
+    """
     return risk.latest_valuations(read_input(spark, data_dir, "risk_positions"))
 
 
 def silver_typecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cast till messages to Silver types; rows with a value that doesn't fit go to a reject table."""
+    """Cast till messages to Silver types; rows with a value that doesn't fit go to a reject table.
+
+    Tills quote numbers now and then, which is forgiven. One row per record; `failed_fields` names the
+    members that couldn't be cast.
+    """
     columns = ["cluster_id", "partition_no", "log_offset", *[cast.column for cast in retail.MESSAGE_CASTS]]
     typed = cast_members(records_of(read_input(spark, data_dir, "topic_records"), retail.TOPIC), retail.MESSAGE_CASTS)
     typed = typed.selectExpr(*columns, "failed_fields", "if(failed_fields IS NULL, NULL, msg_value) AS msg_value")
@@ -31,7 +39,11 @@ def silver_typecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add instrument data to each trade, and its account's attributes as they were at trade time."""
+    """Add instrument data to each trade, and its account's attributes as they were at trade time.
+
+    One row per trade, also where the instrument or account is unknown. Later changes to an account never
+    alter how its earlier trades are reported.
+    """
     lookups = "instrument", "account_id", "event_timestamp"
     current = trades.current(read_input(spark, data_dir, "trade_events")).select(*trades.KEY, "event_id", *lookups)
     instruments, accounts = read_input(spark, data_dir, "instruments"), read_input(spark, data_dir, "account_changes")
@@ -39,7 +51,10 @@ def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a replica of the account table from captured changes that arrive out of order."""
+    """Keep a replica of the account table from captured changes that arrive out of order.
+
+    One row per account that still exists, from its change with the greatest log position.
+    """
     replica = new_table(spark, "accounts")
     for load in loads(read_input(spark, data_dir, "account_changes")):
         cdc.apply_changes(replica, load.rows, "account_id", load.stamp)
@@ -47,11 +62,19 @@ def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the audit history of every account's states, each with its period of validity."""
+    """Write the audit history of every account's states, each with its period of validity.
+
+    One row per change other than a delete. A state ends with the account's next change, and is current if
+    there is none.
+    """
     history = cdc.validity_periods(read_input(spark, data_dir, "account_changes"), "account_id")
     return stored(spark, "account-history", history)
 
 
 def trade_rebook_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each rebooked trade to its original booking, so that no deal is counted twice."""
+    """Trace each rebooked trade to its original booking, so that no deal is counted twice.
+
+    One row per trade that replaces another, with the root and the number of links to it. A chain may also
+    be 'dangling', if it leaves the table, or a 'loop'.
+    """
     return trades.rebooking_roots(read_input(spark, data_dir, "trade_events"))

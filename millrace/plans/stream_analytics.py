@@ -1,4 +1,7 @@
-"""Streaming jobs in event time: windows, joins, late rows and silences, each replayed over stored input."""
+"""Streaming jobs in event time: windows, joins, late rows and silences, each replayed over stored input.
+
+Unless a job says otherwise, copies count once, and only rows received within ten minutes count at all.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,35 +20,51 @@ def _timed_stream(replay: Replay, data_dir: str, table: str, *columns: str) -> D
 
 
 def stream_tumbling_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly price and volume bars per instrument."""
+    """Hourly price and volume bars per instrument.
+
+    One row per instrument and clock hour with priced bookings: open, high, low, close, volume and
+    volume-weighted price.
+    """
     replay = new_replay(spark, "bars")
     events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "instrument", "quantity", "price")
     return replay.to_table(windows.price_bars(events))
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each desk's trading volume over the last hour, every 15 minutes."""
+    """Each desk's trading volume over the last hour, every 15 minutes.
+
+    A booking counts in four windows. One row per desk and window that has any.
+    """
     replay = new_replay(spark, "volume")
     events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "desk", "quantity", "price")
     return replay.to_table(windows.desk_volume(events))
 
 
 def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's activity sessions, which end after 30 quiet minutes."""
+    """Each account's activity sessions, which end after 30 quiet minutes.
+
+    One row per session. An event that arrives out of order may join two sessions into one.
+    """
     replay = new_replay(spark, "sessions")
     events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "account_id", "quantity")
     return replay.to_table(windows.account_sessions(events))
 
 
 def stream_approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of each desk's daily active accounts, with state that doesn't grow with their number."""
+    """An estimate of each desk's daily active accounts, with state that doesn't grow with their number.
+
+    One row per desk and day. The row count beside the estimate is exact and includes copies.
+    """
     replay = new_replay(spark, "active-accounts")
     events = _timed_stream(replay, data_dir, "trade_events", "desk", "account_id")
     return replay.to_table(windows.active_accounts(events))
 
 
 def stream_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live producer metrics per topic and five minutes."""
+    """Live producer metrics per topic and five minutes.
+
+    One row per topic and window of report time: throughput, error rate, mean latency and slow deliveries.
+    """
     replay = new_replay(spark, "delivery-metrics")
     reports = read_input(spark, data_dir, "delivery_reports").drop("report_id", "producer", "batch_id")
     return replay.to_table(windows.delivery_windows(replay.stream(reports, "reported_at", heartbeats=True)))
@@ -58,19 +77,29 @@ def _booking_valuations(replay: Replay, data_dir: str, how: str) -> DataFrame:
 
 
 def stream_join_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each booking with its valuations of the next five minutes."""
+    """Pair each booking with its valuations of the next five minutes.
+
+    Either side may arrive first. One row per pair, with the time that the risk system took.
+    """
     replay = new_replay(spark, "valuations")
     return replay.to_table(_booking_valuations(replay, data_dir, "inner").drop("desk"))
 
 
 def stream_join_unvalued(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair bookings with valuations, and also report those still without one after five minutes."""
+    """Pair bookings with valuations, and also report those still without one after five minutes.
+
+    An unvalued booking is risk that nobody sees. It is written with a null position, and only once no
+    valuation can arrive any more.
+    """
     replay = new_replay(spark, "unvalued")
     return replay.to_table(_booking_valuations(replay, data_dir, "left").drop("delay_ms", "position_value"))
 
 
 def stream_join_traded_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each quote that a booking in its instrument and venue followed within a minute."""
+    """Keep each quote that a booking in its instrument and venue followed within a minute.
+
+    These are the quotes that drew trading. Each comes once, however many bookings follow it.
+    """
     replay = new_replay(spark, "traded-quotes")
     quotes = _timed_stream(replay, data_dir, "market_quotes", "quote_id", "instrument", "venue", "bid", "ask")
     events = _timed_stream(replay, data_dir, "trade_events", "status", "instrument", "venue")
@@ -79,7 +108,11 @@ def stream_join_traded_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the prevailing quote to each booking, and flag prices outside the spread."""
+    """Attach the prevailing quote to each booking, and flag prices outside the spread.
+
+    That is the instrument's latest good quote of the preceding minute, on any venue, even if it arrives
+    after the booking. One row per booking.
+    """
     replay, matched = new_replay(spark, "quote-match"), new_table(spark, "matched-bookings", optimize_write=False)
     events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "instrument", "price")
     quotes = _timed_stream(replay, data_dir, "market_quotes", "quote_id", "instrument", "bid", "ask")
@@ -88,7 +121,10 @@ def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count quotes per venue and hour under a ten-minute watermark, keeping the late ones for backfill."""
+    """Count quotes per venue and hour under a ten-minute watermark, keeping the late ones for backfill.
+
+    One row per venue and hour of event time, with the quotes in time, the late ones and the worst lateness.
+    """
     replay = new_replay(spark, "late-quotes")
     tables = LateQuotes.at(spark, replay.folder)
     replay.run(tables.sink(replay.stream(read_input(spark, data_dir, "market_quotes"))))
@@ -96,7 +132,11 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a venue sends nothing for more than five minutes, and record when it resumes."""
+    """Alert when a venue sends nothing for more than five minutes, and record when it resumes.
+
+    One row per silence. The other venues' quotes move the clock, so the alert doesn't wait for the silent
+    one; `resumed_at` is null until it is back.
+    """
     replay = new_replay(spark, "silences")
     monitor = SilenceMonitor.at(spark, replay.folder)
     replay.run(monitor.sink(_timed_stream(replay, data_dir, "market_quotes", "venue")))

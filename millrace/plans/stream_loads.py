@@ -20,7 +20,11 @@ from millrace.streaming.runner import batch_sink
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream topic records into Bronze across stops and restarts, and summarise each partition."""
+    """Stream topic records into Bronze across stops and restarts, and summarise each partition.
+
+    The last restart finds no new input and adds nothing. The counts therefore equal those of the source,
+    copies included.
+    """
     replay = new_replay(spark, "bronze-stream")
     bronze = bronze_table(spark, f"{replay.folder}/bronze")
     sink = tables.bronze_sink(replay.stream(read_input(spark, data_dir, "topic_records"), "appended_at"), bronze)
@@ -36,7 +40,11 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse streamed trade messages, dead-letter the bad ones and merge the rest into Silver."""
+    """Parse streamed trade messages, dead-letter the bad ones and merge the rest into Silver.
+
+    Returns Silver: one row per trade, from its valid message that came last in the log.
+    `tables.ingest_trade_topic` does the same on lasting folders.
+    """
     replay = new_replay(spark, "topic-to-silver")
     source = replay.inbox(read_input(spark, data_dir, "topic_records"), "appended_at")
     for _ in replay.deliveries():
@@ -45,7 +53,11 @@ def stream_topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_static_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add instrument data to trade events as they stream in."""
+    """Add instrument data to trade events as they stream in.
+
+    Every input row comes out, also for an unknown instrument. `currency_matches` exposes trades booked in
+    the wrong currency.
+    """
     replay = new_replay(spark, "enriched-events")
     events = read_input(spark, data_dir, "trade_events").select("event_id", "instrument", "currency", "received_at")
     attributes = "true AS listed", "asset_class", "issuer", "currency AS listed_currency"
@@ -63,7 +75,11 @@ def stream_static_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove redelivered trade events, so that each reaches the table exactly once."""
+    """Remove redelivered trade events, so that each reaches the table exactly once.
+
+    The table itself remembers what has been seen, so no event is lost for being late and no copy gets in
+    for being late.
+    """
     replay, unique = new_replay(spark, "dedup"), arrivals_table(spark, "unique-events")
     columns = ["event_id", "trade_id", "event_timestamp", "received_at", "status", "quantity", "price"]
     events = replay.stream(read_input(spark, data_dir, "trade_events").select(*columns))
@@ -73,7 +89,11 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a replica of the account table current as captured changes stream in out of order."""
+    """Keep a replica of the account table current as captured changes stream in out of order.
+
+    One row per account that still exists. An older change that arrives later neither overwrites nor revives
+    it.
+    """
     replay, replica = new_replay(spark, "account-changes"), new_table(spark, "accounts")
     changes = replay.stream(read_input(spark, data_dir, "account_changes"))
     replay.run(tables.replica_sink(changes, replica, "account_id"))
@@ -81,7 +101,11 @@ def stream_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_position_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check positions as they stream in: quarantine the bad ones, and count each feed's failures per rule."""
+    """Check positions as they stream in: quarantine the bad ones, and count each feed's failures per rule.
+
+    One row per feed and rule. The counts are current after every batch, so a broken feed shows before the
+    nightly run.
+    """
     replay = new_replay(spark, "position-quality")
     counts, quarantine = new_table(spark, "rule-counts"), new_table(spark, "quarantined-positions")
     positions = replay.stream(read_input(spark, data_dir, "risk_positions"))
@@ -90,14 +114,22 @@ def stream_position_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_serving_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a lookup table of each instrument's latest good quote."""
+    """Keep a lookup table of each instrument's latest good quote.
+
+    Latest means by event time, so a delayed quote never replaces a newer one. One-sided, zero and crossed
+    quotes are ignored.
+    """
     replay, serving = new_replay(spark, "serving"), new_table(spark, "latest-quotes")
     replay.run(tables.serving_sink(replay.stream(read_input(spark, data_dir, "market_quotes")), serving))
     return serving.read()
 
 
 def stream_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each account's net position per instrument as bookings, amendments and cancels stream in."""
+    """Keep each account's net position per instrument as bookings, amendments and cancels stream in.
+
+    A trade's new state takes back what its old one contributed. One row per account and instrument that
+    still has a live trade.
+    """
     replay, positions = new_replay(spark, "running-positions"), new_table(spark, "positions")
     states = new_table(spark, "trade-states", "event_date", change_feed=True)
     terms = "status", "account_id", "instrument", "side", "quantity", "price"
@@ -107,7 +139,10 @@ def stream_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_exactly_once_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily till totals per store, and prove them safe with a drill: one batch fails after its writes."""
+    """Keep daily till totals per store, and prove them safe with a drill: one batch fails after its writes.
+
+    That batch is offered again after the restart and must add nothing. One row per store and day.
+    """
     replay = new_replay(spark, "till-totals")
     ledger, totals = arrivals_table(spark, "till-ledger", "date"), new_table(spark, "store-days", "date")
     records = read_input(spark, data_dir, "topic_records").select(*ADDRESS, "appended_at", "msg_value")
@@ -119,7 +154,11 @@ def stream_exactly_once_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver quotes to a running serving job, and measure the time until each is visible in its table."""
+    """Deliver quotes to a running serving job, and measure the time until each is visible in its table.
+
+    Quotes land as fast as they can be written, so the times include waiting for earlier batches. One row,
+    with p50, p99 and the throughput meanwhile.
+    """
     folder = work_folder(spark, "latency")
     serving, timings = new_table(spark, "latest-quotes"), new_table(spark, "serving-timings", optimize_write=False)
     quotes = read_input(spark, data_dir, "market_quotes")

@@ -19,63 +19,108 @@ def _records_and_commits(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def producer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages sent and failed, bytes, latency, slow deliveries and success rate per topic."""
+    """Messages sent and failed, bytes, latency, slow deliveries and success rate per topic.
+
+    A dead letter counts as a failure of the topic that it was meant for. A delivery is slow above 100 ms.
+    """
     letters = records_of(read_input(spark, data_dir, "topic_records"), DEAD_LETTER_TOPIC)
     return delivery_metrics.topic_metrics(read_input(spark, data_dir, "delivery_reports"), letters)
 
 
 def producer_batch_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full each producer's batches are and how often they fail, per topic and day."""
+    """How full each producer's batches are and how often they fail, per topic and day.
+
+    Fill is measured against the 64 KB batch size. Nearly empty batches mean that waiting a little longer
+    would save requests.
+    """
     return delivery_metrics.batch_fill(read_input(spark, data_dir, "delivery_reports"))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily p50 and p99 delivery latency per topic, within a small rank error."""
+    """Daily p50 and p99 delivery latency per topic, within a small rank error.
+
+    Only successful deliveries count. Their number and the greatest latency are exact.
+    """
     return delivery_metrics.latency_percentiles(read_input(spark, data_dir, "delivery_reports"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current lag of every consumer group on every partition."""
+    """The current lag of every consumer group on every partition.
+
+    Lag is the log's end minus the last committed offset, and never negative. Where a group has not
+    committed yet, the whole log is its lag.
+    """
     return consumers.current_lag(*_records_and_commits(spark, data_dir))
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly lag curve per consumer group and topic, which shows pauses, stalls and recovery."""
+    """The hourly lag curve per consumer group and topic, which shows pauses, stalls and recovery.
+
+    One row per group, topic and full hour of the period, from what had been appended and committed before
+    that hour.
+    """
     return consumers.lag_history(*_records_and_commits(spark, data_dir), PERIOD_START + HOUR, NOW)
 
 
 def streaming_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every consumer group's backlog, and write those that lag or have stalled to an alert table."""
+    """Check every consumer group's backlog, and write those that lag or have stalled to an alert table.
+
+    One row per group, cluster and topic. A group is 'lagging' once an unread record is over five minutes
+    old, and 'stalled' if it hasn't committed in that time either.
+    """
     report = checkpointed(consumers.health(*_records_and_commits(spark, data_dir), NOW, CONSUMER_PATIENCE))
     stored(spark, "consumer-alerts", report.where("health <> 'ok'"))
     return report
 
 
 def throughput_slo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly throughput and peak load per topic, with the hours below its floor marked."""
+    """Hourly throughput and peak load per topic, with the hours below its floor marked.
+
+    Every hour of the period gets a row, so an outage shows as zeros. The floor is a quarter of the topic's
+    mean.
+    """
     return topic_stats.hourly_throughput(read_input(spark, data_dir, "topic_records"), PERIOD_START, NOW)
 
 
 def topic_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's load and hottest key, and the records that doubling the partitions would move."""
+    """Each partition's load and hottest key, and the records that doubling the partitions would move.
+
+    A `load_factor` of 1 is an even share. Where one key makes up most of a partition, more partitions won't
+    help.
+    """
     return topic_stats.partition_load(read_input(spark, data_dir, "topic_records"), 2 * PARTITIONS)
 
 
 def topic_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's partition and offset after doubling its topic's partitions, with every key's order kept."""
+    """Each record's partition and offset after doubling its topic's partitions, with every key's order kept.
+
+    One row per record. Adding partitions in place would split a key's history over two of them; copying the
+    topic by this plan doesn't.
+    """
     return topic_admin.rebalance_plan(read_input(spark, data_dir, "topic_records"), 2 * PARTITIONS)
 
 
 def topic_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions, executors and disk that each topic needs, from the peaks of its real traffic."""
+    """The partitions, executors and disk that each topic needs, from the peaks of its real traffic.
+
+    One row per cluster and topic. `topic_admin.Sizing` holds the assumptions about capacity, headroom and
+    retention.
+    """
     return topic_admin.capacity_plan(read_input(spark, data_dir, "topic_records"))
 
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit exactly-once delivery per partition: rereads, resends and offsets never seen."""
+    """Audit exactly-once delivery per partition: rereads, resends and offsets never seen.
+
+    A reread is one record fetched twice, a resend the same key and value at a new offset. The first points
+    at the consumer and the second at the producer.
+    """
     return topic_stats.delivery_audit(read_input(spark, data_dir, "topic_records"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message keys that carry at least one percent of a topic's traffic."""
+    """The message keys that carry at least one percent of a topic's traffic.
+
+    A hot key overloads its partition. One row per topic and such key, with an estimate of its rows.
+    """
     return topic_stats.hot_keys(read_input(spark, data_dir, "topic_records"))

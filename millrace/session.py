@@ -24,6 +24,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The JVM never compiles a longer method, so Spark should split such a stage into smaller ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a hot key's side of a join even where that costs the next operator another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets adaptive execution merge the small partitions of a cached result, as it does everywhere else.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # With isolation, every start of a stream gets its own class loader and compiles all its code again.

@@ -129,8 +129,18 @@ class VersionedTable:
         """One row per commit, with its write statistics and whether it can still be read."""
         self.resolve()
         records = self.spark.read.schema(HISTORY_SCHEMA).json(self.storage.url(f"{COMMITS_FOLDER}/*.json"))
-        retained = f"version >= {self.commits.oldest_readable()} AS retained"
-        return records.selectExpr("version", "committed_at", "operation", "stats.*", "row_count rows_after", retained)
+        return records.selectExpr(
+            "version",
+            "committed_at",
+            "operation",
+            "stats.rows_inserted",
+            "stats.rows_updated",
+            "stats.rows_deleted",
+            "row_count AS rows_after",
+            "stats.files_written",
+            "stats.write_duration_ms",
+            f"version >= {self.commits.oldest_readable()} AS retained",
+        )
 
     def changes(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The row changes of versions `first` to `last`, read without touching unchanged rows.

@@ -24,7 +24,7 @@ ANCHORS = [datetime(2024, 1, day, 23, 50) for day in (16, 21, 23, 25, 29, 30)] +
 DELAYS = [0 * TICK, 0 * TICK, TICK, MINUTE, 10 * MINUTE, 10 * MINUTE, 10 * MINUTE + TICK, -TICK, timedelta(days=3)]
 
 TRADE_IDS = [None, "", "t1", "T1 ", "é", *[f"T{number}" for number in range(20)], *["hot"] * 10]
-DATES = [None, date(1969, 12, 31), date(2024, 1, 19), date(2024, 1, 25), date(2024, 1, 25), date(2024, 1, 26)]
+DATES = [None, date.min, date.max, *[date(2024, 1, day) for day in (19, 19, 25, 25, 25, 26)]]
 INSTRUMENTS = [None, "", "unlisted", "B", "A", "A", "A"]
 DESKS = [None, "", "rates", "Rates", "fx"]
 VENUES = [None, "", "OTC", "X", "X"]
@@ -107,7 +107,8 @@ class _Draw:
 
     def clocks(self) -> dict:
         happened = self.time()
-        return {"event_timestamp": self.pick([None, *[happened] * 15]), "received_at": happened + self.pick(DELAYS)}
+        told = self.pick([None, None, datetime(1, 1, 2), datetime(9999, 12, 30), *[happened] * 40])
+        return {"event_timestamp": told, "received_at": happened + self.pick(DELAYS)}
 
     def trade(self, number: int) -> dict:
         return self.clocks() | self.each(

@@ -34,9 +34,10 @@ def test_write_statistics_count_the_keys_of_each_load(spark, odd_dir):
     sql = f"SELECT {LOAD_NO}, trade_id, event_date FROM trade_events WHERE trade_id NOT NULL AND event_date NOT NULL"
     keys = run_sql(odd_dir, sql)[1]
     first, second, third = ({key[1:] for key in keys if key[0] == load} for load in range(3))
-    both = first | second
+    both, commits = first | second, merges.merge_write_stats(spark, odd_dir).collect()
+    assert all(commit.files_written > 0 and commit.write_duration_ms > 0 for commit in commits)
     assert_rows(
-        merges.merge_write_stats(spark, odd_dir).drop("files_written", "write_duration_ms"),
+        [commit[:6] for commit in commits],
         [
             (0, "create", len(first), 0, 0, len(first)),
             (1, "upsert", len(second - first), len(second & first), 0, len(both)),

@@ -114,7 +114,7 @@ def test_rivals_for_a_key_are_refused_but_copies_are_not(spark, new_table):
     merge_into(table, frame(spark, SCHEMA, copies), spec)
     with pytest.raises(AmbiguousSource) as refusal:
         merge_into(table, frame(spark, SCHEMA, copies + rivals), spec)
-    assert_rows(refusal.value.rows, rivals)
+    assert_rows(refusal.value.keys, [(2, "a")])
     assert table.resolve().version == 0
     assert_rows(table.read(), copies[:1])
 
