@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.reach import Reach
-from millrace.session import cached
+from millrace.functions.columns import same_key
+from millrace.operators.medallion import auto_compacted
+from millrace.operators.merge import MergeSpec, merge_into
+from millrace.operators.reach import Reach, worth_searching
+from millrace.session import cached, materialized
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.versioned import CHANGE_TYPE, VersionedTable
 
@@ -23,7 +26,8 @@ def accumulate(
     """Fold one batch of partial aggregates into stored totals, once per `stamp`.
 
     Columns other than `keys` are summed unless `folds` names another function. Groups that fail the SQL
-    condition `keep` afterwards are removed. Only the partitions that `delta` touches are rewritten.
+    condition `keep` afterwards are removed. Only the partitions that `delta` touches are rewritten, and
+    in large ones only the files that hold its keys.
     """
     if stamp.writer is None:
         raise ValueError("adding is not idempotent, so the stamp must name a writer and a batch")
@@ -36,16 +40,21 @@ def accumulate(
     ]
 
     def added_to(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(delta).groupBy(*keys).agg(*measures).where(keep)
+        return stored.unionByName(delta).groupBy(*keys).agg(*measures)
 
-    if not table.exists():
+    base = table.commits.latest()
+    if base is None:
         return table.append(delta.where(keep), stamp)
-    if not table.partition_by:
-        return table.overwrite(added_to(table.read()), stamp)
+    if not table.partition_by and not worth_searching(base.segments):
+        return table.overwrite(added_to(table.read()).where(keep), stamp)
     with cached(delta):
-        base, reach = table.resolve(), Reach.of(delta, keys, table.partition_by)
-        totals = added_to(table.scan(reach.segments(base), base.schema))
-        return table.replace_partitions(totals, reach.partitions, stamp)
+        reach = Reach.of(delta, keys, table.partition_by)
+        stored = table.scan(reach.segments(base), base.schema)
+        if not worth_searching(reach.segments(base)):
+            return table.replace_partitions(added_to(stored).where(keep), reach.partitions, stamp)
+        touched = stored.alias("old").join(reach.key_side(), same_key("old", "new", keys, null_safe=True), "semi")
+        spec = MergeSpec(keys, null_safe=True, delete_when=f"({keep}) IS NOT TRUE")
+        return auto_compacted(table, merge_into(table, materialized(added_to(touched)), spec, stamp))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from millrace.errors import AmbiguousSource, NullKeys, SchemaRefused
 from millrace.functions.columns import quoted, same_key
 from millrace.operators.dedup import latest_per_key, repeated_keys
-from millrace.operators.reach import Reach
+from millrace.operators.reach import Reach, worth_searching
 from millrace.sources.commits import Commit, Segment, Stamp
 from millrace.sources.table_schema import all_nullable, conform, reconcile
 from millrace.sources.versioned import CHANGE_TYPE, VersionedTable, in_files, with_change_type
@@ -106,10 +106,10 @@ def merge_into(table: VersionedTable, source: DataFrame, spec: MergeSpec, stamp:
         inserted = source.where(f"{spec.insert} AND NOT (({spec.delete_when or 'false'}) <=> true)")
         return table.append(inserted, stamp.labelled("create"))
 
-    if reach.worth_searching(base):
+    reached = set(reach.segments(base))
+    if worth_searching(reached):
         kept, tagged = _merge_files(table, base, schema, source, spec, reach)
     else:
-        reached = set(reach.segments(base))
         kept = [segment for segment in base.segments if segment not in reached]
         tagged = _arranged(table, merge(table.scan(reached, schema), source, spec))
     return table.rewrite(base, kept, tagged, "merge", stamp)
@@ -151,7 +151,7 @@ def append_new(
     if base is not None and base.row_count and set(keys) <= set(base.schema.names):
         reach, matches = Reach.of(rows, keys, table.partition_by), same_key("old", "new", keys)
         stored = table.scan(reach.segments(base), base.schema).where(reach.key_range).alias("old")
-        if reach.is_small and reach.worth_searching(base):
+        if reach.is_small and worth_searching(reach.segments(base)):
             stored = stored.join(reach.key_side(), matches, "semi")
         new_rows = new_rows.alias("new").join(stored, matches, "anti")
     return table.append(new_rows, stamp, evolve_schema=True)

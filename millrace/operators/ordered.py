@@ -9,8 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import as_column, or_zero, same_key
-from millrace.session import checkpointed
+from millrace.functions.columns import as_column, or_zero, quoted, same_key
+from millrace.session import checkpointed, is_tiny
+
+# The most rows of one key that are left to a single task.
+ROWS_PER_TASK = 1_000_000
 
 
 def over_earlier_rows(
@@ -28,10 +31,18 @@ def over_earlier_rows(
     sums, maxima = sums or {}, maxima or {}
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in maxima.items()}
+
+    def with_earlier(frame: DataFrame, group: Sequence[str]) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        folded = frame.withColumns({name: fold(value).over(earlier) for name, (fold, value) in measures.items()})
+        return folded.withColumns({name: or_zero(name) for name in sums})
+
+    if _every_key_fits_a_task(rows, keys):
+        return with_earlier(rows, keys)
+
     # Range boundaries are sampled, so the checkpoint makes sure that both uses below see the same ones.
     ranged = checkpointed(rows.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id()))
     piece = [*keys, "_range"]
-
     earlier_pieces = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*piece)
@@ -43,23 +54,27 @@ def over_earlier_rows(
         )
         .where("_earlier_pieces > 0")
     )
-
-    earlier = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     # Each range moves to one task as a whole. Hashing the pieces instead would pile large ones up.
-    regrouped = ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
-    local = regrouped.withColumns({name: fold(value).over(earlier) for name, (fold, value) in measures.items()})
+    local = with_earlier(ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range"), piece)
     # Only the first key of a range can continue an earlier one, so `carried` has fewer rows than there
     # are shuffle partitions.
     joined = local.alias("own").join(
         F.broadcast(carried).alias("carried"), same_key("own", "carried", piece, null_safe=True), "left"
     )
     return joined.selectExpr(
-        *[f"own.`{name}`" for name in rows.columns],
-        *[f"coalesce(own.{name}, 0) + coalesce(carried.{name}, 0) AS {name}" for name in sums],
+        *[f"own.{quoted(name)}" for name in rows.columns],
+        *[f"own.{name} + coalesce(carried.{name}, 0) AS {name}" for name in sums],
         *[f"greatest(own.{name}, carried.{name}) AS {name}" for name in maxima],
     )
 
 
+def _every_key_fits_a_task(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """True if that is cheap to prove: the rows are very few, or they are cached and can be counted."""
+    if is_tiny(rows):
+        return True
+    return rows.is_cached and rows.groupBy(*keys).count().where(f"count > {ROWS_PER_TASK}").isEmpty()
+
+
 def as_of_join(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, since: str, state: Column, name: str
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Which stored rows a load can touch, so that a write reads and rewrites no others."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,11 @@ UNSEARCHED_BYTES = 128 << 20
 KEY_OVERHEAD_BYTES = 64
 
 
+def worth_searching(segments: Iterable[Segment]) -> bool:
+    """Whether these segments are so large that looking for a load's keys in them first pays off."""
+    return sum(segment.size for segment in segments) > UNSEARCHED_BYTES
+
+
 @dataclass(frozen=True)
 class Reach:
     """What one pass over the keys of `source` tells.
@@ -78,10 +83,6 @@ class Reach:
         """The segments in partitions that the source has a key for."""
         return [segment for segment in commit.segments if segment.partition(self.partition_keys) in self.partitions]
 
-    def worth_searching(self, commit: Commit) -> bool:
-        """Whether so much is stored in reach that looking for the keys first pays off."""
-        return sum(segment.size for segment in self.segments(commit)) > UNSEARCHED_BYTES
-
     def search(self, table: VersionedTable, commit: Commit, matches: Column) -> "Found":
         """Look for the stored rows `old` that meet a key under `matches`, reading key columns only."""
         address, candidates = [WRITE_ID, HOLDS, *commit.partition_by], self.segments(commit)

@@ -101,7 +101,10 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_copy_into(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the position files into a warehouse table in two runs, and report what each run loaded."""
+    """Copy the position files into a warehouse table in two runs, and report what each run loaded.
+
+    The table knows which files it has, so a scheduler may offer the whole stage every time.
+    """
     warehouse = new_table(spark, "warehouse-positions", optimize_write=False)
     for run in ("first run", "second run"):
         file_loads.copy_into(warehouse, read_input(spark, data_dir, "risk_positions"), Stamp(operation=run))

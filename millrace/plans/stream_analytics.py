@@ -12,11 +12,18 @@ from millrace.streaming.lateness import LateQuotes
 from millrace.streaming.replay import Replay
 from millrace.streaming.silence import SilenceMonitor
 
+ROW_IDS = {"trade_events": "event_id", "market_quotes": "quote_id", "risk_positions": "position_id"}
 
-def _timed_stream(replay: Replay, data_dir: str, table: str, *columns: str) -> DataFrame:
+
+def _timed_stream(replay: Replay, data_dir: str, table: str, *columns: str, identity: str | None = None) -> DataFrame:
     """Some columns of an input table and its two clocks, as a stream that ends with a heartbeat."""
     rows = read_input(replay.spark, data_dir, table).select(*columns, "event_timestamp", "received_at")
-    return replay.stream(rows, heartbeats=True)
+    return replay.stream(rows, heartbeats=True, identity=identity)
+
+
+def _stream_by_id(replay: Replay, data_dir: str, table: str, *columns: str) -> DataFrame:
+    """A `_timed_stream` with the table's row id, for a job that drops copies by it."""
+    return _timed_stream(replay, data_dir, table, ROW_IDS[table], *columns, identity=ROW_IDS[table])
 
 
 def stream_tumbling_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +33,7 @@ def stream_tumbling_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     volume-weighted price.
     """
     replay = new_replay(spark, "bars")
-    events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "instrument", "quantity", "price")
+    events = _stream_by_id(replay, data_dir, "trade_events", "status", "instrument", "quantity", "price")
     return replay.to_table(windows.price_bars(events))
 
 
@@ -36,7 +43,7 @@ def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     A booking counts in four windows. One row per desk and window that has any.
     """
     replay = new_replay(spark, "volume")
-    events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "desk", "quantity", "price")
+    events = _stream_by_id(replay, data_dir, "trade_events", "status", "desk", "quantity", "price")
     return replay.to_table(windows.desk_volume(events))
 
 
@@ -46,7 +53,7 @@ def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per session. An event that arrives out of order may join two sessions into one.
     """
     replay = new_replay(spark, "sessions")
-    events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "account_id", "quantity")
+    events = _stream_by_id(replay, data_dir, "trade_events", "status", "account_id", "quantity")
     return replay.to_table(windows.account_sessions(events))
 
 
@@ -71,8 +78,8 @@ def stream_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _booking_valuations(replay: Replay, data_dir: str, how: str) -> DataFrame:
-    events = _timed_stream(replay, data_dir, "trade_events", "event_id", "trade_id", "status", "desk")
-    positions = _timed_stream(replay, data_dir, "risk_positions", "position_id", "trade_id", "position_value")
+    events = _stream_by_id(replay, data_dir, "trade_events", "trade_id", "status", "desk")
+    positions = _stream_by_id(replay, data_dir, "risk_positions", "trade_id", "position_value")
     return joins.booking_valuations(events, positions, how)
 
 
@@ -101,7 +108,7 @@ def stream_join_traded_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the quotes that drew trading. Each comes once, however many bookings follow it.
     """
     replay = new_replay(spark, "traded-quotes")
-    quotes = _timed_stream(replay, data_dir, "market_quotes", "quote_id", "instrument", "venue", "bid", "ask")
+    quotes = _stream_by_id(replay, data_dir, "market_quotes", "instrument", "venue", "bid", "ask")
     events = _timed_stream(replay, data_dir, "trade_events", "status", "instrument", "venue")
     traded = joins.traded_quotes(quotes, events)
     return replay.to_table(traded.select("quote_id", "instrument", "venue", "event_timestamp", "bid", "ask"))
@@ -127,7 +134,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = new_replay(spark, "late-quotes")
     tables = LateQuotes.at(spark, replay.folder)
-    replay.run(tables.sink(replay.stream(read_input(spark, data_dir, "market_quotes"))))
+    replay.run(tables.sink(replay.stream(read_input(spark, data_dir, "market_quotes"), identity="quote_id")))
     return tables.counts.read()
 
 

@@ -138,6 +138,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast all of `rows` by itself. Skew in so little data isn't worth handling."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast a join side up to `BROADCAST_LIMIT_BYTES`; a larger one is left to a shuffle join."""
     return F.broadcast(rows) if estimated_bytes(rows) * PARQUET_EXPANSION <= BROADCAST_LIMIT_BYTES else rows

@@ -15,6 +15,8 @@ from millrace.functions.times import interval_text
 ALLOWED_DELAY = timedelta(minutes=10)
 # A stream may carry rows that have only this time. They move the watermark while no data does.
 HEARTBEAT = "_heartbeat"
+# A stream may carry a number that differs among copies of a row, such as the id of the task that read them.
+SALT = "_salt"
 # Spark treats a row exactly at the watermark as late, and keeps the watermark in whole milliseconds.
 WATERMARK_MARGIN = timedelta(milliseconds=2)
 
@@ -39,12 +41,23 @@ def watermarked(stream: DataFrame, time: str, delay: timedelta, keep: Column) ->
 def on_time(stream: DataFrame, where: str = "true", once_per: str | None = None) -> DataFrame:
     """The rows received within `ALLOWED_DELAY` of their `event_timestamp` that meet `where`.
 
-    With `once_per`, copies of a row are dropped by that id, and the id is forgotten with the watermark.
+    With `once_per`, copies of a row are dropped by that id.
     """
     event, received = F.col("event_timestamp"), F.col("received_at")
     punctual = received.between(event, event + ALLOWED_DELAY)
     rows = watermarked(stream, "event_timestamp", ALLOWED_DELAY, punctual & F.expr(where))
-    return rows.dropDuplicates([once_per, "event_time"]) if once_per else rows
+    return without_copies(rows, once_per) if once_per else rows
+
+
+def without_copies(stream: DataFrame, identity: str) -> DataFrame:
+    """Each row of a `watermarked` stream once. An `identity` is forgotten when the watermark passes it.
+
+    All copies of a row meet in one task. If the stream has a `SALT`, many tasks thin them out first, which
+    copes with a flood of copies at the price of twice the state.
+    """
+    if SALT in stream.columns:
+        stream = stream.dropDuplicates([identity, "event_time", SALT]).drop(SALT)
+    return stream.dropDuplicates([identity, "event_time"])
 
 
 def window_bounds(window: str = "window", prefix: str = "window") -> list[Column]:

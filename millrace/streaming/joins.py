@@ -6,13 +6,14 @@ So time is made part of every key here, and where one partner is enough, no pair
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.domain import quotes as quote_rules
 from millrace.domain.trades import BOOKING
 from millrace.functions.times import interval_text, millis_between, span_micros
 from millrace.operators.medallion import auto_compacted
+from millrace.operators.ordered import over_earlier_rows
 from millrace.sources.commits import Stamp
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming.event_time import on_time
@@ -110,6 +111,7 @@ def match_quotes(
 
     Both streams wait in state, keyed by their own ids, until a slice of event time is complete. The slice
     then comes out in one batch with the quotes just before it, and a sort finds each booking's quote.
+    A busy instrument's slice is sorted by many tasks.
     """
     bookings = on_time(events, BOOKING).select("event_time", "instrument", "event_id", "price")
     candidates = on_time(quotes, quote_rules.GOOD).select("event_time", "instrument", "quote_id", "bid", "ask")
@@ -121,11 +123,14 @@ def match_quotes(
     )
     in_slice = F.col("time") >= F.unix_micros("window.start") + span_micros(lifetime)
     complete = sliced.where(in_slice | F.isnotnull("quote_id")).groupBy(*sliced.columns).count()
+    complete = complete.select(F.unix_micros("window.start").alias("slice"), *sliced.columns[1:])
 
     def match(batch: DataFrame, stamp: Stamp) -> None:
-        so_far = Window.partitionBy("instrument", "window").orderBy("time")
         quote = F.when(F.isnotnull("quote_id"), F.struct("time", "quote_id", "bid", "ask"))
-        latest = batch.withColumn("quote", F.max(quote).over(so_far)).dropna(subset="event_id")
+        # A quote has no event id, and so sorts before the bookings of its own instant.
+        order = ["time", "event_id", "quote_id"]
+        sequence = over_earlier_rows(batch, ["instrument", "slice"], order, maxima={"quote": quote})
+        latest = sequence.where("event_id IS NOT NULL")
         alive = F.col("time") - F.col("quote.time") <= span_micros(lifetime)
         matched = latest.withColumn("quote", F.when(alive, F.col("quote")))
         columns = "event_id", "instrument", "price", "quote.quote_id", "quote.bid", "quote.ask"

@@ -16,7 +16,7 @@ from millrace.operators.medallion import auto_compacted
 from millrace.session import broadcast_if_small, cached, concurrently
 from millrace.sources.commits import Stamp
 from millrace.sources.versioned import VersionedTable
-from millrace.streaming.event_time import ALLOWED_DELAY, watermarked
+from millrace.streaming.event_time import ALLOWED_DELAY, watermarked, without_copies
 from millrace.streaming.runner import Sink, batch_sink
 
 
@@ -37,8 +37,7 @@ class LateQuotes:
         """Process a quote stream that comes in order of `received_at`."""
         plausible = F.col("event_timestamp") <= F.col("received_at")
         arrivals = watermarked(quotes, "received_at", self.allowed_delay, plausible)
-        once = arrivals.dropDuplicates(["quote_id", "event_time"]).drop("event_time")
-        return batch_sink(once, self._process, cache=True)
+        return batch_sink(without_copies(arrivals, "quote_id").drop("event_time"), self._process, cache=True)
 
     def _process(self, batch: DataFrame, stamp: Stamp) -> None:
         minute = start_of("minute", "received_at")

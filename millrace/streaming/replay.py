@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import instant
-from millrace.session import concurrently, estimated_bytes, unless_set
+from millrace.operators.ordered import ROWS_PER_TASK
+from millrace.session import concurrently, estimated_bytes, is_tiny, unless_set
 from millrace.sources.storage import Storage
-from millrace.streaming.event_time import HEARTBEAT
+from millrace.streaming.event_time import HEARTBEAT, SALT
 from millrace.streaming.inbox import batch_bytes, read_inbox
 from millrace.streaming.runner import LARGE_STATE_SETTINGS, Sink, file_sink
 
@@ -56,12 +57,20 @@ class Replay:
         inbox.make_root()
         return inbox.root
 
-    def stream(self, rows: DataFrame, arrival: str = "received_at", heartbeats: bool = False) -> DataFrame:
-        """`rows` as a stream. With `heartbeats` it ends with one that closes all windows still open."""
+    def stream(
+        self, rows: DataFrame, arrival: str = "received_at", heartbeats: bool = False, identity: str | None = None
+    ) -> DataFrame:
+        """`rows` as a stream. With `heartbeats` it ends with one that closes all windows still open.
+
+        Name the `identity` if the job drops copies by it. The stream is then salted if one row has more
+        copies than a task should take.
+        """
+        flooded = identity is not None and _is_flooded(rows, identity)
         if heartbeats:
             last_beat = self.spark.range(1, numPartitions=1).select(instant(END_OF_TIME).alias(HEARTBEAT))
             rows = rows.unionByName(last_beat, allowMissingColumns=True)
-        return read_inbox(self.spark, self.inbox(rows, arrival), rows.schema)
+        stream = read_inbox(self.spark, self.inbox(rows, arrival), rows.schema)
+        return stream.withColumn(SALT, F.spark_partition_id()) if flooded else stream
 
     def deliveries(self) -> Iterator[int]:
         """Make one delivery to every inbox per step, and yield the number still to come.
@@ -128,3 +137,11 @@ class Replay:
         partitions = min(allowed, max(1, math.ceil(size / INPUT_BYTES_PER_STATE_PARTITION)))
         store = unless_set(self.spark, LARGE_STATE_SETTINGS) if size > HEAP_STATE_INPUT_BYTES else {}
         return {"spark.sql.shuffle.partitions": str(partitions), **store}
+
+
+def _is_flooded(rows: DataFrame, identity: str) -> bool:
+    """Whether some `identity` has too many rows for one task, judged by a frequent-items sketch."""
+    if is_tiny(rows):
+        return False
+    (most_copies,) = rows.selectExpr(f"get(approx_top_k({identity}, 1), 0).count").first()
+    return (most_copies or 0) > ROWS_PER_TASK

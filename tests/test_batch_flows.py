@@ -130,8 +130,9 @@ def test_an_older_change_neither_overwrites_nor_revives(spark, new_table):
         assert_rows(cdc.live_rows(replica).select("account_id", "change_id"), [(2, 4)])
 
 
-def test_a_refresh_follows_moved_and_deleted_rows_once(spark, new_table):
-    source, totals = new_table(change_feed=True), new_table("team")
+@pytest.mark.parametrize("partition_by", [[], ["team"]])
+def test_a_refresh_follows_moved_and_deleted_rows_once(spark, new_table, strategy, partition_by):
+    source, totals = new_table(change_feed=True), new_table(*partition_by)
     rollup, spec = Rollup(["team"], "members", {"points": "points"}), MergeSpec(["id"], delete_when="points < 0")
     schema = "id int, team string, points int"
     merge_into(source, frame(spark, schema, [(1, "a", 1), (2, "b", 2), (3, None, 3)]), spec)

@@ -25,15 +25,6 @@ SPECS = {
 }
 
 
-@pytest.fixture(params=["whole partitions", "files, broadcast keys", "files, shuffled keys"])
-def strategy(request, monkeypatch):
-    """Makes small tables take each of the ways in which a merge finds its matches."""
-    if request.param != "whole partitions":
-        monkeypatch.setattr(reach, "UNSEARCHED_BYTES", 0)
-    if request.param == "files, shuffled keys":
-        monkeypatch.setattr(reach, "BROADCAST_LIMIT_BYTES", 0)
-
-
 def random_loads(null_keys: bool) -> list[list[Item]]:
     draw, null = random.Random(1), [None] * null_keys
     ids, parts = [*range(12), *null], ["a", "b c'%", *null]

@@ -9,12 +9,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from millrace.plans import stream_analytics_sql, stream_loads, stream_loads_sql
+from millrace.operators import ordered
+from millrace.plans import stream_analytics, stream_analytics_sql, stream_loads, stream_loads_sql
 from millrace.plans.schedule import LOAD_CUTS
 from millrace.session import overridden
 from millrace.sources.inputs import INPUT_SCHEMAS, read_input
 from millrace.streaming import joins, lateness, replay, runner, silence, tables, windows
 from millrace.streaming.drill import FailureDrill
+from millrace.streaming.event_time import SALT
 from millrace.streaming.inbox import BATCH_BYTES_SETTING, read_inbox
 from millrace.streaming.replay import Replay
 from millrace.streaming.runner import batch_sink, file_sink
@@ -119,6 +121,23 @@ def test_closed_windows_leave_no_state(spark, hourly, windowed):
     assert spark.read.parquet(f"{hourly.folder}/windows").count() >= 3
 
 
+def test_a_busy_instrument_is_matched_with_quotes_across_tasks(spark, odd_dir, spread_out, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 2)
+    matched = stream_analytics.stream_trade_quote_match(spark, odd_dir)
+    assert_matches_sql(matched, odd_dir, stream_analytics_sql.STREAM_TRADE_QUOTE_MATCH)
+
+
+@pytest.mark.parametrize("job", ["stream_tumbling_bars", "stream_join_unvalued", "stream_late_rows"])
+def test_a_flood_of_copies_is_thinned_out_in_two_steps(spark, odd_dir, hourly, spread_out, monkeypatch, job):
+    events = read_input(spark, odd_dir, "trade_events")
+    assert SALT not in hourly.stream(events, identity="event_id").columns
+    monkeypatch.setattr(replay, "ROWS_PER_TASK", 20)
+    assert SALT in hourly.stream(events, identity="event_id").columns
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "50"}):
+        result = getattr(stream_analytics, job)(spark, odd_dir)
+    assert_matches_sql(result, odd_dir, getattr(stream_analytics_sql, job.upper()))
+
+
 def test_the_serving_table_is_current_after_each_batch(spark, hourly, new_table):
     good = {"instrument": "A", "bid": Decimal(1), "ask": Decimal("1.0001")}
     quotes = [at(50, quote_id=1, **good), at(40, quote_id=2, **good), at(130, quote_id=3, **good)]
