@@ -79,6 +79,7 @@ def unconsumed(
     """The changes of `source` up to `version` that `target` lacks, and the stamp to write them with.
 
     The stamp records the version consumed in the same commit as its effect, so no change is taken twice.
+    A target can follow one source only.
     """
     stamp = Stamp(writer="upstream version", batch=source.resolve(version).version)
     if target.has_applied(stamp):

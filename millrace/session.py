@@ -138,6 +138,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def executor_memory_bytes(spark: SparkSession) -> int:
+    """The heap that all current executors together have for data."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether Spark would broadcast all of `rows` by itself. Skew in so little data isn't worth handling."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

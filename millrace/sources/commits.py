@@ -163,7 +163,9 @@ class CommitLog:
 
     def latest(self) -> Commit | None:
         """The current version, also if another writer has made it."""
-        known = self._latest.version if self._latest else self.oldest_readable() - 1
+        # A vacuum may have removed the record that was seen last, and some after it.
+        still_there = self._latest is not None and self._has(self._latest.version)
+        known = self._latest.version if still_there else self.oldest_readable() - 1
         ahead = 1
         while self._has(known + ahead):
             ahead *= 2

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import instant
 from millrace.operators.ordered import ROWS_PER_TASK
-from millrace.session import concurrently, estimated_bytes, is_tiny, unless_set
+from millrace.session import concurrently, estimated_bytes, executor_memory_bytes, is_tiny, unless_set
 from millrace.sources.storage import Storage
 from millrace.streaming.event_time import HEARTBEAT, SALT
 from millrace.streaming.inbox import batch_bytes, read_inbox
@@ -26,7 +26,11 @@ MAX_DELIVERIES = 1000
 UNSHUFFLED_DELIVERIES = 8
 # Every state partition costs files in each checkpoint, so a replay uses no more than its input warrants.
 INPUT_BYTES_PER_STATE_PARTITION = 256 << 10
-HEAP_STATE_INPUT_BYTES = 256 << 20
+# State on the heap is several times faster than in RocksDB, but a stream join takes about 150 bytes of it
+# for each Parquet byte of a batch. It is used where a few batches leave this much room.
+HEAP_BYTES_PER_BATCH_BYTE = 250
+MAX_HEAP_DELIVERIES = 50
+HEAP_STATE_SETTINGS = {"spark.sql.streaming.maxBatchesToRetainInMemory": "1"}
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,8 @@ class Replay:
         self.checkpoint = f"{folder}/checkpoint"
         self._storage = Storage(spark, folder)
         self._feeds: list[_Feed] = []
+        self._keeps_state = False
+        self._heap_batch_bytes = executor_memory_bytes(spark) // HEAP_BYTES_PER_BATCH_BYTE
 
     def inbox(self, rows: DataFrame, arrival: str = "received_at") -> str:
         """The folder that `rows` will be delivered to by their column `arrival`; a null arrives last."""
@@ -65,6 +71,7 @@ class Replay:
         Name the `identity` if the job drops copies by it. The stream is then salted if one row has more
         copies than a task should take.
         """
+        self._keeps_state |= heartbeats or identity is not None
         flooded = identity is not None and _is_flooded(rows, identity)
         if heartbeats:
             last_beat = self.spark.range(1, numPartitions=1).select(instant(END_OF_TIME).alias(HEARTBEAT))
@@ -124,8 +131,14 @@ class Replay:
     def _input_bytes(self) -> int:
         return sum(estimated_bytes(feed.rows) for feed in self._feeds)
 
+    def _state_fits_heap(self) -> bool:
+        return self._keeps_state and self._input_bytes() < MAX_HEAP_DELIVERIES * self._heap_batch_bytes
+
     def _bounded_cuts(self) -> Sequence[datetime]:
-        needed = min(math.ceil(self._input_bytes() / batch_bytes(self.spark)), MAX_DELIVERIES)
+        limit = batch_bytes(self.spark)
+        if self._state_fits_heap():
+            limit = min(limit, self._heap_batch_bytes)
+        needed = min(math.ceil(self._input_bytes() / limit), MAX_DELIVERIES)
         if needed <= len(self.cuts) + 1:
             return self.cuts
         arrivals = reduce(DataFrame.union, [feed.rows.select(feed.arrival).toDF("arrival") for feed in self._feeds])
@@ -133,10 +146,10 @@ class Replay:
         return sorted(set(arrivals.agg(quantiles).first()[0] or ()))
 
     def _state_settings(self) -> dict[str, str]:
-        size, allowed = self._input_bytes(), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(allowed, max(1, math.ceil(size / INPUT_BYTES_PER_STATE_PARTITION)))
-        store = unless_set(self.spark, LARGE_STATE_SETTINGS) if size > HEAP_STATE_INPUT_BYTES else {}
-        return {"spark.sql.shuffle.partitions": str(partitions), **store}
+        allowed = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(allowed, max(1, math.ceil(self._input_bytes() / INPUT_BYTES_PER_STATE_PARTITION)))
+        store = HEAP_STATE_SETTINGS if self._state_fits_heap() else LARGE_STATE_SETTINGS
+        return {"spark.sql.shuffle.partitions": str(partitions), **unless_set(self.spark, store)}
 
 
 def _is_flooded(rows: DataFrame, identity: str) -> bool:

@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from millrace.operators import ordered
 from millrace.plans import stream_analytics, stream_analytics_sql, stream_loads, stream_loads_sql
 from millrace.plans.schedule import LOAD_CUTS
-from millrace.session import overridden
+from millrace.session import estimated_bytes, overridden
 from millrace.sources.inputs import INPUT_SCHEMAS, read_input
 from millrace.streaming import joins, lateness, replay, runner, silence, tables, windows
 from millrace.streaming.drill import FailureDrill
@@ -178,12 +178,18 @@ def test_a_large_table_is_replayed_in_more_batches_and_in_order(spark, sample_di
     assert f"batch 0: {sizes[0]} rows in" in caplog.text
 
 
-def test_large_state_is_kept_off_the_heap(spark, odd_dir, hourly, monkeypatch):
-    monkeypatch.setattr(replay, "HEAP_STATE_INPUT_BYTES", 0)
-    sessions = windows.account_sessions(hourly.stream(read_input(spark, odd_dir, "trade_events"), heartbeats=True))
-    query = hourly.run(file_sink(sessions, f"{hourly.folder}/sessions"))
-    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
-    stored = spark.read.parquet(f"{hourly.folder}/sessions")
+@pytest.mark.parametrize("batches_to_fit, in_rocksdb, last_batch", [(1, False, 3), (5, False, 5), (100, True, 3)])
+def test_scarce_memory_means_smaller_batches_and_then_rocksdb(
+    spark, odd_dir, tmp_path, monkeypatch, batches_to_fit, in_rocksdb, last_batch
+):
+    events = read_input(spark, odd_dir, "trade_events")
+    memory = int(1.1 * estimated_bytes(events) * replay.HEAP_BYTES_PER_BATCH_BYTE / batches_to_fit)
+    monkeypatch.setattr(replay, "executor_memory_bytes", lambda _: memory)
+    history = Replay(spark, str(tmp_path), LOAD_CUTS)
+    sessions = windows.account_sessions(history.stream(events, heartbeats=True))
+    progress = history.run(file_sink(sessions, f"{tmp_path}/sessions")).lastProgress
+    assert ("rocksdbGetCount" in progress.stateOperators[0].customMetrics, progress.batchId) == (in_rocksdb, last_batch)
+    stored = spark.read.parquet(f"{tmp_path}/sessions")
     assert_matches_sql(stored, odd_dir, stream_analytics_sql.STREAM_ACCOUNT_SESSIONS)
 
 
