@@ -84,3 +84,10 @@ def test_the_compaction_job_leaves_one_file_per_date(spark, odd_dir):
     _, expected = run_sql(odd_dir, f"SELECT received_at::DATE, {totals} FROM market_quotes GROUP BY ALL")
     assert_rows([row[:5] for row in dates], expected)
     assert {row.files_after for row in dates} == {1} and max(row.files_before for row in dates) > 1
+
+
+def test_the_skipping_report_shows_a_gain_for_every_column(spark, sample_dir):
+    report = history.zorder_file_skipping(spark, sample_dir).collect()
+    shares = {(row.layout, row.column_name): row.share_opened for row in report}
+    for column in history.LOOKUP_COLUMNS:
+        assert 0 < shares["clustered", column] < shares["unordered", column] / 2
