@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.sources.storage import Storage
+
 # Results depend on these: stored times mean UTC, and of a repeated JSON member name the last one counts.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -106,7 +108,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def materialized(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: readers prune columns, and `estimated_bytes` is a measured size."""
-    path = work_folder(rows.sparkSession, "materialized")
+    return _stored(rows, work_folder(rows.sparkSession, "materialized"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `materialized`, whose copies are deleted when the block ends."""
+    storage = Storage(spark, shared_folder(spark))
+    folder = storage.new_folder("scratch-")
+    try:
+        yield lambda rows: _stored(rows, storage.url(storage.new_folder(f"{folder}/")))
+    finally:
+        storage.delete_own(folder)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
