@@ -22,6 +22,7 @@ from millrace.session import scratch
 
 # The share of the scarcest domain's tokens that a mix may plan on. All of them can't be had without everything else.
 HEADROOM = 0.9
+MAX_STRIDE = 50
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,18 @@ class Rates:
     steps: tuple[np.ndarray, ...] = ()
 
     def of(self, posteriors: np.ndarray) -> np.ndarray:
-        rates = np.full(len(posteriors), float(min(self.start, self.ceiling)))
-        for step in self.steps:
-            rates = np.clip(rates - posteriors @ step, 0, self.ceiling)
-        return rates
+        return self._last_two(posteriors)[1]
+
+    def outcome(self, tokens: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
+        """The tokens that some documents are expected to add to each domain, then the last step's squared length."""
+        before, rates = self._last_two(posteriors)
+        return np.append((rates * tokens) @ posteriors, (rates - before) ** 2 @ tokens)
 
-    def totals(self, tokens: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
-        """The tokens that some documents are expected to add to each domain."""
-        return (self.of(posteriors) * tokens) @ posteriors
+    def _last_two(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before = rates = np.full(len(posteriors), float(min(self.start, self.ceiling)))
+        for step in self.steps:
+            before, rates = rates, np.clip(rates - posteriors @ step, 0, self.ceiling)
+        return before, rates
 
 
 def plan_mix(
@@ -89,12 +94,13 @@ def fit_rates(
     max_rate: float,
     budget: float | None = None,
     tolerance: float = 1e-3,
-    max_steps: int = 40,
+    max_steps: int = 60,
 ) -> Rates:
     """Fit rates up to `max_rate` to all rows of `members` (`tokens`, `posterior`), in one pass for each step.
 
     The targets share `budget` tokens. By default that is the size of the corpus, or less if the scarcest domain
-    can't fill its share of that. The descent ends once a step moves no total by `tolerance` of the budget.
+    can't fill its share of that. The descent ends once every total is within `tolerance` of the budget from its
+    target, or all steps together couldn't move one that far any more.
     """
     if not weights.any():
         return Rates(1, max_rate)
@@ -110,12 +116,15 @@ def fit_rates(
     # With misses weighed by the inverse overlap, a step of length 1 is exact unless it takes a rate out of bounds.
     weighing = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
     rates = Rates(min(budget / supply.sum(), max_rate), max_rate)
-    totals = rates.start * supply
+    totals, stride = rates.start * supply, 1.0
     for _ in range(max_steps):
-        rates = replace(rates, steps=(*rates.steps, weighing @ (totals - budget * shares)))
-        before, totals = totals, _summed(members, rates.totals)
-        if np.abs(totals - before).max() <= tolerance * budget:
+        rates = replace(rates, steps=(*rates.steps, stride * weighing @ (totals - budget * shares)))
+        *reached, moved = _summed(members, rates.outcome)
+        change, totals = reached - totals, np.array(reached)
+        if min(np.abs(totals - budget * shares).max(), max_steps * np.abs(change).max()) <= tolerance * budget:
             break
+        # Barzilai and Borwein's rule lengthens the step by as much as rates at their bounds have held it back.
+        stride = min(moved / (change @ weighing @ change), MAX_STRIDE)
     return rates
 
 
