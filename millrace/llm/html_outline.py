@@ -68,7 +68,8 @@ class Outline(HTMLParser):
         self.elements: list[Element] = []
         self._page = Element("")
         self._open, self._open_tags = [self._page], Counter()
-        self.feed(ENDLESS_NUMBER.sub("�", html))
+        # The parser fails on endless numbers and on marked sections, which browsers read as comments.
+        self.feed(ENDLESS_NUMBER.sub("\ufffd", html).replace("<![", "<!-["))
         self.close()
         while len(self._open) > 1:
             self._end_element()

@@ -1,6 +1,5 @@
 """Extract the main text of web pages by removing what each site repeats on its pages."""
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -56,7 +55,7 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     known = materialized(learn_templates(pages)) if templates is None else templates
     located = pages.drop("text").select(host_of("url").alias("host"), F.struct("*").alias("page"))
     joined = located.join(broadcast_if_small(known.select("host", "template")), "host", "left")
-    text = F.arrow_udf(_main_texts, "string")(whole_text("page.html"), "template")
+    text = F.arrow_udf(_main_texts, "string")(whole_text("page.html"), F.coalesce("template", F.array()))
     return joined.select("page.*", text.alias("text"))
 
 
@@ -70,5 +69,5 @@ def _subtree_keys(pages: pa.Array) -> pa.Array:
 
 
 def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
-    keys = (set(np.asarray(template.values).tolist()) if template.is_valid else () for template in templates)
+    keys = (set(template.values.to_numpy().tolist()) for template in templates)
     return pa.array([Outline(html.as_py()).text(template) for html, template in zip(pages, keys)], pa.string())
