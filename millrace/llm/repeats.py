@@ -17,7 +17,7 @@ PARAGRAPH, LINE, SENTENCE = "paragraph", "line", "sentence"
 SPANS = "array<struct<start long, end long>>"
 SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 # One pair of neighbouring words in so many also ends a sentence, so that text without stops has units too.
-ANCHOR_SPACING = 32
+ANCHOR_SPACING = 16
 
 
 def remove_repeats(docs: DataFrame, unit: str = SENTENCE, min_words: int = 25) -> DataFrame:
@@ -109,13 +109,15 @@ def _hash_units(unit: str, batches: Batches) -> Results:
 
 
 def _opens_unit(words: Words, hashes: np.ndarray, unit: str) -> np.ndarray:
-    """For each word, whether a unit starts with it. That depends on nothing but the word and the one before."""
+    """For each word, whether a unit starts with it. That depends on nothing but the last few words."""
     after_line_ends = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     opens = np.bincount(after_line_ends, minlength=len(hashes) + 1)[:-1] >= (2 if unit == PARAGRAPH else 1)
     if unit == SENTENCE:
         stops, capitals = words.matching(r"""[.!?。]["')”»]*$"""), words.matching(r"^\p{Lu}")
         anchors = chained(hashes[:-1], hashes[1:]) % ANCHOR_SPACING == 0
-        opens[1:] |= stops[:-1] | (capitals[1:] & ~capitals[:-1]) | anchors
+        # Sentences of a word or two recur by chance, so they run on into the next.
+        begins = np.concatenate([[False, False], stops[:-1] | (capitals[1:] & ~capitals[:-1])])
+        opens[1:] |= anchors | (begins[2:] & ~begins[1:-1] & ~begins[:-2])
     return opens | (np.diff(words.text, prepend=-1) > 0)
 
 
