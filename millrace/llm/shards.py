@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 Batches = Iterator[pa.RecordBatch]
 # Each item holds one array for each column of the result.
@@ -62,21 +62,34 @@ def visit_shards(
     Visitors of a shard without residents give no result.
     """
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("shard", F.struct(*rows.drop("shard").columns).alias(name))
-
-    def unpacked(batch: pa.RecordBatch, name: str) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(batch[name].drop_null())
-
     def run(batches: Batches) -> Results:
         held, mixed = [], []
         for batch in batches:
-            held.append(unpacked(batch, "resident"))
-            if batch["resident"].null_count:
-                mixed.append(batch)
+            held.append(_unpacked(batch[: batch["visits"].false_count], "resident"))
+            if batch["visits"].true_count:
+                mixed.append(batch[batch["visits"].false_count :])
                 break
         if any(map(len, held)):
-            yield from work(pa.concat_batches(held), (unpacked(batch, "visitor") for batch in chain(mixed, batches)))
+            yield from work(pa.concat_batches(held), (_unpacked(batch, "visitor") for batch in chain(mixed, batches)))
+
+    both = (
+        residents.select("shard", F.lit(False), _packed(residents), _blank(visitors))
+        .union(visitors.select("shard", F.lit(True), _blank(residents), _packed(visitors)))
+        .toDF("shard", "visits", "resident", "visitor")
+    )
+    return map_batches(both.repartitionById(shards, "shard").sortWithinPartitions("visits"), run, schema)
+
+
+def _packed(rows: DataFrame) -> Column:
+    return F.struct(*rows.drop("shard").columns)
+
+
+def _blank(rows: DataFrame) -> Column:
+    """A stand-in for `_packed`. Its arrays are empty: Spark takes quadratic time to hand Arrow a run of null ones."""
+    fields = rows.drop("shard").schema
+    values = [F.array() if isinstance(field.dataType, ArrayType) else F.lit(None) for field in fields]
+    return F.struct(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, fields)])
+
 
-    both = side(residents, "resident").unionByName(side(visitors, "visitor"), allowMissingColumns=True)
-    return map_batches(both.repartitionById(shards, "shard").sortWithinPartitions(F.isnull("resident")), run, schema)
+def _unpacked(batch: pa.RecordBatch, name: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(batch[name])
