@@ -2,9 +2,10 @@
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Callable, Container
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import xxhash
 
@@ -14,6 +15,7 @@ BOXES = set("address article center details div dl figure hgroup main ol section
 FURNITURE = set("aside dialog fieldset footer form header menu nav".split())
 UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 WITHOUT_SUBTREE = set("area base body br col embed head hr html img input link meta source track wbr".split())
+CONTAINERS = set("article center div form main section table tbody td tr".split())
 BLOCKS = PROSE | BOXES | FURNITURE
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -47,6 +49,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    children: list["Element"] = field(default_factory=list)
     content: list[str] = field(default_factory=list)
 
     @property
@@ -85,14 +88,18 @@ class Outline(HTMLParser):
         return [element for element in self.elements if element.chars and element.tag in BLOCKS]
 
     def text(self, template: Container[int] = ()) -> str:
-        """The text of the root, without furniture and without the subtrees whose `key` is in `template`."""
-        kept, place = [], self.root.first
+        """The article, without furniture and without the subtrees whose `key` is in `template`."""
+        kept, place = self.pieces.copy(), self.root.first
         for element in self.elements:
             if place <= element.first < self.root.end and not element.holds(self.root):
                 if self._is_furniture(element) or self.key(element) in template:
-                    kept += self.pieces[place : element.first]
+                    kept[element.first : element.end] = [""] * (element.end - element.first)
                     place = element.end
-        return " ".join("".join(kept + self.pieces[place : self.root.end]).split())
+        article = self.root
+        if article.landmark < 2:
+            before = [0, *accumulate(len(piece.strip()) for piece in kept)]
+            article = _box_of_headline(article, lambda element: before[element.end] - before[element.first])
+        return " ".join("".join(kept[article.first : article.end]).split())
 
     def key(self, element: Element) -> int:
         """The subtree's hash, with a last bit that is set for prose."""
@@ -104,7 +111,9 @@ class Outline(HTMLParser):
             most_text = 2 * element.chars > self._page.chars
             if element.has_headline:
                 return element.unseen or not (most_text or element.has_landmark or element.in_landmark)
-            return element.unseen or not (most_text and element.has_landmark and not self._page.has_headline)
+            outermost = element.landmark and not element.in_landmark
+            wraps = outermost or (element.has_landmark and not self._page.has_headline)
+            return element.unseen or not (most_text and wraps)
         return element.unseen
 
     def _find_root(self) -> Element:
@@ -164,6 +173,7 @@ class Outline(HTMLParser):
             self.pieces.append(" ")
         parent = self._open[-1]
         if element.chars:
+            parent.children.append(element)
             parent.content.append(str(element.digest))
             parent.chars += element.chars
             parent.links += 1 if element.tag == "a" else element.links
@@ -173,6 +183,17 @@ class Outline(HTMLParser):
         return element
 
 
+def _box_of_headline(box: Element, size: Callable[[Element], int]) -> Element:
+    """Descend to the largest child while it has the headline, and has only boxes of other kinds beside it."""
+    while children := [child for child in box.children if size(child)]:
+        *others, largest = sorted(children, key=size)
+        apart = all(o.tag in CONTAINERS and (o.tag, o.names) != (largest.tag, largest.names) for o in others)
+        if not (apart and largest.has_headline and largest.tag in CONTAINERS) or sum(map(size, children)) < size(box):
+            break
+        box = largest
+    return box
+
+
 def _described(tag: str, attributes: dict[str, str]) -> Element:
     """An element with what its own tag and attributes say about it."""
     element = Element(tag, unseen=tag in UNSEEN, furniture=tag in FURNITURE, has_headline=tag == "h1")

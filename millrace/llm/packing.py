@@ -57,11 +57,9 @@ def assemble(packed: DataFrame) -> DataFrame:
     """One row for each sequence: its `ids` joined in order, and the `pieces` that tell where each document starts."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .select("sequence_id", joined.alias("ids"), F.transform("pieces", lambda p: p.dropFields("ids")).alias("pieces"))
-    )
+    places = F.transform("pieces", lambda piece: piece.dropFields("ids"))
+    sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return sequences.select("sequence_id", joined.alias("ids"), places.alias("pieces"))
 
 
 def plan_sequences(counts: np.ndarray) -> list[tuple[Counter, int]]:

@@ -33,7 +33,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     harmless, distinct, trimmed, mixed = ({row.doc_id: row for row in rows} for rows in kept)
     assert harmless.keys() == dict(texts).keys() - toxic.keys()
     assert distinct.keys() == harmless.keys() - {300, 301, 501, 502, None} and len(kept[1]) == len(distinct)
-    assert trimmed[400].text == f"{prose(400, 300)} {prose(401, 300)}" and trimmed[400].n_chars == len(trimmed[400].text)
+    assert trimmed[400].text == f"{prose(400, 300)} {prose(401, 300)}"
+    assert trimmed[400].n_chars == len(trimmed[400].text)
     assert trimmed | {400: distinct[400]} == distinct
     assert mixed.items() <= trimmed.items() and len(mixed) > 0.8 * len(trimmed)
     packed = corpus_pipeline.pack_sequences(spark, with_clashes(docs), folder)

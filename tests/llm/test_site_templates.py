@@ -11,7 +11,7 @@ from millrace.llm.site_templates import extract_text
 from tests.llm.support import prose, table_rows, with_clashes
 from tests.support import assert_rows, frame
 
-MARKUP = "< > </ <p> </p> <!-- --> <![ ]]> <! <? &# &amp ; <script> <a <li> <article> <h1> <form> \" = x 9 \n".split(" ")
+MARKUP = "< > </ <p> </p> <!-- --> <![ ]]> <! <? &# &amp ; <script> <a <li> <article> <h1> <form> \" = x 9".split()
 
 
 def extracted(spark, rows):
@@ -34,7 +34,7 @@ def test_the_job_gives_exactly_the_articles(spark, sample_dir):
 
 
 def test_what_a_host_repeats_goes_on_that_host_only(spark, spread_out):
-    articles = {page: f"<p>{prose(page, 20)} <b>our site</b></p>" + "<p>A motto.</p>" * (page < 4) for page in range(10)}
+    articles = {n: f"<p>{prose(n, 20)} <b>our site</b></p>" + "<p>A motto.</p>" * (n < 4) for n in range(10)}
     rows = [(page, "http://big.example.org/", unmarked(article)) for page, article in articles.items()]
     rows += [(10, "http://small.example.org/", unmarked("Alone.")), (11, None, unmarked("Alone."))]
     whole = "Welcome to our site Alone. Call us any time."
@@ -57,9 +57,11 @@ def test_copies_of_a_page_are_no_template(spark):
         ("<div>Out</div><article><header><h1>Title</h1></header><p>In</p><footer>By</footer></article>", "Title In"),
         ("<article><h1>Title</h1>Story<article>A comment that is longer</article></article>", "Title Story"),
         ('<main>Story<div id="userComments">So very wrong</div><form>Reply</form><p hidden>x</p></main>', "Story"),
-        ('<form><div class="has-sidebar"><h1>Title</h1>Story<div class="sidebar">Side</div></div></form>', "Title Story"),
+        ('<form><div class="has-sidebar"><h1>Title</h1>Story<div id="sidebar">Side</div></div></form>', "Title Story"),
         ("<ul><li><a>One</a><li><a>Two</a></ul><ul><li>First <a>point</a><li>Second</ul>", "First point Second"),
         ("<article>Teaser</article><div>A story of far more words</div>", "Teaser A story of far more words"),
+        ('<div id="a">Buy now</div><div id="b"><h1>Title</h1><p>Story</p></div><div id="c">Nice!</div>', "Title Story"),
+        ("<section><h1>Title</h1><p>Part one</p></section><section>Part two</section>", "Title Part one Part two"),
         pytest.param("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";", "deep \ufffd", id="deep nesting"),
         pytest.param("<p>word" * 50_000, " ".join(["word"] * 50_000), id="long page"),
     ],
@@ -69,7 +71,7 @@ def test_markup_alone_gives_the_article(page, text):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(MARKUP), max_size=25))
+@given(st.lists(st.sampled_from([*MARKUP, " ", "\n"]), max_size=25))
 def test_any_broken_markup_gives_tidy_text(parts):
     text = Outline("".join(parts)).text()
     assert text == " ".join(text.split())

@@ -1,5 +1,6 @@
 import math
 import random
+from operator import mul
 
 import pytest
 
@@ -12,7 +13,7 @@ from tests.support import assert_matches_sql, assert_rows
 def brute_force(vectors, k):
     weights = {key: [math.floor(256 * x) for x in vector] for key, vector in vectors.items()}
     for query, own in weights.items():
-        ranked = sorted((-sum(a * b for a, b in zip(own, other)), key) for key, other in weights.items() if key != query)
+        ranked = sorted((-sum(map(mul, own, other)), key) for key, other in weights.items() if key != query)
         yield from ((query, rank, key, -score) for rank, (score, key) in enumerate(ranked[:k], 1))
 
 

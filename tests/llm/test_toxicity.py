@@ -16,7 +16,8 @@ NO_TERMS = Lexicon(pa.array([], pa.string()), np.zeros((0, FOLDS + 1)))
 def test_held_out_documents_are_told_apart(spark, large_dir):
     toxic = {row["doc_id"]: row["toxic"] for row in table_rows(large_dir, "labels")}
     scored = jobs.toxicity_scores(spark, large_dir).collect()
-    truth, score = np.array([(toxic[row.doc_id], row.score) for row in scored if row.held_out and row.doc_id in toxic]).T
+    unseen = [row for row in scored if row.held_out and row.doc_id in toxic]
+    truth, score = np.array([(toxic[row.doc_id], row.score) for row in unseen]).T
     assert len(scored) == 10_000 and all(row.predicted == (row.score >= 0.3) for row in scored)
     assert (score[truth == 1] >= 0.3).mean() > 0.9 and (score[truth == 0] >= 0.3).mean() < 0.02
     assert abs(score.mean() - truth.mean()) < 0.02
