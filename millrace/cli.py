@@ -3,26 +3,31 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators import layout, producer, retention
+from millrace.functions.times import utc_now
+from millrace.operators import file_loads, layout, producer, retention
 from millrace.plans.catalog import all_jobs
 from millrace.plans.gold import run_trade_layers
 from millrace.plans.nightly import RiskRun
 from millrace.session import build_session
 from millrace.sources.inputs import read_input
-from millrace.sources.topics import topic_log
+from millrace.sources.topics import to_kafka, topic_log
 from millrace.sources.versioned import VersionedTable
-from millrace.streaming.runner import ProgressLogger
-from millrace.streaming.tables import trade_topic_ingest
+from millrace.streaming.live import STREAMS, LiveFolders
+from millrace.streaming.tables import ingest_trade_topic, trade_topic_ingest
 
 
-def run_job(spark: SparkSession, job: str, data_dir: str) -> DataFrame:
+def run_job(spark: SparkSession, job: str, data_dir: str, **period: datetime | None) -> DataFrame:
     """Run a job from `list` over the input tables, in fresh folders of the work area."""
-    return all_jobs()[job](spark, data_dir)
+    chosen, given = all_jobs()[job], {name: time for name, time in period.items() if time}
+    if unused := given.keys() - inspect.signature(chosen).parameters.keys():
+        raise SystemExit(f"{job} takes no --{min(unused)}")
+    return chosen(spark, data_dir, **given)
 
 
 def publish(spark: SparkSession, data_dir: str, log: str, avro: bool) -> DataFrame:
@@ -33,6 +38,20 @@ def publish(spark: SparkSession, data_dir: str, log: str, avro: bool) -> DataFra
     return producer.outcome_by_topic(topics.read())
 
 
+def forward(spark: SparkSession, log: str, receipts: str, servers: str | None, folder: str | None) -> None:
+    """Send on what a topic log has gained since the last call, to Kafka or to a Parquet folder."""
+
+    def send(messages: DataFrame) -> None:
+        (to_kafka(messages, servers) if servers else messages.write.format("parquet")).mode("append").save(folder)
+
+    producer.forward(topic_log(spark, log), VersionedTable(spark, receipts), send)
+
+
+def copy_into(spark: SparkSession, stage: str, table: str, schema: str, file_format: str) -> None:
+    """Append the new and the changed files of a stage to a table."""
+    file_loads.copy_into(VersionedTable(spark, table), stage, spark.read.format(file_format).schema(schema))
+
+
 def trade_layers(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Take a load of trade messages through Bronze, Silver and Gold."""
     records, instruments = read_input(spark, data_dir, "topic_records"), read_input(spark, data_dir, "instruments")
@@ -48,12 +67,31 @@ def risk_run(spark: SparkSession, data_dir: str, folder: str, run_id: str) -> Da
 
 def ingest(spark: SparkSession, source: str, folder: str, checkpoint: str, every_seconds: float | None) -> None:
     """Stream the record files of a landing folder into Silver, until caught up or for good."""
-    sink = trade_topic_ingest(spark, source, folder)
     if every_seconds is None:
-        sink.run_available(checkpoint)
+        ingest_trade_topic(spark, source, folder, checkpoint)
     else:
-        spark.streams.addListener(ProgressLogger())
-        sink.start(checkpoint, timedelta(seconds=every_seconds)).awaitTermination()
+        trade_topic_ingest(spark, source, folder).start(checkpoint, timedelta(seconds=every_seconds)).awaitTermination()
+
+
+def stream(
+    spark: SparkSession,
+    name: str,
+    source: str,
+    target: str,
+    checkpoint: str,
+    complete_until: datetime | None,
+    every_seconds: float | None,
+    heartbeat_seconds: int | None,
+) -> None:
+    """Run windows, a join or scoring over landing folders, until caught up or for good."""
+    folders = LiveFolders(spark, source, target)
+    sink = STREAMS[name](folders)
+    if complete_until:
+        folders.declare_complete(complete_until)
+    with sink.running(checkpoint, None if every_seconds is None else timedelta(seconds=every_seconds)) as query:
+        while heartbeat_seconds and not query.awaitTermination(heartbeat_seconds):
+            folders.declare_complete(utc_now() - timedelta(seconds=heartbeat_seconds))
+        query.awaitTermination()
 
 
 def read(spark: SparkSession, table: str, version: int | None, timestamp: str | None) -> DataFrame:
@@ -80,9 +118,16 @@ def optimize(spark: SparkSession, table: str, cluster_by: list[str] | None) -> N
 
 
 def vacuum(spark: SparkSession, table: str, retention_hours: float) -> None:
-    """Expire a table's old versions, and print the paths that no readable version needs any more."""
-    for path in retention.vacuum(VersionedTable(spark, table), timedelta(hours=retention_hours)).released:
+    """Expire a table's old versions, and list the paths that no readable version needs. It deletes nothing."""
+    vacuumed = VersionedTable(spark, table)
+    for path in retention.vacuum(vacuumed, timedelta(hours=retention_hours)).released:
         print(path)
+    print(f"Nothing was deleted. The paths to remove are in {retention.released_paths(vacuumed).path}", file=sys.stderr)
+
+
+def moment(text: str) -> datetime:
+    """A time in UTC, written in ISO form or as 'now'."""
+    return utc_now() if text == "now" else datetime.fromisoformat(text)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -103,10 +148,23 @@ def build_parser() -> argparse.ArgumentParser:
     run = command("run", run_job)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
+    run.add_argument("--start", type=moment, help="the full hour at which a monitoring job's period begins")
+    run.add_argument("--now", type=moment, help="the time that a monitoring job checks against, or 'now'")
     command("publish", publish, "data_dir", "log").add_argument("--avro", action="store_true")
+    destination = command("forward", forward, "log", "receipts").add_mutually_exclusive_group(required=True)
+    destination.add_argument("--servers")
+    destination.add_argument("--folder")
+    command("copy-into", copy_into, "stage", "table", "schema").add_argument("--file-format", default="parquet")
     command("trade-layers", trade_layers, "data_dir", "folder")
     command("risk-run", risk_run, "data_dir", "folder", "run_id")
     command("ingest", ingest, "source", "folder", "checkpoint").add_argument("--every-seconds", type=float)
+    live = command("stream", stream)
+    live.add_argument("name", choices=STREAMS)
+    for path in ("source", "target", "checkpoint"):
+        live.add_argument(path)
+    live.add_argument("--complete-until", type=moment, help="all rows received before this time have landed")
+    live.add_argument("--every-seconds", type=float)
+    live.add_argument("--heartbeat-seconds", type=int, help="rows land within this time; lets quiet windows close")
     reader = command("read", read, "table")
     reader.add_argument("--version", type=int)
     reader.add_argument("--timestamp")

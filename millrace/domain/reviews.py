@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from millrace.operators.dedup import latest_per_key
-from millrace.operators.logistic import LogisticModel, fit, indicator_terms
-from millrace.session import checkpointed
+from millrace.operators.logistic import LogisticModel, fit, hashed_terms
 
 MODEL_INPUTS = ["event_id", "desk", "quantity", "venue", "status", "event_timestamp"]
 ALERT_SCORE = 0.5
@@ -17,8 +16,6 @@ TERMS = {
     "night": "if(hour(event_timestamp) NOT BETWEEN 6 AND 20, 1, 0)",
 }
 DEPLOYED_MODEL = LogisticModel(TERMS, {"intercept": -6.0, "size": 0.5, "otc": 1.2, "amend": 1.0, "night": 1.5})
-# The busiest desks get a weight of their own in the challenger; all others share the intercept.
-CHALLENGER_DESKS = 16
 
 
 def labelled_events(events: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -31,6 +28,5 @@ def labelled_events(events: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def fit_challenger(examples: DataFrame) -> LogisticModel:
     """A model that may also learn each desk's own risk, and whether size weighs more off the exchanges."""
-    examples = checkpointed(examples)
     terms = TERMS | {"otc_size": f"{TERMS['otc']} * {TERMS['size']}"}
-    return fit(examples, terms | indicator_terms(examples, "desk", CHALLENGER_DESKS), "flagged")
+    return fit(examples, terms | hashed_terms("desk"), "flagged")

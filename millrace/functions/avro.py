@@ -1,92 +1,75 @@
 """The schema registry's wire format: a zero byte, the schema id, then the record in Avro binary encoding.
 
-Spark's `to_avro` needs an extra jar and one fixed schema, and SQL has no access to the bits of a double.
-So this is an Arrow UDF. It takes the schema from the row, and one pass encodes messages of all topics.
+Spark's `to_avro` needs an extra jar and one fixed schema. These expressions take the schema from the row, so one
+pass encodes the messages of all topics. Bytes are put together as hexadecimal text.
 """
 
-import json
-import math
-import struct
-import sys
-from decimal import Decimal
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-# The encoder travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from millrace.functions.columns import as_column
+from millrace.functions.payloads import MEMBERS_TYPE, is_missing
+from millrace.functions.record_schema import fields_of
 
 # A nullable value starts with the encoded index of its branch in `["null", base type]`.
-NULL_BRANCH = b"\x00"
-VALUE_BRANCH = b"\x02"
+NULL_BRANCH, VALUE_BRANCH = "00", "02"
 
 
 def wire_format(schema_id: Column | str, schema_text: Column | str, payload: Column | str) -> Column:
     """Encode JSON text that conforms to its schema. A null payload gives null."""
-    return F.arrow_udf(_encode_batch, BinaryType())(schema_id, schema_text, payload)
+    declared, members = (F.try_parse_json(text).try_cast(MEMBERS_TYPE) for text in (schema_text, payload))
+    return encode_members(schema_id, fields_of(declared), members, payload)
+
+
+def encode_members(schema_id: Column | str, fields: Column, members: Column, payload: Column | str) -> Column:
+    """`wire_format` for a schema and a payload that are already parsed. Null `members` give null."""
+
+    def encode(field: Column) -> Column:
+        value, base_type = F.coalesce(members[field["name"]], field["default"]), field["base_type"]
+        # Parsing has dropped the sign of a zero, so only for a zero is the text read again.
+        spelling = F.from_json(payload, "map<string,string>")[field["name"]]
+        minus_zero = (value.try_cast("double") == 0) & spelling.startswith("-0.")
+        text = value.try_cast("string")
+        body = (
+            F.when(base_type == "string", F.concat(_varint(F.octet_length(text).cast("bigint")), F.hex(text)))
+            .when(base_type == "boolean", F.when(value.try_cast("boolean"), "01").otherwise("00"))
+            .when(base_type == "float", _little_endian(_bits(value, minus_zero, "Float", "floatToIntBits"), 4))
+            .when(base_type == "double", _little_endian(_bits(value, minus_zero, "Double", "doubleToLongBits"), 8))
+            .otherwise(_varint(value.try_cast("bigint")))
+        )
+        branch = F.when(field["nullable"], VALUE_BRANCH).otherwise("")
+        return F.when(is_missing(value), NULL_BRANCH).otherwise(F.concat(branch, body))
+
+    header = F.lpad(F.hex(as_column(schema_id).bitwiseAND(0xFFFFFFFF)), 10, "0")
+    return F.when(members.isNotNull(), F.unhex(F.concat(header, F.array_join(F.transform(fields, encode), ""))))
+
+
+def _varint(number: Column) -> Column:
+    """Zigzag coding, then seven bits per byte from the low end, with the high bit set while more follow."""
 
+    def spell(zigzag: Column) -> Column:
+        def byte(shift: Column) -> Column:
+            rest = F.call_function("shiftrightunsigned", zigzag, shift)
+            return _byte(F.when(rest.between(0, 0x7F), rest).otherwise(rest.bitwiseOR(0x80)))
 
-def _encode_batch(schema_ids: pa.Array, schema_texts: pa.Array, payloads: pa.Array) -> pa.Array:
-    schemas = schema_texts.dictionary_encode()
-    fields = [json.loads(text, parse_float=str)["fields"] for text in schemas.dictionary.to_pylist()]
-    messages = [
-        payload and _message(schema_id, fields[schema], json.loads(payload, parse_float=str))
-        for schema_id, schema, payload in zip(schema_ids.to_pylist(), schemas.indices.to_pylist(), payloads.to_pylist())
-    ]
-    return pa.array(messages, pa.binary())
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.length(F.bin(zigzag)) - 1, F.lit(7)), byte), "")
 
+    return F.transform(F.array(F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))), spell)[0]
 
-def _message(schema_id: int, fields: list[dict], members: dict) -> bytes:
-    parts = [struct.pack(">BI", 0, schema_id & 0xFFFFFFFF)]
-    for field in fields:
-        value, declared = members.get(field["name"], field.get("default")), field["type"]
-        if value is None:
-            parts.append(NULL_BRANCH)
-        elif isinstance(declared, list):
-            parts.append(VALUE_BRANCH + ENCODERS[declared[1]](value))
-        else:
-            parts.append(ENCODERS[declared](value))
-    return b"".join(parts)
 
+def _bits(value: Column, minus_zero: Column, java_type: str, method: str) -> Column:
+    """The IEEE 754 bits of the nearest float or double, for which SQL has no function of its own."""
+    number = value.try_cast(java_type.lower())
+    signed = F.when(minus_zero, -F.abs(number)).otherwise(F.coalesce(number, F.lit(0).cast(java_type.lower())))
+    return F.java_method(F.lit(f"java.lang.{java_type}"), F.lit(method), signed).cast("bigint")
 
-def _varint(number: int) -> bytes:
-    """Zigzag coding, then seven bits per byte from the low end, with the high bit set while more follow."""
-    rest, encoded = (number << 1) ^ (number >> 63), bytearray()
-    while rest > 0x7F:
-        encoded.append(rest & 0x7F | 0x80)
-        rest >>= 7
-    encoded.append(rest)
-    return bytes(encoded)
-
-
-def _string(text: str) -> bytes:
-    encoded = text.encode(errors="replace")
-    return _varint(len(encoded)) + encoded
-
-
-def _double(number: int | str) -> bytes:
-    return struct.pack("<d", float(number))
-
-
-def _float(number: int | str) -> bytes:
-    # Going through a double rounds twice. Taking its odd neighbour when it is inexact makes that harmless.
-    near = float(number)
-    if near and not _double(near)[0] & 1 and (exact := Decimal(number)) != near:
-        near = math.nextafter(near, math.inf if exact > near else -math.inf)
-    try:
-        return struct.pack("<f", near)
-    except OverflowError:
-        return struct.pack("<f", math.copysign(math.inf, near))
-
-
-ENCODERS = {
-    "string": _string,
-    "boolean": lambda flag: bytes([flag]),
-    "int": _varint,
-    "long": _varint,
-    "float": _float,
-    "double": _double,
-}
+
+def _little_endian(number: Column, size: int) -> Column:
+    def spell(bits: Column) -> Column:
+        return F.concat(*[_byte(F.shiftright(bits, 8 * place)) for place in range(size)])
+
+    return F.transform(F.array(number), spell)[0]
+
+
+def _byte(number: Column) -> Column:
+    return F.lpad(F.hex(number.bitwiseAND(0xFF)), 2, "0")

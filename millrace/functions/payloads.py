@@ -11,6 +11,8 @@ from millrace.functions.columns import as_column, is_finite
 
 JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# A string, a bracket, or what lies between them.
+JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++'
 MEMBERS_TYPE = "map<string,variant>"
 # The types that Spark gives to parsed JSON values, which differ within three letters, and their JSON kinds.
 JSON_KINDS = {
@@ -35,6 +37,30 @@ def with_members(rows: DataFrame, payload: Column | str, name: str = "members")
     return rows.withColumn("_pair", pair).withColumn(name, evaluated_once(members)).drop("_pair")
 
 
+def nested_object_text(text: Column, name: str) -> Column:
+    """The member `name` of a JSON object, exactly as it is written there. That member must be an object too.
+
+    Spark's JSON functions would print it anew, and so round its numbers.
+    """
+
+    def step(seen: Column, token: Column) -> Column:
+        place, depth = seen.place + 1, seen.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        names_it = F.try_parse_json(token).try_cast("string") == name
+        return F.struct(
+            place.alias("place"),
+            depth.alias("depth"),
+            F.when((depth == 1) & token.startswith('"'), names_it).otherwise(seen.named).alias("named"),
+            F.when(seen.named & (seen.depth == 1) & (depth == 2), place).otherwise(seen.opens).alias("opens"),
+            F.when(seen.named & (seen.depth == 2) & (depth == 1), place).otherwise(seen.closes).alias("closes"),
+        )
+
+    def cut(tokens: Column) -> Column:
+        start = F.expr("named_struct('place', 0, 'depth', 0, 'named', false, 'opens', 1, 'closes', 0)")
+        return F.aggregate(tokens, start, step, lambda seen: F.slice(tokens, seen.opens, seen.closes - seen.opens + 1))
+
+    return F.array_join(F.transform(F.array(F.regexp_extract_all(text, F.lit(JSON_TOKEN), 0)), cut)[0], "")
+
+
 def evaluated_once(value: Column) -> Column:
     """Keep an expensive column from being copied into every filter that mentions it.
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import is_true
-from millrace.operators.merge import MergeSpec, merge_into
+from millrace.operators.dedup import latest_per_key
+from millrace.operators.journal import Journal
 from millrace.operators.ordered import as_of_join, over_earlier_rows
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.versioned import VersionedTable
@@ -16,18 +17,23 @@ from millrace.sources.versioned import VersionedTable
 DELETES = "op = 'D'"
 
 
+def _journal(replica: VersionedTable, key: str) -> Journal:
+    return Journal(replica, lambda states: latest_per_key(states, [key], ["change_id"]))
+
+
 def apply_changes(replica: VersionedTable, changes: DataFrame, key: str, stamp: Stamp = Stamp()) -> Commit:
-    """Merge a load of changes into a replica; loads may come in any order and any number of times.
+    """Enter a load of changes in a replica; loads may come in any order and any number of times.
 
-    A delete stays behind as a tombstone, so that an older change arriving later can't revive the row.
+    The replica is a `Journal`, so a load costs what it brings. A delete stays behind as a tombstone, so that an
+    older change arriving later can't revive the row.
     """
     states = changes.selectExpr(key, "change_id", "changed_at", "after_image.*", f"{DELETES} AS _deleted")
-    return merge_into(replica, states, MergeSpec([key], order_by=["change_id"], keep_newer=True), stamp)
+    return _journal(replica, key).add(states, stamp)
 
 
-def live_rows(replica: VersionedTable) -> DataFrame:
-    """The replica without its tombstones."""
-    return replica.read().where("NOT _deleted").drop("_deleted")
+def live_rows(replica: VersionedTable, version: int | None = None) -> DataFrame:
+    """The latest state of each key, which is the replica's first column, unless that is a tombstone."""
+    return _journal(replica, replica.resolve().schema.names[0]).read(version).where("NOT _deleted").drop("_deleted")
 
 
 def validity_periods(changes: DataFrame, key: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import first_where, non_empty
-from millrace.functions.payloads import MEMBERS_TYPE, as_string, with_members
+from millrace.functions.payloads import MEMBERS_TYPE, as_string, nested_object_text, with_members
 from millrace.functions.record_schema import conforms
 from millrace.functions.times import start_of
 from millrace.operators.merge import append_new
@@ -89,7 +89,7 @@ def triage(letters: DataFrame, submissions: DataFrame) -> DataFrame:
         }
     )
     replayed = F.col("outcome") == "replayed"
-    payload = F.from_json(F.col("msg_value").cast("string"), "payload string")["payload"]
+    payload = nested_object_text(F.col("msg_value").cast("string"), "payload")
     return judged.withColumn("outcome", outcome).select(
         *letters.columns,
         "outcome",
@@ -112,6 +112,7 @@ def replay(letters: DataFrame, submissions: DataFrame, log: VersionedTable, park
             F.col("payload").cast("binary").alias("value"),
             F.array().cast(HEADERS_TYPE).alias("headers"),
             F.lit(None).cast("int").alias("partition"),
+            F.col("appended_at").alias("requested_at"),
             *LETTER_ADDRESS,
         )
         others = judged.where("outcome <> 'replayed'").drop("message_key", "payload")

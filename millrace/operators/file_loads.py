@@ -3,25 +3,23 @@
 Staged files have the columns of `staged_files`.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.errors import SchemaRefused
 from millrace.functions.columns import comma_list, first_where, non_empty, or_zero
+from millrace.operators.incremental import unconsumed
 from millrace.operators.medallion import append_bronze
 from millrace.operators.merge import append_new
-from millrace.session import broadcast_if_small, cached, concurrently, materialized
+from millrace.session import cached, concurrently
 from millrace.sources import staged_text
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.versioned import VersionedTable
 
-# More columns than this mean that the headers are garbage; the load is refused, not cut short.
-MAX_COLUMNS = 2000
-
 
 @dataclass(frozen=True)
 class CellRule:
@@ -89,17 +87,26 @@ class BulkLoader:
         )
 
 
-def copy_into(table: VersionedTable, files: DataFrame, stamp: Stamp = Stamp()) -> Commit:
-    """Append the rows of those files that the table hasn't loaded yet.
+def copy_history(table: VersionedTable) -> VersionedTable:
+    """One row for each file that `copy_into` has taken for `table`: its `path`, `length` and `modificationTime`."""
+    return VersionedTable(table.spark, table.storage.url("copied-files"))
+
+
+def copy_into(table: VersionedTable, stage: str, reader: DataFrameReader, operation: str = "copy") -> Commit:
+    """Append the rows of those files below `stage` that are new or have changed; no other file is opened.
 
-    `files` comes straight from one of Spark's file readers. Each row keeps its `_source_file`, so the
-    load history is committed together with the data.
+    `reader` has the format and the schema. Each row keeps its `_source_file` and `_source_modified`, by which the
+    rows of a corrected file are told from the earlier ones. Files are entered in `copy_history` first, so after a
+    stop in between the next run loads them.
     """
-    rows = files.withColumn("_source_file", F.col("_metadata.file_path"))
-    if table.exists():
-        loaded = materialized(table.read().select("_source_file").distinct())
-        rows = rows.join(broadcast_if_small(loaded), "_source_file", "anti")
-    return table.append(rows, stamp)
+    history = copy_history(table)
+    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage).drop("content")
+    append_new(history, listing, listing.columns)
+    new_files, stamp = unconsumed(history, table)
+    # Spark has just listed these paths on the driver, and would take some characters in them for patterns.
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in new_files.select("path").distinct().collect()]
+    origin = "_metadata.file_path AS _source_file", "_metadata.file_modification_time AS _source_modified"
+    return table.append(reader.load(paths).selectExpr("*", *origin), stamp.labelled(operation))
 
 
 def append_declared(
@@ -144,9 +151,7 @@ def append_evolving(table: VersionedTable, staged: DataFrame, stamp: Stamp = Sta
     """
     plain_names = F.forall("header", lambda name: name.rlike(r"\A[a-z_]+\z"))
     files = staged_text.with_header(staged.select("file_text")).where(staged_text.has_usable_header() & plain_names)
-    names = sorted(row.name for row in files.select(F.explode("header").alias("name")).distinct().take(MAX_COLUMNS + 1))
-    if len(names) > MAX_COLUMNS:
-        raise SchemaRefused(f"the files have more than {MAX_COLUMNS} different header names")
+    names = sorted(row.name for row in files.select(F.explode("header").alias("name")).distinct().collect())
     lines = staged_text.data_lines(files).where("complete")
     rows = lines.select(*[non_empty(staged_text.cell(name)).alias(name) for name in names])
     return table.append(rows, stamp, evolve_schema=True)

@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import same_key
 from millrace.operators.medallion import auto_compacted
-from millrace.operators.merge import MergeSpec, merge_into
-from millrace.operators.reach import Reach, worth_searching
-from millrace.session import cached, materialized
+from millrace.operators.merge import MergeSpec, rewrite_matches
+from millrace.operators.reach import Reach
+from millrace.session import cached
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.versioned import CHANGE_TYPE, VersionedTable
 
@@ -26,35 +25,38 @@ def accumulate(
     """Fold one batch of partial aggregates into stored totals, once per `stamp`.
 
     Columns other than `keys` are summed unless `folds` names another function. Groups that fail the SQL
-    condition `keep` afterwards are removed. Only the partitions that `delta` touches are rewritten, and
-    in large ones only the files that hold its keys.
+    condition `keep` afterwards are removed. Statistics and change feed are those of a merge, at any size.
     """
     if stamp.writer is None:
         raise ValueError("adding is not idempotent, so the stamp must name a writer and a batch")
     if table.has_applied(stamp):
         return table.resolve()
-    measures = [
-        (folds or {}).get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name)
-        for field in delta.schema
-        if field.name not in keys
-    ]
-
-    def added_to(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(delta).groupBy(*keys).agg(*measures)
-
     base = table.commits.latest()
     if base is None:
         return table.append(delta.where(keep), stamp)
-    if not table.partition_by and not worth_searching(base.segments):
-        return table.overwrite(added_to(table.read()).where(keep), stamp)
+    measures = [field for field in delta.schema if field.name not in keys]
+    folded = [(folds or {}).get(field.name, F.sum)(field.name).cast(field.dataType) for field in measures]
+    change_types = f"""CASE
+        WHEN NOT _offered THEN array(NULL)
+        WHEN ({keep}) IS NOT TRUE THEN if(_stored, array('delete'), array())
+        ELSE if(_stored, array('update_preimage', 'update_postimage'), array('insert')) END"""
+    is_new = F.col(CHANGE_TYPE).isin("insert", "update_postimage")
+
+    def add(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        marked = stored.withColumn("_stored", F.lit(True)).unionByName(offered.withColumn("_stored", F.lit(False)))
+        groups = marked.groupBy(*keys).agg(
+            *[total.alias(field.name) for field, total in zip(measures, folded)],
+            F.struct(*[F.max(F.when(F.col("_stored"), F.col(m.name))).alias(m.name) for m in measures]).alias("_old"),
+            F.bool_or("_stored").alias("_stored"),
+            F.bool_or(~F.col("_stored")).alias("_offered"),
+        )
+        images = {m.name: F.when(is_new, F.col(m.name)).otherwise(F.col("_old")[m.name]) for m in measures}
+        tagged = groups.withColumn(CHANGE_TYPE, F.explode(F.expr(change_types))).withColumns(images)
+        return tagged.select(*stored.columns, CHANGE_TYPE)
+
     with cached(delta):
-        reach = Reach.of(delta, keys, table.partition_by)
-        stored = table.scan(reach.segments(base), base.schema)
-        if not worth_searching(reach.segments(base)):
-            return table.replace_partitions(added_to(stored).where(keep), reach.partitions, stamp)
-        touched = stored.alias("old").join(reach.key_side(), same_key("old", "new", keys, null_safe=True), "semi")
-        spec = MergeSpec(keys, null_safe=True, delete_when=f"({keep}) IS NOT TRUE")
-        return auto_compacted(table, merge_into(table, materialized(added_to(touched)), spec, stamp))
+        reach, spec = Reach.of(delta, keys, table.partition_by), MergeSpec(keys, null_safe=True)
+        return auto_compacted(table, rewrite_matches(table, base, delta, spec, reach, add, stamp))
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,12 @@ class Rollup:
         signed = [F.expr(f"sum(if({retracts}, -({value}), {value})) AS {name}") for name, value in measures.items()]
         return rows.where(self.where).groupBy(*self.keys).agg(*signed)
 
+    def summed(self, parts: DataFrame) -> DataFrame:
+        """Several results of `of` added up, without the groups in which everything cancels out."""
+        names, types = [self.count, *self.sums], dict(parts.dtypes)
+        totals = parts.groupBy(*self.keys).agg(*[F.sum(name).cast(types[name]).alias(name) for name in names])
+        return totals.where(" OR ".join(f"{name} <> 0" for name in names))
+
 
 def unconsumed(
     source: VersionedTable, target: VersionedTable, version: int | None = None

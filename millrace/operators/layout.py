@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,26 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from millrace.functions.columns import quoted
 from millrace.operators.ordered import over_earlier_rows
-from millrace.session import local_rows, materialized
-from millrace.sources.commits import Commit, Segment, Stamp, partition_texts
+from millrace.session import estimated_bytes, local_rows, materialized
+from millrace.sources.commits import Commit, Segment, Stamp, folder_text, partition_texts
 from millrace.sources.versioned import CHANGE_TYPE, VersionedTable
 
 TARGET_FILE_BYTES = 128 << 20
-# The quantiles of all clustering columns together. Three columns get 64 each, which makes 262,144 cells.
-CURVE_QUANTILES = 256
-QUANTILE_SAMPLE_ROWS = 20_000
+# The curve has at least this many cells for each file, and its columns together at least this many quantiles.
+CELLS_PER_FILE, MIN_QUANTILES = 16, 256
+SAMPLED_PER_QUANTILE = 300
+COMPACTED = "compacted"
+
+
+def clustered_by(columns: Sequence[str]) -> str:
+    """The name of the layout that `z_ordered` gives."""
+    return f"cluster by {', '.join(columns)}"
+
+
+def rank_bits(columns: int, files: int) -> int:
+    """The bits of each column's quantile rank on a curve that is cut into `files` files."""
+    needed = math.ceil(math.log2(CELLS_PER_FILE * files) / columns)
+    return min(max(needed, int(math.log2(MIN_QUANTILES / columns))), 63 // columns)
 
 
 def z_ordered(
@@ -33,7 +45,8 @@ def z_ordered(
     columns themselves decide and then a hash of the row, so that even one dominant combination is spread
     over files of even size. Without `files`, adaptive execution chooses their number.
     """
-    placed = rows.selectExpr("*", f"{_curve_position(rows, columns, row_count) if len(columns) > 1 else 0} AS _z")
+    bits = rank_bits(len(columns), files or 1 + min(row_count, estimated_bytes(rows) // TARGET_FILE_BYTES))
+    placed = rows.selectExpr("*", f"{_curve_position(rows, columns, row_count, bits) if len(columns) > 1 else 0} AS _z")
     plain = [f for f in rows.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
     order = [*map(quoted, partition_by), "_z", *map(quoted, columns)]
     spread = [*order, F.xxhash64(*[quoted(field.name) for field in plain])]
@@ -41,10 +54,9 @@ def z_ordered(
     return ranged.sortWithinPartitions(*order).drop("_z")
 
 
-def _curve_position(rows: DataFrame, columns: Sequence[str], row_count: int) -> str:
+def _curve_position(rows: DataFrame, columns: Sequence[str], row_count: int, bits: int) -> str:
     """SQL for a row's place on the curve: the bits of its columns' quantile ranks, interleaved. Nulls rank 0."""
     width = len(columns)
-    bits = min(int(math.log2(CURVE_QUANTILES / width)), 63 // width)
 
     def search(place: int, starts: list[tuple[str, int]]) -> str:
         """A binary search of nested conditions, whose leaves hold their rank's bits already spread out."""
@@ -65,9 +77,9 @@ def _curve_position(rows: DataFrame, columns: Sequence[str], row_count: int) ->
 def _quantiles(rows: DataFrame, columns: Sequence[str], row_count: int, count: int) -> list[list[str]]:
     """Per column, the values at which its quantiles start, as SQL literals.
 
-    They come from a sample of fixed size, which shapes the layout and never affects the rows.
+    They come from a sample that grows with their number, which shapes the layout and never affects the rows.
     """
-    sample = rows.sample(min(1.0, QUANTILE_SAMPLE_ROWS / max(row_count, 1)), seed=0)
+    sample = rows.sample(min(1.0, count * SAMPLED_PER_QUANTILE / max(row_count, 1)), seed=0)
     ordered = sample.agg(*[F.sort_array(F.collect_list(quoted(name))).alias(name) for name in columns])
     starts = [
         f"transform(sequence(0, {count - 1}), n -> hex(string(get({name}, int(n * size({name}) / {count})))))"
@@ -86,12 +98,23 @@ def cluster(
     min_files: int = 1,
     target_file_bytes: int = TARGET_FILE_BYTES,
     stamp: Stamp = Stamp(),
+    partitions: Iterable[Sequence] | None = None,
 ) -> Commit:
-    """Rewrite a whole table in Z-order, as a new version with the same rows."""
-    base = table.resolve()
-    files = max(min_files, _files_needed(base.segments, target_file_bytes))
-    rows = z_ordered(table.read(base.version), columns, base.row_count, files, base.partition_by)
-    return table.rewrite(base, (), _unchanged(rows), "cluster", stamp, packed=True)
+    """Rewrite a table, or just some `partitions`, in Z-order, as a new version with the same rows.
+
+    Segments that are already clustered on these columns stay; if all are, no version is made.
+    """
+    base, layout = table.resolve(), clustered_by(columns)
+    chosen = {segment for segment in base.segments if segment.layout != layout}
+    if partitions is not None:
+        listed = {tuple(map(folder_text, values)) for values in partitions}
+        chosen = {segment for segment in chosen if segment.partition(base.partition_by) in listed}
+    if base.segments and not chosen:
+        return base
+    rows, kept = table.scan(chosen, base.schema), [segment for segment in base.segments if segment not in chosen]
+    files = max(min_files, _files_needed(chosen, target_file_bytes))
+    rows = z_ordered(rows, columns, rows.count() if kept else base.row_count, files, base.partition_by)
+    return table.rewrite(base, kept, _unchanged(rows), "cluster", stamp, layout)
 
 
 def lookup_cost(rows: DataFrame, column: str) -> DataFrame:
@@ -129,7 +152,7 @@ def compact(
     base = table.resolve()
     small = defaultdict(list)
     for segment in base.segments:
-        if segment.size < segment.files * small_file_bytes and not (segment.packed and segment.files > 1):
+        if segment.size < segment.files * small_file_bytes and not (segment.layout and segment.files > 1):
             small[segment.partition(base.partition_by)].append(segment)
 
     chosen, plan, tasks = set(), [], 0
@@ -150,10 +173,10 @@ def compact(
     binned = rows.join(plan, "_partition").repartitionById(tasks, F.expr("_first_task + pmod(_file, _files)"))
     rows = binned.selectExpr(*map(quoted, base.schema.names))
     kept = [segment for segment in base.segments if segment not in chosen]
-    return table.rewrite(base, kept, _unchanged(rows), "compact", stamp, packed=True)
+    return table.rewrite(base, kept, _unchanged(rows), "compact", stamp, COMPACTED)
 
 
-def _files_needed(segments: Sequence[Segment], target_file_bytes: int) -> int:
+def _files_needed(segments: Iterable[Segment], target_file_bytes: int) -> int:
     return max(1, math.ceil(sum(segment.size for segment in segments) / target_file_bytes))
 
 

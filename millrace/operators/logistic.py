@@ -44,7 +44,7 @@ class LogisticModel:
             {"term_no": number, "term": name, "expression": sql, "weight": float(self.weights[name]), **counts}
             for number, (name, sql) in enumerate(self.terms.items())
         ]
-        return table.overwrite(local_rows(table.spark, rows, MODEL_SCHEMA).coalesce(1), packed=True)
+        return table.overwrite(local_rows(table.spark, rows, MODEL_SCHEMA).coalesce(1), layout="one file")
 
     @classmethod
     def load(cls, table: VersionedTable, version: int | None = None) -> "LogisticModel":
@@ -54,11 +54,12 @@ class LogisticModel:
         return cls(terms, weights, rows[0].examples, rows[0].positives)
 
 
-def indicator_terms(examples: DataFrame, column: str, count: int) -> dict[str, str]:
-    """One 0/1 term for each of the `count` most frequent values of a text column."""
-    frequent = examples.dropna(subset=column).groupBy(column).count().orderBy(F.desc("count"), column).take(count)
+def hashed_terms(column: str, hashes: int = 3, buckets: int = 8) -> dict[str, str]:
+    """0/1 terms that encode every value of a column, however many there are, by its bucket under several hashes."""
     return {
-        f"{column}={value}": f"if({quoted(column)} = string(X'{value.encode().hex()}'), 1, 0)" for value, _ in frequent
+        f"{column}#{draw}={bucket}": f"if(pmod(xxhash64({quoted(column)}, {draw}), {buckets}) = {bucket}, 1, 0)"
+        for draw in range(hashes)
+        for bucket in range(buckets)
     }
 
 

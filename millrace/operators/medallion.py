@@ -8,22 +8,23 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.columns import all_present, non_empty
 from millrace.functions.times import instant, utc_now
-from millrace.operators.layout import compact, z_ordered
+from millrace.operators.layout import clustered_by, compact, z_ordered
 from millrace.operators.merge import MergeSpec, merge_into
-from millrace.session import checkpointed, concurrently
+from millrace.operators.reach import Reach
+from millrace.session import concurrently, scratch
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.table_schema import conform, reconcile
 from millrace.sources.versioned import VersionedTable
 
-# A partition is compacted after a write once that would save this many files below this size. The size
+# With `auto_compact`, a partition is compacted once that would save this many files below this size. The size
 # lies well under that of a bulk write's files, which are therefore never rewritten right away.
 AUTO_COMPACT_SURPLUS_FILES = 50
 AUTO_COMPACT_FILE_BYTES = 4 << 20
 
 
-def bronze_table(spark: SparkSession, path: str) -> VersionedTable:
+def bronze_table(spark: SparkSession, path: str, auto_compact: bool | None = None) -> VersionedTable:
     """A table partitioned by ingestion date. A load falls on one date, so it is written without a shuffle."""
-    return VersionedTable(spark, path, partition_by=["_ingest_date"], optimize_write=False)
+    return VersionedTable(spark, path, partition_by=["_ingest_date"], auto_compact=auto_compact, optimize_write=False)
 
 
 def with_source_file(rows: DataFrame) -> DataFrame:
@@ -59,24 +60,27 @@ def upsert_silver(
     """Merge a load into Silver, creating the table if it is absent.
 
     Rows with a null key part go to `rejects`, each different row once however often it is offered.
-    Without a reject table they make the merge fail, unless `spec` is null-safe. Unlike a plain
-    `merge_into`, this may be followed by a compaction, which takes a version number of its own.
+    A partitioned reject table is searched only where they would go. Without a reject table they make the
+    merge fail, unless `spec` is null-safe. Columns that only partition the rejects stay out of Silver.
     """
     if rejects is None:
         return auto_compacted(table, merge_into(table, rows, spec, stamp))
     keyed = all_present(spec.keys)
+    for_rejects = set(rejects.partition_by) - {*spec.keys, *table.partition_by}
     commit, _ = concurrently(
         table.spark,
-        lambda: upsert_silver(table, rows.where(keyed), spec, stamp),
+        lambda: upsert_silver(table, rows.where(keyed).drop(*for_rejects), spec, stamp),
         lambda: _reject(rejects, rows.where(~keyed).distinct(), stamp),
     )
     return commit
 
 
 def _reject(rejects: VersionedTable, rows: DataFrame, stamp: Stamp) -> Commit:
-    if rejects.exists():
-        schema = reconcile(rejects.resolve().schema, rows.schema, evolve=True)
-        rows = conform(rows, schema).subtract(conform(rejects.read(), schema))
+    if base := rejects.commits.latest():
+        schema, segments = reconcile(base.schema, rows.schema, evolve=True), base.segments
+        if base.partition_by:
+            segments = Reach.of(rows, base.partition_by, base.partition_by).segments(base)
+        rows = conform(rows, schema).subtract(rejects.scan(segments, schema))
     return rejects.append(rows, stamp, evolve_schema=True)
 
 
@@ -86,12 +90,14 @@ def overwrite_gold(
     """Replace a table's data and schema in one commit, with the files Z-ordered on `cluster_by`."""
     if not cluster_by or table.has_applied(stamp):
         return table.overwrite(rows, stamp)
-    rows = checkpointed(rows)
-    clustered = z_ordered(rows, cluster_by, rows.count(), partition_by=table.partition_by)
-    return table.overwrite(clustered, stamp, packed=True)
+    with scratch(table.spark) as stored:
+        rows = stored(rows)
+        clustered = z_ordered(rows, cluster_by, rows.count(), partition_by=table.partition_by)
+        return table.overwrite(clustered, stamp, clustered_by(cluster_by))
 
 
 def auto_compacted(table: VersionedTable, commit: Commit) -> Commit:
-    """Pass `commit` on, after folding the small files that frequent writes have piled up."""
-    compact(table, AUTO_COMPACT_SURPLUS_FILES, AUTO_COMPACT_FILE_BYTES, stamp=Stamp(at=commit.committed_at))
+    """Pass `commit` on. If the table asks for it, first fold the small files that frequent writes have piled up."""
+    if commit.auto_compact:
+        compact(table, AUTO_COMPACT_SURPLUS_FILES, AUTO_COMPACT_FILE_BYTES, stamp=Stamp(at=commit.committed_at))
     return commit

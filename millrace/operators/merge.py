@@ -1,19 +1,20 @@
 """MERGE as a join: update, insert and delete by key, so that replaying a load changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millrace.errors import AmbiguousSource, NullKeys, SchemaRefused
 from millrace.functions.columns import quoted, same_key
 from millrace.operators.dedup import latest_per_key, repeated_keys
 from millrace.operators.reach import Reach, worth_searching
-from millrace.sources.commits import Commit, Segment, Stamp
-from millrace.sources.table_schema import all_nullable, conform, reconcile
-from millrace.sources.versioned import CHANGE_TYPE, VersionedTable, in_files, with_change_type
+from millrace.session import fits_broadcast, scratch
+from millrace.sources.commits import Commit, Stamp
+from millrace.sources.table_schema import conform, reconcile
+from millrace.sources.versioned import CHANGE_TYPE, SEGMENT, VersionedTable, with_change_type
 
 
 @dataclass(frozen=True)
@@ -73,15 +74,17 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     return tagged.selectExpr(*map(value, schema.names), CHANGE_TYPE)
 
 
-def _change_types(spec: MergeSpec) -> str:
-    def rank(side: str) -> str:
-        return "struct(" + ", ".join(f"{side}.{quoted(name)}" for name in spec.order_by) + ")"
+def _is_stale(spec: MergeSpec) -> str:
+    """SQL that tells whether the source row `new` loses against the stored row `old`."""
+    new, old = (", ".join(f"{side}.{quoted(name)}" for name in spec.order_by) for side in ("new", "old"))
+    return f"struct({new}) <= struct({old})" if spec.keep_newer else "false"
+
 
-    stale = f"{rank('new')} <= {rank('old')}" if spec.keep_newer else "false"
+def _change_types(spec: MergeSpec) -> str:
     updates = spec.update_columns is None or len(spec.update_columns) > 0
     return f"""CASE
         WHEN old._stored IS NULL THEN if({spec.insert} AND NOT new._deletes, array('insert'), array())
-        WHEN new._deletes IS NULL OR {stale} THEN array(NULL)
+        WHEN new._deletes IS NULL OR {_is_stale(spec)} THEN array(NULL)
         WHEN new._deletes OR {spec.delete_matched} THEN array('delete')
         WHEN {updates} THEN array('update_preimage', 'update_postimage')
         ELSE array(NULL) END"""
@@ -90,14 +93,11 @@ def _change_types(spec: MergeSpec) -> str:
 def merge_into(table: VersionedTable, source: DataFrame, spec: MergeSpec, stamp: Stamp = Stamp()) -> Commit:
     """Merge `source` into a table as one new version, creating the table if it is absent.
 
-    Only partitions that the source can reach are read. Where those are large, only the files with a
-    matching key are rewritten, and if the matches are few, the other rows of those files are copied without
-    a shuffle. `source` is evaluated more than once and must be repeatable.
+    `source` is evaluated more than once and must be repeatable. `rewrite_matches` says what is rewritten.
     """
     if table.has_applied(stamp):
         return table.resolve()
     base = table.commits.latest()
-    schema = reconcile(base.schema, source.schema, spec.evolve_schema) if base else all_nullable(source.schema)
     reach = Reach.of(source, spec.keys, table.partition_by)
     if reach.null_keys and not spec.null_safe:
         raise NullKeys(f"{reach.null_keys} source rows have a null in {list(spec.keys)}")
@@ -105,31 +105,55 @@ def merge_into(table: VersionedTable, source: DataFrame, spec: MergeSpec, stamp:
     if base is None:
         inserted = source.where(f"{spec.insert} AND NOT (({spec.delete_when or 'false'}) <=> true)")
         return table.append(inserted, stamp.labelled("create"))
+    return rewrite_matches(table, base, source, spec, reach, partial(merge, spec=spec), stamp)
+
+
+def rewrite_matches(
+    table: VersionedTable,
+    base: Commit,
+    source: DataFrame,
+    spec: MergeSpec,
+    reach: Reach,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    stamp: Stamp,
+) -> Commit:
+    """Commit what `combine(stored rows, source rows)` makes of a table, tagged as `merge` tags it.
+
+    Only partitions in `reach` are read. Where those are large, only the segments in which a row changes are
+    rewritten, and if the changes are few, the other rows of those segments skip the shuffle. Rows, statistics
+    and change feed are the same either way.
+    """
+    schema, reached = reconcile(base.schema, source.schema, spec.evolve_schema), set(reach.segments(base))
 
-    reached = set(reach.segments(base))
-    if worth_searching(reached):
-        kept, tagged = _merge_files(table, base, schema, source, spec, reach)
-    else:
-        kept = [segment for segment in base.segments if segment not in reached]
-        tagged = _arranged(table, merge(table.scan(reached, schema), source, spec))
-    return table.rewrite(base, kept, tagged, "merge", stamp)
+    def commit(rewritten: set, tagged: DataFrame) -> Commit:
+        return table.rewrite(base, [s for s in base.segments if s not in rewritten], tagged, "merge", stamp)
 
+    if not worth_searching(reached):
+        return commit(reached, _arranged(table, combine(table.scan(reached, schema), source)))
 
-def _merge_files(
-    table: VersionedTable, base: Commit, schema: StructType, source: DataFrame, spec: MergeSpec, reach: Reach
-) -> tuple[list[Segment], DataFrame]:
-    """What remains of `base` without the files that hold a match, and the rows that take their place."""
     matches = same_key("old", "new", spec.keys, spec.null_safe)
-    found = reach.search(table, base, matches)
-    kept = [rest for segment in base.segments if (rest := segment.without(found.files.get(segment, {}))).files]
-    file_ids = [file_id for sizes in found.files.values() for file_id in sizes]
-    target = table.scan(found.files, schema).where(in_files(file_ids)).alias("old")
-    if not found.are_few:
-        return kept, _arranged(table, merge(target, source, spec))
-    matched_keys = F.broadcast(found.keys).alias("new")
-    untouched = conform(target.join(matched_keys, matches, "anti"), with_change_type(schema))
-    changed = merge(target.join(matched_keys, matches, "semi"), source, spec)
-    return kept, untouched.unionByName(_arranged(table, changed))
+    with scratch(table.spark) as stored:
+        source = stored(source)
+        offered = conform(source, schema).select(*map(quoted, {*spec.keys, *spec.order_by})).alias("new")
+        candidates = table.scan_located(reached, schema).where(reach.key_range).alias("old")
+        met = stored(
+            candidates.join(F.broadcast(offered) if reach.is_small else offered, matches)
+            .selectExpr(*[f"old.{quoted(key)}" for key in spec.keys], SEGMENT, f"{_is_stale(spec)} AS _stale")
+        )
+        changing = met.where("NOT _stale")
+        addresses = {tuple(address) for (address,) in changing.select(SEGMENT).distinct().collect()}
+        touched = {segment for segment in reached if segment.address in addresses}
+        target = table.scan(touched, schema).alias("old")
+        if spec.keep_newer:
+            source = source.alias("new").join(met.where("_stale").alias("old"), matches, "anti")
+
+        keys = changing.select(*map(quoted, spec.keys))
+        if not (reach.is_small or fits_broadcast(keys)):
+            return commit(touched, _arranged(table, combine(target, source)))
+        keys = F.broadcast(keys).alias("new")
+        changed = _arranged(table, combine(target.join(keys, matches, "semi"), source))
+        untouched = conform(target.join(keys, matches, "anti"), with_change_type(schema))
+        return commit(touched, untouched.unionByName(changed))
 
 
 def _arranged(table: VersionedTable, merged: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Requests have the columns of `send_requests`. A request that is handed over again is sent once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,14 @@ from millrace.functions.record_schema import conforms
 from millrace.functions.times import instant, utc_now
 from millrace.operators import dead_letters
 from millrace.operators.dedup import latest_per_key
+from millrace.operators.incremental import unconsumed
 from millrace.operators.medallion import auto_compacted
 from millrace.operators.merge import append_new
 from millrace.operators.ordered import over_earlier_rows
 from millrace.operators.registry import with_topic_schema
 from millrace.sources.commits import Commit
-from millrace.sources.topics import DEAD_LETTER_TOPIC, HEADERS_TYPE, PARTITIONS, key_partition
-from millrace.sources.versioned import VersionedTable
+from millrace.sources.topics import DEAD_LETTER_TOPIC, HEADERS_TYPE, MESSAGE_COLUMNS, PARTITIONS, key_partition
+from millrace.sources.versioned import CHANGE_TYPE, VersionedTable
 
 # A request asks for this partition to leave the choice to the producer.
 ANY_PARTITION = -1
@@ -54,7 +55,16 @@ def requests_for(
 
 def validate(requests: DataFrame, submissions: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
     """One row per request, with its topic's schema, its parsed `members` and the first `error`, if any."""
-    checked = with_members(with_topic_schema(requests.distinct(), submissions), "payload")
+    return _checked(requests.distinct(), submissions, partitions)
+
+
+def failed_sends(requests: DataFrame, submissions: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
+    """The dead letter of each request that fails. Only these are shuffled to drop retries."""
+    return route(_checked(requests, submissions, partitions).where("error IS NOT NULL")).distinct()
+
+
+def _checked(requests: DataFrame, submissions: DataFrame, partitions: int) -> DataFrame:
+    checked = with_members(with_topic_schema(requests, submissions), "payload")
     error = first_where(
         {
             "no_schema": F.col("version_no").isNull(),
@@ -84,7 +94,7 @@ def json_value() -> Column:
 
 def avro_value() -> Column:
     """A validated request's payload in the registry's binary wire format; null unless it conforms."""
-    return avro.wire_format("schema_id", "schema_text", F.expr(f"if({CONFORMING}, payload, NULL)"))
+    return F.when(F.expr(CONFORMING), avro.encode_members("schema_id", F.col("fields"), F.col("members"), "payload"))
 
 
 def route(validated: DataFrame, value: Column | None = None, dead_letter_topic: str = DEAD_LETTER_TOPIC) -> DataFrame:
@@ -107,6 +117,7 @@ def route(validated: DataFrame, value: Column | None = None, dead_letter_topic:
         headers.alias("headers"),
         F.when(sent & (F.col("partition_no") != ANY_PARTITION), F.col("partition_no")).alias("partition"),
         "request_id",
+        "requested_at",
         F.col("topic").alias("requested_topic"),
         F.col("version_no").alias("schema_version"),
         "error",
@@ -118,6 +129,24 @@ def publish(log: VersionedTable, messages: DataFrame) -> Commit:
     return auto_compacted(log, append_new(log, messages, ["request_id"]))
 
 
+def forward(log: VersionedTable, receipts: VersionedTable, send: Callable[[DataFrame], object]) -> Commit:
+    """Hand `send` the messages that a topic log has gained since the last call, and note their number by topic.
+
+    `send` might be `lambda messages: to_kafka(messages, servers).save()`. A key's order needs one sender, so its
+    messages are in one task, sorted by version and request time; keyless ones are spread evenly. A stop between
+    sending and noting sends the same messages again.
+    """
+    changes, stamp = unconsumed(log, receipts)
+    if receipts.has_applied(stamp):
+        return receipts.resolve()
+    new = changes.where(F.col(CHANGE_TYPE) == "insert")
+    order = [name for name in ("_commit_version", "requested_at", "request_id", "log_offset") if name in new.columns]
+    spread = F.when(F.isnull("key"), F.xxhash64(*order))
+    send(new.repartition("topic", "key", spread).sortWithinPartitions(*order).select(*MESSAGE_COLUMNS))
+    sent = new.groupBy(F.col("_commit_version").alias("version"), "topic").agg(F.count("*").alias("messages"))
+    return receipts.append(sent, stamp.labelled("forward"))
+
+
 def outcome_by_topic(messages: DataFrame) -> DataFrame:
     """Per requested topic, how many routed messages were sent and how many were dead-lettered."""
     sent = F.col("error").isNull()
@@ -168,4 +197,4 @@ def write_placed(table: VersionedTable, requests: DataFrame, placements: DataFra
     once = latest_per_key(requests, ["request_id"], ["requested_at"])
     messages = once.drop("partition_no").join(placed, "request_id")
     order = ["topic", "placed_partition", "requested_at", "request_id"]
-    return table.overwrite(messages.repartitionByRange(*order).sortWithinPartitions(*order), packed=True)
+    return table.overwrite(messages.repartitionByRange(*order).sortWithinPartitions(*order), layout="send order")

@@ -5,12 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType
 
 from millrace.functions.columns import all_present, quoted
-from millrace.session import BROADCAST_LIMIT_BYTES, materialized
+from millrace.session import BROADCAST_LIMIT_BYTES
 from millrace.sources.commits import Commit, Segment, partition_texts
-from millrace.sources.versioned import FILE_ID, HOLDS, WRITE_ID, VersionedTable
 
 # Up to this size, joining with all stored rows in reach is cheaper than first searching them for matches.
 UNSEARCHED_BYTES = 128 << 20
@@ -83,34 +82,6 @@ class Reach:
         """The segments in partitions that the source has a key for."""
         return [segment for segment in commit.segments if segment.partition(self.partition_keys) in self.partitions]
 
-    def search(self, table: VersionedTable, commit: Commit, matches: Column) -> "Found":
-        """Look for the stored rows `old` that meet a key under `matches`, reading key columns only."""
-        address, candidates = [WRITE_ID, HOLDS, *commit.partition_by], self.segments(commit)
-        schema = StructType([*commit.schema, StructField(WRITE_ID, StringType()), StructField(HOLDS, StringType())])
-        stored = table.scan(candidates, schema).selectExpr("*", f"{FILE_ID} AS _file", "_metadata.file_size AS _size")
-        matched = stored.where(self.key_range).alias("old").join(self.key_side(), matches, "semi")
-        whereabouts = partition_texts(address).alias("_segment"), "_file", "_size"
-        matched = materialized(matched.select(*map(quoted, self.keys), *whereabouts))
-
-        per_file = matched.groupBy("_segment", "_file", "_size").agg(_key_bytes(self.keys)).collect()
-        segment_at, files = {segment.partition(address): segment for segment in candidates}, {}
-        for segment, file_id, size, _ in per_file:
-            files.setdefault(segment_at[tuple(segment)], {})[file_id] = size
-        keys = matched.selectExpr(*map(quoted, self.keys))
-        return Found(files, keys, sum(file.key_bytes for file in per_file) <= BROADCAST_LIMIT_BYTES)
-
-
-@dataclass(frozen=True)
-class Found:
-    """The matches of a source: their `files` as ids and sizes by segment, and their `keys`.
-
-    `are_few` tells whether the measured size of those keys allows a broadcast.
-    """
-
-    files: dict[Segment, dict[str, int]]
-    keys: DataFrame
-    are_few: bool
-
 
 def _key_bytes(keys: Sequence[str]) -> Column:
     """An aggregate for the memory that these keys would take in a broadcast."""

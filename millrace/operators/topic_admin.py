@@ -8,32 +8,39 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import total
 from millrace.functions.times import start_of
 from millrace.operators.ordered import over_earlier_rows
-from millrace.sources.topics import ADDRESS, key_partition
+from millrace.sources.topics import ADDRESS, PARTITION, key_partition
 
 TOPIC = ["cluster_id", "topic"]
 
 
 @dataclass(frozen=True)
 class Sizing:
-    """What one partition and one executor can sustain, and what a deployment must allow for."""
+    """What a deployment must allow for."""
 
-    partition_records_per_minute: int = 700
-    executor_records_per_minute: int = 420
     headroom: int = 2
     retention_days: int = 7
     replicas: int = 3
 
 
 def capacity_plan(records: DataFrame, sizing: Sizing = Sizing()) -> DataFrame:
-    """Per topic: the partitions and executors for its busiest minute, and the disk for its busiest days."""
+    """Per topic: the partitions for its busiest minute, and the disk for its busiest days.
+
+    What a partition can take is measured, as the most records that any partition of the cluster has taken in a
+    minute. That is proven and so errs towards more partitions.
+    """
     size = F.expr("coalesce(octet_length(msg_key), 0) + coalesce(octet_length(msg_value), 0) AS size")
     sized = records.select(*ADDRESS, start_of("minute", "appended_at").alias("minute"), size).distinct()
-    minutes = sized.groupBy(*TOPIC, "minute").agg(F.count("*").alias("records"), total("size").alias("size"))
-    days = minutes.groupBy(*TOPIC, F.unix_date(F.to_date("minute")).alias("day")).agg(
-        F.sum("records").alias("records"), F.max("records").alias("peak"), F.sum("size").alias("size")
+    sums = F.sum("records").alias("records"), F.sum("size").alias("size")
+    days = (
+        sized.groupBy(*PARTITION, "minute")
+        .agg(F.count("*").alias("records"), total("size").alias("size"))
+        .groupBy(*TOPIC, "minute")
+        .agg(*sums, F.max("records").alias("partition_peak"))
+        .groupBy(*TOPIC, F.unix_date(F.to_date("minute")).alias("day"))
+        .agg(*sums, F.max("records").alias("peak"), F.max("partition_peak").alias("partition_peak"))
+        .withColumn("proven", F.max("partition_peak").over(Window.partitionBy("cluster_id")))
     )
     retention = Window.partitionBy(*TOPIC).orderBy("day").rangeBetween(1 - sizing.retention_days, 0)
-    planned_peak = F.max("peak") * sizing.headroom
     return (
         days.withColumn("retained", F.sum("size").over(retention))
         .groupBy(*TOPIC)
@@ -41,8 +48,8 @@ def capacity_plan(records: DataFrame, sizing: Sizing = Sizing()) -> DataFrame:
             F.sum("records").alias("records"),
             F.max("records").alias("peak_per_day"),
             F.max("peak").alias("peak_per_minute"),
-            F.ceil(planned_peak / sizing.partition_records_per_minute).alias("partitions_needed"),
-            F.ceil(planned_peak / sizing.executor_records_per_minute).alias("executors_needed"),
+            F.max("proven").alias("proven_per_partition"),
+            F.ceil(F.max("peak") * sizing.headroom / F.max("proven")).alias("partitions_needed"),
             (F.max("retained") * sizing.replicas * sizing.headroom).alias("disk_bytes_needed"),
         )
     )
@@ -52,10 +59,13 @@ def rebalance_plan(records: DataFrame, partitions: int) -> DataFrame:
     """Each record's `new_partition` and `new_offset` in a copy of its topic with `partitions` partitions.
 
     A key goes where the producer would now send it, and keyless records are dealt out by offset. New
-    offsets start at 0 without gaps, and records that shared a partition keep their order.
+    offsets start at 0 without gaps. Records follow each other in order of time, and those that shared a
+    partition keep their order even where the broker's clock went back.
     """
     dealt = F.pmod("log_offset", F.lit(partitions)).cast("int")
     target = F.coalesce(key_partition("msg_key", partitions), dealt).alias("new_partition")
-    placed = records.select(*ADDRESS, target).distinct()
-    old_order = ["partition_no", "log_offset"]
-    return over_earlier_rows(placed, [*TOPIC, "new_partition"], old_order, sums={"new_offset": F.lit(1)})
+    placed = records.select(*ADDRESS, target, "appended_at").distinct()
+    clocked = over_earlier_rows(placed, PARTITION, ["log_offset"], maxima={"clock": "appended_at"})
+    clocked = clocked.withColumn("clock", F.greatest("clock", "appended_at")).drop("appended_at")
+    order = ["clock", "partition_no", "log_offset"]
+    return over_earlier_rows(clocked, [*TOPIC, "new_partition"], order, sums={"new_offset": F.lit(1)}).drop("clock")

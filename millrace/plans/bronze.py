@@ -10,12 +10,12 @@ from millrace.functions.columns import total
 from millrace.operators import file_loads
 from millrace.operators.medallion import append_bronze, bronze_table
 from millrace.operators.profiling import profile_columns
-from millrace.plans.schedule import CUT_OFF, loads, new_table
+from millrace.plans.schedule import CUT_OFF, job, loads, new_table
 from millrace.session import local_rows, work_folder
-from millrace.sources.commits import Stamp
 from millrace.sources.inputs import read_input
 
 
+@job
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append topic records to an immutable Bronze audit table, one version per load.
 
@@ -39,6 +39,7 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def partition_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay raw trade events out by ingestion date, and summarise two days from just their partitions.
 
@@ -55,6 +56,7 @@ def partition_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def bronze_schema_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append till exports to a Bronze table of declared columns, refusing any file that would change them.
 
@@ -67,6 +69,7 @@ def bronze_schema_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_loads.append_declared(bronze, new_table(spark, "ragged-lines"), staged, columns)
 
 
+@job
 def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let a table's columns grow with the headers of two loads of till exports, and profile each column.
 
@@ -87,6 +90,7 @@ def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def warehouse_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk load till exports into a typed table, at the cut-off and again now, taking each file once.
 
@@ -98,14 +102,3 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loader.load(loads(staged, "staged_at", cuts=[CUT_OFF])[0].rows)
     loader.load(staged)
     return loader.rows.read()
-
-
-def warehouse_copy_into(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the position files into a warehouse table in two runs, and report what each run loaded.
-
-    The table knows which files it has, so a scheduler may offer the whole stage every time.
-    """
-    warehouse = new_table(spark, "warehouse-positions", optimize_write=False)
-    for run in ("first run", "second run"):
-        file_loads.copy_into(warehouse, read_input(spark, data_dir, "risk_positions"), Stamp(operation=run))
-    return warehouse.history().selectExpr("operation AS run", "rows_inserted AS rows_loaded", "rows_after")

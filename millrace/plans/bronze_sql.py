@@ -60,7 +60,3 @@ SELECT file_id, line_no, receipt_id, nullif(store, '') AS store, nullif(sku, '')
 FROM texts
 WHERE receipt_id <> '' AND units SIMILAR TO '-?\d{{1,9}}' AND amount SIMILAR TO '-?\d{{1,12}}(\.\d\d?)?'
     AND strftime(try_cast(sold_at AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = sold_at"""
-
-WAREHOUSE_COPY_INTO = """
-SELECT 'first run' AS run, count(*) AS rows_loaded, count(*) AS rows_after FROM risk_positions
-UNION ALL SELECT 'second run', 0, count(*) FROM risk_positions"""

@@ -1,6 +1,5 @@
 """All ready-made jobs by name."""
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +37,6 @@ JOB_MODULES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of a job module that starts with the parameters `spark` and `data_dir`."""
-    return {
-        name: function
-        for module in JOB_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
+    """Every function of the job modules that is marked as a `job`."""
+    members = [member for module in JOB_MODULES for member in vars(module).values()]
+    return {member.__name__: member for member in members if getattr(member, "is_job", None) is True}

@@ -12,7 +12,7 @@ from millrace.operators.backfill import backfill
 from millrace.operators.incremental import refresh, unconsumed
 from millrace.operators.medallion import append_bronze, bronze_table, overwrite_gold, upsert_silver
 from millrace.operators.merge import append_new, merge_into
-from millrace.plans.schedule import CUT_OFF, new_table, silver_trades, stored, trade_loads
+from millrace.plans.schedule import CUT_OFF, job, new_table, silver_trades, stored, trade_loads
 from millrace.session import cached, work_folder
 from millrace.sources.inputs import read_input
 from millrace.sources.topics import ADDRESS
@@ -26,6 +26,7 @@ def rebuild_daily_pnl(gold: VersionedTable, events: DataFrame, quotes: DataFrame
     return gold.read()
 
 
+@job
 def gold_daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the Gold table of daily profit and loss by desk, instrument and date.
 
@@ -45,7 +46,7 @@ def run_trade_layers(folder: str, records: DataFrame, instruments: DataFrame) ->
     spark = records.sparkSession
     bronze = bronze_table(spark, f"{folder}/bronze")
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
-    silver = VersionedTable(spark, f"{folder}/silver", partition_by=["event_date"], change_feed=True)
+    silver = VersionedTable(spark, f"{folder}/silver", partition_by=["event_date"])
     gold = VersionedTable(spark, f"{folder}/gold")
 
     append_bronze(bronze, records.where(F.col("topic") == trades.TOPIC))
@@ -59,6 +60,7 @@ def run_trade_layers(folder: str, records: DataFrame, instruments: DataFrame) ->
     return gold.read()
 
 
+@job
 def medallion_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main batch flow: raw trade messages to Bronze, validated trades to Silver, daily flows to Gold.
 
@@ -69,13 +71,14 @@ def medallion_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_trade_layers(work_folder(spark, "trade-layers"), records, instruments)
 
 
+@job
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily desk totals current from Silver's change feed, and show them after each refresh.
 
     A refresh adds new row images and takes back old ones, so its cost follows the changes and not the
     table. One row per Silver version, desk and day.
     """
-    silver, gold, states = silver_trades(spark, change_feed=True), new_table(spark, "desk-days"), []
+    silver, gold, states = silver_trades(spark), new_table(spark, "desk-days"), []
     for load in trade_loads(spark, data_dir):
         version = merge_into(silver, load.rows, trades.UPSERT, load.stamp).version
         refresh(gold, silver, trades.DESK_DAYS, version)
@@ -83,6 +86,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, states)
 
 
+@job
 def historical_backfill(
     spark: SparkSession, data_dir: str, first: date = date(2024, 1, 19), last: date = date(2024, 1, 25)
 ) -> DataFrame:
@@ -105,6 +109,7 @@ def historical_backfill(
     return table.read()
 
 
+@job
 def regulatory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on Silver as it stood at the filing cut-off, although later events have been merged since.
 
@@ -116,6 +121,7 @@ def regulatory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(spark, "regulatory-report", report).drop("silver_version")
 
 
+@job
 def regulatory_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trades whose late bookings, amendments or cancels make the filed report wrong.
 

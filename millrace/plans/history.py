@@ -16,7 +16,7 @@ from millrace.operators.layout import cluster, compact, lookup_cost
 from millrace.operators.merge import merge_into
 from millrace.operators.retention import vacuum
 from millrace.plans.merges import TRADE_SUMMARY
-from millrace.plans.schedule import CUT_OFF, LOAD_CUTS, NOW, new_table, silver_trades, trade_loads
+from millrace.plans.schedule import CUT_OFF, LOAD_CUTS, NOW, job, new_table, silver_trades, trade_loads
 from millrace.session import concurrently
 from millrace.sources.inputs import read_input
 from millrace.sources.versioned import VersionedTable
@@ -35,6 +35,7 @@ def _snapshot(silver: VersionedTable, version: int | None = None, timestamp: dat
     return silver.read(seen).select(F.lit(seen).cast("bigint").alias("version"), *TRADE_SUMMARY)
 
 
+@job
 def time_travel_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read Silver by version, by version and time together (the version wins), and at its latest.
 
@@ -50,6 +51,7 @@ def time_travel_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, [rows.select(F.lit(name).alias("request"), "*") for name, rows in reads.items()])
 
 
+@job
 def time_travel_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read Silver as it stood at each audit time; a time before the first commit is refused.
 
@@ -64,18 +66,20 @@ def time_travel_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reads)
 
 
+@job
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply loads in which a cancel deletes its trade, and give the row changes of every version.
 
     Consumers can follow Silver by these instead of reading it whole. An insert or delete gives one row, and
     an update two: the old values and the new.
     """
-    silver = silver_trades(spark, change_feed=True)
+    silver = silver_trades(spark)
     for load in trade_loads(spark, data_dir):
         merge_into(silver, load.rows, replace(UPSERT, delete_when="status = 'CANCEL'"), load.stamp)
     return silver.changes().select("_commit_version", "_change_type", "_commit_timestamp", *TRADE_SUMMARY)
 
 
+@job
 def table_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo the second load by restoring the first version, then go on loading.
 
@@ -89,6 +93,7 @@ def table_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read().select(*TRADE_SUMMARY)
 
 
+@job
 def vacuum_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vacuum Silver with seven days' retention, and count the rows of every version that is left.
 
@@ -113,6 +118,7 @@ def _clustered_events(spark: SparkSession, data_dir: str) -> VersionedTable:
     return events
 
 
+@job
 def zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the trade events on desk, instrument and date together, and show each event's file.
 
@@ -123,6 +129,7 @@ def zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clustered_events(spark, data_dir).read().select("event_id", *LOOKUP_COLUMNS, file_no)
 
 
+@job
 def zorder_file_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what clustering gains: the share of files that a lookup by each column opens, before and after.
 
@@ -140,6 +147,7 @@ def zorder_file_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, concurrently(spark, *measurements))
 
 
+@job
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append quotes shift by shift, compact the small files that this leaves, and compare both versions.
 

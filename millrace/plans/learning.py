@@ -9,7 +9,7 @@ from millrace.domain.account_features import account_features
 from millrace.functions.times import within
 from millrace.operators import logistic
 from millrace.operators.logistic import LogisticModel
-from millrace.plans.schedule import CUT_OFF, arrivals_table, loads, new_replay, new_table, stored
+from millrace.plans.schedule import CUT_OFF, arrivals_table, job, loads, new_replay, new_table, stored
 from millrace.sources.inputs import read_input
 from millrace.streaming.scoring import scoring_sink
 
@@ -21,6 +21,7 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.labelled_events(events, verdicts)
 
 
+@job
 def ml_trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write point-in-time account behaviour features for every trade event.
 
@@ -30,6 +31,7 @@ def ml_trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(spark, "trade-features", account_features(read_input(spark, data_dir, "trade_events")))
 
 
+@job
 def ml_train_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic review-risk model on compliance verdicts, save it, and list its weights.
 
@@ -40,6 +42,7 @@ def ml_train_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.read().select("term", "weight", "examples", "positives")
 
 
+@job
 def ml_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the deployed model against compliance verdicts per desk: alerts, ranking and calibration.
 
@@ -50,6 +53,7 @@ def ml_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.evaluate_scores(scored, ["desk"], "flagged", reviews.ALERT_SCORE)
 
 
+@job
 def stream_ml_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each trade event with the deployed model as it arrives, and raise alerts.
 
@@ -64,6 +68,7 @@ def stream_ml_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.read().drop("received_date")
 
 
+@job
 def stream_trained_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a challenger model on what was known at the cut-off, then score the later events as a stream.
 

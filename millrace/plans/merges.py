@@ -11,21 +11,23 @@ from millrace.errors import AmbiguousSource
 from millrace.functions.columns import total
 from millrace.operators.medallion import upsert_silver
 from millrace.operators.merge import MergeSpec, merge_into
-from millrace.plans.schedule import CUT_OFF, loads, new_table, silver_trades, trade_loads
+from millrace.plans.schedule import CUT_OFF, job, loads, new_table, silver_trades, trade_loads
 from millrace.sources.commits import Stamp
 from millrace.sources.inputs import read_input
 
 TRADE_SUMMARY = [*KEY, "event_id", "status", "desk", "quantity", "price"]
 
 
+@job
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create Silver from the first load and upsert the others; replaying the last one changes no row.
 
     One row per trade and booking day, from the event that arrived last; cancelled trades stay. Events
     without a full key go to a reject table.
     """
-    silver, rejects = silver_trades(spark), new_table(spark, "keyless-trades")
-    first, second, third = loads(read_input(spark, data_dir, "trade_events"))
+    silver, rejects = silver_trades(spark), new_table(spark, "keyless-trades", "received_date")
+    events = read_input(spark, data_dir, "trade_events")
+    first, second, third = loads(events.withColumn("received_date", F.to_date("received_at")))
     for load in (first, second, third, third):
         upsert_silver(silver, load.rows, UPSERT, load.stamp, rejects)
     return silver.read().select(
@@ -52,6 +54,7 @@ def _merged_after_cut_off(spark: SparkSession, data_dir: str, spec: MergeSpec) -
     return silver.read().select(*TRADE_SUMMARY)
 
 
+@job
 def merge_update_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrections that may change only status, quantity and price; new trades are inserted whole.
 
@@ -60,6 +63,7 @@ def merge_update_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_after_cut_off(spark, data_dir, replace(UPSERT, update_columns=["status", "quantity", "price"]))
 
 
+@job
 def merge_update_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the trades that Silver knows and ignore all others.
 
@@ -69,6 +73,7 @@ def merge_update_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_after_cut_off(spark, data_dir, replace(UPSERT, insert=False))
 
 
+@job
 def merge_delete_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the trades whose last event cancels them, and change nothing else.
 
@@ -78,6 +83,7 @@ def merge_delete_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_after_cut_off(spark, data_dir, spec)
 
 
+@job
 def merge_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge on keys in which null equals null, so that a replay doesn't insert null-keyed rows again.
 
@@ -90,6 +96,7 @@ def merge_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read().select(*TRADE_SUMMARY)
 
 
+@job
 def merge_write_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make five kinds of write, and report from the commit history what each did to the table.
 
@@ -109,6 +116,7 @@ def merge_write_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.history().drop("committed_at", "retained")
 
 
+@job
 def merge_partition_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last day's arrivals, and show per booking date what changed and whether files were written.
 
@@ -116,7 +124,7 @@ def merge_partition_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     keep their files.
     """
     earlier, last_day = trade_loads(spark, data_dir, cuts=[datetime(2024, 1, 30)])
-    silver = silver_trades(spark, [earlier], change_feed=True)
+    silver = silver_trades(spark, [earlier])
     before = silver.resolve()
     after = merge_into(silver, last_day.rows, UPSERT, last_day.stamp)
 
@@ -134,6 +142,7 @@ def merge_partition_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.select("event_date", "row_count", "rows_inserted", "rows_updated", "quantity_sum", rewritten)
 
 
+@job
 def merge_ambiguous_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a merge that has no rule for choosing among a key's rows, and list the keys that get it refused.
 

@@ -10,7 +10,7 @@ from millrace.operators.incremental import unconsumed
 from millrace.operators.medallion import append_bronze, bronze_table, overwrite_gold, upsert_silver
 from millrace.operators.merge import MergeSpec
 from millrace.operators.stages import StageLog
-from millrace.plans.schedule import NOW
+from millrace.plans.schedule import NOW, job
 from millrace.session import concurrently, work_folder
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.inputs import read_input
@@ -36,7 +36,7 @@ class RiskRun:
         self.exports = Storage(spark, f"{folder}/exports")
         self.bronze = bronze_table(spark, f"{folder}/bronze")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
-        self.silver = VersionedTable(spark, f"{folder}/silver", partition_by=["date"], change_feed=True)
+        self.silver = VersionedTable(spark, f"{folder}/silver", partition_by=["date"])
         self.gold = VersionedTable(spark, f"{folder}/gold")
         self.warehouse = VersionedTable(spark, f"{folder}/warehouse")
 
@@ -88,6 +88,7 @@ class RiskRun:
         return {}
 
 
+@job
 def nightly_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the night's stages, with a stop after Silver and a resume, and return the warehouse's exposure.
 

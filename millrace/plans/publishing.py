@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import non_empty
 from millrace.operators import dead_letters, producer, registry
 from millrace.operators.schema_upgrade import USAGE_SCHEMA, field_usage, upgrade_topics
-from millrace.plans.schedule import new_table, stored
+from millrace.plans.schedule import job, new_table, stored
 from millrace.session import checkpointed, local_rows, work_folder
 from millrace.sources.inputs import read_input
 from millrace.sources.topics import DEAD_LETTER_TOPIC, records_of, topic_log
@@ -19,19 +19,20 @@ def _validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return producer.validate(requests, read_input(spark, data_dir, "schema_versions"))
 
 
-def _published(spark: SparkSession, validated: DataFrame) -> DataFrame:
+def _published(spark: SparkSession, messages: DataFrame) -> DataFrame:
     topics = topic_log(spark, work_folder(spark, "topics"))
-    producer.publish(topics, producer.route(validated))
+    producer.publish(topics, messages)
     return topics.read()
 
 
+@job
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the events that fit their topic's latest schema, dead-letter the rest, and say where each went.
 
     Checking first keeps a bad event from poisoning every consumer. One row per request, however often it
     was retried; `error` names the first fault found. The counts per topic are stored as a report.
     """
-    messages = _published(spark, _validated_requests(spark, data_dir))
+    messages = _published(spark, producer.route(_validated_requests(spark, data_dir)))
     stored(spark, "publish-report", producer.outcome_by_topic(messages))
     return messages.selectExpr(
         "request_id",
@@ -44,6 +45,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def publish_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send bare keys and values per topic, dead-lettering failures one by one, and count what was written.
 
@@ -52,9 +54,10 @@ def publish_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = producer.as_batch_messages(read_input(spark, data_dir, "send_requests"))
     validated = producer.validate(requests, read_input(spark, data_dir, "schema_versions"))
-    return producer.outcome_by_topic(_published(spark, validated))
+    return producer.outcome_by_topic(_published(spark, producer.route(validated)))
 
 
+@job
 def topic_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serialise every conforming event to the registry's binary wire format.
 
@@ -66,6 +69,7 @@ def topic_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return conforming.select("request_id", "topic", "schema_id", key_bytes, producer.avro_value().alias("value_bytes"))
 
 
+@job
 def topic_key_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place outgoing messages on their topic's partitions so that each key stays together and in order.
 
@@ -78,18 +82,21 @@ def topic_key_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
     return placements
 
 
+@job
 def dlq_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each failed send to the dead-letter topic in its envelope, and read the envelopes back.
 
     One row per failed request. The envelope holds the topic, key, payload, error and time, which is all
     that a later replay needs.
     """
-    letters = _published(spark, _validated_requests(spark, data_dir).where("error IS NOT NULL"))
+    requests, schemas = read_input(spark, data_dir, "send_requests"), read_input(spark, data_dir, "schema_versions")
+    letters = _published(spark, producer.failed_sends(requests, schemas))
     texts = letters.selectExpr("request_id", "string(key) AS message_key", "string(value) AS envelope")
     opened = texts.withColumn("letter", F.from_json("envelope", dead_letters.ENVELOPE_SCHEMA))
     return opened.select("request_id", "message_key", "letter.*", "envelope").drop("payload")
 
 
+@job
 def dlq_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise dead letters by topic, error and hour, and write the surges to an alert table.
 
@@ -102,6 +109,7 @@ def dlq_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures
 
 
+@job
 def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the dead letters that pass today's schemas, park the others, and list each one's outcome.
 
@@ -118,6 +126,7 @@ def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed.unionByName(parked.read().select(*address, "outcome", "original_topic"), allowMissingColumns=True)
 
 
+@job
 def schema_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields of the schema in force for every topic.
 
@@ -127,6 +136,7 @@ def schema_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.fields_in_force(read_input(spark, data_dir, "schema_versions"))
 
 
+@job
 def schema_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the field changes between consecutive schema versions, marking those that break old data.
 
@@ -136,6 +146,7 @@ def schema_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.field_changes(read_input(spark, data_dir, "schema_versions"))
 
 
+@job
 def schema_registration_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register submitted schemas in order, refusing each that can't read the last accepted one's data.
 
@@ -145,6 +156,7 @@ def schema_registration_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.register(new_table(spark, "schema-registry"), read_input(spark, data_dir, "schema_versions"))
 
 
+@job
 def schema_upgrade_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every topic into a typed table under its latest schema, and report how each field fared.
 

@@ -2,12 +2,14 @@
 
 from functools import reduce
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.domain import risk, trades
 from millrace.operators import anomalies, expectations, gates, profiling, service_levels
-from millrace.plans.schedule import NOW, PERIOD_START, loads, new_table, silver_trades, trade_loads
+from millrace.plans.schedule import NOW, PERIOD_START, job, loads, new_table, silver_trades, trade_loads
 from millrace.session import checkpointed
 from millrace.sources.inputs import read_input
 
@@ -20,15 +22,17 @@ FOREIGN_KEYS = [
 ]
 
 
-def dq_position_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def dq_position_suite(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Run the market risk suite: completeness, supported currencies, value range and freshness.
 
     One row per expectation, with the numbers evaluated and failed. One failure doesn't keep the others from
     being checked.
     """
-    return expectations.evaluate(read_input(spark, data_dir, "risk_positions"), risk.market_risk_suite(NOW))
+    return expectations.evaluate(read_input(spark, data_dir, "risk_positions"), risk.market_risk_suite(now))
 
 
+@job
 def dq_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split positions into a clean table and a quarantine that names every rule a row breaks.
 
@@ -41,6 +45,7 @@ def dq_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return passed.union(quarantine.read().selectExpr("position_id", "feed", "'quarantine'", "failed_rules"))
 
 
+@job
 def dq_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the share of valid positions per feed and day against the 99.97% target.
 
@@ -50,6 +55,7 @@ def dq_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return expectations.daily_pass_rate(positions, risk.row_rules(), "feed", "received_at", risk.PASS_RATE_TARGET)
 
 
+@job
 def dq_referential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that name an instrument, account or trade that doesn't exist.
 
@@ -64,6 +70,7 @@ def dq_referential(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, checks)
 
 
+@job
 def dq_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit a feed's daily delivery only if every row passes, and hold back the others whole.
 
@@ -75,6 +82,7 @@ def dq_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.load_deliveries(positions, risk.row_rules(), ["feed", "date"], target, held)
 
 
+@job
 def dq_load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Silver, account for every source row and control total per day, and fail if a day is off.
 
@@ -96,6 +104,7 @@ def dq_load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger
 
 
+@job
 def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the trade events: nulls, distinct values, ranges and lengths.
 
@@ -104,6 +113,7 @@ def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(read_input(spark, data_dir, "trade_events"), measures=["quantity", "price"])
 
 
+@job
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day of each key column, load by load, and estimate distinct counts from those.
 
@@ -117,6 +127,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.distinct_estimates(sketches.read())
 
 
+@job
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each feed's daily profile with its previous one, to catch jumps in nulls or in scale.
 
@@ -128,6 +139,7 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_drift(positions, "feed", "received_at", "position_value")
 
 
+@job
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the payload members that appear, vanish or change type from day to day.
 
@@ -137,25 +149,30 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.payload_drift(read_input(spark, data_dir, "topic_records"))
 
 
-def sla_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def sla_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Check each risk feed against the five-minute freshness target, and report its longest silence.
 
     One row per feed. `breaches` counts the gaps between its event times that were longer than the target.
     """
     positions = read_input(spark, data_dir, "risk_positions")
-    return service_levels.freshness(positions, "feed", "event_timestamp", NOW, risk.FRESHNESS_LIMIT)
+    return service_levels.freshness(positions, "feed", "event_timestamp", now, risk.FRESHNESS_LIMIT)
 
 
-def sla_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def sla_completeness(
+    spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, now: datetime = NOW
+) -> DataFrame:
     """Find the hours in which a risk feed delivered nothing, or far less than usual.
 
     One row per feed and hour of the period. Usual is the median of the same hour on the same kind of day,
     so nights and weekends have norms of their own.
     """
     positions = read_input(spark, data_dir, "risk_positions")
-    return service_levels.completeness(positions, "feed", "event_timestamp", "position_id", PERIOD_START, NOW)
+    return service_levels.completeness(positions, "feed", "event_timestamp", "position_id", start, now)
 
 
+@job
 def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every hour of every risk feed and quote venue against its own habits, and flag the unusual ones.
 

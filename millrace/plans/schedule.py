@@ -1,8 +1,9 @@
-"""The reporting period that the jobs cover, and the times at which its input is loaded."""
+"""What all jobs share: the default reporting period, and the times at which its input is loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import wraps
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.domain import trades
 from millrace.functions.times import within
 from millrace.operators.merge import merge_into
-from millrace.session import work_folder
+from millrace.session import configure, work_folder
 from millrace.sources.commits import Stamp
 from millrace.sources.inputs import read_input
 from millrace.sources.versioned import VersionedTable
@@ -23,6 +24,17 @@ NOW = datetime(2024, 1, 31)
 LOAD_CUTS = (FIRST_LOAD, CUT_OFF)
 
 
+def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a function of (spark, data_dir) as an entry point, which prepares whatever session it is given."""
+
+    @wraps(function)
+    def entry_point(spark: SparkSession, data_dir: str, *arguments, **options) -> DataFrame:
+        return function(configure(spark), data_dir, *arguments, **options)
+
+    entry_point.is_job = True
+    return entry_point
+
+
 @dataclass(frozen=True)
 class Load:
     """The rows that arrived between two cuts, and the stamp of the time at which they are loaded."""
@@ -49,14 +61,19 @@ def new_table(spark: SparkSession, name: str, *partition_by: str, **options: boo
     return VersionedTable(spark, work_folder(spark, name), partition_by, **options)
 
 
+def stream_table(spark: SparkSession, name: str, *partition_by: str) -> VersionedTable:
+    """A new table that takes each batch without a shuffle, and folds the small files later."""
+    return new_table(spark, name, *partition_by, optimize_write=False, auto_compact=True)
+
+
 def arrivals_table(spark: SparkSession, name: str, date: str = "received_date") -> VersionedTable:
-    """A new table partitioned by date of arrival. A batch spans few dates, so it is written without a shuffle."""
-    return new_table(spark, name, date, optimize_write=False)
+    """A `stream_table` partitioned by date of arrival, of which a batch spans few."""
+    return stream_table(spark, name, date)
 
 
-def silver_trades(spark: SparkSession, upserts: Sequence[Load] = (), change_feed: bool = False) -> VersionedTable:
+def silver_trades(spark: SparkSession, upserts: Sequence[Load] = ()) -> VersionedTable:
     """A new Silver trade table, partitioned by booking day, with exactly one version per load in `upserts`."""
-    silver = new_table(spark, "silver-trades", "event_date", change_feed=change_feed)
+    silver = new_table(spark, "silver-trades", "event_date")
     for load in upserts:
         merge_into(silver, load.rows, trades.UPSERT, load.stamp)
     return silver

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.domain import retail, risk, trades
 from millrace.operators import cdc
 from millrace.operators.typed_records import cast_members
-from millrace.plans.schedule import loads, new_table, stored
+from millrace.plans.schedule import job, loads, new_table, stored
 from millrace.session import cached, concurrently
 from millrace.sources.inputs import read_input
 from millrace.sources.topics import records_of
 
 
+@job
 def silver_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce raw valuations to the latest one per trade.
 
@@ -20,6 +21,7 @@ def silver_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.latest_valuations(read_input(spark, data_dir, "risk_positions"))
 
 
+@job
 def silver_typecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast till messages to Silver types; rows with a value that doesn't fit go to a reject table.
 
@@ -38,6 +40,7 @@ def silver_typecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.unionByName(rejects.drop("msg_value"), allowMissingColumns=True)
 
 
+@job
 def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add instrument data to each trade, and its account's attributes as they were at trade time.
 
@@ -50,6 +53,7 @@ def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.enrich(current, instruments, accounts).drop(*lookups)
 
 
+@job
 def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of the account table from captured changes that arrive out of order.
 
@@ -61,6 +65,7 @@ def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.live_rows(replica)
 
 
+@job
 def cdc_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit history of every account's states, each with its period of validity.
 
@@ -71,6 +76,7 @@ def cdc_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(spark, "account-history", history)
 
 
+@job
 def trade_rebook_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each rebooked trade to its original booking, so that no deal is counted twice.
 

@@ -5,27 +5,21 @@ Unless a job says otherwise, copies count once, and only rows received within te
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.schedule import new_replay, new_table
+from millrace.plans.schedule import job, new_replay, stream_table
 from millrace.sources.inputs import read_input
 from millrace.streaming import joins, windows
 from millrace.streaming.lateness import LateQuotes
 from millrace.streaming.replay import Replay
 from millrace.streaming.silence import SilenceMonitor
 
-ROW_IDS = {"trade_events": "event_id", "market_quotes": "quote_id", "risk_positions": "position_id"}
 
-
-def _timed_stream(replay: Replay, data_dir: str, table: str, *columns: str, identity: str | None = None) -> DataFrame:
+def _timed_stream(replay: Replay, data_dir: str, table: str, *columns: str) -> DataFrame:
     """Some columns of an input table and its two clocks, as a stream that ends with a heartbeat."""
     rows = read_input(replay.spark, data_dir, table).select(*columns, "event_timestamp", "received_at")
-    return replay.stream(rows, heartbeats=True, identity=identity)
-
-
-def _stream_by_id(replay: Replay, data_dir: str, table: str, *columns: str) -> DataFrame:
-    """A `_timed_stream` with the table's row id, for a job that drops copies by it."""
-    return _timed_stream(replay, data_dir, table, ROW_IDS[table], *columns, identity=ROW_IDS[table])
+    return replay.stream(rows, heartbeats=True)
 
 
+@job
 def stream_tumbling_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly price and volume bars per instrument.
 
@@ -33,30 +27,33 @@ def stream_tumbling_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     volume-weighted price.
     """
     replay = new_replay(spark, "bars")
-    events = _stream_by_id(replay, data_dir, "trade_events", "status", "instrument", "quantity", "price")
+    events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "instrument", "quantity", "price")
     return replay.to_table(windows.price_bars(events))
 
 
+@job
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each desk's trading volume over the last hour, every 15 minutes.
 
     A booking counts in four windows. One row per desk and window that has any.
     """
     replay = new_replay(spark, "volume")
-    events = _stream_by_id(replay, data_dir, "trade_events", "status", "desk", "quantity", "price")
+    events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "desk", "quantity", "price")
     return replay.to_table(windows.desk_volume(events))
 
 
+@job
 def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's activity sessions, which end after 30 quiet minutes.
 
     One row per session. An event that arrives out of order may join two sessions into one.
     """
     replay = new_replay(spark, "sessions")
-    events = _stream_by_id(replay, data_dir, "trade_events", "status", "account_id", "quantity")
+    events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "account_id", "quantity")
     return replay.to_table(windows.account_sessions(events))
 
 
+@job
 def stream_approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each desk's daily active accounts, with state that doesn't grow with their number.
 
@@ -67,6 +64,7 @@ def stream_approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFra
     return replay.to_table(windows.active_accounts(events))
 
 
+@job
 def stream_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live producer metrics per topic and five minutes.
 
@@ -77,56 +75,61 @@ def stream_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.to_table(windows.delivery_windows(replay.stream(reports, "reported_at", heartbeats=True)))
 
 
-def _booking_valuations(replay: Replay, data_dir: str, how: str) -> DataFrame:
-    events = _stream_by_id(replay, data_dir, "trade_events", "trade_id", "status", "desk")
-    positions = _stream_by_id(replay, data_dir, "risk_positions", "trade_id", "position_value")
-    return joins.booking_valuations(events, positions, how)
+def _booking_valuations(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+    replay, pairs = new_replay(spark, "valuations"), stream_table(spark, "valued-bookings")
+    events = _timed_stream(replay, data_dir, "trade_events", "event_id", "trade_id", "status", "desk")
+    positions = _timed_stream(replay, data_dir, "risk_positions", "position_id", "trade_id", "position_value")
+    replay.run(joins.match_valuations(events, positions, pairs, how))
+    return pairs.read()
 
 
+@job
 def stream_join_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each booking with its valuations of the next five minutes.
 
     Either side may arrive first. One row per pair, with the time that the risk system took.
     """
-    replay = new_replay(spark, "valuations")
-    return replay.to_table(_booking_valuations(replay, data_dir, "inner").drop("desk"))
+    return _booking_valuations(spark, data_dir, "inner").drop("desk")
 
 
+@job
 def stream_join_unvalued(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair bookings with valuations, and also report those still without one after five minutes.
 
     An unvalued booking is risk that nobody sees. It is written with a null position, and only once no
     valuation can arrive any more.
     """
-    replay = new_replay(spark, "unvalued")
-    return replay.to_table(_booking_valuations(replay, data_dir, "left").drop("delay_ms", "position_value"))
+    return _booking_valuations(spark, data_dir, "left").drop("delay_ms", "position_value")
 
 
+@job
 def stream_join_traded_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each quote that a booking in its instrument and venue followed within a minute.
 
     These are the quotes that drew trading. Each comes once, however many bookings follow it.
     """
     replay = new_replay(spark, "traded-quotes")
-    quotes = _stream_by_id(replay, data_dir, "market_quotes", "instrument", "venue", "bid", "ask")
+    quotes = _timed_stream(replay, data_dir, "market_quotes", "quote_id", "instrument", "venue", "bid", "ask")
     events = _timed_stream(replay, data_dir, "trade_events", "status", "instrument", "venue")
     traded = joins.traded_quotes(quotes, events)
     return replay.to_table(traded.select("quote_id", "instrument", "venue", "event_timestamp", "bid", "ask"))
 
 
+@job
 def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the prevailing quote to each booking, and flag prices outside the spread.
 
     That is the instrument's latest good quote of the preceding minute, on any venue, even if it arrives
     after the booking. One row per booking.
     """
-    replay, matched = new_replay(spark, "quote-match"), new_table(spark, "matched-bookings", optimize_write=False)
+    replay, matched = new_replay(spark, "quote-match"), stream_table(spark, "matched-bookings")
     events = _timed_stream(replay, data_dir, "trade_events", "event_id", "status", "instrument", "price")
     quotes = _timed_stream(replay, data_dir, "market_quotes", "quote_id", "instrument", "bid", "ask")
     replay.run(joins.match_quotes(events, quotes, matched))
     return matched.read()
 
 
+@job
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count quotes per venue and hour under a ten-minute watermark, keeping the late ones for backfill.
 
@@ -134,10 +137,11 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = new_replay(spark, "late-quotes")
     tables = LateQuotes.at(spark, replay.folder)
-    replay.run(tables.sink(replay.stream(read_input(spark, data_dir, "market_quotes"), identity="quote_id")))
+    replay.run(tables.sink(replay.stream(read_input(spark, data_dir, "market_quotes"), heartbeats=True)))
     return tables.counts.read()
 
 
+@job
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a venue sends nothing for more than five minutes, and record when it resumes.
 

@@ -1,7 +1,5 @@
 """Streaming jobs that load and maintain tables exactly once, each replayed over stored input."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +7,18 @@ from millrace.domain import retail, risk, trades
 from millrace.functions.columns import total
 from millrace.operators import cdc
 from millrace.operators.medallion import bronze_table
-from millrace.plans.schedule import PERIOD_START, arrivals_table, loads, new_replay, new_table
+from millrace.plans.schedule import arrivals_table, job, new_replay, new_table
 from millrace.session import work_folder
-from millrace.sources.inputs import read_input
+from millrace.sources.inputs import INPUT_SCHEMAS, read_input
 from millrace.sources.topics import ADDRESS, PARTITION
+from millrace.sources.versioned import VersionedTable
 from millrace.streaming import latency, tables
 from millrace.streaming.drill import FailureDrill
-from millrace.streaming.inbox import read_inbox
+from millrace.streaming.inbox import batch_bytes, read_stored
 from millrace.streaming.runner import batch_sink
 
 
+@job
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream topic records into Bronze across stops and restarts, and summarise each partition.
 
@@ -26,7 +26,7 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     copies included.
     """
     replay = new_replay(spark, "bronze-stream")
-    bronze = bronze_table(spark, f"{replay.folder}/bronze")
+    bronze = bronze_table(spark, f"{replay.folder}/bronze", auto_compact=True)
     sink = tables.bronze_sink(replay.stream(read_input(spark, data_dir, "topic_records"), "appended_at"), bronze)
     replay.run(sink)
     sink.run_available(replay.checkpoint)
@@ -39,6 +39,7 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def stream_topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse streamed trade messages, dead-letter the bad ones and merge the rest into Silver.
 
@@ -47,11 +48,11 @@ def stream_topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = new_replay(spark, "topic-to-silver")
     source = replay.inbox(read_input(spark, data_dir, "topic_records"), "appended_at")
-    for _ in replay.deliveries():
-        silver = tables.ingest_trade_topic(spark, source, replay.folder, replay.checkpoint)
-    return silver.read().select(*trades.MESSAGE_MEMBERS, "appended_at")
+    replay.run(tables.trade_topic_ingest(spark, source, replay.folder))
+    return VersionedTable(spark, f"{replay.folder}/silver").read().select(*trades.MESSAGE_MEMBERS, "appended_at")
 
 
+@job
 def stream_static_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add instrument data to trade events as they stream in.
 
@@ -74,6 +75,7 @@ def stream_static_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redelivered trade events, so that each reaches the table exactly once.
 
@@ -88,6 +90,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique.read().select(*columns)
 
 
+@job
 def stream_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of the account table current as captured changes stream in out of order.
 
@@ -100,6 +103,7 @@ def stream_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.live_rows(replica)
 
 
+@job
 def stream_position_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check positions as they stream in: quarantine the bad ones, and count each feed's failures per rule.
 
@@ -113,6 +117,7 @@ def stream_position_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read()
 
 
+@job
 def stream_serving_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a lookup table of each instrument's latest good quote.
 
@@ -124,6 +129,7 @@ def stream_serving_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.read()
 
 
+@job
 def stream_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each account's net position per instrument as bookings, amendments and cancels stream in.
 
@@ -131,13 +137,14 @@ def stream_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     still has a live trade.
     """
     replay, positions = new_replay(spark, "running-positions"), new_table(spark, "positions")
-    states = new_table(spark, "trade-states", "event_date", change_feed=True)
+    states = new_table(spark, "trade-states", "event_date")
     terms = "status", "account_id", "instrument", "side", "quantity", "price"
     events = read_input(spark, data_dir, "trade_events").select(*trades.KEY, *trades.ARRIVAL, *terms)
     replay.run(tables.positions_sink(replay.stream(events), states, positions))
-    return positions.read()
+    return tables.net_positions(positions)
 
 
+@job
 def stream_exactly_once_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily till totals per store, and prove them safe with a drill: one batch fails after its writes.
 
@@ -153,18 +160,15 @@ def stream_exactly_once_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
+@job
 def stream_end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver quotes to a running serving job, and measure the time until each is visible in its table.
+    """Serve the quote files where they lie, and measure the time until each quote is visible in the table.
 
-    Quotes land as fast as they can be written, so the times include waiting for earlier batches. One row,
-    with p50, p99 and the throughput meanwhile.
+    They are worked off in batches of bounded size, so the times include waiting for earlier batches. One row, with
+    p50, p99 and the throughput meanwhile. The live stream `latest-quotes` keeps the same timings for files as they
+    land.
     """
-    folder = work_folder(spark, "latency")
     serving, timings = new_table(spark, "latest-quotes"), new_table(spark, "serving-timings", optimize_write=False)
-    quotes = read_input(spark, data_dir, "market_quotes")
-    sink = latency.timed_serving_sink(read_inbox(spark, f"{folder}/inbox", quotes.schema), serving, timings)
-    with sink.running(f"{folder}/checkpoint") as query:
-        for load in loads(quotes, cuts=[PERIOD_START + timedelta(days=day) for day in range(2, 14, 2)]):
-            load.rows.write.mode("append").parquet(f"{folder}/inbox")
-        query.processAllAvailable()
+    quotes = read_stored(spark, f"{data_dir}/market_quotes.parquet", INPUT_SCHEMAS["market_quotes"], batch_bytes(spark))
+    latency.timed_serving_sink(quotes, serving, timings).run_available(work_folder(spark, "latency-checkpoint"))
     return latency.latency_summary(timings.read())

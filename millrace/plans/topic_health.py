@@ -1,12 +1,12 @@
 """Jobs that watch producers, topics and consumers."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import HOUR
 from millrace.operators import consumers, delivery_metrics, topic_admin, topic_stats
-from millrace.plans.schedule import NOW, PERIOD_START, stored
+from millrace.plans.schedule import NOW, PERIOD_START, job, stored
 from millrace.session import checkpointed
 from millrace.sources.inputs import read_input
 from millrace.sources.topics import DEAD_LETTER_TOPIC, PARTITIONS, records_of
@@ -18,6 +18,7 @@ def _records_and_commits(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_input(spark, data_dir, "topic_records"), read_input(spark, data_dir, "offset_commits")
 
 
+@job
 def producer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages sent and failed, bytes, latency, slow deliveries and success rate per topic.
 
@@ -27,6 +28,7 @@ def producer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_metrics.topic_metrics(read_input(spark, data_dir, "delivery_reports"), letters)
 
 
+@job
 def producer_batch_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each producer's batches are and how often they fail, per topic and day.
 
@@ -36,6 +38,7 @@ def producer_batch_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_metrics.batch_fill(read_input(spark, data_dir, "delivery_reports"))
 
 
+@job
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily p50 and p99 delivery latency per topic, within a small rank error.
 
@@ -44,6 +47,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_metrics.latency_percentiles(read_input(spark, data_dir, "delivery_reports"))
 
 
+@job
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current lag of every consumer group on every partition.
 
@@ -53,35 +57,43 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.current_lag(*_records_and_commits(spark, data_dir))
 
 
-def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def consumer_lag_history(
+    spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, now: datetime = NOW
+) -> DataFrame:
     """The hourly lag curve per consumer group and topic, which shows pauses, stalls and recovery.
 
     One row per group, topic and full hour of the period, from what had been appended and committed before
     that hour.
     """
-    return consumers.lag_history(*_records_and_commits(spark, data_dir), PERIOD_START + HOUR, NOW)
+    return consumers.lag_history(*_records_and_commits(spark, data_dir), start + HOUR, now)
 
 
-def streaming_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def streaming_health_check(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Check every consumer group's backlog, and write those that lag or have stalled to an alert table.
 
     One row per group, cluster and topic. A group is 'lagging' once an unread record is over five minutes
     old, and 'stalled' if it hasn't committed in that time either.
     """
-    report = checkpointed(consumers.health(*_records_and_commits(spark, data_dir), NOW, CONSUMER_PATIENCE))
+    report = checkpointed(consumers.health(*_records_and_commits(spark, data_dir), now, CONSUMER_PATIENCE))
     stored(spark, "consumer-alerts", report.where("health <> 'ok'"))
     return report
 
 
-def throughput_slo(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def throughput_slo(
+    spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, now: datetime = NOW
+) -> DataFrame:
     """Hourly throughput and peak load per topic, with the hours below its floor marked.
 
     Every hour of the period gets a row, so an outage shows as zeros. The floor is a quarter of the topic's
     mean.
     """
-    return topic_stats.hourly_throughput(read_input(spark, data_dir, "topic_records"), PERIOD_START, NOW)
+    return topic_stats.hourly_throughput(read_input(spark, data_dir, "topic_records"), start, now)
 
 
+@job
 def topic_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's load and hottest key, and the records that doubling the partitions would move.
 
@@ -91,6 +103,7 @@ def topic_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_stats.partition_load(read_input(spark, data_dir, "topic_records"), 2 * PARTITIONS)
 
 
+@job
 def topic_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's partition and offset after doubling its topic's partitions, with every key's order kept.
 
@@ -100,15 +113,17 @@ def topic_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_admin.rebalance_plan(read_input(spark, data_dir, "topic_records"), 2 * PARTITIONS)
 
 
+@job
 def topic_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions, executors and disk that each topic needs, from the peaks of its real traffic.
+    """The partitions and disk that each topic needs, from the peaks of its real traffic.
 
-    One row per cluster and topic. `topic_admin.Sizing` holds the assumptions about capacity, headroom and
-    retention.
+    One row per cluster and topic. A partition's capacity is measured; `topic_admin.Sizing` holds headroom,
+    retention and replicas.
     """
     return topic_admin.capacity_plan(read_input(spark, data_dir, "topic_records"))
 
 
+@job
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit exactly-once delivery per partition: rereads, resends and offsets never seen.
 
@@ -118,6 +133,7 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_stats.delivery_audit(read_input(spark, data_dir, "topic_records"))
 
 
+@job
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message keys that carry at least one percent of a topic's traffic.
 

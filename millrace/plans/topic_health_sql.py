@@ -102,10 +102,12 @@ WITH loads AS (
     SELECT cluster_id, topic,
         count(*) OVER (PARTITION BY cluster_id, topic, appended_at::DATE) AS in_day,
         count(*) OVER (PARTITION BY cluster_id, topic, date_trunc('minute', appended_at)) AS in_minute,
+        count(*) OVER (PARTITION BY cluster_id, topic, partition_no, date_trunc('minute', appended_at)) AS in_partition,
         sum(coalesce(octet_length(msg_key), 0) + coalesce(octet_length(msg_value), 0)) OVER (
             PARTITION BY cluster_id, topic ORDER BY appended_at::DATE RANGE INTERVAL 6 DAY PRECEDING) AS in_week
     FROM (SELECT DISTINCT * FROM topic_records))
 SELECT cluster_id, topic, count(*) AS records, max(in_day) AS peak_per_day, max(in_minute) AS peak_per_minute,
-    ceil(2 * peak_per_minute / 700)::BIGINT AS partitions_needed,
-    ceil(2 * peak_per_minute / 420)::BIGINT AS executors_needed, (6 * max(in_week))::BIGINT AS disk_bytes_needed
+    max(max(in_partition)) OVER (PARTITION BY cluster_id) AS proven_per_partition,
+    ceil(2 * peak_per_minute / proven_per_partition)::BIGINT AS partitions_needed,
+    (6 * max(in_week))::BIGINT AS disk_bytes_needed
 FROM loads GROUP BY cluster_id, topic"""

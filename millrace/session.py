@@ -65,6 +65,11 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, st
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
+def is_on(spark: SparkSession, setting: str) -> bool:
+    """Whether the session has `setting` set to true."""
+    return spark.conf.get(setting, "false").lower() == "true"
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for the length of a block."""
@@ -154,20 +159,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def executor_memory_bytes(spark: SparkSession) -> int:
-    """The heap that all current executors together have for data."""
-    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
-
-
 def is_tiny(rows: DataFrame) -> bool:
     """Whether Spark would broadcast all of `rows` by itself. Skew in so little data isn't worth handling."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` would take at most `BROADCAST_LIMIT_BYTES` in memory."""
+    return estimated_bytes(rows) * PARQUET_EXPANSION <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Broadcast a join side up to `BROADCAST_LIMIT_BYTES`; a larger one is left to a shuffle join."""
-    return F.broadcast(rows) if estimated_bytes(rows) * PARQUET_EXPANSION <= BROADCAST_LIMIT_BYTES else rows
+    """Broadcast a join side that `fits_broadcast`; a larger one is left to a shuffle join."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:

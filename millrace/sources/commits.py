@@ -2,7 +2,7 @@
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from urllib.parse import unquote
@@ -18,6 +18,8 @@ from millrace.sources.storage import Storage
 COMMITS_FOLDER = "_commits"
 EXPIRY_FOLDER = "_expiry"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark would read these texts back from a folder name as null, so after any tildes they get one more.
+NULL_LIKE = ("", NULL_PARTITION)
 
 
 @dataclass(frozen=True)
@@ -40,43 +42,59 @@ class Stamp:
 
 @dataclass(frozen=True)
 class Segment:
-    """The folder of Parquet files that one write left in one partition.
+    """A folder of Parquet files that a few tasks of one write left in one partition. It is only replaced whole.
 
-    It is `packed` if a compaction or clustering chose its layout. `retired` names the files in it that
-    merges have since replaced; `files` and `size` count the others.
+    `layout` says how its rows were arranged, such as 'cluster by desk'; it is empty if they lie as they came.
     """
 
     folder: str
     files: int
     size: int
-    packed: bool = False
-    retired: tuple[str, ...] = ()
-
-    @classmethod
-    def from_record(cls, record: Mapping) -> "Segment":
-        return cls(**{**record, "retired": tuple(record["retired"])})
-
-    def without(self, sizes: Mapping[str, int]) -> "Segment":
-        """What is left after retiring some files, given by their ids and sizes."""
-        left = {"files": self.files - len(sizes), "size": self.size - sum(sizes.values())}
-        return replace(self, **left, retired=(*self.retired, *sorted(sizes)))
+    layout: str = ""
 
     @property
     def values(self) -> dict[str, str]:
-        """The `name=value` parts of the folder. Folder names don't tell null from empty: both are ''."""
+        """The `name=value` parts of the folder, with values as `folder_text` gives them."""
         parts = [part.split("=", 1) for part in self.folder.split("/") if "=" in part]
         return {unquote(name): "" if value == NULL_PARTITION else unquote(value) for name, value in parts}
 
+    @property
+    def address(self) -> tuple[str, ...]:
+        """All its `values`, which together tell it from any other segment of the table."""
+        return tuple(self.values.values())
+
     def partition(self, columns: Sequence[str]) -> tuple[str, ...]:
         """The segment's values for the given partition columns, as text."""
         values = self.values
         return tuple(values[column] for column in columns)
 
 
+def folder_text(value: object) -> str:
+    """The text that stands for a partition value: empty for null, and for no other value."""
+    if value is None:
+        return ""
+    return f"{value}~" if str(value).rstrip("~") in NULL_LIKE else str(value)
+
+
+def to_folder(name: str) -> Column:
+    """`folder_text` of a column, except that null stays null."""
+    text = f"string({quoted(name)})"
+    return F.expr(f"if({_null_like(text)}, {text} || '~', {text})")
+
+
+def from_folder(name: str) -> Column:
+    """The text that `to_folder` was given. Filters on it still prune folders."""
+    text = quoted(name)
+    return F.expr(f"if({_null_like(text)}, left({text}, length({text}) - 1), {text})")
+
+
+def _null_like(text: str) -> str:
+    return f"trim(TRAILING '~' FROM {text}) IN {NULL_LIKE}"
+
+
 def partition_texts(columns: Sequence[str]) -> Column:
     """A row's values for the given partition columns, as an array of the texts that `Segment.partition` gives."""
-    values = ", ".join(f"coalesce(string({quoted(name)}), '')" for name in columns)
-    return F.expr(f"cast(array({values}) AS array<string>)")
+    return F.array(*[F.coalesce(to_folder(name), F.lit("")) for name in columns]).cast("array<string>")
 
 
 @dataclass(frozen=True)
@@ -107,7 +125,8 @@ class Commit:
     segments: tuple[Segment, ...] = ()
     row_count: int = 0
     stats: WriteStats = WriteStats()
-    change_feed: bool = False
+    change_feed: bool = True
+    auto_compact: bool = False
     feed: str = "segments"
     change_segments: tuple[Segment, ...] = ()
     progress: dict[str, int] = field(default_factory=dict)
@@ -123,9 +142,9 @@ class Commit:
             committed_at=datetime.fromisoformat(record["committed_at"]),
             schema=StructType.fromJson(record["schema"]),
             partition_by=tuple(record["partition_by"]),
-            segments=tuple(map(Segment.from_record, record["segments"])),
+            segments=tuple(Segment(**segment) for segment in record["segments"]),
             stats=WriteStats(**record["stats"]),
-            change_segments=tuple(map(Segment.from_record, record["change_segments"])),
+            change_segments=tuple(Segment(**segment) for segment in record["change_segments"]),
         )
         return cls(**record)
 

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.session import configure
-
 INPUT_SCHEMAS = {
     "trade_events": """event_id bigint, trade_id string, event_date date, event_timestamp timestamp_ntz,
         received_at timestamp_ntz, status string, account_id bigint, desk string, instrument string,
@@ -34,5 +32,5 @@ INPUT_SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, and make the session fit to work on it."""
-    return configure(spark).read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, a file or a folder."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

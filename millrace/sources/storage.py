@@ -17,11 +17,6 @@ class Storage:
         self._fs = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._created: set[str] = set()
 
-    @property
-    def is_mounted(self) -> bool:
-        """True for a disk or network mount, false for HDFS and object stores."""
-        return self._fs.getUri().getScheme() == "file"
-
     def url(self, relative: str) -> str:
         """The full path, for Spark's readers and writers."""
         return f"{self.root}/{relative}".rstrip("/")

@@ -1,7 +1,7 @@
 """Topics as Spark sees them: the shape of records and messages, and the way to and from Kafka.
 
 Outgoing messages use the columns of Spark's Kafka sink. They are first written to a topic log, a
-versioned table that makes publishing atomic and repeatable; `to_kafka` forwards any part of it.
+versioned table that makes publishing atomic and repeatable; `producer.forward` hands what is new to `to_kafka`.
 """
 
 from collections.abc import Mapping, Sequence

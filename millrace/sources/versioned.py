@@ -1,6 +1,6 @@
 """A Parquet table with history: Spark writes immutable folders, and a commit record says which ones count.
 
-    <path>/data/write-id=w<random>/holds-what=<rows, arrived or departed>/<partition>/*.parquet
+    <path>/data/write-id=w<random>/holds-what=<rows, arrived or departed>/task-group=<n>/<partition>/*.parquet
     <path>/_commits/<version>.json
 
 Files are written first and the record last, so readers see a write whole or not at all, and a write
@@ -11,32 +11,47 @@ A table has one writer at a time.
 import logging
 import time
 from bisect import bisect_right
-from collections.abc import Collection, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.errors import CommitConflict, SchemaRefused, VersionNotAvailable
 from millrace.functions.columns import quoted
-from millrace.functions.times import instant, utc_now
-from millrace.sources.commits import COMMITS_FOLDER, Commit, CommitLog, Segment, Stamp, WriteStats
+from millrace.functions.times import utc_now
+from millrace.session import local_rows
+from millrace.sources.commits import (
+    COMMITS_FOLDER,
+    Commit,
+    CommitLog,
+    Segment,
+    Stamp,
+    WriteStats,
+    folder_text,
+    from_folder,
+    partition_texts,
+    to_folder,
+)
 from millrace.sources.storage import Storage
 from millrace.sources.table_schema import all_nullable, conform, reconcile
 
 log = logging.getLogger(__name__)
 
 WRITE_ID = "write-id"
-# A data file's path from its write id on, which stays the same when the table is moved.
-FILE_ID = f"substring_index(_metadata.file_path, '{WRITE_ID}=', -1)"
 HOLDS = "holds-what"
+# A segment holds what so many tasks wrote, which bounds what a merge rewrites for one changed row.
+TASK_GROUP, TASKS_PER_SEGMENT = "task-group", 8
+SEGMENT = "_segment"
 CHANGE_TYPE = "_change_type"
 # Rows that have arrived belong to the table and to its change feed alike, so no row is written twice.
 HOLDER = f"""CASE WHEN {CHANGE_TYPE} IS NULL THEN 'rows'
     WHEN {CHANGE_TYPE} IN ('insert', 'update_postimage') THEN 'arrived' ELSE 'departed' END"""
+CHANGE_LABELS = f"{SEGMENT} array<string>, _all string, _commit_version bigint, _commit_timestamp timestamp_ntz"
 HISTORY_SCHEMA = """version bigint, committed_at timestamp_ntz, operation string, row_count bigint, stats struct<
     rows_inserted bigint, rows_updated bigint, rows_deleted bigint, files_written bigint, write_duration_ms double>"""
 
@@ -44,8 +59,9 @@ HISTORY_SCHEMA = """version bigint, committed_at timestamp_ntz, operation string
 class VersionedTable:
     """The table at `path`, which need not exist yet.
 
-    `partition_by` applies when the table is created or overwritten. With `change_feed`, merges also
-    store the rows that they change. An existing table remembers both.
+    `partition_by` applies when the table is created or overwritten. Unless `change_feed` is turned off, merges
+    also store the rows that they change. With `auto_compact`, a load may be followed by a compaction, which takes
+    a version of its own. An existing table remembers all three.
 
     `optimize_write` shuffles rows into files of even size. Turn it off where the tasks that produce the
     rows already hold enough of them for each partition.
@@ -56,7 +72,8 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] | None = None,
-        change_feed: bool = False,
+        change_feed: bool | None = None,
+        auto_compact: bool | None = None,
         optimize_write: bool = True,
     ):
         self.spark = spark
@@ -64,7 +81,8 @@ class VersionedTable:
         self.storage = Storage(spark, path)
         self.commits = CommitLog(self.storage)
         self._partition_by = None if partition_by is None else tuple(partition_by)
-        self._change_feed = change_feed
+        options = {"change_feed": change_feed, "auto_compact": auto_compact}
+        self._options = {name: value for name, value in options.items() if value is not None}
         self._optimize_write = optimize_write
 
     def exists(self) -> bool:
@@ -121,10 +139,17 @@ class VersionedTable:
             return self.spark.read.schema(schema).parquet().where("false")
         reader = self.spark.read.schema(schema).option("basePath", self.storage.url("data"))
         rows = reader.parquet(*[self.storage.url(segment.folder) for segment in segments])
-        if retired := [file_id for segment in segments for file_id in segment.retired]:
-            rows = rows.where(~in_files(retired))
+        in_folders = next(iter(segments)).values.keys() - {WRITE_ID, HOLDS, TASK_GROUP}
+        if texts := _texts_among(in_folders, schema):
+            rows = rows.withColumns({name: from_folder(name) for name in texts})
         return rows.selectExpr(*map(quoted, schema.names))
 
+    def scan_located(self, segments: Collection[Segment], schema: StructType) -> DataFrame:
+        """The rows of one or more segments, each with the `address` of its own in the column `SEGMENT`."""
+        levels = [StructField(name, StringType()) for name in (WRITE_ID, HOLDS, TASK_GROUP)]
+        located = partition_texts(list(next(iter(segments)).values)).alias(SEGMENT)
+        return self.scan(segments, StructType([*schema, *levels])).select(*map(quoted, schema.names), located)
+
     def history(self) -> DataFrame:
         """One row per commit, with its write statistics and whether it can still be read."""
         self.resolve()
@@ -146,34 +171,40 @@ class VersionedTable:
         """The row changes of versions `first` to `last`, read without touching unchanged rows.
 
         `_change_type` is insert, update_preimage, update_postimage or delete; `_commit_version` and
-        `_commit_timestamp` name the commit.
+        `_commit_timestamp` name the commit. All versions with one schema and partitioning share one scan.
         """
-        last = self.resolve(last).version
-        if first > last:
-            raise VersionNotAvailable(f"{self.path} has no versions from {first} to {last}")
-        parts = [
-            self._changes_of(commit).withColumns(
-                {
-                    "_commit_version": F.lit(commit.version).cast("bigint"),
-                    "_commit_timestamp": instant(commit.committed_at),
-                }
-            )
-            for commit in map(self.resolve, range(first, last + 1))
-        ]
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-    def _changes_of(self, commit: Commit) -> DataFrame:
+        newest = self.resolve(last)
+        if first > newest.version:
+            raise VersionNotAvailable(f"{self.path} has no versions from {first} to {newest.version}")
+        segments, labels = defaultdict(set), defaultdict(list)
+        for commit in map(self.commits.get, range(self.resolve(first).version, newest.version + 1)):
+            when = {"_commit_version": commit.version, "_commit_timestamp": commit.committed_at}
+            for owner, segment, change_type in self._changed_segments(commit):
+                segments[owner.schema, owner.partition_by].add(segment)
+                labels[owner.schema, owner.partition_by].append({SEGMENT: segment.address, "_all": change_type, **when})
+
+        def labelled(schema: StructType, partition_by: tuple[str, ...]) -> DataFrame:
+            # One row for each changed segment, taken from the commit records: small enough to broadcast.
+            known = F.broadcast(local_rows(self.spark, labels[schema, partition_by], CHANGE_LABELS))
+            rows = self.scan_located(segments[schema, partition_by], with_change_type(schema)).join(known, SEGMENT)
+            return rows.withColumn(CHANGE_TYPE, F.coalesce("_all", CHANGE_TYPE)).drop(SEGMENT, "_all")
+
+        if not segments:
+            return self.scan((), StructType([*with_change_type(newest.schema), *StructType.fromDDL(CHANGE_LABELS)[2:]]))
+        return reduce(lambda left, right: left.unionByName(right, True), [labelled(*shape) for shape in segments])
+
+    def _changed_segments(self, commit: Commit) -> Iterator[tuple[Commit, Segment, str | None]]:
+        """Each segment with changes: a version that holds it, and its rows' change type unless they have their own."""
         if commit.feed == "untracked":
             raise VersionNotAvailable(f"version {commit.version} of {self.path} kept no change feed")
         if commit.feed == "recorded":
-            return self.scan(commit.change_segments, with_change_type(commit.schema))
+            yield from ((commit, segment, None) for segment in commit.change_segments)
+            return
         before = set(self.commits.get(commit.version - 1).segments) if commit.version else set()
-        added = [segment for segment in commit.segments if segment not in before]
-        changes = self.scan(added, commit.schema).withColumn(CHANGE_TYPE, F.lit("insert"))
+        yield from ((commit, segment, "insert") for segment in commit.segments if segment not in before)
         if dropped := before.difference(commit.segments):
-            deleted = self.scan(dropped, self.resolve(commit.version - 1).schema)
-            changes = changes.unionByName(deleted.withColumn(CHANGE_TYPE, F.lit("delete")), True)
-        return changes
+            previous = self.resolve(commit.version - 1)
+            yield from ((previous, segment, "delete") for segment in dropped)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Spread rows over tasks so that small partitions share a task and a hot one is split."""
@@ -189,12 +220,12 @@ class VersionedTable:
         stats = _stats(started, written, inserted=count)
         return self._commit(base, "append", stamp, stats, schema=schema, segments=base.segments + written)
 
-    def overwrite(self, rows: DataFrame, stamp: Stamp = Stamp(), packed: bool = False) -> Commit:
-        """Replace data, schema and partitioning. `packed` rows are written in the layout they come in."""
+    def overwrite(self, rows: DataFrame, stamp: Stamp = Stamp(), layout: str = "") -> Commit:
+        """Replace data, schema and partitioning. Rows that come in a named `layout` are written as they lie."""
         if self.has_applied(stamp):
             return self.resolve()
         started, base = time.monotonic(), self._base(keeps_files=False)
-        written, count = self._write_counted(rows if packed else self.arranged(rows), packed)
+        written, count = self._write_counted(rows if layout else self.arranged(rows), layout)
         stats = _stats(started, written, inserted=count, deleted=base.row_count)
         content = {"schema": all_nullable(rows.schema), "partition_by": self.partition_by, "segments": written}
         return self._commit(base, "overwrite", stamp, stats, **content)
@@ -206,7 +237,7 @@ class VersionedTable:
         if self.has_applied(stamp):
             return self.resolve()
         started, base = time.monotonic(), self._base()
-        listed = {tuple("" if value is None else str(value) for value in values) for values in partitions}
+        listed = {tuple(map(folder_text, values)) for values in partitions}
         schema = reconcile(base.schema, rows.schema, evolve=base.version < 0)
         written, count = self._write_counted(self.arranged(conform(rows, schema)))
         if strays := {segment.partition(base.partition_by) for segment in written} - listed:
@@ -215,6 +246,14 @@ class VersionedTable:
         stats = _stats(started, written, inserted=count, deleted=self._rows_dropped(base, kept))
         return self._commit(base, "replace", stamp, stats, schema=schema, segments=kept + written)
 
+    def replace_segments(self, base: Commit, dropped: Collection[Segment], rows: DataFrame, stamp: Stamp) -> Commit:
+        """Add `rows` to `base` in place of some of its segments, or of none."""
+        started, schema = time.monotonic(), reconcile(base.schema, rows.schema, evolve=False)
+        written, count = self._write_counted(self.arranged(conform(rows, schema)))
+        kept = tuple(segment for segment in base.segments if segment not in dropped)
+        stats = _stats(started, written, inserted=count, deleted=self._rows_dropped(base, kept))
+        return self._commit(base, "replace", stamp, stats, segments=kept + written)
+
     def rewrite(
         self,
         base: Commit,
@@ -222,25 +261,29 @@ class VersionedTable:
         tagged: DataFrame,
         operation: str,
         stamp: Stamp = Stamp(),
-        packed: bool = False,
+        layout: str = "",
     ) -> Commit:
         """Swap all of `base` but the `kept` segments for `tagged`, which is written in the layout it comes in.
 
         Each row's `_change_type` says what happened to it; null means that it is carried over unchanged.
-        One Spark job writes the new rows, the change feed and the statistics.
+        One Spark job writes the new rows, the change feed and the statistics. If no row changes and no new
+        `layout` is named, the version keeps the files that it had.
         """
-        started, tracked = time.monotonic(), base.change_feed or self._change_feed
+        started, tracked = time.monotonic(), self._options.get("change_feed", base.change_feed)
         schema = all_nullable(tagged.drop(CHANGE_TYPE).schema)
         kinds = {"inserted": "insert", "updated": "update_postimage", "deleted": "delete"}
         counters = [F.expr(f"count_if({CHANGE_TYPE} = '{kind}') AS {name}") for name, kind in kinds.items()]
         seen = Observation()
         tagged = tagged.observe(seen, *counters)
         if tracked:
-            written = self._write_files(tagged.withColumn(HOLDS, F.expr(HOLDER)), packed)
+            written = self._write_files(tagged.withColumn(HOLDS, F.expr(HOLDER)), layout)
         else:
-            written = self._write_files(tagged.where(f"{HOLDER} <> 'departed'").drop(CHANGE_TYPE), packed)
-        added = tuple(segment for segment in written if segment.values[HOLDS] != "departed")
+            written = self._write_files(tagged.where(f"{HOLDER} <> 'departed'").drop(CHANGE_TYPE), layout)
         counts = seen.get
+        if written and not layout and not any(counts.values()):
+            self.storage.delete_own(f"data/{WRITE_ID}={written[0].values[WRITE_ID]}")
+            kept, written = base.segments, ()
+        added = tuple(segment for segment in written if segment.values[HOLDS] != "departed")
         return self._commit(
             base,
             operation,
@@ -253,7 +296,10 @@ class VersionedTable:
         )
 
     def restore(self, version: int, stamp: Stamp = Stamp()) -> Commit:
-        """Make an earlier version current again, as a new commit that shares its files."""
+        """Make an earlier version current again, as a new commit that shares its files.
+
+        Each writer's progress goes back too, so that the batches which were undone can be applied again.
+        """
         if self.has_applied(stamp):
             return self.resolve()
         started, base, old = time.monotonic(), self.resolve(), self.resolve(version)
@@ -261,7 +307,7 @@ class VersionedTable:
         stats = _stats(started, (), inserted=old.row_count - base.row_count + deleted, deleted=deleted)
         content = {"schema": old.schema, "partition_by": old.partition_by, "segments": old.segments}
         self._partition_by = old.partition_by
-        return self._commit(base, "restore", stamp, stats, **content)
+        return self._commit(replace(base, progress=old.progress), "restore", stamp, stats, **content)
 
     def _base(self, keeps_files: bool = True) -> Commit:
         """The version that a write builds on; an empty version -1 if the table is absent."""
@@ -278,16 +324,18 @@ class VersionedTable:
             return base.row_count
         return self.scan(dropped, base.schema).count() if dropped else 0
 
-    def _write_counted(self, rows: DataFrame, packed: bool = False) -> tuple[tuple[Segment, ...], int]:
+    def _write_counted(self, rows: DataFrame, layout: str = "") -> tuple[tuple[Segment, ...], int]:
         if not rows.columns:
             return (), 0
         # Observed in the writing stage, where Spark counts a retried task only once.
         seen = Observation()
-        written = self._write_files(rows.observe(seen, F.expr("count(*) AS row_count")), packed)
+        written = self._write_files(rows.observe(seen, F.expr("count(*) AS row_count")), layout)
         return written, seen.get["row_count"]
 
-    def _write_files(self, rows: DataFrame, packed: bool) -> tuple[Segment, ...]:
-        folder, levels = self.storage.new_folder(f"data/{WRITE_ID}=w"), self.partition_by
+    def _write_files(self, rows: DataFrame, layout: str) -> tuple[Segment, ...]:
+        folder, levels = self.storage.new_folder(f"data/{WRITE_ID}=w"), (TASK_GROUP, *self.partition_by)
+        texts = {name: to_folder(name) for name in _texts_among(self.partition_by, rows.schema)}
+        rows = rows.withColumns({TASK_GROUP: F.expr(f"spark_partition_id() DIV {TASKS_PER_SEGMENT}"), **texts})
         if HOLDS in rows.columns:
             levels = (HOLDS, *levels)
         else:
@@ -297,7 +345,7 @@ class VersionedTable:
         folders = [folder]
         for _ in levels:
             folders = [f"{up}/{name}" for up in folders for name in self.storage.names(up) if "=" in name]
-        return tuple(Segment(leaf, *self.storage.usage(leaf), packed) for leaf in folders)
+        return tuple(Segment(leaf, *self.storage.usage(leaf), layout) for leaf in folders)
 
     def _commit(self, base: Commit, operation: str, stamp: Stamp, stats: WriteStats, **content) -> Commit:
         if stamp.at is not None and stamp.at < base.committed_at:
@@ -309,19 +357,16 @@ class VersionedTable:
             operation=stamp.operation or operation,
             row_count=base.row_count + stats.rows_inserted - stats.rows_deleted,
             stats=stats,
-            change_feed=base.change_feed or self._change_feed,
             progress=base.progress | ({stamp.writer: stamp.batch} if stamp.writer else {}),
-            **({"feed": "segments", "change_segments": ()} | content),
+            **({"feed": "segments", "change_segments": ()} | self._options | content),
         )
         self.commits.add(commit)
         log.info("%s version %d (%s): %s", self.path, commit.version, commit.operation, stats)
         return commit
 
 
-def in_files(file_ids: Collection[str]) -> Column:
-    """True for rows of these data files. Spark answers it while listing, so other files are never opened."""
-    listed = ", ".join(f"'{file_id}'" for file_id in file_ids)
-    return F.expr(f"{FILE_ID} IN ({listed})" if listed else "false")
+def _texts_among(names: Collection[str], schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.name in names and field.dataType == StringType()]
 
 
 def with_change_type(schema: StructType) -> StructType:

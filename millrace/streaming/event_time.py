@@ -10,34 +10,44 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import as_column
 from millrace.functions.times import interval_text
+from millrace.session import is_on
 
 ALLOWED_DELAY = timedelta(minutes=10)
 # A stream may carry rows that have only this time. They move the watermark while no data does.
 HEARTBEAT = "_heartbeat"
-# A stream may carry a number that differs among copies of a row, such as the id of the task that read them.
-SALT = "_salt"
+# Whether `without_copies` works in two steps. A checkpoint must keep the choice that it was started with.
+SALT_SETTING = "spark.millrace.saltCopies"
+# Spark's watermark starts in 1970 and drops what is older, so `event_time` runs 2,000 years ahead. That is a whole
+# number of weeks, and leaves the borders of windows where they were.
+TIME_SHIFT = timedelta(days=730_485)
 # Spark treats a row exactly at the watermark as late, and keeps the watermark in whole milliseconds.
 WATERMARK_MARGIN = timedelta(milliseconds=2)
 
 
 def watermarked(stream: DataFrame, time: str, delay: timedelta, keep: Column) -> DataFrame:
-    """The rows that meet `keep`, with `time` as the watermarked column `event_time`.
+    """The rows that meet `keep`, with the watermarked column `event_time`; `real_time` gives `time` back.
 
     Conditions belong in `keep`: a later filter would be pushed below the watermark and lose the heartbeats.
     """
-    beat = F.col(HEARTBEAT).cast("timestamp")
+    beat = F.col(HEARTBEAT).cast("timestamp") + TIME_SHIFT
     if HEARTBEAT not in stream.columns:
         stream = stream.withColumn(HEARTBEAT, F.lit(None))
     return (
         stream.where(keep | beat.isNotNull())
-        .withColumn("event_time", F.coalesce(beat, F.col(time).cast("timestamp")))
+        .withColumn("event_time", F.coalesce(beat, F.col(time).cast("timestamp") + TIME_SHIFT))
         .withWatermark("event_time", interval_text(delay + WATERMARK_MARGIN))
         .where(~F.col("event_time").eqNullSafe(beat))
         .drop(HEARTBEAT)
     )
 
 
+def real_time(event_time: Column | str) -> Column:
+    """The `timestamp_ntz` that an `event_time`, or a border of a window over it, stands for."""
+    return (as_column(event_time) - TIME_SHIFT).cast("timestamp_ntz")
+
+
 def on_time(stream: DataFrame, where: str = "true", once_per: str | None = None) -> DataFrame:
     """The rows received within `ALLOWED_DELAY` of their `event_timestamp` that meet `where`.
 
@@ -52,14 +62,15 @@ def on_time(stream: DataFrame, where: str = "true", once_per: str | None = None)
 def without_copies(stream: DataFrame, identity: str) -> DataFrame:
     """Each row of a `watermarked` stream once. An `identity` is forgotten when the watermark passes it.
 
-    All copies of a row meet in one task. If the stream has a `SALT`, many tasks thin them out first, which
+    All copies of a row meet in one task. With `SALT_SETTING` on, many tasks thin them out first, which
     copes with a flood of copies at the price of twice the state.
     """
-    if SALT in stream.columns:
-        stream = stream.dropDuplicates([identity, "event_time", SALT]).drop(SALT)
+    if is_on(stream.sparkSession, SALT_SETTING):
+        salted = stream.withColumn("_salt", F.spark_partition_id())
+        stream = salted.dropDuplicates([identity, "event_time", "_salt"]).drop("_salt")
     return stream.dropDuplicates([identity, "event_time"])
 
 
 def window_bounds(window: str = "window", prefix: str = "window") -> list[Column]:
     """A window struct's start and end as `<prefix>_start` and `<prefix>_end`."""
-    return [F.col(window)[edge].cast("timestamp_ntz").alias(f"{prefix}_{edge}") for edge in ("start", "end")]
+    return [real_time(F.col(window)[edge]).alias(f"{prefix}_{edge}") for edge in ("start", "end")]

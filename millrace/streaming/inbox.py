@@ -1,19 +1,29 @@
 """Landing folders as stream sources."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.functions.times import instant
+from millrace.session import is_on
 from millrace.sources.storage import Storage
+from millrace.streaming.event_time import HEARTBEAT
+from millrace.streaming.runner import LARGE_STATE_SETTING
 
 # The Parquet input that one task takes on per micro-batch. It bounds a batch's state and shuffle.
 BATCH_BYTES_PER_TASK = 32 << 20
+# The same where the batch becomes state on the heap, which takes far more room than Parquet.
+HEAP_BATCH_BYTES_PER_TASK = 2 << 20
 BATCH_BYTES_SETTING = "spark.millrace.batchBytes"
 
 
-def batch_bytes(spark: SparkSession) -> int:
+def batch_bytes(spark: SparkSession, keeps_state: bool = False) -> int:
     """The size of a micro-batch: `spark.millrace.batchBytes`, or else one wave of this cluster's tasks."""
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or tasks * BATCH_BYTES_PER_TASK)
+    on_heap = keeps_state and not is_on(spark, LARGE_STATE_SETTING)
+    per_task = HEAP_BATCH_BYTES_PER_TASK if on_heap else BATCH_BYTES_PER_TASK
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or tasks * per_task)
 
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
@@ -22,5 +32,24 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType | str, max_byt
     With `max_bytes` a backlog is worked off in batches of that size, oldest file first.
     """
     Storage(spark, path).make_root()
+    return _read_files(spark, path, schema, max_bytes)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
+    """`read_inbox` for an existing file or folder. A stream takes a single file only through a pattern."""
+    folder, _, name = path.rpartition("/")
+    return _read_files(spark, f"{folder}/{{{name}}}", schema, max_bytes)
+
+
+def _read_files(spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(path)
+
+
+def send_heartbeat(spark: SparkSession, path: str, complete_until: datetime) -> None:
+    """Tell the readers of an inbox that all rows received before a time have landed, so that quiet windows close.
+
+    The heartbeat is a file like any other, and so can't overtake a backlog.
+    """
+    beat = spark.range(1, numPartitions=1).select(instant(complete_until).alias(HEARTBEAT))
+    beat.write.mode("append").parquet(f"{path}/heartbeats")

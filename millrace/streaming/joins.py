@@ -1,7 +1,8 @@
 """Joins of two streams.
 
 Spark compares a new row with every waiting row of the same key, which is quadratic for a busy key.
-So time is made part of every key here, and where one partner is enough, no pairs are formed at all.
+So rows wait under their own ids until a slice of time is complete, and are then joined as a batch; or one side
+is first reduced to a single row for each key and slot of time.
 """
 
 from datetime import timedelta
@@ -11,18 +12,20 @@ from pyspark.sql import functions as F
 
 from millrace.domain import quotes as quote_rules
 from millrace.domain.trades import BOOKING
+from millrace.functions.columns import same_key
 from millrace.functions.times import interval_text, millis_between, span_micros
 from millrace.operators.medallion import auto_compacted
 from millrace.operators.ordered import over_earlier_rows
 from millrace.sources.commits import Stamp
 from millrace.sources.versioned import VersionedTable
-from millrace.streaming.event_time import on_time
+from millrace.streaming.event_time import on_time, real_time
 from millrace.streaming.runner import Sink, batch_sink
 
 VALUATION_WINDOW = timedelta(minutes=5)
 QUOTE_LIFETIME = timedelta(seconds=60)
-# Bookings are matched with quotes one slice of event time after another.
+# Bookings are matched one slice of event time after another.
 MATCH_SLICE = timedelta(minutes=5)
+TICKS_PER_WINDOW = 64
 
 
 def _slot(time: Column | str, width: timedelta) -> Column:
@@ -30,44 +33,61 @@ def _slot(time: Column | str, width: timedelta) -> Column:
     return F.unix_micros(time) - F.pmod(F.unix_micros(time), span_micros(width))
 
 
-def booking_valuations(
-    events: DataFrame, positions: DataFrame, how: str = "inner", within: timedelta = VALUATION_WINDOW
-) -> DataFrame:
-    """Pair each booking with the valuations of its trade that follow `within` the given time.
+def match_valuations(
+    events: DataFrame,
+    positions: DataFrame,
+    table: VersionedTable,
+    how: str = "inner",
+    within: timedelta = VALUATION_WINDOW,
+) -> Sink:
+    """Append each booking to `table` with every valuation of its trade that follows `within` the given time.
 
-    With `how="left"`, a booking without any comes out alone once none can arrive any more.
+    With `how="left"`, a booking without any is appended alone. A slice of bookings comes out once all its
+    valuations must have arrived. Until then a busy trade's rows lie spread over all state partitions.
     """
-    bookings = on_time(events, BOOKING, once_per="event_id").select(
-        "event_id",
-        "trade_id",
-        "desk",
-        F.col("event_time").alias("booked"),
-        F.struct("trade_id", _slot("event_time", within).alias("slot")).alias("booking_key"),
+    booking = BOOKING if how == "left" else f"{BOOKING} AND trade_id IS NOT NULL"
+    timing = "event_time", "event_timestamp", "trade_id"
+    bookings = on_time(events, booking).select(*timing, "event_id", "desk")
+    valuations = on_time(positions, "trade_id IS NOT NULL").select(*timing, "position_id", "position_value")
+    both = bookings.unionByName(valuations, allowMissingColumns=True)
+    window = F.window("event_time", interval_text(MATCH_SLICE + within), interval_text(MATCH_SLICE))
+    in_slice = F.col("event_timestamp") < real_time("window.start") + MATCH_SLICE
+    complete = (
+        both.select(window, *both.columns[1:])
+        .where(in_slice | F.isnotnull("position_id"))
+        .groupBy("window", "event_timestamp", "trade_id", "event_id", "desk", "position_id")
+        .agg(F.max("position_value").alias("position_value"))
+        .withColumn("slice", F.unix_micros("window.start"))
+        .drop("window")
     )
-    # A valuation can belong to a booking of its own slot or of the one before.
-    own_slot = _slot("event_time", within)
+
+    def match(batch: DataFrame, stamp: Stamp) -> None:
+        auto_compacted(table, table.append(pair_valuations(batch, how, within), stamp))
+
+    return batch_sink(complete, match, cache=True)
+
+
+def pair_valuations(slices: DataFrame, how: str, within: timedelta) -> DataFrame:
+    """The pairs within complete slices, at a cost that follows their number.
+
+    A trade's valuations are summed up by tick. A booking looks at those few summaries, and meets only the ticks
+    in which it has a match. A tick is shorter than the window, so it has one if either of its ends is inside.
+    """
+    trade, tick = ["slice", "trade_id"], _slot(F.col("valued_at").cast("timestamp"), within / TICKS_PER_WINDOW)
+    bookings = slices.where("position_id IS NULL").selectExpr(*trade, "event_id", "desk", "event_timestamp booked_at")
     valuations = (
-        on_time(positions, "trade_id IS NOT NULL", once_per="position_id")
-        .withColumn("slot", F.explode(F.array(own_slot, own_slot - span_micros(within))))
-        .select(
-            "position_id",
-            "position_value",
-            F.col("event_time").alias("valued"),
-            F.struct("trade_id", "slot").alias("valuation_key"),
-        )
-    )
-    booked, valued = F.col("booked"), F.col("valued")
-    follows = (F.col("booking_key") == F.col("valuation_key")) & valued.between(booked, booked + within)
-    return bookings.join(valuations, follows, how).select(
-        "event_id",
-        "position_id",
-        "trade_id",
-        "desk",
-        booked.cast("timestamp_ntz").alias("booked_at"),
-        valued.cast("timestamp_ntz").alias("valued_at"),
-        millis_between(booked, valued).alias("delay_ms"),
-        "position_value",
+        slices.where("position_id IS NOT NULL")
+        .selectExpr(*trade, "position_id", "position_value", "event_timestamp AS valued_at")
+        .withColumn("tick", tick)
     )
+    ticks = valuations.groupBy(*trade, "tick").agg(F.min("valued_at").alias("first"), F.max("valued_at").alias("last"))
+    opens, closes = F.col("booked_at"), F.col("booked_at") + within
+    overlaps = same_key("own", "other", trade) & (F.col("first") <= closes) & (F.col("last") >= opens)
+    placed = bookings.alias("own").join(ticks.alias("other"), overlaps, how).select("own.*", "tick")
+    follows = same_key("own", "other", [*trade, "tick"]) & F.col("valued_at").between(opens, closes)
+    pairs = placed.alias("own").join(valuations.alias("other"), follows, how)
+    times = "booked_at", "valued_at", millis_between("booked_at", "valued_at").alias("delay_ms")
+    return pairs.select("event_id", "position_id", "own.trade_id", "desk", *times, "position_value")
 
 
 def traded_quotes(quotes: DataFrame, events: DataFrame, within: timedelta = QUOTE_LIFETIME) -> DataFrame:
@@ -82,7 +102,7 @@ def traded_quotes(quotes: DataFrame, events: DataFrame, within: timedelta = QUOT
     )
     two_slots = F.window("event_time", interval_text(2 * within), interval_text(within))
     booked = F.col("event_timestamp")
-    in_first_slot = booked < F.col("window.start").cast("timestamp_ntz") + within
+    in_first_slot = booked < real_time("window.start") + within
     activity = (
         on_time(events, f"{BOOKING} AND {placed}")
         .select("instrument", "venue", "event_timestamp", two_slots)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import instant, millis_between, seconds_between
+from millrace.functions.times import instant, millis_between, seconds_between, utc_now
 from millrace.sources.commits import Stamp
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming.runner import Sink, batch_sink
@@ -11,8 +11,12 @@ from millrace.streaming.tables import serve_quotes
 
 
 def timed_serving_sink(quotes: DataFrame, serving: VersionedTable, timings: VersionedTable) -> Sink:
-    """Serve a file stream of quotes, and note in `timings` when each file landed and when it took effect."""
-    landed = quotes.withColumn("arrived_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    """Serve a file stream of quotes, and note in `timings` when each file landed and when it took effect.
+
+    Files that are already there count as landing now, so a backlog shows as the time spent working it off.
+    """
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    landed = quotes.withColumn("arrived_at", F.greatest(modified, instant(utc_now())))
 
     def serve(batch: DataFrame, stamp: Stamp) -> None:
         visible_at = instant(serve_quotes(serving, batch, stamp).committed_at)

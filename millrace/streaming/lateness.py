@@ -31,7 +31,8 @@ class LateQuotes:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "LateQuotes":
-        return cls(*[VersionedTable(spark, f"{folder}/{name}") for name in ("counts", "late", "clock")])
+        names = "counts", "late", "clock"
+        return cls(*[VersionedTable(spark, f"{folder}/{name}", auto_compact=True) for name in names])
 
     def sink(self, quotes: DataFrame) -> Sink:
         """Process a quote stream that comes in order of `received_at`."""

@@ -4,33 +4,25 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import instant
-from millrace.operators.ordered import ROWS_PER_TASK
-from millrace.session import concurrently, estimated_bytes, executor_memory_bytes, is_tiny, unless_set
+from millrace.functions.columns import quoted
+from millrace.operators.layout import TARGET_FILE_BYTES
+from millrace.session import concurrently, estimated_bytes, overridden, unless_set
 from millrace.sources.storage import Storage
-from millrace.streaming.event_time import HEARTBEAT, SALT
+from millrace.streaming.event_time import HEARTBEAT
 from millrace.streaming.inbox import batch_bytes, read_inbox
-from millrace.streaming.runner import LARGE_STATE_SETTINGS, Sink, file_sink
+from millrace.streaming.runner import Sink, file_sink
 
-END_OF_TIME = datetime(9999, 1, 1)
+# Later than the end of any window over four-digit years.
+END_OF_TIME = "TIMESTAMP_NTZ '+20000-01-01'"
 BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
-# Beyond this many deliveries, they grow instead.
-MAX_DELIVERIES = 1000
-# Up to this many, each task writes its own file into every delivery. More would make too many small ones.
-UNSHUFFLED_DELIVERIES = 8
-# Every state partition costs files in each checkpoint, so a replay uses no more than its input warrants.
-INPUT_BYTES_PER_STATE_PARTITION = 256 << 10
-# State on the heap is several times faster than in RocksDB, but a stream join takes about 150 bytes of it
-# for each Parquet byte of a batch. It is used where a few batches leave this much room.
-HEAP_BYTES_PER_BATCH_BYTE = 250
-MAX_HEAP_DELIVERIES = 50
-HEAP_STATE_SETTINGS = {"spark.sql.streaming.maxBatchesToRetainInMemory": "1"}
+# With Spark's own small sample, ranges differ in size by a fifth.
+EVEN_RANGES = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "5000"}
 
 
 @dataclass(frozen=True)
@@ -43,8 +35,8 @@ class _Feed:
 class Replay:
     """Delivers stored tables to inbox folders in order of arrival, one micro-batch at a time.
 
-    Deliveries end at the given `cuts`. Tables too large for so few batches are cut at quantiles of their
-    arrival times instead, so that a job's state depends on the cluster's size and not on the table's.
+    Deliveries end at the given `cuts`. Input of more than `batch_bytes` is instead cut into even parts of at most
+    that size, so that a job's state depends on the cluster's size and not on the table's.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cuts: Sequence[datetime]):
@@ -53,7 +45,6 @@ class Replay:
         self._storage = Storage(spark, folder)
         self._feeds: list[_Feed] = []
         self._keeps_state = False
-        self._heap_batch_bytes = executor_memory_bytes(spark) // HEAP_BYTES_PER_BATCH_BYTE
 
     def inbox(self, rows: DataFrame, arrival: str = "received_at") -> str:
         """The folder that `rows` will be delivered to by their column `arrival`; a null arrives last."""
@@ -63,33 +54,29 @@ class Replay:
         inbox.make_root()
         return inbox.root
 
-    def stream(
-        self, rows: DataFrame, arrival: str = "received_at", heartbeats: bool = False, identity: str | None = None
-    ) -> DataFrame:
-        """`rows` as a stream. With `heartbeats` it ends with one that closes all windows still open.
-
-        Name the `identity` if the job drops copies by it. The stream is then salted if one row has more
-        copies than a task should take.
-        """
-        self._keeps_state |= heartbeats or identity is not None
-        flooded = identity is not None and _is_flooded(rows, identity)
+    def stream(self, rows: DataFrame, arrival: str = "received_at", heartbeats: bool = False) -> DataFrame:
+        """`rows` as a stream. A stateful job needs `heartbeats`: the last one closes all windows still open."""
+        self._keeps_state |= heartbeats
         if heartbeats:
-            last_beat = self.spark.range(1, numPartitions=1).select(instant(END_OF_TIME).alias(HEARTBEAT))
+            last_beat = self.spark.range(1, numPartitions=1).selectExpr(f"{END_OF_TIME} AS {HEARTBEAT}")
             rows = rows.unionByName(last_beat, allowMissingColumns=True)
-        stream = read_inbox(self.spark, self.inbox(rows, arrival), rows.schema)
-        return stream.withColumn(SALT, F.spark_partition_id()) if flooded else stream
+        return read_inbox(self.spark, self.inbox(rows, arrival), rows.schema)
 
     def deliveries(self) -> Iterator[int]:
         """Make one delivery to every inbox per step, and yield the number still to come.
 
         Each table is split in a single pass; a delivery is then just the rename of a folder.
         """
-        cuts = self._bounded_cuts()
-        concurrently(self.spark, *[partial(self._stage, feed, cuts) for feed in self._feeds])
-        for number in range(len(cuts) + 1):
+        size = sum(estimated_bytes(feed.rows) for feed in self._feeds)
+        needed = math.ceil(size / batch_bytes(self.spark, self._keeps_state))
+        count = max(needed, len(self.cuts) + 1)
+        numbered = self._at_cuts if needed <= 1 else partial(_in_even_parts, count)
+        with overridden(self.spark, EVEN_RANGES if needed > 1 else {}):
+            concurrently(self.spark, *[partial(self._stage, feed.name, numbered(feed)) for feed in self._feeds])
+        for number in range(count):
             for feed in self._feeds:
                 self._deliver(feed, number)
-            yield len(cuts) - number
+            yield count - 1 - number
 
     def run(self, sink: Sink) -> StreamingQuery:
         """Replay everything into `sink`, and return the finished query.
@@ -97,7 +84,9 @@ class Replay:
         The job is stopped before the last delivery and finishes from its checkpoint. Only that last run
         needs a batch without input to close windows; until then the next delivery does so.
         """
-        sink, deliveries = sink.with_settings(self._state_settings()), self.deliveries()
+        # Every state partition costs files in each checkpoint, so by default there is one for each core.
+        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        sink, deliveries = sink.with_settings(unless_set(self.spark, one_per_core)), self.deliveries()
         to_come = next(deliveries)
         with sink.with_settings({BATCHES_WITHOUT_INPUT: "false"}).running(self.checkpoint) as query:
             query.processAllAvailable()
@@ -113,13 +102,12 @@ class Replay:
         self.run(file_sink(stream, path))
         return self.spark.read.schema(stream.schema.toDDL()).parquet(path)
 
-    def _stage(self, feed: _Feed, cuts: Sequence[datetime]) -> None:
-        ends = [f"WHEN {feed.arrival} < TIMESTAMP_NTZ '{cut}' THEN {number}" for number, cut in enumerate(cuts)]
-        delivery = f"CASE {' '.join(ends)} WHEN true THEN {len(cuts)} END AS _delivery"
-        rows = feed.rows.selectExpr("*", delivery)
-        if len(cuts) >= UNSHUFFLED_DELIVERIES:
-            rows = rows.hint("rebalance", "_delivery")
-        rows.write.partitionBy("_delivery").parquet(self._storage.url(f"staged/{feed.name}"))
+    def _at_cuts(self, feed: _Feed) -> DataFrame:
+        passed = [f"if({feed.arrival} < TIMESTAMP_NTZ '{cut}', 0, 1)" for cut in self.cuts]
+        return feed.rows.selectExpr("*", f"{' + '.join(passed) or 0} AS _delivery")
+
+    def _stage(self, name: str, numbered: DataFrame) -> None:
+        numbered.write.partitionBy("_delivery").parquet(self._storage.url(f"staged/{name}"))
 
     def _deliver(self, feed: _Feed, number: int) -> None:
         staged, landed = f"staged/{feed.name}/_delivery={number}", f"{feed.name}/{number}"
@@ -128,33 +116,10 @@ class Replay:
         else:
             feed.rows.where("false").write.parquet(self._storage.url(landed))
 
-    def _input_bytes(self) -> int:
-        return sum(estimated_bytes(feed.rows) for feed in self._feeds)
-
-    def _state_fits_heap(self) -> bool:
-        return self._keeps_state and self._input_bytes() < MAX_HEAP_DELIVERIES * self._heap_batch_bytes
-
-    def _bounded_cuts(self) -> Sequence[datetime]:
-        limit = batch_bytes(self.spark)
-        if self._state_fits_heap():
-            limit = min(limit, self._heap_batch_bytes)
-        needed = min(math.ceil(self._input_bytes() / limit), MAX_DELIVERIES)
-        if needed <= len(self.cuts) + 1:
-            return self.cuts
-        arrivals = reduce(DataFrame.union, [feed.rows.select(feed.arrival).toDF("arrival") for feed in self._feeds])
-        quantiles = F.percentile_approx("arrival", [number / needed for number in range(1, needed)])
-        return sorted(set(arrivals.agg(quantiles).first()[0] or ()))
-
-    def _state_settings(self) -> dict[str, str]:
-        allowed = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(allowed, max(1, math.ceil(self._input_bytes() / INPUT_BYTES_PER_STATE_PARTITION)))
-        store = HEAP_STATE_SETTINGS if self._state_fits_heap() else LARGE_STATE_SETTINGS
-        return {"spark.sql.shuffle.partitions": str(partitions), **unless_set(self.spark, store)}
-
-
-def _is_flooded(rows: DataFrame, identity: str) -> bool:
-    """Whether some `identity` has too many rows for one task, judged by a frequent-items sketch."""
-    if is_tiny(rows):
-        return False
-    (most_copies,) = rows.selectExpr(f"get(approx_top_k({identity}, 1), 0).count").first()
-    return (most_copies or 0) > ROWS_PER_TASK
+
+def _in_even_parts(count: int, feed: _Feed) -> DataFrame:
+    """Number `count` parts in order of arrival. A burst of rows with one arrival time is parted too."""
+    files = max(1, math.ceil(estimated_bytes(feed.rows) / count / TARGET_FILE_BYTES))
+    order = F.asc_nulls_last(feed.arrival), F.xxhash64(*map(quoted, feed.rows.columns))
+    ranged = feed.rows.repartitionByRange(count * files, *order)
+    return ranged.selectExpr("*", f"spark_partition_id() DIV {files} AS _delivery")

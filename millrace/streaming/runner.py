@@ -6,16 +6,18 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-from millrace.session import cached, overridden, unless_set
+from millrace.session import cached, is_on, overridden, unless_set
 from millrace.sources.commits import Stamp
-from millrace.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
+# Whether new checkpoints get `LARGE_STATE_SETTINGS`. Otherwise state lies on the heap, which is several times faster.
+LARGE_STATE_SETTING = "spark.millrace.largeState"
 # RocksDB keeps state off the heap, and its change log makes a checkpoint cost only what changed.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,20 +25,18 @@ LARGE_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Merging sessions before the shuffle keeps a hot key's events from all going to one task.
-STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-# On a mounted disk Hadoop keeps checksums itself, and the default manager starts processes for each rename.
-MOUNTED_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
+STREAM_SETTINGS = {
+    # Merging sessions before the shuffle keeps a hot key's events from all going to one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
 }
 # A stream fixes these for its own operators, but the jobs of a batch handler are ordinary ones.
 HANDLER_SETTINGS = ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
+LOG_PATIENCE_MS = 120_000
 
 # A query copies its session's settings when it starts, so two must not start at once.
 _STARTING = threading.Lock()
+_LOGGED_SESSIONS: WeakSet[SparkSession] = WeakSet()
 
 BatchHandler = Callable[[DataFrame, Stamp], object]
 
@@ -59,21 +59,23 @@ class Sink:
             writer = self.writer.trigger(availableNow=True)
         else:
             writer = self.writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-        mounted = MOUNTED_CHECKPOINT_SETTINGS if Storage(self.spark, checkpoint).is_mounted else {}
-        with _STARTING, overridden(self.spark, {**unless_set(self.spark, STREAM_SETTINGS | mounted), **self.settings}):
+        preferred = STREAM_SETTINGS | (LARGE_STATE_SETTINGS if is_on(self.spark, LARGE_STATE_SETTING) else {})
+        with _STARTING, overridden(self.spark, {**unless_set(self.spark, preferred), **self.settings}):
+            if log.isEnabledFor(logging.INFO) and self.spark not in _LOGGED_SESSIONS:
+                self.spark.streams.addListener(_ProgressLogger())
+                _LOGGED_SESSIONS.add(self.spark)
             return writer.option("checkpointLocation", checkpoint).start()
 
     @contextmanager
     def running(self, checkpoint: str, every: timedelta | None = timedelta(0)) -> Iterator[StreamingQuery]:
-        """Run for the length of a block, then stop and log the progress of the batches."""
+        """Run for the length of a block, then stop once the progress of all batches has been logged."""
         query = self.start(checkpoint, every)
         try:
             yield query
         finally:
             query.stop()
-        if log.isEnabledFor(logging.INFO):
-            for batch in query.recentProgress:
-                log_progress(batch)
+            if log.isEnabledFor(logging.INFO):
+                self.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(LOG_PATIENCE_MS)
 
     def run_available(self, checkpoint: str) -> StreamingQuery:
         """Process what has arrived since the checkpoint, then stop. Returns the finished query."""
@@ -105,26 +107,17 @@ def batch_sink(stream: DataFrame, handle: BatchHandler, cache: bool = False) ->
     return Sink(stream.sparkSession, stream.writeStream.foreachBatch(run_batch))
 
 
-def log_progress(progress) -> None:
-    """Log one batch's input rows, duration and state size."""
-    log.info(
-        "stream %s batch %d: %d rows in %d ms, %d rows of state",
-        progress.id,
-        progress.batchId,
-        progress.numInputRows,
-        progress.batchDuration,
-        sum(operator.numRowsTotal for operator in progress.stateOperators),
-    )
-
-
-class ProgressLogger(StreamingQueryListener):
-    """Logs the batches of continuously running streams; register it with `spark.streams.addListener`."""
+class _ProgressLogger(StreamingQueryListener):
+    """Logs each batch's input rows, duration and state size as soon as it has ended."""
 
     def onQueryStarted(self, event) -> None:
         log.info("stream %s started", event.id)
 
     def onQueryProgress(self, event) -> None:
-        log_progress(event.progress)
+        batch = event.progress
+        state = sum(operator.numRowsTotal for operator in batch.stateOperators)
+        figures = batch.batchId, batch.numInputRows, batch.batchDuration, state
+        log.info("stream %s batch %d: %d rows in %d ms, %d rows of state", batch.id, *figures)
 
     def onQueryTerminated(self, event) -> None:
         log.info("stream %s ended: %s", event.id, event.exception or "stopped")

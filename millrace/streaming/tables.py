@@ -2,19 +2,20 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.domain import quotes as quote_rules
 from millrace.domain import trades
 from millrace.operators import cdc, expectations
+from millrace.operators.dedup import latest_per_key
 from millrace.operators.expectations import Suite
 from millrace.operators.incremental import Rollup, accumulate, refresh
+from millrace.operators.journal import Journal
 from millrace.operators.medallion import append_bronze, auto_compacted, upsert_silver, with_source_file
 from millrace.operators.merge import MergeSpec, append_new
-from millrace.session import concurrently, configure
+from millrace.session import cached, concurrently
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.inputs import INPUT_SCHEMAS
 from millrace.sources.topics import ADDRESS
@@ -57,16 +58,29 @@ def totals_updater(
 
 
 def positions_sink(events: DataFrame, states: VersionedTable, positions: VersionedTable) -> Sink:
-    """Keep each trade's latest state, and net positions that follow from the changes of those states."""
-    newest_wins = replace(trades.UPSERT, keep_newer=True)
+    """Keep journals of each trade's latest state and of the net positions, which `net_positions` reads."""
+    trade_states = Journal(states, lambda rows: latest_per_key(rows, trades.KEY, trades.ARRIVAL))
 
     def update(batch: DataFrame, stamp: Stamp) -> None:
-        upsert_silver(states, batch, newest_wins, stamp)
-        refresh(positions, states, trades.ACCOUNT_POSITIONS)
+        with cached(trade_states.lookup(batch, trades.KEY)) as before:
+            after = trade_states.combine(before.unionByName(batch))
+            moves = before.withColumn("_undone", F.lit(True)).unionByName(after.withColumn("_undone", F.lit(False)))
+            _positions(positions).add(trades.ACCOUNT_POSITIONS.of(moves, retracts="_undone"), stamp)
+        # Written last, so a batch that is offered again starts from the same states as before.
+        trade_states.add(batch, stamp)
 
     return batch_sink(trades.keyed(events), update)
 
 
+def net_positions(positions: VersionedTable) -> DataFrame:
+    """One row per account and instrument that has a live trade."""
+    return _positions(positions).read()
+
+
+def _positions(table: VersionedTable) -> Journal:
+    return Journal(table, trades.ACCOUNT_POSITIONS.summed)
+
+
 def replica_sink(changes: DataFrame, replica: VersionedTable, key: str) -> Sink:
     """Keep a replica current from a stream of captured changes, in whatever order they come."""
     return batch_sink(changes, lambda batch, stamp: cdc.apply_changes(replica, batch, key, stamp))
@@ -102,23 +116,27 @@ def serving_sink(quotes: DataFrame, serving: VersionedTable) -> Sink:
 def trade_topic_sink(records: DataFrame, silver: VersionedTable, dead_letters: VersionedTable) -> Sink:
     """Merge the valid trade messages of a record stream into Silver, and dead-letter the others."""
 
-    def route(parsed: DataFrame, stamp: Stamp) -> None:
-        rejected, merged = concurrently(
-            parsed.sparkSession,
-            lambda: append_once(dead_letters, trades.invalid_messages(parsed), ADDRESS, stamp).stats,
-            lambda: upsert_silver(silver, trades.valid_messages(parsed), trades.UPSERT_MESSAGES, stamp).stats,
-        )
-        counts = parsed.count(), merged.rows_inserted + merged.rows_updated, rejected.rows_inserted
+    def route(batch: DataFrame, stamp: Stamp) -> None:
+        seen = Observation()
+        with cached(trades.parse_messages(batch.observe(seen, F.count("*").alias("read")))) as parsed:
+            invalid = trades.invalid_messages(parsed).withColumn("appended_date", F.to_date("appended_at"))
+            rejected, merged = concurrently(
+                batch.sparkSession,
+                lambda: append_once(dead_letters, invalid, ADDRESS, stamp).stats,
+                lambda: upsert_silver(silver, trades.valid_messages(parsed), trades.UPSERT_MESSAGES, stamp).stats,
+            )
+        counts = seen.get["read"], merged.rows_inserted + merged.rows_updated, rejected.rows_inserted
         log.info("batch %d: %d read, %d merged, %d rejected", stamp.batch, *counts)
 
-    return batch_sink(trades.parse_messages(records.where(F.col("topic") == trades.TOPIC)), route, cache=True)
+    return batch_sink(records.where(F.col("topic") == trades.TOPIC), route)
 
 
 def trade_topic_ingest(spark: SparkSession, source: str, target: str) -> Sink:
     """The stream from the record files in `source` to `<target>/silver` and `<target>/dead_letters`."""
-    records = read_inbox(configure(spark), source, INPUT_SCHEMAS["topic_records"], batch_bytes(spark))
-    silver = VersionedTable(spark, f"{target}/silver", partition_by=["event_date"])
-    return trade_topic_sink(records, silver, VersionedTable(spark, f"{target}/dead_letters"))
+    records = read_inbox(spark, source, INPUT_SCHEMAS["topic_records"], batch_bytes(spark))
+    silver = VersionedTable(spark, f"{target}/silver", ["event_date"], auto_compact=True)
+    dead_letters = VersionedTable(spark, f"{target}/dead_letters", ["appended_date"], auto_compact=True)
+    return trade_topic_sink(records, silver, dead_letters)
 
 
 def ingest_trade_topic(spark: SparkSession, source: str, target: str, checkpoint: str) -> VersionedTable:

@@ -9,7 +9,7 @@ from millrace.domain import trades
 from millrace.functions.columns import money_total, ratio, total
 from millrace.operators.delivery_metrics import delivery_totals
 from millrace.operators.profiling import SKETCH_LOG_REGISTERS
-from millrace.streaming.event_time import ALLOWED_DELAY, on_time, watermarked, window_bounds
+from millrace.streaming.event_time import ALLOWED_DELAY, on_time, real_time, watermarked, window_bounds
 
 PRICED_BOOKING = f"{trades.BOOKING} AND quantity > 0 AND price > 0"
 
@@ -58,7 +58,7 @@ def active_accounts(events: DataFrame) -> DataFrame:
     days = on_time(events, "account_id IS NOT NULL").groupBy("desk", F.window("event_time", "1 day"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("account_id", SKETCH_LOG_REGISTERS))
     counted = days.agg(F.count("*").alias("row_count"), estimate.alias("active_accounts"))
-    return counted.select("desk", F.to_date("window.start").alias("date"), "row_count", "active_accounts")
+    return counted.select("desk", F.to_date(real_time("window.start")).alias("date"), "row_count", "active_accounts")
 
 
 def delivery_windows(reports: DataFrame, width: str = "5 minutes", disorder: timedelta = ALLOWED_DELAY) -> DataFrame:

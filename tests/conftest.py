@@ -7,7 +7,7 @@ from millrace.operators import reach
 from millrace.session import build_session, overridden
 from millrace.sources.versioned import VersionedTable
 from tests import odd_tables
-from tests.support import SPREAD_OUT
+from tests.support import LOCAL_CHECKPOINTS, SPREAD_OUT
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     # Each task may be tried twice, as on a cluster.
-    session = build_session("millrace tests", "local[*,2]", settings)
+    session = build_session("millrace tests", "local[*,2]", settings | LOCAL_CHECKPOINTS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -64,10 +64,10 @@ def spread_out(spark):
         yield
 
 
-@pytest.fixture(params=["whole partitions", "files, broadcast keys", "files, shuffled keys"])
+@pytest.fixture(params=["whole partitions", "segments, broadcast keys", "segments, shuffled keys"])
 def strategy(request, monkeypatch):
     """Makes small tables take each of the ways in which a merge finds its matches."""
     if request.param != "whole partitions":
         monkeypatch.setattr(reach, "UNSEARCHED_BYTES", 0)
-    if request.param == "files, shuffled keys":
+    if request.param == "segments, shuffled keys":
         monkeypatch.setattr(reach, "BROADCAST_LIMIT_BYTES", 0)

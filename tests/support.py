@@ -15,6 +15,13 @@ from millrace.sources.versioned import VersionedTable
 
 # Tiny inputs then take the paths of large ones: several tasks after every shuffle, and no automatic broadcast.
 SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# On a local disk Hadoop keeps checksums itself, and the default manager starts processes for each rename.
+LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -36,8 +43,8 @@ def input_rows(data_dir: str, name: str, *identity: str) -> list[dict]:
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives, with the input tables as views."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
@@ -69,8 +76,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def data_files(table: VersionedTable) -> set[Path]:
-    """All Parquet files below a table's folder, whether a version uses them or not."""
-    return set(Path(table.path).rglob("*.parquet"))
+    """All Parquet files below a table's data folder, whether a version uses them or not."""
+    return set(Path(table.path, "data").rglob("*.parquet"))
 
 
 def files_read(rows: DataFrame) -> set[str]:

@@ -1,12 +1,13 @@
 """Recurring batch flows can be repeated, and resumed after a failure. All records are made up for these tests."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from millrace import MergeSpec, VersionedTable, merge_into
 from millrace.domain import retail
-from millrace.operators import cdc, file_loads
+from millrace.operators import cdc, file_loads, journal
 from millrace.operators.backfill import backfill
 from millrace.operators.incremental import Rollup, refresh
 from millrace.plans import bronze, bronze_sql, gold, gold_sql, merges, nightly_sql
@@ -115,10 +116,47 @@ def test_copy_into_loads_each_file_once(spark, tmp_path, new_table, file_format)
     table, stage = new_table(), f"{tmp_path}/stage"
     for _ in range(2):
         spark.range(3, numPartitions=2).write.mode("append").format(file_format).save(stage)
-        file_loads.copy_into(table, spark.read.schema("id bigint").format(file_format).load(stage))
+        file_loads.copy_into(table, stage, spark.read.schema("id bigint").format(file_format))
     assert_rows(table.read().select("id"), zip([0, 1, 2] * 2))
 
 
+def test_copy_into_takes_a_corrected_file_and_opens_no_other(spark, tmp_path, new_table):
+    table, stage, reader = new_table(), tmp_path / "stage", spark.read.schema("id int").format("csv")
+    stage.mkdir()
+    kept, corrected = stage / "kept.csv", stage / "till [1].csv"
+    kept.write_text("1")
+    corrected.write_text("2")
+    file_loads.copy_into(table, str(stage), reader.option("mode", "FAILFAST"))
+    # Corrupted on purpose, with size and time unchanged: opening it again would fail the load.
+    before = kept.stat()
+    kept.write_text("x")
+    os.utime(kept, ns=(before.st_atime_ns, before.st_mtime_ns))
+    corrected.write_text("20")
+    file_loads.copy_into(table, str(stage), reader)
+    assert_rows(table.read().select("id"), zip([1, 2, 20]))
+
+
+def test_any_number_of_header_names_is_loaded(spark, new_table):
+    names = ["".join("abcdefghij"[int(digit)] for digit in str(number)) for number in range(2001)]
+    staged = input_frame(spark, "staged_files", [{"file_text": "\n".join([",".join(names)] * 2)}])
+    commit = file_loads.append_evolving(new_table(optimize_write=False), staged)
+    assert (sorted(commit.schema.names), commit.row_count) == (sorted(names), 1)
+
+
+def test_scattered_changes_leave_a_replicas_files_alone_and_are_folded(spark, new_table, monkeypatch):
+    def changes(number, step):
+        values = f"{number} AS change_id", "id", "now() AS changed_at", "struct(md5(string(id)) AS name) AS after_image"
+        return spark.range(0, 5000, step).selectExpr(*values, "'U' AS op")
+
+    monkeypatch.setattr(journal, "WRITES_PER_FOLD", 3)
+    replica = new_table()
+    snapshot = cdc.apply_changes(replica, changes(0, 1), "id")
+    for number in range(1, 5):
+        commit = cdc.apply_changes(replica, changes(number, 100), "id")
+    assert (commit.version, len(commit.segments), commit.segments[:1]) == (4, 2, snapshot.segments)
+    assert_rows(cdc.live_rows(replica).groupBy("change_id").count(), [(0, 4950), (4, 50)])
+
+
 def test_an_older_change_neither_overwrites_nor_revives(spark, new_table):
     def changes(*rows):
         columns = "change_id", "account_id", "op"
@@ -141,3 +179,17 @@ def test_a_refresh_follows_moved_and_deleted_rows_once(spark, new_table, strateg
     merge_into(source, frame(spark, schema, [(3, None, -1)]), spec)
     assert refresh(totals, source, rollup) == refresh(totals, source, rollup, version=1)
     assert_rows(totals.read(), [(None, 1, 10), ("b", 1, 2)])
+    changes = totals.changes(1).select("team", "members", "points", "_change_type")
+    assert_rows(changes, [("a", 1, 1, "delete"), (None, 1, 3, "update_preimage"), (None, 1, 10, "update_postimage")])
+    stats = totals.resolve().stats
+    assert (stats.rows_inserted, stats.rows_updated, stats.rows_deleted) == (0, 1, 1)
+
+
+def test_restored_totals_catch_up_again(spark, new_table):
+    source, totals, rollup = new_table(), new_table(), Rollup(["team"], "members", {"points": "points"})
+    for points in (10, 100):
+        source.append(frame(spark, "team string, points int", [("a", points)]))
+        refresh(totals, source, rollup)
+    totals.restore(0)
+    refresh(totals, source, rollup)
+    assert_rows(totals.read(), [("a", 2, 110)])

@@ -1,10 +1,11 @@
 import shutil
+from datetime import datetime
 
 import pytest
 
 from millrace import VersionedTable
 from millrace.cli import main
-from millrace.plans import gold_sql, nightly_sql, quality_sql, stream_loads_sql
+from millrace.plans import gold_sql, learning_sql, nightly_sql, quality_sql, stream_analytics_sql, stream_loads_sql
 from millrace.plans.catalog import all_jobs
 from tests.support import assert_matches_sql, assert_rows, input_rows, run_sql
 
@@ -26,12 +27,34 @@ def test_run_writes_the_result(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), odd_dir, quality_sql.DQ_PASS_RATE)
 
 
+def test_a_monitoring_job_takes_any_period(spark, odd_dir, tmp_path):
+    period = ["--start", "2030-05-01", "--now", "2030-05-01 03:00"]
+    main(["run", "throughput_slo", odd_dir, *period, "--output", f"{tmp_path}/hours"])
+    hours = spark.read.parquet(f"{tmp_path}/hours").select("hour_start").distinct()
+    assert_rows(hours, [(datetime(2030, 5, 1, hour),) for hour in range(3)])
+    with pytest.raises(SystemExit, match="takes no --now"):
+        main(["run", "dq_pass_rate", odd_dir, "--now", "now"])
+
+
+def test_live_streams_read_a_folder_in_place_and_a_heartbeat_closes_their_windows(spark, odd_dir, tmp_path):
+    (tmp_path / "landing/trade_events").mkdir(parents=True)
+    shutil.copy(f"{odd_dir}/trade_events.parquet", tmp_path / "landing/trade_events")
+    for name, *options in (["price-bars"], ["price-bars", "--complete-until", "now"], ["scores"]):
+        main(["stream", name, f"{tmp_path}/landing", f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint", *options])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/price-bars"), odd_dir, stream_analytics_sql.STREAM_TUMBLING_BARS)
+    scores = VersionedTable(spark, f"{tmp_path}/scores/scores").read().drop("received_date")
+    assert_matches_sql(scores, odd_dir, learning_sql.STREAM_ML_SCORE)
+
+
 def test_the_flows_keep_their_tables_in_the_given_folders(spark, odd_dir, tmp_path):
     main(["publish", odd_dir, f"{tmp_path}/log", "--avro"])
+    main(["forward", f"{tmp_path}/log", f"{tmp_path}/receipts", "--folder", f"{tmp_path}/sent"])
+    main(["copy-into", f"{tmp_path}/sent", f"{tmp_path}/copied", "topic string"])
     main(["trade-layers", odd_dir, f"{tmp_path}/trades"])
     main(["risk-run", odd_dir, f"{tmp_path}/risk", "monday"])
-    log, gold, risk = (VersionedTable(spark, f"{tmp_path}/{name}") for name in ("log", "trades/gold", "risk/warehouse"))
-    assert log.read().count() == len(input_rows(odd_dir, "send_requests", "request_id"))
+    names = "log", "copied", "trades/gold", "risk/warehouse"
+    log, copied, gold, risk = (VersionedTable(spark, f"{tmp_path}/{name}") for name in names)
+    assert log.read().count() == copied.read().count() == len(input_rows(odd_dir, "send_requests", "request_id"))
     assert_matches_sql(gold.read(), odd_dir, gold_sql.MEDALLION_TRADES)
     assert_matches_sql(risk.read(), odd_dir, nightly_sql.NIGHTLY_RISK_RUN)
 

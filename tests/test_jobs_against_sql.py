@@ -15,8 +15,8 @@ STREAMS = [name for name in JOBS if "stream_" in name]
 SCENARIOS = {
     "sample": ("sample_dir", {}, JOBS),
     "odd": ("odd_dir", SPREAD_OUT | {"spark.sql.shuffle.partitions": "3"}, JOBS),
-    "empty": ("empty_dir", {}, JOBS),
-    "small_batches": ("odd_dir", {BATCH_BYTES_SETTING: "1500"}, STREAMS),
+    "empty": ("empty_dir", {"spark.sql.shuffle.partitions": "1"}, JOBS),
+    "small_batches": ("odd_dir", {BATCH_BYTES_SETTING: "1500", "spark.sql.shuffle.partitions": "2"}, STREAMS),
 }
 JOBS_AT_ONCE = 6
 

@@ -5,7 +5,7 @@ import pytest
 
 from millrace import append_bronze, bronze_table, cluster, compact
 from millrace.operators import medallion
-from millrace.operators.layout import lookup_cost
+from millrace.operators.layout import lookup_cost, rank_bits
 from millrace.plans import history
 from tests.support import assert_rows, files_read, frame, run_sql
 
@@ -64,8 +64,8 @@ def test_compaction_keeps_every_row_and_happens_once(spark, new_table):
 
 def test_compaction_splits_a_large_partition_over_tasks(spark, new_table):
     table = new_table(optimize_write=False)
-    (segment,) = table.append(spark.range(4000, numPartitions=40)).segments
-    compact(table, target_file_bytes=segment.size // 4 + 1)
+    segments = table.append(spark.range(4000, numPartitions=40)).segments
+    compact(table, target_file_bytes=sum(segment.size for segment in segments) // 4 + 1)
     assert (len(files_read(table.read())), table.read().distinct().count()) == (4, 4000)
 
 
@@ -73,11 +73,32 @@ def test_compaction_splits_a_large_partition_over_tasks(spark, new_table):
 def test_only_small_files_are_compacted_after_a_write(spark, tmp_path, monkeypatch, small_file_bytes, files_left):
     monkeypatch.setattr(medallion, "AUTO_COMPACT_SURPLUS_FILES", 5)
     monkeypatch.setattr(medallion, "AUTO_COMPACT_FILE_BYTES", small_file_bytes)
-    bronze = bronze_table(spark, f"{tmp_path}/bronze")
+    bronze = bronze_table(spark, f"{tmp_path}/bronze", auto_compact=True)
     append_bronze(bronze, spark.range(80, numPartitions=8))
     assert (len(files_read(bronze.read())), bronze.read().count()) == (files_left, 80)
 
 
+def test_version_numbers_do_not_depend_on_the_number_of_tasks(spark, tmp_path):
+    bronze = bronze_table(spark, f"{tmp_path}/bronze")
+    assert [append_bronze(bronze, spark.range(60, numPartitions=60)).version for _ in range(2)] == [0, 1]
+
+
+@pytest.mark.parametrize("columns", [2, 3, 5])
+@pytest.mark.parametrize("files", [1, 128, 800_000])
+def test_the_curve_has_many_cells_for_each_file(columns, files):
+    assert 2 ** (columns * rank_bits(columns, files)) >= 16 * files
+
+
+def test_clustering_takes_chosen_partitions_and_skips_what_it_has_done(spark, new_table):
+    table = new_table("part")
+    table.append(spark.range(100).selectExpr("id", "id % 7 AS a", "id % 2 AS part"))
+    first = cluster(table, ["id", "a"], partitions=[(0,)])
+    assert {segment.values["part"] for segment in first.segments if segment.layout} == {"0"}
+    second = cluster(table, ["id", "a"])
+    assert len(set(first.segments) & set(second.segments)) == 1 and cluster(table, ["id", "a"]) == second
+    assert_rows(table.read().select("id"), zip(range(100)))
+
+
 def test_the_compaction_job_leaves_one_file_per_date(spark, odd_dir):
     dates = history.table_compaction(spark, odd_dir).collect()
     totals = "count(*), count(DISTINCT quote_id), coalesce(sum(bid), 0), coalesce(sum(ask), 0)"

@@ -8,7 +8,7 @@ from millrace.domain import account_features, reviews
 from millrace.operators import logistic
 from millrace.plans import learning, learning_sql
 from millrace.plans.shared_sql import CUT_OFF
-from tests.support import assert_matches_sql, assert_rows, frame, run_sql
+from tests.support import assert_matches_sql, frame, run_sql
 
 LABELLED = """(
     SELECT * FROM (SELECT DISTINCT * FROM trade_events) JOIN trade_reviews USING (event_id) WHERE flagged IS NOT NULL
@@ -53,11 +53,14 @@ def test_every_saved_model_can_be_loaded_again(new_table):
     assert logistic.LogisticModel.load(table, version=0) == reviews.DEPLOYED_MODEL
 
 
-def test_indicator_terms_take_any_text(spark):
-    rows = frame(spark, "desk string", zip(["it's \\ é", "it's \\ é", "", "", "rare", None, None, None]))
-    terms = logistic.indicator_terms(rows, "desk", 2)
-    assert list(terms) == ["desk=", "desk=it's \\ é"]
-    assert_rows(rows.selectExpr(*[f"sum({sql})" for sql in terms.values()]), [(2, 2)])
+def test_the_challenger_learns_the_risk_of_even_the_quietest_desk(spark):
+    desks = [f"desk {number}" for number in range(19)] * 40 + ["it's quiet"] * 30 + [None] * 30
+    examples = frame(spark, "desk string", zip(desks)).selectExpr(
+        "*", "1 AS quantity", "'X' AS venue", "'NEW' AS status", "now() AS event_timestamp"
+    )
+    model = reviews.fit_challenger(examples.withColumn("flagged", examples.desk.eqNullSafe("it's quiet")))
+    scores = dict(model.transform(examples).select("desk", "score").collect())
+    assert scores.pop("it's quiet") > 0.7 and max(scores.values()) < 0.3
 
 
 def test_features_of_a_busy_account_carry_across_tasks_and_blocks(spark, inputs, spread_out, monkeypatch):

@@ -1,6 +1,7 @@
 import random
 from collections import Counter, namedtuple
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,8 @@ from millrace import MergeSpec, VersionedTable, merge_into, upsert_silver
 from millrace.errors import AmbiguousSource, NullKeys, SchemaRefused, VersionNotAvailable
 from millrace.operators import reach
 from millrace.operators.merge import append_new
-from tests.support import assert_rows, files_read, frame
+from millrace.sources import versioned
+from tests.support import assert_rows, data_files, files_read, frame
 
 SCHEMA = "id int, part string, seq int, text string, amount int"
 Item = namedtuple("Item", "id part seq text amount")
@@ -88,8 +90,29 @@ def test_only_partitions_with_a_source_key_are_rewritten(spark, new_table):
     assert "part=a" in shared
 
 
-def test_in_large_partitions_only_files_with_a_match_are_rewritten(spark, new_table, monkeypatch):
+def test_a_stale_load_leaves_no_file_behind(spark, new_table, strategy):
+    table, shared = new_table("part"), Path(spark.conf.get("spark.checkpoint.dir"))
+    load = frame(spark, SCHEMA, random_loads(null_keys=False)[0])
+    first = merge_into(table, load, SPECS["keep_newer"])
+    files = data_files(table) | set(shared.iterdir())
+    again = merge_into(table, load, SPECS["keep_newer"])
+    assert (again.segments, again.stats.files_written) == (first.segments, 0)
+    assert data_files(table) | set(shared.iterdir()) == files
+
+
+def test_empty_and_null_partition_values_stay_apart_in_a_replay(spark, new_table, strategy):
+    table, parts = new_table("part"), ["", None, "~", "a~", "__HIVE_DEFAULT_PARTITION__"]
+    rows = [(1, part, 0, "x", 1) for part in parts]
+    for _ in range(2):
+        merge_into(table, frame(spark, SCHEMA, rows), SPECS["null_safe"])
+    assert_rows(table.read(), rows)
+    table.replace_partitions(frame(spark, SCHEMA, []), [("",)])
+    assert_rows(table.read(), rows[1:])
+
+
+def test_in_large_partitions_only_segments_with_a_match_are_rewritten(spark, new_table, monkeypatch):
     monkeypatch.setattr(reach, "UNSEARCHED_BYTES", 0)
+    monkeypatch.setattr(versioned, "TASKS_PER_SEGMENT", 1)
     table = new_table(optimize_write=False)
     table.append(spark.range(80, numPartitions=8).selectExpr("id", "0 AS amount"))
     for changed in (5, 75):
@@ -110,8 +133,9 @@ def test_rivals_for_a_key_are_refused_but_copies_are_not(spark, new_table):
     assert_rows(table.read(), copies[:1])
 
 
-def test_null_keys_are_refused_or_rejected_once(spark, new_table):
-    table, rejects = new_table(), new_table()
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_null_keys_are_refused_or_rejected_once(spark, new_table, partition_by):
+    table, rejects = new_table(), new_table(*partition_by)
     keyed, keyless = (1, "a", 0, "x", 1), (None, "a", 1, "x", 1)
     load = frame(spark, SCHEMA, [keyed, keyless, keyless])
     with pytest.raises(NullKeys):
@@ -124,7 +148,7 @@ def test_null_keys_are_refused_or_rejected_once(spark, new_table):
 
 
 def test_a_merge_may_widen_add_and_omit_columns_but_not_retype_them(spark, new_table, strategy):
-    table, spec = new_table(), MergeSpec(["id"], evolve_schema=True)
+    table, spec = new_table(change_feed=False), MergeSpec(["id"], evolve_schema=True)
     merge_into(table, frame(spark, "id int, amount int, text string", [(1, 1, "x"), (2, 2, "y")]), spec)
     with pytest.raises(SchemaRefused):
         merge_into(table, frame(spark, "id int, amount string", [(1, "1")]), spec)

@@ -7,13 +7,13 @@ import pytest
 from millrace.domain import trades
 from millrace.operators import producer
 from millrace.operators.medallion import bronze_table
-from millrace.plans import bronze, quality, silver, topic_health
+from millrace.plans import bronze, publishing, quality, silver, topic_health
 from millrace.session import broadcast_if_small
 from millrace.sources.inputs import read_input
-from millrace.sources.versioned import FILE_ID, in_files
 from tests.support import physical_plan
 
 REPORTS = [
+    publishing.topic_avro_encode,
     quality.data_profile,
     quality.dq_pass_rate,
     quality.dq_referential,
@@ -70,10 +70,18 @@ def test_a_date_filter_prunes_partitions(spark, sample_dir):
     assert re.search(r"PartitionFilters: \[[^]]*ingest_date", plan)
 
 
-def test_files_outside_a_file_filter_are_not_opened(spark, new_table):
-    table = new_table(optimize_write=False)
-    table.append(spark.range(40, numPartitions=4))
-    rows = table.read().where(in_files([table.read().selectExpr(FILE_ID).first()[0]]))
+def test_a_filter_on_a_text_partition_opens_no_other_file(spark, new_table):
+    table = new_table("part")
+    table.append(spark.range(40).selectExpr("id", "repeat('a', int(id % 4)) AS part"))
+    rows = table.read().where("part = ''")
     assert len(rows.collect()) == 10
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numFiles").value() == 1
+
+
+def test_a_backlog_of_changes_is_one_scan(spark, new_table):
+    table = new_table()
+    for _ in range(4):
+        table.append(spark.range(3))
+    assert physical_plan(table.changes()).count("FileScan") == 1
+    assert dict(table.changes().groupBy("_commit_version").count().collect()) == dict.fromkeys(range(4), 3)

@@ -119,6 +119,36 @@ def test_a_parked_letter_is_replayed_once_when_a_new_schema_admits_it(spark, tmp
     assert_rows(parked.read().select("log_offset", "outcome"), [(1, "still_invalid"), (2, "unreadable")])
 
 
+def test_a_replayed_payload_keeps_its_own_text(spark):
+    payload = '{ "n": 1, "big": 12345678901234.5678, "huge": 1e999,\n "payload": {"s": "}\\"{%s"}}' % ("\\n" * 20_000)
+    letter = '{"payload": {}, "p\\u0061yload": %s, "list": ["payload", {}], "original_topic": "orders"}' % payload
+    letters = input_frame(spark, "topic_records", [{"msg_value": letter.encode()}])
+    assert dead_letters.triage(letters, submissions(spark, schema_text(("n", "int")))).first().payload == payload
+
+
+def test_only_new_messages_are_forwarded_with_each_key_in_order(spark, tmp_path, new_table, spread_out):
+    log, receipts, sent = topics.topic_log(spark, f"{tmp_path}/log"), new_table(), []
+    schemas = submissions(spark, schema_text(("n", "int")))
+
+    def send(messages):
+        sent.append(tmp_path / f"sent-{len(sent)}")
+        messages.write.parquet(str(sent[-1]))
+
+    for numbers in (range(40), range(30, 60)):
+        requests = [
+            {"request_id": -n, "topic": "orders", "msg_key": f"k{n % 5}", "payload": json.dumps({"n": n})}
+            | {"requested_at": NOON + timedelta(seconds=n)}
+            for n in numbers
+        ]
+        producer.publish(log, producer.route(producer.validate(input_frame(spark, "send_requests", requests), schemas)))
+        assert producer.forward(log, receipts, send) == producer.forward(log, receipts, send)
+    for folder, expected in zip(sent, (range(40), range(40, 60)), strict=True):
+        files = [[json.loads(v)["n"] for v in pq.read_table(p)["value"].to_pylist()] for p in folder.glob("*.parquet")]
+        for key in range(5):
+            runs = [run for file in files if (run := [n for n in file if n % 5 == key])]
+            assert runs == [[n for n in expected if n % 5 == key]]
+
+
 def test_texts_that_are_no_flat_record_schema_are_ignored(spark):
     invalid = [
         "{}",

@@ -3,7 +3,16 @@ from pathlib import Path
 
 import pytest
 
-from millrace.session import PREFERRED_SETTINGS, checkpointed, concurrently, configure, materialized, overridden
+from millrace.session import (
+    PREFERRED_SETTINGS,
+    checkpointed,
+    concurrently,
+    configure,
+    materialized,
+    overridden,
+    scratch,
+)
+from millrace.sources.inputs import read_input
 from millrace.sources.storage import Storage
 
 
@@ -15,6 +24,22 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared in path for path in materialized(spark.range(3)).inputFiles())
 
 
+def test_scratch_copies_go_with_their_block_and_nothing_else_does(spark):
+    shared, lasting = Path(spark.conf.get("spark.checkpoint.dir")), materialized(spark.range(3))
+    before = set(shared.iterdir())
+    with pytest.raises(KeyError), scratch(spark) as stored:
+        assert stored(lasting).count() == 3 and set(shared.iterdir()) > before
+        raise KeyError
+    assert set(shared.iterdir()) == before
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    read_input(session, odd_dir, "instruments")
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_preferences_give_way_and_requirements_do_not(spark):
     session, preference = spark.newSession(), next(iter(PREFERRED_SETTINGS))
     session.conf.set(preference, "0")

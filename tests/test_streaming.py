@@ -12,14 +12,14 @@ from pyspark.ml.feature import VectorAssembler
 from millrace.operators import ordered
 from millrace.plans import stream_analytics, stream_analytics_sql, stream_loads, stream_loads_sql
 from millrace.plans.schedule import LOAD_CUTS
-from millrace.session import estimated_bytes, overridden
+from millrace.session import overridden
 from millrace.sources.inputs import INPUT_SCHEMAS, read_input
-from millrace.streaming import joins, lateness, replay, runner, silence, tables, windows
+from millrace.streaming import joins, lateness, runner, silence, tables, windows
 from millrace.streaming.drill import FailureDrill
-from millrace.streaming.event_time import SALT
+from millrace.streaming.event_time import SALT_SETTING
 from millrace.streaming.inbox import BATCH_BYTES_SETTING, read_inbox
 from millrace.streaming.replay import Replay
-from millrace.streaming.runner import batch_sink, file_sink
+from millrace.streaming.runner import LARGE_STATE_SETTING, batch_sink, file_sink
 from millrace.streaming.scoring import PipelineScorer, scoring_sink
 from tests.support import assert_matches_sql, assert_rows, input_frame, input_rows
 
@@ -95,23 +95,46 @@ def test_a_silence_is_reported_before_the_venue_resumes(spark, hourly):
     assert seen == [[("quiet", NOON, None)], [("quiet", NOON, None)], [("quiet", NOON, minute(130))]]
 
 
-def test_an_unvalued_booking_waits_until_no_valuation_can_arrive(spark, hourly):
+def test_an_unvalued_booking_waits_until_no_valuation_can_arrive(spark, hourly, new_table):
     bookings = [at(n, event_id=n, trade_id=f"T{n}", status="NEW") for n in (0, 54, 59)]
     valuations = [at(59, position_id=1, trade_id="other"), at(59, position_id=2, trade_id="T54")]
     valuations[1]["received_at"] = minute(69)
-    pairs = joins.booking_valuations(
+    # These complete the slice of minute 54, but not that of minute 59.
+    bookings.append(at(71, event_id=71, trade_id="T71", status="NEW"))
+    valuations.append(at(71, position_id=3, trade_id="other"))
+    pairs, seen = new_table(), []
+    sink = joins.match_valuations(
         hourly.stream(input_frame(spark, "trade_events", bookings), heartbeats=True),
         hourly.stream(input_frame(spark, "risk_positions", valuations), heartbeats=True),
+        pairs,
         how="left",
     )
-    path, seen = f"{hourly.folder}/pairs", []
     for _ in hourly.deliveries():
-        query = file_sink(pairs, path).run_available(hourly.checkpoint)
-        seen.append(dict(spark.read.parquet(path).select("event_id", "position_id").collect()))
-    assert seen == [{0: None}, {0: None, 54: 2}, {0: None, 54: 2, 59: None}]
+        query = sink.run_available(hourly.checkpoint)
+        seen.append(dict(pairs.read().select("event_id", "position_id").collect()))
+    assert seen == [{0: None}, {0: None, 54: 2}, {0: None, 54: 2, 59: None, 71: None}]
     assert {operator.numRowsTotal for operator in query.lastProgress.stateOperators} == {0}
 
 
+def test_a_busy_trade_costs_only_its_pairs_and_runs_on_several_tasks(spark, spread_out):
+    # Comparing every booking with every valuation would take 10,000 million steps.
+    def rows(kind, seconds):
+        time = f"TIMESTAMP_NTZ '{NOON}' + make_dt_interval(0, 0, 0, {seconds}) AS event_timestamp"
+        return spark.range(100_000).selectExpr("0 slice", "'T' trade_id", "'' desk", "0 position_value", kind, time)
+
+    bookings, valuations = rows("id AS event_id", "if(id = 0, 0, 200)"), rows("id AS position_id", "id / 1000")
+    pairs = joins.pair_valuations(bookings.unionByName(valuations, True), "inner", joins.VALUATION_WINDOW)
+    tasks = pairs.selectExpr("event_id", "spark_partition_id() AS task").groupBy("event_id", "task").count().collect()
+    assert {row.event_id for row in tasks} == {0} and len(tasks) > 3 and sum(row["count"] for row in tasks) == 100_000
+
+
+def test_reports_from_both_ends_of_time_are_counted(spark, inputs):
+    times = [datetime(1969, 12, 31), NOON, datetime(9999, 12, 31, 23, 55)]
+    reports = [{"topic": "orders", "sent_at": time, "reported_at": time} for time in times]
+    counted = stream_analytics.stream_delivery_metrics(spark, inputs(delivery_reports=reports))
+    assert_rows(counted.selectExpr("string(window_start)"), zip(map(str, times)))
+
+
 @pytest.mark.parametrize("windowed", [windows.price_bars, windows.desk_volume, windows.account_sessions])
 def test_closed_windows_leave_no_state(spark, hourly, windowed):
     terms = {"status": "NEW", "instrument": "A", "account_id": 1, "quantity": 1, "price": Decimal(1)}
@@ -127,13 +150,9 @@ def test_a_busy_instrument_is_matched_with_quotes_across_tasks(spark, odd_dir, s
     assert_matches_sql(matched, odd_dir, stream_analytics_sql.STREAM_TRADE_QUOTE_MATCH)
 
 
-@pytest.mark.parametrize("job", ["stream_tumbling_bars", "stream_join_unvalued", "stream_late_rows"])
-def test_a_flood_of_copies_is_thinned_out_in_two_steps(spark, odd_dir, hourly, spread_out, monkeypatch, job):
-    events = read_input(spark, odd_dir, "trade_events")
-    assert SALT not in hourly.stream(events, identity="event_id").columns
-    monkeypatch.setattr(replay, "ROWS_PER_TASK", 20)
-    assert SALT in hourly.stream(events, identity="event_id").columns
-    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "50"}):
+@pytest.mark.parametrize("job", ["stream_tumbling_bars", "stream_join_traded_quotes", "stream_late_rows"])
+def test_a_flood_of_copies_is_thinned_out_in_two_steps(spark, odd_dir, spread_out, job):
+    with overridden(spark, {SALT_SETTING: "true", "spark.sql.files.maxRecordsPerFile": "50"}):
         result = getattr(stream_analytics, job)(spark, odd_dir)
     assert_matches_sql(result, odd_dir, getattr(stream_analytics_sql, job.upper()))
 
@@ -170,25 +189,30 @@ def test_a_large_table_is_replayed_in_more_batches_and_in_order(spark, sample_di
     def note(batch, _):
         batches.append(batch.selectExpr("min(received_at)", "max(received_at)", "count(*)").first())
 
-    with overridden(spark, {BATCH_BYTES_SETTING: "30000"}), caplog.at_level(logging.INFO, runner.log.name):
+    settings = {BATCH_BYTES_SETTING: "30000", "spark.sql.streaming.numRecentProgressUpdates": "2"}
+    with overridden(spark, settings), caplog.at_level(logging.INFO, runner.log.name):
         hourly.run(batch_sink(hourly.stream(quotes), note))
     times, sizes = [time for first, last, _ in batches for time in (first, last)], [size for *_, size in batches]
     assert len(batches) > 5 and times == sorted(times)
     assert sum(sizes) == quotes.count() and max(sizes) < 1.2 * min(sizes)
-    assert f"batch 0: {sizes[0]} rows in" in caplog.text
+    assert all(f"batch {number}: {size} rows in" in caplog.text for number, size in enumerate(sizes))
+
+
+def test_a_burst_at_one_instant_is_parted_into_batches(spark, hourly):
+    burst, sizes = spark.range(3000).selectExpr("id", f"TIMESTAMP_NTZ '{NOON}' AS received_at"), []
+    with overridden(spark, {BATCH_BYTES_SETTING: "10000"}):
+        hourly.run(batch_sink(hourly.stream(burst), lambda batch, _: sizes.append(batch.count())))
+    assert sum(sizes) == 3000 and max(sizes) < 1000
 
 
-@pytest.mark.parametrize("batches_to_fit, in_rocksdb, last_batch", [(1, False, 3), (5, False, 5), (100, True, 3)])
-def test_scarce_memory_means_smaller_batches_and_then_rocksdb(
-    spark, odd_dir, tmp_path, monkeypatch, batches_to_fit, in_rocksdb, last_batch
-):
+@pytest.mark.parametrize("large_state", [False, True])
+def test_state_lies_in_rocksdb_on_request(spark, odd_dir, tmp_path, large_state):
     events = read_input(spark, odd_dir, "trade_events")
-    memory = int(1.1 * estimated_bytes(events) * replay.HEAP_BYTES_PER_BATCH_BYTE / batches_to_fit)
-    monkeypatch.setattr(replay, "executor_memory_bytes", lambda _: memory)
     history = Replay(spark, str(tmp_path), LOAD_CUTS)
     sessions = windows.account_sessions(history.stream(events, heartbeats=True))
-    progress = history.run(file_sink(sessions, f"{tmp_path}/sessions")).lastProgress
-    assert ("rocksdbGetCount" in progress.stateOperators[0].customMetrics, progress.batchId) == (in_rocksdb, last_batch)
+    with overridden(spark, {LARGE_STATE_SETTING: str(large_state)}):
+        progress = history.run(file_sink(sessions, f"{tmp_path}/sessions")).lastProgress
+    assert ("rocksdbGetCount" in progress.stateOperators[0].customMetrics) == large_state
     stored = spark.read.parquet(f"{tmp_path}/sessions")
     assert_matches_sql(stored, odd_dir, stream_analytics_sql.STREAM_ACCOUNT_SESSIONS)
 

@@ -1,11 +1,14 @@
 """Topic measures that depend on CRC-32, which DuckDB lacks, against plain Python."""
 
+import heapq
 import zlib
 from collections import Counter, defaultdict
+from datetime import datetime
 
+from millrace.operators.topic_admin import rebalance_plan
 from millrace.plans import topic_health
 from millrace.sources.topics import ADDRESS, PARTITION
-from tests.support import assert_rows, input_rows
+from tests.support import assert_rows, input_frame, input_rows
 
 
 def values(record: dict, columns: list[str]) -> tuple:
@@ -27,10 +30,22 @@ def test_partition_loads(spark, odd_dir):
 
 
 def test_a_rebalanced_topic_is_dense_and_keeps_each_partitions_order(spark, odd_dir, spread_out):
-    expected, lengths = [], Counter()
+    expected, lengths, partitions = [], Counter(), defaultdict(list)
     for record in sorted(input_rows(odd_dir, "topic_records", *ADDRESS), key=lambda record: values(record, ADDRESS)):
+        partitions[values(record, PARTITION)].append(record)
+    for record in heapq.merge(*partitions.values(), key=lambda record: record["appended_at"]):
         target = (zlib.crc32(record["msg_key"]) if record["msg_key"] else record["log_offset"]) % 24
         log = record["cluster_id"], record["topic"], target
         expected.append((*values(record, ADDRESS), target, lengths[log]))
         lengths[log] += 1
     assert_rows(topic_health.topic_rebalance_plan(spark, odd_dir), expected)
+
+
+def test_a_key_that_has_moved_between_partitions_keeps_its_order(spark):
+    history = [(7, 0, 17), (2, 0, 20), (2, 1, 19), (7, 1, 21)]
+    records = [
+        {"msg_key": b"k", "partition_no": partition, "log_offset": offset, "appended_at": datetime(2024, 1, day)}
+        for partition, offset, day in history
+    ]
+    plan = rebalance_plan(input_frame(spark, "topic_records", records), 24).orderBy("new_offset").collect()
+    assert [(row.partition_no, row.log_offset) for row in plan] == [entry[:2] for entry in history]
