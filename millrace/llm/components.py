@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import materialized, scratch
+from millrace.session import broadcast_if_small, materialized, scratch
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -27,24 +27,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     with scratch(links.sparkSession) as stored:
         edges = stored(ends.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).distinct())
         while not _only_stars(edges):
-            edges = stored(_small_star(stored(_large_star(edges))))
+            for step in (_large_star, _small_star):
+                least = stored(edges.groupBy("node").agg(F.min("root").alias("least")))
+                edges = stored(step(edges, broadcast_if_small(least)))
         return materialized(edges)
 
 
-def _least_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to its least neighbour."""
-    above = _least_roots(edges).withColumnRenamed("node", "root")
+    above = least.withColumnRenamed("node", "root")
     return edges.join(above, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_roots(edges), "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -78,8 +78,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     prints = materialized(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     classed = link_fingerprints(prints, max_distance)
-    names = classed.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return classed.join(names, "class").select("doc_id", "fingerprint", "component_id")
+    names = materialized(classed.groupBy("class").agg(F.min("doc_id").alias("component_id")))
+    return classed.join(broadcast_if_small(names), "class").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
