@@ -15,7 +15,7 @@ from millrace.llm.tokens import cut_pieces
 from millrace.llm.top_k import exact_top_k, quantised
 from millrace.llm.toxicity import ToxicityModel, fit_toxicity
 from millrace.llm.url_rules import ALLOW, BLOCK, judge_urls
-from millrace.session import local_rows
+from millrace.session import estimated_bytes, local_rows
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -34,11 +34,15 @@ URL_RULES = [
 DOMAIN_TARGETS = {"en": 0.5, "fr": 0.17, "de": 0.17, "es": 0.11, "low_quality": 0.05}
 TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 2048
+# A lone file in this range of sizes is usually one row group, and too much work for the one task that reads it.
+SPREAD_BYTES = range(4 << 20, 128 << 20)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder."""
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    spread = estimated_bytes(rows) in SPREAD_BYTES and len(rows.inputFiles()) == 1
+    return rows.repartition(spark.sparkContext.defaultParallelism) if spread else rows
 
 
 def held_out(parts: int) -> Column:
