@@ -2,7 +2,7 @@
 
 A count is rounded to a level on a logarithmic scale, and its key is added once for each level up to that one. A lookup
 asks for level after level until one is missing. It can thus overshoot, ever less often by each further level, but
-never falls short.
+never falls short. All bits of one entry lie in the same 64-bit block, so a probe reads memory once.
 """
 
 from dataclasses import dataclass
@@ -11,8 +11,9 @@ import numpy as np
 
 from millrace.llm.arrays import chained
 
-# About one lookup in 300 finds an entry that was never added.
-BITS_PER_ENTRY, PROBES = 12, 6
+# About one probe in 150 finds an entry that was never added.
+BITS_PER_ENTRY, BITS_SET = 14, 5
+BLOCK = np.dtype("<u8")
 # The least count of each level from 1 on, and the count that each level from 0 on is read as.
 LEVEL_STARTS = np.unique(np.ceil(1.5 ** np.arange(100)).astype(np.int64))
 LEVEL_COUNTS = np.concatenate([[0], np.sqrt(LEVEL_STARTS[:-1] * (LEVEL_STARTS[1:] - 1.0))])
@@ -26,16 +27,19 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 def fill_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The bytes of a filter that holds `counts`, sized to fit them."""
     levels = np.searchsorted(LEVEL_STARTS, counts, side="right")
-    bits = np.zeros(8 * (int(levels.sum()) * BITS_PER_ENTRY // 8 + 8), bool)
+    blocks = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, BLOCK)
     for level in range(levels.max(initial=0)):
         keys, levels = keys[levels > level], levels[levels > level]
-        for probe in range(PROBES):
-            bits[_bit(keys, level, probe, len(bits))] = True
-    return np.packbits(bits, bitorder="little")
+        np.bitwise_or.at(blocks, *_entry(keys, level, len(blocks)))
+    return blocks.view(np.uint8)
 
 
-def _bit(keys: np.ndarray, level: int, probe: int, sizes: np.ndarray | int) -> np.ndarray:
-    return (((chained(keys, level * PROBES + probe) >> 32) * sizes) >> 32).view(np.int64)
+def _entry(keys: np.ndarray, level: int, blocks: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """For each key at a level: which of so many blocks holds it, and the bits that it sets there."""
+    hashes, bits = chained(keys, level), np.zeros(len(keys), np.uint64)
+    for number in range(BITS_SET):
+        bits |= 1 << (hashes >> 6 * number & 63)
+    return (((hashes >> 32) * blocks) >> 32).view(np.int64), bits
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,12 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """The rounded count of each key in the shard given for it; 0 if it is absent."""
-        starts, sizes = 8 * self.bounds[shards], (8 * np.diff(self.bounds)[shards]).view(np.uint64)
+        blocks, bounds = self.bits.view(BLOCK), self.bounds // BLOCK.itemsize
+        starts, sizes = bounds[shards], np.diff(bounds).view(np.uint64)[shards]
         levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(len(LEVEL_COUNTS) - 1):
-            for probe in range(PROBES):
-                bit = starts + _bit(keys, level, probe, sizes)
-                found = np.flatnonzero(self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 != 0)
-                keys, starts, sizes, present = keys[found], starts[found], sizes[found], present[found]
+            block, bits = _entry(keys[present], level, sizes[present])
+            present = present[blocks.take(starts[present] + block) & bits == bits]
             if not len(present):
                 break
             levels[present] = level + 1

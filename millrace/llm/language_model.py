@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.columns import total
 from millrace.llm.arrays import as_lists, bounds_of, chained, flattened, run_bounds, run_numbers
-from millrace.llm.count_filter import CountFilter, fill_shard, shard_of
+from millrace.llm.count_filter import BLOCK, CountFilter, fill_shard, shard_of
 from millrace.llm.shards import Batches, Results, hash_shard, map_batches, shard_count, visit_shards
 from millrace.llm.words import ROW_BYTES, SLICE_BYTES, Words, hashed, slices, whole_text
 from millrace.session import materialized
@@ -61,8 +61,9 @@ def train_model(docs: DataFrame, order: int = 3, min_count: int = 2, shard_bytes
     counted = map_batches(texts, partial(_count_slices, order, shards), schema).repartitionById(shards, "shard")
     schema = "shard int, bits binary, words array<long>, counts array<long>, tokens long"
     table = materialized(map_batches(counted, partial(_build_shard, min_count), schema))
-    tokens, vocabulary, filter_bytes = table.agg(total("tokens"), total(F.size("words")), total(F.length("bits"))).first()
-    return NgramModel(table, Corpus(order, shards, tokens, vocabulary), filter_bytes + 16 * vocabulary)
+    tokens, words, filter_bytes = table.agg(total("tokens"), total(F.size("words")), total(F.length("bits"))).first()
+    word_bytes = words * (8 + np.min_scalar_type(tokens).itemsize)
+    return NgramModel(table, Corpus(order, shards, tokens, words), filter_bytes + word_bytes)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 192 << 20) -> DataFrame:
@@ -101,7 +102,7 @@ def _score_in_place(rows: DataFrame, model: NgramModel, schema: StructType) -> D
 
 def _gathered(model: NgramModel) -> tuple[np.ndarray, ...]:
     """All shards' filter bytes and their bounds, and all words in order with their counts. Fetched task by task."""
-    sizes = np.tile([1, 0], (model.corpus.shards, 1))
+    sizes = np.tile([BLOCK.itemsize, 0], (model.corpus.shards, 1))
     for shard, *own in model.table.select("shard", F.length("bits"), F.size("words")).collect():
         sizes[shard] = own
     of_bits, of_words = bounds_of(sizes[:, 0]), bounds_of(sizes[:, 1])
