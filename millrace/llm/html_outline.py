@@ -11,7 +11,8 @@ import xxhash
 
 # Elements of the HTML standard, by the part that they play in a page.
 PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-BOXES = set("address article center details div dl figure hgroup main ol section summary table tr ul".split())
+LISTINGS = set("dl figure ol table tr ul".split())
+BOXES = LISTINGS | set("address article center details div hgroup main section summary".split())
 FURNITURE = set("aside dialog fieldset footer form header menu nav".split())
 UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 WITHOUT_SUBTREE = set("area base body br col embed head hr html img input link meta source track wbr".split())
@@ -80,8 +81,9 @@ class Outline(HTMLParser):
         self.root = self._find_root()
 
     def is_prose(self, element: Element) -> bool:
-        """Whether an element looks like the author's text: a bare paragraph, or any part of a declared article."""
-        return (element.tag in PROSE and not element.names) or (self.root.landmark == 2 and self.root.holds(element))
+        """Whether an element looks written by hand: a bare paragraph or list, or part of a declared article."""
+        bare = (element.tag in PROSE or element.tag in LISTINGS) and not element.names
+        return bare or (self.root.landmark == 2 and self.root.holds(element))
 
     def subtrees(self) -> list[Element]:
         """The blocks with text. Inline elements are left out: a recurring word is no template."""

@@ -12,7 +12,7 @@ from millrace.session import broadcast_if_small, materialized
 
 
 def learn_templates(
-    pages: DataFrame, min_pages: int = 3, box_share: float = 0.2, prose_share: float = 0.8
+    pages: DataFrame, min_pages: int = 3, box_share: float = 0.05, prose_share: float = 0.8
 ) -> DataFrame:
     """One row for each `host` that has a `template`: the keys of the subtrees that recur on its pages.
 

@@ -42,6 +42,12 @@ def test_what_a_host_repeats_goes_on_that_host_only(spark, spread_out):
     assert_rows(extracted(spark, rows), [*expected, (10, whole), (11, whole)])
 
 
+def test_adverts_that_take_turns_go_and_equally_common_prose_stays(spark):
+    articles = [f"<p>{prose(page, 20)}</p><ul><li>Point {page % 10}</ul>" for page in range(40)]
+    rows = [(n, "http://example.org/", f"<div>Offer {n % 10}</div>{article}") for n, article in enumerate(articles)]
+    assert_rows(extracted(spark, rows), enumerate(Outline(article).text() for article in articles))
+
+
 def test_copies_of_a_page_are_no_template(spark):
     rows = [(1, "http://example.org/", "<div>The same story.</div>")] * 20 + [(None, "http://example.org/", None)]
     assert_rows(extracted(spark, [*rows, (2, "", "")]), [(1, "The same story.")] * 20 + [(None, ""), (2, "")])
