@@ -127,3 +127,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by word counts and by trigrams, learned from six sevenths of the corpus."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", held_out(7), "text")
     return score_texts(docs, train_model(docs.where(~F.col("held_out"))))
+
+
+JOBS = [
+    url_verdicts,
+    page_texts,
+    toxicity_scores,
+    simhash_components,
+    texts_without_repeats,
+    language_model_scores,
+    top_inner_products,
+    nearest_neighbours,
+    domain_mix,
+    packed_pieces,
+]

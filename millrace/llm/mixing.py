@@ -129,7 +129,7 @@ def fit_rates(
 
 
 def _summed(members: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flat sum of `term(tokens, posteriors)` over all rows. Each task sends the driver one short array."""
+    """The flat sum of `term(tokens, posteriors)` over all rows. Each task returns one short array."""
 
     def add_up(batches: Batches) -> Results:
         if terms := [term(batch["tokens"].to_numpy(), as_matrix(batch["posterior"])) for batch in batches]:

@@ -28,8 +28,8 @@ def cut_pieces(docs: DataFrame, capacity: int, tokenizer_file: str | None = None
 
     A document is its text's ids and then `end_id`, so a null or empty text is one token long. Only a document longer
     than `capacity` is cut; its first piece takes the remainder and all others are full. Repeated rows give repeated
-    pieces. `tokenizer_file` is in the format of `tokenizers`, by default `$TOKENIZER_DIR/byte_bpe_50k.json`; only
-    the driver reads it.
+    pieces. `tokenizer_file` is in the format of `tokenizers`, by default `$TOKENIZER_DIR/byte_bpe_50k.json`.
+    Executors needn't have that file.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
     _require_byte_level(json.loads(definition))
