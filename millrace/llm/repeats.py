@@ -69,7 +69,7 @@ def _later_spans(units: DataFrame, min_words: int) -> DataFrame:
         .where(place != F.col("first"))
         .groupBy("rank", "version")
         .agg(
-            F.sort_array(F.collect_list(F.struct("start", "end", "words", "last"))).alias("later"),
+            F.sort_array(F.collect_set(F.struct("start", "end", "words", "last"))).alias("later"),
             ((F.sum("words") >= min_words) | (F.min("start") == 0)).alias("possible"),
         )
         .where("possible")

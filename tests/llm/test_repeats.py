@@ -61,7 +61,7 @@ def test_common_words_with_stops_between_them_are_no_passage(spark):
 def test_odd_rows(spark):
     long, short = prose(1, 60_000), prose(2, 8)
     rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (20, short), (None, prose(3, 5))]
-    found = remove_repeats(documents(spark, [*rows, (21, long), (None, short), (22, None), (23, " ")]))
-    expected = [*rows, (21, ""), (None, ""), (22, None), (23, " ")]
+    found = remove_repeats(documents(spark, [*rows, (21, long), (21, long), (None, short), (22, None), (23, " ")]))
+    expected = [*rows, (21, ""), (21, ""), (None, ""), (22, None), (23, " ")]
     assert_rows(found.select("doc_id", "text", "rank"), [(*row, "extra") for row in expected])
     assert cleaned(spark, []).isEmpty()
