@@ -27,7 +27,7 @@ INTRODUCTIONS = 4
 ENTRY_POINTS = 16
 # Descent and search end when less than this share of the entries is new.
 SETTLED = 0.05
-# Bounds on a task: the bytes of the vectors next to its nodes, its beam entries, and the rows in one array operation.
+# Bounds on a task: the bytes of the vectors next to its nodes, its list entries, and the rows in one array operation.
 SHARD_BYTES, SHARD_ENTRIES, ROWS_AT_ONCE = 128 << 20, 1 << 19, 256
 
 
@@ -48,7 +48,8 @@ def build_graph(embeddings: DataFrame, degree: int = 32, max_steps: int | None =
     """
     nodes = materialized(_points(embeddings))
     rows, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    shards = shard_count(nodes.sparkSession, rows, max(1, SHARD_BYTES // (2 * degree * 4 * width)))
+    members_per_shard = min(SHARD_ENTRIES, SHARD_BYTES // (4 * width))
+    shards = shard_count(nodes.sparkSession, rows, max(1, members_per_shard // (2 * degree)))
     with scratch(nodes.sparkSession) as stored:
         lists = stored(merge_offers(empty_lists(nodes), _seed_offers(nodes, rows, degree, shards), degree, shards))
         for _ in range(math.ceil(math.log(rows + 1, degree + 1)) if max_steps is None else max_steps):
@@ -164,11 +165,7 @@ def _introduce(degree: int, members: pa.RecordBatch) -> Results:
             best = scores[np.arange(len(other)), other]
             scores[np.arange(len(other)), other] = -np.inf
             found.append([column[best > -np.inf] for column in (circle[hub, owner], circle[hub, other], best)])
-        if sum(len(part[0]) for part in found) >= SHARD_ENTRIES // 2:
-            yield as_offers(ids, *map(np.concatenate, zip(*found)), degree)
-            found = []
-    if found:
-        yield as_offers(ids, *map(np.concatenate, zip(*found)), degree)
+    yield as_offers(ids, *map(np.concatenate, zip(*found)), degree)
 
 
 def _homes(ids: np.ndarray, shards: int) -> np.ndarray:
