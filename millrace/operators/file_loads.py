@@ -103,7 +103,7 @@ def copy_into(table: VersionedTable, stage: str, reader: DataFrameReader, operat
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage).drop("content")
     append_new(history, listing, listing.columns)
     new_files, stamp = unconsumed(history, table)
-    # Spark has just listed these paths on the driver, and would take some characters in them for patterns.
+    # These are no more paths than the listing has just held. Spark would take some characters in them for patterns.
     paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in new_files.select("path").distinct().collect()]
     origin = "_metadata.file_path AS _source_file", "_metadata.file_modification_time AS _source_modified"
     return table.append(reader.load(paths).selectExpr("*", *origin), stamp.labelled(operation))
