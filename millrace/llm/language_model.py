@@ -256,9 +256,12 @@ def _build_shard(min_count: int, batches: Batches) -> Results:
         shard = batch["shard"][:1]
         words.append((flattened(batch["words"])[0].view(np.uint64), flattened(batch["word_counts"])[0]))
         phrases.append((flattened(batch["phrases"])[0].view(np.uint32), flattened(batch["phrase_counts"])[0]))
-        words, phrases = [_added_up(words)], [_added_up(phrases)]
+        # Adding up only when the backlog outgrows the totals keeps both memory and sorting in proportion.
+        for parts in (words, phrases):
+            if sum(len(keys) for keys, _ in parts[1:]) > len(parts[0][0]):
+                parts[:] = [_added_up(parts)]
     if shard is not None:
-        (words, counts), (phrases, phrase_counts) = words[0], phrases[0]
+        (words, counts), (phrases, phrase_counts) = _added_up(words), _added_up(phrases)
         kept = phrase_counts >= min_count
         bits = fill_shard(np.concatenate([words, phrases[kept]]), np.concatenate([counts, phrase_counts[kept]]))
         whole = np.array([0, len(words)])
