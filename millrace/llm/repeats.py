@@ -43,8 +43,13 @@ def remove_repeats(docs: DataFrame, unit: str = SENTENCE, min_words: int = 25) -
     schema = "rank long, version long, digest long, start int, end int, words int, last boolean"
     with scratch(docs.sparkSession) as stored:
         units = stored(map_batches(texts, partial(_hash_units, unit), schema))
-        shared = units.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-        spans = materialized(_later_spans(stored(units.join(shared, "digest")), min_words))
+        # Both summaries are stored: Spark splits a hot digest's join only if no aggregation runs in its stage.
+        shared = stored(units.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+        repeated = stored(units.join(shared, "digest"))
+        place = F.struct("rank", "version", "start")
+        firsts = stored(repeated.groupBy("digest").agg(F.min(place).alias("first")))
+        later = repeated.join(firsts, "digest").where(place != F.col("first"))
+        spans = materialized(_spans(later, min_words))
 
     touched = F.isnotnull("spans")
     cutter = F.arrow_udf(_cut, f"struct<text string, removed {SPANS}>")
@@ -56,18 +61,14 @@ def remove_repeats(docs: DataFrame, unit: str = SENTENCE, min_words: int = 25) -
     )
 
 
-def _later_spans(units: DataFrame, min_words: int) -> DataFrame:
+def _spans(units: DataFrame, min_words: int) -> DataFrame:
     """For each document with something to remove, its `spans`. A document's list is no longer than its text."""
-    place = F.struct("rank", "version", "start")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"))
 
     def spans_of(documents: pa.Array) -> pa.Array:
         return pa.array([_long_runs(later.as_py(), min_words) for later in documents], SPAN_LISTS)
 
     return (
-        units.join(firsts, "digest")
-        .where(place != F.col("first"))
-        .groupBy("rank", "version")
+        units.groupBy("rank", "version")
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "end", "words", "last"))).alias("later"),
             ((F.sum("words") >= min_words) | (F.min("start") == 0)).alias("possible"),
