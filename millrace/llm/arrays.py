@@ -65,3 +65,9 @@ def scrambled(keys: np.ndarray) -> np.ndarray:
 def chained(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     """The hashes of ordered pairs of unsigned 64-bit values."""
     return scrambled(first * 0x9E3779B97F4A7C15 + second)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps Python workers, and each would stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -24,7 +24,11 @@ class DomainClassifier:
         """The probability of each of `domains`, as an array. Null is read as empty text."""
         if not self.domains:
             return F.array().cast("array<double>")
-        return per_text(lambda texts: rows_as_lists(_softmax(_profiles(texts) @ self.weights)), "array<double>", text)
+        return per_text(lambda texts: rows_as_lists(self.predict(texts)), "array<double>", text)
+
+    def predict(self, texts: pa.Array) -> np.ndarray:
+        """The same inside a task, as one row for each text."""
+        return _softmax(_profiles(texts) @ self.weights)
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, max_rows: int = 5_000) -> DomainClassifier:
@@ -61,7 +65,7 @@ def _profiles(texts: pa.Array) -> np.ndarray:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
     return odds / odds.sum(axis=1, keepdims=True)
 
 

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import as_matrix
+from millrace.llm.arrays import as_matrix, rows_as_lists
 from millrace.llm.domains import DomainClassifier
 from millrace.llm.shards import Batches, Results, map_batches
-from millrace.llm.words import word_count
+from millrace.llm.words import per_text, word_count
 from millrace.session import scratch
 
 # The share of the scarcest domain's tokens that a mix may plan on. All of them can't be had without everything else.
@@ -71,15 +71,17 @@ def plan_mix(
         members = stored(docs.select(tokens.alias("tokens"), posterior.alias("posterior")))
         rates = fit_rates(members, weights, max_rate, budget)
 
-    def rate_of(posteriors: pa.Array) -> pa.Array:
-        return pa.array(rates.of(as_matrix(posteriors)))
+    def weigh(texts: pa.Array) -> pa.Array:
+        posteriors = classifier.predict(texts)
+        return rows_as_lists(np.column_stack([rates.of(posteriors), posteriors]))
 
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 24) / 2.0**40
-    by_domain = F.map_from_arrays(F.lit(classifier.domains).cast("array<string>"), "posterior")
+    domains = F.lit(classifier.domains).cast("array<string>")
+    by_domain = F.map_from_arrays(domains, F.slice("rate", 2, len(classifier.domains)))
     return (
-        docs.withColumns({"n_tokens": tokens, "posterior": posterior})
-        .withColumn("rate", F.arrow_udf(rate_of, "double")("posterior"))
-        .withColumns({"posterior": by_domain, "copies": F.floor(F.col("rate") + chance).cast("int")})
+        docs.withColumns({"n_tokens": tokens, "rate": per_text(weigh, "array<double>", "text")})
+        .withColumns({"posterior": by_domain, "rate": F.col("rate")[0]})
+        .withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
     )
 
 

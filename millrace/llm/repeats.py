@@ -67,6 +67,8 @@ def _spans(units: DataFrame, min_words: int) -> DataFrame:
     def spans_of(documents: pa.Array) -> pa.Array:
         return pa.array([_long_runs(later.as_py(), min_words) for later in documents], SPAN_LISTS)
 
+    # Otherwise the filter below gets a copy of this step, and each task a second Python worker.
+    spans = F.arrow_udf(spans_of, SPANS).asNondeterministic()
     return (
         units.groupBy("rank", "version")
         .agg(
@@ -74,7 +76,7 @@ def _spans(units: DataFrame, min_words: int) -> DataFrame:
             ((F.sum("words") >= min_words) | (F.min("start") == 0)).alias("possible"),
         )
         .where("possible")
-        .select("rank", "version", F.arrow_udf(spans_of, SPANS)("later").alias("spans"))
+        .select("rank", "version", spans("later").alias("spans"))
         .where(F.size("spans") > 0)
     )
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from millrace.llm.arrays import release_memory
+
 Batches = Iterator[pa.RecordBatch]
 # Each item holds one array for each column of the result.
 Results = Iterable[Sequence]
@@ -34,7 +36,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Results], schema: Str
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
-        return (pa.record_batch(list(columns), schema=arrow_schema) for columns in work(batches))
+        yield from (pa.record_batch(list(columns), schema=arrow_schema) for columns in work(batches))
+        release_memory()
 
     return rows.mapInArrow(run, struct)
 

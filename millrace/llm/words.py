@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bounds_of, run_bounds, run_numbers
+from millrace.llm.arrays import bounds_of, release_memory, run_bounds, run_numbers
 
 SLICE_BYTES = 2 << 20
 # What a text counts for besides its bytes, so that a slice of empty texts is bounded too.
@@ -32,7 +32,9 @@ def per_text(compute: Callable[[pa.Array], np.ndarray | pa.Array], returns: str,
     """A column that `compute` fills, one slice of whole texts at a time."""
 
     def batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(compute(texts[rows])) for rows in slices(texts)])
+        values = pa.concat_arrays([pa.array(compute(texts[rows])) for rows in slices(texts)])
+        release_memory()
+        return values
 
     return F.arrow_udf(batch, returns)(whole_text(text))
 
