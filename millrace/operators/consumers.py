@@ -14,7 +14,7 @@ SUBSCRIPTION = ["consumer_group", "cluster_id", "topic"]
 CURSOR = ["consumer_group", *PARTITION]
 
 
-def _cursors(commits: DataFrame) -> DataFrame:
+def last_commits(commits: DataFrame) -> DataFrame:
     """Each group's last commit per partition, even if it was a rewind."""
     return commits.groupBy(*CURSOR).agg(
         F.max_by("next_offset", F.struct("committed_at", "commit_id")).alias("committed_offset"),
@@ -29,7 +29,7 @@ def current_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
     followed = commits.select(*SUBSCRIPTION).distinct().join(logs, ["cluster_id", "topic"])
     behind = F.col("end_offset") - F.coalesce("committed_offset", "start_offset")
-    return followed.join(_cursors(commits), CURSOR, "full").select(
+    return followed.join(last_commits(commits), CURSOR, "full").select(
         *CURSOR, "end_offset", "committed_offset", F.greatest(behind, F.lit(0)).alias("offset_lag")
     )
 
@@ -68,7 +68,7 @@ def health(records: DataFrame, commits: DataFrame, now: datetime, patience: time
     subscriptions = commits.groupBy(*SUBSCRIPTION).agg(F.max("committed_at").alias("last_commit_at"))
     logs = records.select(*PARTITION).distinct()
     partitions = subscriptions.select(*SUBSCRIPTION).join(logs, ["cluster_id", "topic"])
-    cursors = materialized(partitions.join(_cursors(commits).drop("last_commit_at"), CURSOR, "left"))
+    cursors = materialized(partitions.join(last_commits(commits).drop("last_commit_at"), CURSOR, "left"))
     unread = F.col("committed_offset").isNull() | (F.col("log_offset") >= F.col("committed_offset"))
     # Most records have been read by every group; they are dropped before anything is shuffled.
     slowest = cursors.groupBy(*PARTITION).agg(F.min(F.struct("committed_offset")).alias("slowest"))

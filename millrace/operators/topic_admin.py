@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import total
+from millrace.functions.columns import or_zero, total
 from millrace.functions.times import start_of
+from millrace.operators.consumers import CURSOR, SUBSCRIPTION, last_commits
 from millrace.operators.ordered import over_earlier_rows
+from millrace.session import broadcast_if_small, materialized
 from millrace.sources.topics import ADDRESS, PARTITION, key_partition
 
 TOPIC = ["cluster_id", "topic"]
@@ -55,17 +57,54 @@ def capacity_plan(records: DataFrame, sizing: Sizing = Sizing()) -> DataFrame:
     )
 
 
-def rebalance_plan(records: DataFrame, partitions: int) -> DataFrame:
+def rebalance_plan(records: DataFrame, partitions: int, keyless: Column | str = "log_offset") -> DataFrame:
     """Each record's `new_partition` and `new_offset` in a copy of its topic with `partitions` partitions.
 
-    A key goes where the producer would now send it, and keyless records are dealt out by offset. New
+    A key goes where the producer would now send it, and keyless records are dealt out by the number `keyless`. New
     offsets start at 0 without gaps. Records follow each other in order of time, and those that shared a
     partition keep their order even where the broker's clock went back.
     """
-    dealt = F.pmod("log_offset", F.lit(partitions)).cast("int")
+    dealt = F.pmod(keyless, F.lit(partitions)).cast("int")
     target = F.coalesce(key_partition("msg_key", partitions), dealt).alias("new_partition")
     placed = records.select(*ADDRESS, target, "appended_at").distinct()
     clocked = over_earlier_rows(placed, PARTITION, ["log_offset"], maxima={"clock": "appended_at"})
     clocked = clocked.withColumn("clock", F.greatest("clock", "appended_at")).drop("appended_at")
     order = ["clock", "partition_no", "log_offset"]
     return over_earlier_rows(clocked, [*TOPIC, "new_partition"], order, sums={"new_offset": F.lit(1)}).drop("clock")
+
+
+def doubling_plan(records: DataFrame, partitions: int) -> DataFrame:
+    """The `rebalance_plan` from `partitions` to twice as many. Every other keyless record stays where it was."""
+    return rebalance_plan(records, 2 * partitions, F.col("partition_no") + partitions * F.pmod("log_offset", F.lit(2)))
+
+
+def translate_offsets(plan: DataFrame, commits: DataFrame, partitions: int) -> DataFrame:
+    """Where each consumer group must resume in each of the `partitions` of a `rebalance_plan`, so as to skip nothing.
+
+    That is at the first record which it hasn't read, or else at the end. A new partition mixes several old ones,
+    so records that were read may follow: `reread_records`. In an old partition without a commit nothing was read.
+    """
+    plan, new_partition = materialized(plan), [*TOPIC, "new_partition"]
+    moves = materialized(plan.groupBy(*PARTITION, "new_partition").count())
+    subscriptions = commits.select(*SUBSCRIPTION).distinct()
+    followed = subscriptions.join(moves.select(*PARTITION).distinct(), TOPIC)
+    cursors = materialized(followed.join(last_commits(commits), CURSOR, "left"))
+    unread = (
+        plan.join(broadcast_if_small(cursors), PARTITION)
+        .where("committed_offset IS NULL OR log_offset >= committed_offset")
+        .groupBy("consumer_group", *new_partition)
+        .agg(F.min("new_offset").alias("first_unread"), F.count("*").alias("unread_records"))
+    )
+    return (
+        subscriptions.withColumn("new_partition", F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))))
+        .join(moves.groupBy(*new_partition).agg(F.sum("count").alias("end_offset")), new_partition, "left")
+        .join(unread, ["consumer_group", *new_partition], "left")
+        .select(
+            "consumer_group",
+            *new_partition,
+            or_zero("end_offset").alias("end_offset"),
+            F.coalesce("first_unread", or_zero("end_offset")).alias("resume_offset"),
+            or_zero("unread_records").alias("unread_records"),
+        )
+        .withColumn("reread_records", F.expr("end_offset - resume_offset - unread_records"))
+    )
