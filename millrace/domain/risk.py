@@ -6,16 +6,28 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions import payloads
 from millrace.functions.columns import total
 from millrace.operators import expectations
 from millrace.operators.expectations import Suite
+from millrace.operators.merge import MergeSpec
+from millrace.operators.typed_records import such_that
+from millrace.sources.topics import LOG_ORDER
 
+TOPIC = "risk.positions"
 SUPPORTED_CURRENCIES = ["USD", "EUR", "GBP", "JPY", "CHF", "CAD"]
 VALUE_LIMIT = 1e12
 FRESHNESS_LIMIT = timedelta(minutes=5)
 PASS_RATE_TARGET = Fraction(9997, 10000)
 VALUATION_ORDER = ["event_timestamp", "position_id"]
 
+UPSERT_MESSAGES = MergeSpec(["trade_id"], order_by=LOG_ORDER, keep_newer=True)
+MESSAGE_MEMBERS = {
+    "trade_id": payloads.as_string,
+    "currency": payloads.as_string,
+    "position_value": such_that(payloads.as_double, lambda value: value.between(-VALUE_LIMIT, VALUE_LIMIT)),
+}
+
 
 def row_rules() -> Suite:
     """What every position must satisfy."""

@@ -1,5 +1,7 @@
 """Trades. Every event carries its trade's whole state, so the last one to arrive is the trade."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from millrace.operators.dedup import latest_per_key
 from millrace.operators.incremental import Rollup
 from millrace.operators.lineage import trace_to_roots
 from millrace.operators.merge import MergeSpec
-from millrace.operators.typed_records import require_members, such_that
+from millrace.operators.typed_records import Reader, maybe_quoted, parse_records, such_that
 from millrace.session import broadcast_if_small
-from millrace.sources.topics import LOG_ORDER, RAW_PARTS
+from millrace.sources.topics import LOG_ORDER
 
 TOPIC = "market.trades"
 KEY = ["trade_id", "event_date"]
@@ -49,6 +51,7 @@ MESSAGE_MEMBERS = {
     "quantity": such_that(payloads.as_int, lambda quantity: quantity > 0),
     "price": such_that(payloads.as_double, lambda price: price > 0),
 }
+LENIENT_MEMBERS = MESSAGE_MEMBERS | {name: maybe_quoted(MESSAGE_MEMBERS[name]) for name in ("quantity", "price")}
 
 
 def keyed(events: DataFrame) -> DataFrame:
@@ -61,10 +64,9 @@ def current(events: DataFrame) -> DataFrame:
     return latest_per_key(keyed(events), KEY, ARRIVAL)
 
 
-def parse_messages(records: DataFrame) -> DataFrame:
+def parse_messages(records: DataFrame, members: Mapping[str, Reader] = MESSAGE_MEMBERS) -> DataFrame:
     """Add the typed members of trade messages. Invalid ones get a `reason`, and only they keep their raw parts."""
-    raw_parts = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in RAW_PARTS if name in records.columns}
-    return require_members(records, MESSAGE_MEMBERS).withColumns(raw_parts)
+    return parse_records(records, members)
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:

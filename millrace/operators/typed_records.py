@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions import payloads
 from millrace.functions.columns import first_where, names_where
 from millrace.functions.times import from_micros
+from millrace.sources.topics import RAW_PARTS
 
 # The first millisecond of 2100: later "times" are taken for values in another unit.
 LAST_EPOCH_MILLIS = 4_102_444_800_000
@@ -27,6 +28,11 @@ def such_that(read: Reader, condition: Reader) -> Reader:
     return lambda value: F.when(condition(read(value)), read(value))
 
 
+def maybe_quoted(read: Reader) -> Reader:
+    """A reader that takes a string which spells a number for that number."""
+    return lambda value: read(payloads.unquote_number(value))
+
+
 def require_members(records: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
     """Add one column per required member of `msg_value`, and `reason`, which names the first fault."""
     members = F.col("members")
@@ -36,6 +42,12 @@ def require_members(records: DataFrame, readers: Mapping[str, Reader]) -> DataFr
     return typed.withColumn("reason", payloads.evaluated_once(first_where(faults))).drop("members")
 
 
+def parse_records(records: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
+    """`require_members`, after which only the records with a `reason` keep their raw parts."""
+    raw_parts = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in RAW_PARTS if name in records.columns}
+    return require_members(records, readers).withColumns(raw_parts)
+
+
 @dataclass(frozen=True)
 class MemberCast:
     """Fill `column` from the payload's `member`."""
