@@ -31,6 +31,19 @@ def bronze_sink(stream: DataFrame, bronze: VersionedTable) -> Sink:
     return batch_sink(with_source_file(stream), lambda batch, stamp: append_bronze(bronze, batch, stamp))
 
 
+def appending_sink(stream: DataFrame, table: VersionedTable) -> Sink:
+    """Append each batch of a stream, which may keep state, to `table` once."""
+
+    def append(batch: DataFrame, stamp: Stamp) -> None:
+        if table.has_applied(stamp):
+            # State is saved only if every partition of the batch runs.
+            batch.write.format("noop").mode("append").save()
+        else:
+            auto_compacted(table, table.append(batch, stamp))
+
+    return batch_sink(stream, append)
+
+
 def append_once(table: VersionedTable, batch: DataFrame, identity: Sequence[str], stamp: Stamp) -> Commit:
     """Append the rows of a batch that the table lacks, each once. Rows of one `identity` must be copies.
 

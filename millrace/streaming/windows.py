@@ -2,23 +2,38 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.domain import trades
 from millrace.functions.columns import money_total, ratio, total
+from millrace.functions.times import HOUR, start_of
 from millrace.operators.delivery_metrics import delivery_totals
 from millrace.operators.profiling import SKETCH_LOG_REGISTERS
 from millrace.streaming.event_time import ALLOWED_DELAY, on_time, real_time, watermarked, window_bounds
 
 PRICED_BOOKING = f"{trades.BOOKING} AND quantity > 0 AND price > 0"
+BAR_INPUTS = ["event_id", "status", "instrument", "quantity", "price", "event_timestamp"]
 
 
 def price_bars(events: DataFrame, width: str = "1 hour") -> DataFrame:
     """Open, high, low, close, volume and volume-weighted price per instrument and window."""
     bookings = on_time(events, f"{PRICED_BOOKING} AND instrument IS NOT NULL", once_per="event_id")
+    bars = bookings.groupBy("instrument", F.window("event_time", width)).agg(*_bar_measures())
+    return bars.select("instrument", *window_bounds(), *bars.columns[2:])
+
+
+def complete_hourly_bars(events: DataFrame) -> DataFrame:
+    """Hourly `price_bars` of a stored table, in which every booking counts, whenever it was received."""
+    bookings = events.where(PRICED_BOOKING).select(*BAR_INPUTS).dropna(subset=["instrument", "event_timestamp"])
+    hour = start_of("hour", "event_timestamp")
+    hours = bookings.distinct().groupBy("instrument", hour.alias("window_start"), (hour + HOUR).alias("window_end"))
+    return hours.agg(*_bar_measures())
+
+
+def _bar_measures() -> list[Column]:
     in_time = F.struct("event_timestamp", "event_id")
-    bars = bookings.groupBy("instrument", F.window("event_time", width)).agg(
+    return [
         F.min_by("price", in_time).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
@@ -26,8 +41,7 @@ def price_bars(events: DataFrame, width: str = "1 hour") -> DataFrame:
         F.count("*").alias("trades"),
         F.sum("quantity").alias("volume"),
         (F.sum(F.expr(trades.NOTIONAL)).cast("double") / F.sum("quantity")).alias("vwap"),
-    )
-    return bars.select("instrument", *window_bounds(), *bars.columns[2:])
+    ]
 
 
 def desk_volume(events: DataFrame, width: str = "1 hour", every: str = "15 minutes") -> DataFrame:
