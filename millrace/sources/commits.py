@@ -17,6 +17,7 @@ from millrace.sources.storage import Storage
 
 COMMITS_FOLDER = "_commits"
 EXPIRY_FOLDER = "_expiry"
+TRIMS_FOLDER = "_trims"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark would read these texts back from a folder name as null, so after any tildes they get one more.
 NULL_LIKE = ("", NULL_PARTITION)
@@ -200,10 +201,22 @@ class CommitLog:
 
     def oldest_readable(self) -> int:
         """Versions below this one have expired."""
-        notes = [name for name in self._storage.names(EXPIRY_FOLDER) if name.endswith(".json")]
-        return int(notes[-1].removesuffix(".json")) if notes else 0
+        return self._floor(EXPIRY_FOLDER)
 
     def expire_before(self, version: int, at: datetime) -> None:
-        if version > self.oldest_readable():
-            note = json.dumps({"expired_at": at.isoformat()})
-            self._storage.publish_text(f"{EXPIRY_FOLDER}/{version:012d}.json", note)
+        self._raise_floor(EXPIRY_FOLDER, version, at)
+
+    def oldest_in_history(self) -> int:
+        """Versions below this one have left the history, whether or not their records could be deleted."""
+        return self._floor(TRIMS_FOLDER)
+
+    def trim_before(self, version: int, at: datetime) -> None:
+        self._raise_floor(TRIMS_FOLDER, version, at)
+
+    def _floor(self, folder: str) -> int:
+        notes = [name for name in self._storage.names(folder) if name.endswith(".json")]
+        return int(notes[-1].removesuffix(".json")) if notes else 0
+
+    def _raise_floor(self, folder: str, version: int, at: datetime) -> None:
+        if version > self._floor(folder):
+            self._storage.publish_text(f"{folder}/{version:012d}.json", json.dumps({"expired_at": at.isoformat()}))

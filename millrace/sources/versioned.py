@@ -151,10 +151,10 @@ class VersionedTable:
         return self.scan(segments, StructType([*schema, *levels])).select(*map(quoted, schema.names), located)
 
     def history(self) -> DataFrame:
-        """One row per commit, with its write statistics and whether it can still be read."""
+        """One row per commit that no vacuum has trimmed, with its write statistics and whether it can still be read."""
         self.resolve()
         records = self.spark.read.schema(HISTORY_SCHEMA).json(self.storage.url(f"{COMMITS_FOLDER}/*.json"))
-        return records.selectExpr(
+        return records.where(F.col("version") >= self.commits.oldest_in_history()).selectExpr(
             "version",
             "committed_at",
             "operation",
