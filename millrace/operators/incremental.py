@@ -82,14 +82,14 @@ class Rollup:
 
 
 def unconsumed(
-    source: VersionedTable, target: VersionedTable, version: int | None = None
+    source: VersionedTable, target: VersionedTable, version: int | None = None, feed: str = "upstream version"
 ) -> tuple[DataFrame, Stamp]:
     """The changes of `source` up to `version` that `target` lacks, and the stamp to write them with.
 
     The stamp records the version consumed in the same commit as its effect, so no change is taken twice.
-    A target can follow one source only.
+    A target that follows several sources needs a `feed` name for each.
     """
-    stamp = Stamp(writer="upstream version", batch=source.resolve(version).version)
+    stamp = Stamp(writer=feed, batch=source.resolve(version).version)
     if target.has_applied(stamp):
         return source.changes(stamp.batch, stamp.batch).where("false"), stamp
     consumed = target.last_batch(stamp.writer)

@@ -11,6 +11,7 @@ from millrace.sources.inputs import INPUT_SCHEMAS
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming import joins, windows
 from millrace.streaming.event_time import HEARTBEAT
+from millrace.streaming.exposure import ExposureLayers
 from millrace.streaming.inbox import batch_bytes, read_inbox, send_heartbeat
 from millrace.streaming.latency import timed_serving_sink
 from millrace.streaming.runner import Sink, file_sink
@@ -77,6 +78,10 @@ def _silences(folders: LiveFolders) -> Sink:
     return SilenceMonitor.at(folders.spark, folders.target).sink(folders.timed_rows("market_quotes"))
 
 
+def _exposure(folders: LiveFolders) -> Sink:
+    return ExposureLayers(folders.spark, folders.target).sink(f"{folders.source}/topic_records")
+
+
 STREAMS: dict[str, Callable[[LiveFolders], Sink]] = {
     "price-bars": _to_files(windows.price_bars, "trade_events"),
     "desk-volume": _to_files(windows.desk_volume, "trade_events"),
@@ -89,4 +94,5 @@ STREAMS: dict[str, Callable[[LiveFolders], Sink]] = {
     "scores": _scores,
     "latest-quotes": _latest_quotes,
     "silences": _silences,
+    "exposure": _exposure,
 }
