@@ -5,6 +5,7 @@ So rows wait under their own ids until a slice of time is complete, and are then
 is first reduced to a single row for each key and slot of time.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -133,28 +134,39 @@ def match_quotes(
     then comes out in one batch with the quotes just before it, and a sort finds each booking's quote.
     A busy instrument's slice is sorted by many tasks.
     """
-    bookings = on_time(events, BOOKING).select("event_time", "instrument", "event_id", "price")
+
+    def match(batch: DataFrame, stamp: Stamp) -> None:
+        auto_compacted(table, table.append(quoted_bookings(batch, lifetime), stamp))
+
+    return batch_sink(quote_slices(events, quotes, lifetime), match, cache=True)
+
+
+def quote_slices(
+    events: DataFrame,
+    quotes: DataFrame,
+    lifetime: timedelta = QUOTE_LIFETIME,
+    width: timedelta = MATCH_SLICE,
+    details: Sequence[str] = (),
+) -> DataFrame:
+    """A stream of complete slices of `width`: each booking once, with its `details`, and the quotes it may need."""
+    bookings = on_time(events, BOOKING).select("event_time", "instrument", "event_id", "price", *details)
     candidates = on_time(quotes, quote_rules.GOOD).select("event_time", "instrument", "quote_id", "bid", "ask")
     both = bookings.unionByName(candidates, allowMissingColumns=True)
-    sliced = both.select(
-        F.window("event_time", interval_text(lifetime + MATCH_SLICE), interval_text(MATCH_SLICE)),
-        F.unix_micros("event_time").alias("time"),
-        *both.columns[1:],
-    )
+    # A window opens one `lifetime` early, so that its bookings start at a multiple of `width`.
+    window = F.window("event_time", *map(interval_text, (lifetime + width, width, -lifetime % width)))
+    sliced = both.select(window, F.unix_micros("event_time").alias("time"), *both.columns[1:])
     in_slice = F.col("time") >= F.unix_micros("window.start") + span_micros(lifetime)
     complete = sliced.where(in_slice | F.isnotnull("quote_id")).groupBy(*sliced.columns).count()
-    complete = complete.select(F.unix_micros("window.start").alias("slice"), *sliced.columns[1:])
-
-    def match(batch: DataFrame, stamp: Stamp) -> None:
-        quote = F.when(F.isnotnull("quote_id"), F.struct("time", "quote_id", "bid", "ask"))
-        # A quote has no event id, and so sorts before the bookings of its own instant.
-        order = ["time", "event_id", "quote_id"]
-        sequence = over_earlier_rows(batch, ["instrument", "slice"], order, maxima={"quote": quote})
-        latest = sequence.where("event_id IS NOT NULL")
-        alive = F.col("time") - F.col("quote.time") <= span_micros(lifetime)
-        matched = latest.withColumn("quote", F.when(alive, F.col("quote")))
-        columns = "event_id", "instrument", "price", "quote.quote_id", "quote.bid", "quote.ask"
-        flagged = matched.selectExpr(*columns, "price NOT BETWEEN quote.bid AND quote.ask AS outside_spread")
-        auto_compacted(table, table.append(flagged, stamp))
-
-    return batch_sink(complete, match, cache=True)
+    return complete.select(F.unix_micros("window.start").alias("slice"), *sliced.columns[1:])
+
+
+def quoted_bookings(slices: DataFrame, lifetime: timedelta = QUOTE_LIFETIME, details: Sequence[str] = ()) -> DataFrame:
+    """The bookings in a batch of `quote_slices`, each with its quote, and whether its price is outside the spread."""
+    quote = F.when(F.isnotnull("quote_id"), F.struct("time", "quote_id", "bid", "ask"))
+    # A quote has no event id, and so sorts before the bookings of its own instant.
+    order = ["time", "event_id", "quote_id"]
+    sequence = over_earlier_rows(slices, ["instrument", "slice"], order, maxima={"quote": quote})
+    alive = F.col("time") - F.col("quote.time") <= span_micros(lifetime)
+    matched = sequence.where("event_id IS NOT NULL").withColumn("quote", F.when(alive, F.col("quote")))
+    columns = "event_id", "instrument", "price", *details, "quote.quote_id", "quote.bid", "quote.ask"
+    return matched.selectExpr(*columns, "price NOT BETWEEN quote.bid AND quote.ask AS outside_spread")

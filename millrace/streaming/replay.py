@@ -46,8 +46,9 @@ class Replay:
         self._feeds: list[_Feed] = []
         self._keeps_state = False
 
-    def inbox(self, rows: DataFrame, arrival: str = "received_at") -> str:
+    def inbox(self, rows: DataFrame, arrival: str = "received_at", keeps_state: bool = False) -> str:
         """The folder that `rows` will be delivered to by their column `arrival`; a null arrives last."""
+        self._keeps_state |= keeps_state
         feed = _Feed(f"inbox-{len(self._feeds)}", rows, arrival)
         self._feeds.append(feed)
         inbox = Storage(self.spark, self._storage.url(feed.name))
@@ -56,11 +57,10 @@ class Replay:
 
     def stream(self, rows: DataFrame, arrival: str = "received_at", heartbeats: bool = False) -> DataFrame:
         """`rows` as a stream. A stateful job needs `heartbeats`: the last one closes all windows still open."""
-        self._keeps_state |= heartbeats
         if heartbeats:
             last_beat = self.spark.range(1, numPartitions=1).selectExpr(f"{END_OF_TIME} AS {HEARTBEAT}")
             rows = rows.unionByName(last_beat, allowMissingColumns=True)
-        return read_inbox(self.spark, self.inbox(rows, arrival), rows.schema)
+        return read_inbox(self.spark, self.inbox(rows, arrival, keeps_state=heartbeats), rows.schema)
 
     def deliveries(self) -> Iterator[int]:
         """Make one delivery to every inbox per step, and yield the number still to come.

@@ -107,6 +107,23 @@ def batch_sink(stream: DataFrame, handle: BatchHandler, cache: bool = False) ->
     return Sink(stream.sparkSession, stream.writeStream.foreachBatch(run_batch))
 
 
+def quiet_spells(query: StreamingQuery, length: timedelta) -> Iterator[None]:
+    """Yield whenever a running stream has caught up and then got no input for `length`; once for each such spell."""
+
+    def caught_up() -> list[str]:
+        query.processAllAvailable()
+        progress = query.lastProgress
+        return [source.endOffset for source in progress.sources] if progress is not None else []
+
+    handled, before = None, caught_up()
+    while not query.awaitTermination(length.total_seconds()):
+        after = caught_up()
+        if after == before and after != handled:
+            yield
+            handled = after = caught_up()
+        before = after
+
+
 class _ProgressLogger(StreamingQueryListener):
     """Logs each batch's input rows, duration and state size as soon as it has ended."""
 
