@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import utc_now
 from millrace.operators import file_loads, layout, producer, retention
+from millrace.operators.forwarding import Forwarder
+from millrace.operators.incidents import FeedMonitor
 from millrace.plans.catalog import all_jobs
 from millrace.plans.gold import run_trade_layers
 from millrace.plans.nightly import RiskRun
@@ -18,7 +20,9 @@ from millrace.session import build_session
 from millrace.sources.inputs import read_input
 from millrace.sources.topics import to_kafka, topic_log
 from millrace.sources.versioned import VersionedTable
+from millrace.streaming.inbox import batch_bytes
 from millrace.streaming.live import STREAMS, LiveFolders
+from millrace.streaming.surveillance import Surveillance
 from millrace.streaming.tables import ingest_trade_topic, trade_topic_ingest
 
 
@@ -47,6 +51,11 @@ def forward(spark: SparkSession, log: str, receipts: str, servers: str | None, f
     producer.forward(topic_log(spark, log), VersionedTable(spark, receipts), send)
 
 
+def deliver(spark: SparkSession, log: str, sink: str, receipts: str) -> None:
+    """Add a topic log's new messages to a sink table exactly once, with gapless offsets in each partition."""
+    Forwarder(topic_log(spark, log), topic_log(spark, sink), VersionedTable(spark, receipts, auto_compact=True)).run()
+
+
 def copy_into(spark: SparkSession, stage: str, table: str, schema: str, file_format: str) -> None:
     """Append the new and the changed files of a stage to a table."""
     file_loads.copy_into(VersionedTable(spark, table), stage, spark.read.format(file_format).schema(schema))
@@ -94,6 +103,21 @@ def stream(
         query.awaitTermination()
 
 
+def surveil(
+    spark: SparkSession, source: str, model: str, target: str, checkpoint: str, quiet_seconds: float, until_quiet: bool
+) -> None:
+    """Match and score the bookings that land in a folder, and publish each desk's hours as they close."""
+    sources, size = (f"{source}/trade_events", f"{source}/market_quotes"), batch_bytes(spark, keeps_state=True)
+    Surveillance(spark, *sources, model, target, checkpoint, size).run(timedelta(seconds=quiet_seconds), until_quiet)
+
+
+def monitor(spark: SparkSession, data_dir: str, folder: str, now: datetime, start: datetime | None) -> DataFrame:
+    """Make the risk feeds' checks that are due since the last call, and list the open incidents."""
+    tables = [VersionedTable(spark, f"{folder}/{name}") for name in ("incidents", "feeds")]
+    incidents = FeedMonitor(*tables).run(read_input(spark, data_dir, "risk_positions"), now, start)
+    return incidents.where("closed_at IS NULL")
+
+
 def read(spark: SparkSession, table: str, version: int | None, timestamp: str | None) -> DataFrame:
     """Read a table at a version, at a time, or at its latest."""
     return VersionedTable(spark, table).read(version, timestamp)
@@ -125,6 +149,11 @@ def vacuum(spark: SparkSession, table: str, retention_hours: float) -> None:
     print(f"Nothing was deleted. The paths to remove are in {retention.released_paths(vacuumed).path}", file=sys.stderr)
 
 
+def sweep(spark: SparkSession, tables: list[str], now: datetime) -> DataFrame:
+    """Vacuum several tables with the usual retention, trim their history, and report the bytes released."""
+    return retention.sweep(spark, {path: path for path in tables}, now)
+
+
 def moment(text: str) -> datetime:
     """A time in UTC, written in ISO form or as 'now'."""
     return utc_now() if text == "now" else datetime.fromisoformat(text)
@@ -154,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     destination = command("forward", forward, "log", "receipts").add_mutually_exclusive_group(required=True)
     destination.add_argument("--servers")
     destination.add_argument("--folder")
+    command("deliver", deliver, "log", "sink", "receipts")
     command("copy-into", copy_into, "stage", "table", "schema").add_argument("--file-format", default="parquet")
     command("trade-layers", trade_layers, "data_dir", "folder")
     command("risk-run", risk_run, "data_dir", "folder", "run_id")
@@ -165,6 +195,15 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--complete-until", type=moment, help="all rows received before this time have landed")
     live.add_argument("--every-seconds", type=float)
     live.add_argument("--heartbeat-seconds", type=int, help="rows land within this time; lets quiet windows close")
+    watch = command("surveil", surveil, "source", "model", "target", "checkpoint")
+    watch.add_argument("--quiet-seconds", type=float, default=3600, help="so long without input closes the open hours")
+    watch.add_argument("--until-quiet", action="store_true", help="stop once that has happened")
+    checks = command("monitor", monitor, "data_dir", "folder")
+    checks.add_argument("--now", type=moment, default="now")
+    checks.add_argument("--start", type=moment, help="rows received before this time are ignored")
+    sweeper = command("sweep", sweep)
+    sweeper.add_argument("tables", nargs="+")
+    sweeper.add_argument("--now", type=moment, default="now")
     reader = command("read", read, "table")
     reader.add_argument("--version", type=int)
     reader.add_argument("--timestamp")

@@ -9,6 +9,7 @@ from millrace.plans import (
     gold,
     history,
     learning,
+    live_flows,
     merges,
     nightly,
     publishing,
@@ -17,6 +18,7 @@ from millrace.plans import (
     stream_analytics,
     stream_loads,
     topic_health,
+    upkeep,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -33,6 +35,8 @@ JOB_MODULES = (
     learning,
     stream_loads,
     stream_analytics,
+    live_flows,
+    upkeep,
 )
 
 

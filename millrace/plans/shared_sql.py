@@ -84,18 +84,24 @@ TOPIC_SCHEMAS = f"""(
     SELECT left(subject, -6) AS topic, * FROM {SCHEMAS} WHERE subject LIKE '%-value'
     QUALIFY version_no = max(version_no) OVER (PARTITION BY subject))"""
 
-MESSAGE_TRADES = f"""(
+NEWEST_FIRST = "appended_at DESC, cluster_id DESC, partition_no DESC, log_offset DESC"
+
+
+def trade_messages(quantity: str = int_member("quantity"), price: str = number_member("price")) -> str:
+    """The valid trade messages, given the way to read their two numbers."""
+    return f"""(
     SELECT * FROM (
         SELECT {string_member("trade_id")} AS trade_id,
             try_cast(regexp_extract({string_member("event_date")}, '^\\d{{4}}-\\d\\d-\\d\\d$') AS DATE) AS event_date,
             {string_member("status")} AS status, {string_member("desk")} AS desk,
             {string_member("instrument")} AS instrument, {string_member("side")} AS side,
-            {int_member("quantity")} AS quantity, {number_member("price")} AS price,
-            appended_at, cluster_id, partition_no, log_offset
+            {quantity} AS quantity, {price} AS price, appended_at, cluster_id, partition_no, log_offset
         FROM {RECORDS} WHERE topic = 'market.trades')
-    WHERE COLUMNS(*) IS NOT NULL AND side IN ('BUY', 'SELL') AND quantity > 0 AND price > 0
-    QUALIFY row_number() OVER (PARTITION BY trade_id, event_date
-        ORDER BY appended_at DESC, cluster_id DESC, partition_no DESC, log_offset DESC) = 1)"""
+    WHERE COLUMNS(*) IS NOT NULL AND side IN ('BUY', 'SELL') AND quantity > 0 AND price > 0)"""
+
+
+MESSAGE_TRADES = f"""(SELECT * FROM {trade_messages()}
+    QUALIFY row_number() OVER (PARTITION BY trade_id, event_date ORDER BY {NEWEST_FIRST}) = 1)"""
 
 DELIVERIES = """(SELECT *, error IS NULL AS sent, (epoch_us(reported_at) - epoch_us(sent_at)) / 1000 AS latency
     FROM delivery_reports)"""
