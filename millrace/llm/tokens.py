@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,9 @@ from millrace.llm.words import raw_bytes, slices, whole_text
 SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 ID = np.dtype("<u4")
-CACHED_WORDS, LONGEST_CACHED_WORD = 1 << 18, 64
+CACHED_WORDS, LONGEST_CACHED_WORD = 1 << 16, 64
+# `tiktoken` may take quadratic time in the length of a word.
+LONGEST_MERGED_WORD = 4096
 
 
 def cut_pieces(docs: DataFrame, capacity: int, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
@@ -60,28 +62,33 @@ def _require_byte_level(definition: dict) -> None:
 
 
 def _word_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """The ids of one word. Short words are merged by `tiktoken`, which gives the same ids five times as fast."""
-    tokenizer = Tokenizer.from_str(definition)
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    unprintable = sorted(set(range(256)) - set(PRINTABLE_BYTES))
-    unmasked = {0x100 + number: byte for number, byte in enumerate(unprintable)}
-    vocabulary = tokenizer.get_vocab().items()
-    ranks = {token.translate(unmasked).encode("latin-1"): rank for token, rank in vocabulary if token not in special}
-    merger = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    """The ids of one word. `tiktoken` gives the same ids as `tokenizers`, five times as fast and in less memory.
 
-    def any_word(word: bytes) -> bytes:
-        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, ID).tobytes()
+    A task loads the latter only if it meets a special token or a very long word.
+    """
+    merger, special = _merger(json.loads(definition))
+    tokenizer = cache(lambda: Tokenizer.from_str(definition))
 
-    @lru_cache(CACHED_WORDS)
-    def short_word(word: bytes) -> bytes:
+    def any_word(word: bytes) -> bytes:
         text = word.decode()
-        if any(map(text.__contains__, special)):
-            return any_word(word)
+        if len(word) > LONGEST_MERGED_WORD or any(map(text.__contains__, special)):
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, ID).tobytes()
         return np.array(merger.encode_ordinary(text), ID).tobytes()
 
+    short_word = lru_cache(CACHED_WORDS)(any_word)
     return lambda word: short_word(word) if len(word) <= LONGEST_CACHED_WORD else any_word(word)
 
 
+def _merger(definition: dict) -> tuple[tiktoken.Encoding, list[str]]:
+    """The ordinary tokens of a vocabulary as an encoding, and the texts of its special ones."""
+    special = [token["content"] for token in definition["added_tokens"]]
+    unprintable = sorted(set(range(256)) - set(PRINTABLE_BYTES))
+    unmasked = {0x100 + number: byte for number, byte in enumerate(unprintable)}
+    vocabulary = definition["model"]["vocab"].items()
+    ranks = {token.translate(unmasked).encode("latin-1"): rank for token, rank in vocabulary if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), special
+
+
 def _encode(texts: pa.Array, encode_word: Callable[[bytes], bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, and the bounds of each text among them. Each distinct word is encoded once."""
     data, bounds = raw_bytes(texts)
