@@ -4,6 +4,9 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 columns of `documents`. A stage's result is stored as Parquet in the shared folder before the next one reads it.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +14,41 @@ from millrace.llm import jobs
 from millrace.llm.mixing import draw_mix
 from millrace.llm.repeats import remove_repeats
 from millrace.llm.simhash import drop_near_duplicates
-from millrace.session import materialized
+from millrace.session import materialized, unless_set
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Spark's own batches of whole texts take tens of megabytes, which every task holds several times outside the heap.
+TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Make a stage give its session `TEXT_BATCHES`, unless that has a value of its own."""
+
+    @wraps(stage)
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for name, value in unless_set(spark, TEXT_BATCHES).items():
+            spark.conf.set(name, value)
+        return stage(spark, docs, sf_dir)
+
+    return prepared
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity model doesn't reject. Null text counts as empty; without labels all stay."""
     score = jobs.toxicity_model(spark, docs, sf_dir).score("text")
     return docs.select(DOCUMENT_COLUMNS).where(score < jobs.TOXIC_FROM)
 
 
+@in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id from each class of near duplicates. All texts without words are one class."""
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without passages that came earlier. One that loses all its text goes; one without text stays."""
     cleaned, shortened = remove_repeats(docs.select(DOCUMENT_COLUMNS)), F.size("removed") > 0
@@ -34,11 +56,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.withColumn("n_chars", n_chars).where(~shortened | (F.col("text") != "")).select(DOCUMENT_COLUMNS)
 
 
+@in_small_batches
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A draw that meets the target shares of tokens and takes no row twice. Without labels all rows stay."""
     return draw_mix(jobs.planned_mix(spark, docs, sf_dir, max_rate=1)).select(DOCUMENT_COLUMNS)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each row, with its sequence and its offset there. A null text is just its end token."""
     return jobs.packing_manifest(docs)
