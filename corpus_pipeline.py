@@ -19,6 +19,8 @@ from millrace.session import materialized, unless_set
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Spark's own batches of whole texts take tens of megabytes, which every task holds several times outside the heap.
 TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# Packing runs in executors that four stages have already grown, so it gets a smaller word cache than on its own.
+CACHED_WORDS = 1 << 16
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -65,7 +67,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 @in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each row, with its sequence and its offset there. A null text is just its end token."""
-    return jobs.packing_manifest(docs)
+    return jobs.packing_manifest(docs, CACHED_WORDS)
 
 
 STAGES = [

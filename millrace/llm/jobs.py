@@ -11,7 +11,7 @@ from millrace.llm.packing import pack
 from millrace.llm.repeats import remove_repeats
 from millrace.llm.simhash import near_duplicates
 from millrace.llm.site_templates import extract_text
-from millrace.llm.tokens import cut_pieces
+from millrace.llm.tokens import CACHED_WORDS, cut_pieces
 from millrace.llm.top_k import exact_top_k, quantised
 from millrace.llm.toxicity import ToxicityModel, fit_toxicity
 from millrace.llm.url_rules import ALLOW, BLOCK, judge_urls
@@ -62,10 +62,10 @@ def planned_mix(spark: SparkSession, docs: DataFrame, data_dir: str, max_rate: f
     return plan_mix(docs, fit_domains(docs, labels.withColumn("domain", domain)), DOMAIN_TARGETS, max_rate)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
+def packing_manifest(docs: DataFrame, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Where each piece of `docs` lies among the sequences, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, SEQUENCE_TOKENS)
+    pieces = cut_pieces(docs, SEQUENCE_TOKENS, cached_words=cached_words)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,18 +20,20 @@ from millrace.llm.words import raw_bytes, slices, whole_text
 SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 ID = np.dtype("<u4")
-CACHED_WORDS, LONGEST_CACHED_WORD = 1 << 16, 64
+CACHED_WORDS, LONGEST_CACHED_WORD = 1 << 18, 64
 # `tiktoken` may take quadratic time in the length of a word.
 LONGEST_MERGED_WORD = 4096
 
 
-def cut_pieces(docs: DataFrame, capacity: int, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, capacity: int, tokenizer_file: str | None = None, end_id: int = 0, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """`doc_id`, `piece`, `start`, `length` and `ids` (little-endian unsigned 32-bit) for the tokens of every row.
 
     A document is its text's ids and then `end_id`, so a null or empty text is one token long. Only a document longer
     than `capacity` is cut; its first piece takes the remainder and all others are full. Repeated rows give repeated
     pieces. `tokenizer_file` is in the format of `tokenizers`, by default `$TOKENIZER_DIR/byte_bpe_50k.json`.
-    Executors needn't have that file.
+    Executors needn't have that file. A task remembers the ids of `cached_words` words, which trades memory for speed.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
     _require_byte_level(json.loads(definition))
@@ -40,7 +42,7 @@ def cut_pieces(docs: DataFrame, capacity: int, tokenizer_file: str | None = None
     def cut(batches: Batches) -> Results:
         encode_word = None
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            encode_word = encode_word or _word_encoder(shared.value)
+            encode_word = encode_word or _word_encoder(shared.value, cached_words)
             ids, bounds = _encode(part["text"], encode_word)
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             of_docs = bounds_of(-(-totals // capacity))
@@ -61,7 +63,7 @@ def _require_byte_level(definition: dict) -> None:
         raise ValueError("the tokenizer must be a byte-level BPE without a normalizer or a prefix space")
 
 
-def _word_encoder(definition: str) -> Callable[[bytes], bytes]:
+def _word_encoder(definition: str, cached_words: int) -> Callable[[bytes], bytes]:
     """The ids of one word. `tiktoken` gives the same ids as `tokenizers`, five times as fast and in less memory.
 
     A task loads the latter only if it meets a special token or a very long word.
@@ -75,7 +77,7 @@ def _word_encoder(definition: str) -> Callable[[bytes], bytes]:
             return np.array(tokenizer().encode(text, add_special_tokens=False).ids, ID).tobytes()
         return np.array(merger.encode_ordinary(text), ID).tobytes()
 
-    short_word = lru_cache(CACHED_WORDS)(any_word)
+    short_word = lru_cache(cached_words)(any_word)
     return lambda word: short_word(word) if len(word) <= LONGEST_CACHED_WORD else any_word(word)
 
 
