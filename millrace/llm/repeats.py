@@ -1,5 +1,11 @@
-"""Remove text that the corpus already holds, by hashing its paragraphs, lines or sentences."""
+"""Remove text that the corpus already holds, by hashing its paragraphs, lines or sentences.
 
+Passages that ignore those borders are found by their windows: all runs of `PASSAGE_WORDS` words. A window's seed is
+the least hash of its phrases, so equal windows have equal seeds, and neighbouring windows with one seed make a stretch.
+Stretches are compared whole. Only where different ones share a seed, as at the ends of a passage, is each window.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -8,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import chained, places_in_runs
+from millrace.llm.arrays import chained, flattened, places_in_runs, run_bounds, run_numbers
 from millrace.llm.shards import Batches, Results, map_batches
 from millrace.llm.words import Words, hashed, slices, whole_text
 from millrace.session import broadcast_if_small, materialized, scratch
@@ -18,6 +24,10 @@ SPANS = "array<struct<start long, end long>>"
 SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 # One pair of neighbouring words in so many also ends a sentence, so that text without stops has units too.
 ANCHOR_SPACING = 16
+# A repeat of so many words always goes whole. The length of the phrases that seed it only affects speed.
+PASSAGE_WORDS, SEED_WORDS = 50, 20
+# A piece is a unit or, if `passage`, a stretch or window. Equal pieces agree in `seed` and `digest`.
+PIECES = "rank long, version long, start int, end int, words int, last boolean, passage boolean, seed long, digest long"
 
 
 def remove_repeats(docs: DataFrame, unit: str = SENTENCE, min_words: int = 25) -> DataFrame:
@@ -26,8 +36,8 @@ def remove_repeats(docs: DataFrame, unit: str = SENTENCE, min_words: int = 25) -
     Units are compared in lower case and NFKC form, whatever white space they hold. The first occurrence stays:
     that with the least `doc_id` (null last), then the earliest in its text. Later ones go where they adjoin to at
     least `min_words` words or make up the whole text; 1 removes them all. A passage pasted into the middle of a line
-    changes that line's hash, hence the default of sentences. Its outer words may share a sentence with other text,
-    hence half the 50 words from which a passage is worth removing.
+    changes that line's hash, hence the default of sentences. With these, every word also goes that lies in a run of
+    `PASSAGE_WORDS` words (`min_words` if that is more) which has occurred in full before, wherever it starts and ends.
 
     Every row is returned. Null and empty texts stay as they are. Rows that agree in `doc_id` and `text` are one
     document and get the same result; different texts under one id are ranked by their hash.
@@ -40,16 +50,14 @@ def remove_repeats(docs: DataFrame, unit: str = SENTENCE, min_words: int = 25) -
         F.struct("*").alias("doc"),
     )
     texts = keyed.select("rank", "version", whole_text("doc.text").alias("text"))
-    schema = "rank long, version long, digest long, start int, end int, words int, last boolean"
+    window = max(PASSAGE_WORDS, min_words)
     with scratch(docs.sparkSession) as stored:
-        units = stored(map_batches(texts, partial(_hash_units, unit), schema))
-        # Both summaries are stored: Spark splits a hot digest's join only if no aggregation runs in its stage.
-        shared = stored(units.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
-        repeated = stored(units.join(shared, "digest"))
-        place = F.struct("rank", "version", "start")
-        firsts = stored(repeated.groupBy("digest").agg(F.min(place).alias("first")))
-        later = repeated.join(firsts, "digest").where(place != F.col("first"))
-        spans = materialized(_spans(later, min_words))
+        pieces = _compared(map_batches(texts, partial(_hash_pieces, unit, window), PIECES), stored)
+        if unit == SENTENCE:
+            pieces = stored(pieces)
+            doubtful = texts.join(broadcast_if_small(_doubts(pieces, stored)), ["rank", "version"])
+            pieces = pieces.union(_compared(map_batches(doubtful, partial(_hash_windows, window), PIECES), stored))
+        spans = materialized(_spans(pieces.where("later"), min_words))
 
     touched = F.isnotnull("spans")
     cutter = F.arrow_udf(_cut, f"struct<text string, removed {SPANS}>")
@@ -61,18 +69,39 @@ def remove_repeats(docs: DataFrame, unit: str = SENTENCE, min_words: int = 25) -
     )
 
 
-def _spans(units: DataFrame, min_words: int) -> DataFrame:
+def _compared(pieces: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pieces that share their seed, with `later`: whether an equal piece ends before they start."""
+    pieces = stored(pieces)
+    # Both summaries are stored: Spark splits a hot seed's join only if no aggregation runs in its stage.
+    repeated = stored(pieces.join(stored(_shared_seeds(pieces)), "seed"))
+    firsts = stored(repeated.groupBy("seed", "digest").agg(F.min(F.struct("rank", "version", "end")).alias("first")))
+    later = F.struct("rank", "version", F.col("start").alias("end")) >= F.col("first")
+    return repeated.join(firsts, ["seed", "digest"]).withColumn("later", later).drop("first", "digest")
+
+
+def _shared_seeds(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("seed").count().where(F.col("count") > 1).select("seed")
+
+
+def _doubts(pieces: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For each document, the `starts` of the stretches that are no copies but may have windows in common."""
+    originals = pieces.where(F.col("passage") & ~F.col("later"))
+    rivals = originals.join(stored(_shared_seeds(originals)), "seed")
+    return stored(rivals.groupBy("rank", "version").agg(F.collect_set("start").alias("starts")))
+
+
+def _spans(pieces: DataFrame, min_words: int) -> DataFrame:
     """For each document with something to remove, its `spans`. A document's list is no longer than its text."""
 
     def spans_of(documents: pa.Array) -> pa.Array:
-        return pa.array([_long_runs(later.as_py(), min_words) for later in documents], SPAN_LISTS)
+        return pa.array([_covered(later.as_py(), min_words) for later in documents], SPAN_LISTS)
 
     # Otherwise the filter below gets a copy of this step, and each task a second Python worker.
     spans = F.arrow_udf(spans_of, SPANS).asNondeterministic()
     return (
-        units.groupBy("rank", "version")
+        pieces.groupBy("rank", "version")
         .agg(
-            F.sort_array(F.collect_set(F.struct("start", "end", "words", "last"))).alias("later"),
+            F.sort_array(F.collect_set(F.struct("start", "end", "words", "last", "passage"))).alias("later"),
             ((F.sum("words") >= min_words) | (F.min("start") == 0)).alias("possible"),
         )
         .where("possible")
@@ -81,6 +110,18 @@ def _spans(units: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _covered(pieces: list[dict], min_words: int) -> list[tuple[int, int]]:
+    """The union of the passages and of the long runs of units."""
+    passages = [(piece["start"], piece["end"]) for piece in pieces if piece["passage"]]
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(passages + _long_runs([piece for piece in pieces if not piece["passage"]], min_words)):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(end, spans[-1][1])
+        else:
+            spans.append((start, end))
+    return spans
+
+
 def _long_runs(units: list[dict], min_words: int) -> list[tuple[int, int]]:
     runs: list[dict] = []
     for unit in units:
@@ -91,24 +132,82 @@ def _long_runs(units: list[dict], min_words: int) -> list[tuple[int, int]]:
     return [(run["start"], run["end"]) for run in runs if run["words"] >= min_words or run["last"] and not run["start"]]
 
 
-def _hash_units(unit: str, batches: Batches) -> Results:
-    """One row for each unit. It takes the white space after it along, so a text's units cover it without gaps."""
+def _hash_pieces(unit: str, window: int, batches: Batches) -> Results:
+    """One row for each unit and, with sentences, for each stretch."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         words = Words(part["text"])
         if not len(words.codes):
             continue
-        hashes = hashed(pc.utf8_lower(pc.utf8_normalize(words.distinct, "NFKC")))[words.codes]
-        firsts = np.flatnonzero(_opens_unit(words, hashes, unit))
-        bounds, text = np.append(firsts, len(hashes)), words.text[firsts]
-        digests = np.add.reduceat(chained(hashes, places_in_runs(bounds).view(np.uint64)), firsts)
-
-        last = bounds[1:] == words.bounds[text + 1]
-        starts = np.where(firsts == words.bounds[text], words.byte_bounds[text], words.starts[firsts])
-        ends = np.where(last, words.byte_bounds[text + 1], np.roll(starts, -1))
-        in_bytes = np.stack([words.byte_bounds[text], starts, ends])
-        origins, starts, ends = in_bytes - np.searchsorted(np.flatnonzero(words.data & 0xC0 == 0x80), in_bytes)
-        owners = part.select(["rank", "version"]).take(text).columns
-        yield *owners, digests.view(np.int64), starts - origins, ends - origins, np.diff(bounds), last
+        hashes = _word_hashes(words)
+        bounds = np.append(np.flatnonzero(_opens_unit(words, hashes, unit)), len(hashes))
+        yield _pieces(part, words, bounds[:-1], bounds[1:], False, _digests(hashes, bounds))
+        if unit == SENTENCE:
+            firsts, digests, seeds, bounds = _windows(words, hashes, window)
+            opening, ends = bounds[:-1], firsts[bounds[1:] - 1] + window
+            yield _pieces(part, words, firsts[opening], ends, True, seeds[opening], _digests(digests, bounds))
+
+
+def _hash_windows(window: int, batches: Batches) -> Results:
+    """One row for each window of the stretches that begin at a text's `starts`."""
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        words = Words(part["text"])
+        firsts, digests, _, bounds = _windows(words, _word_hashes(words), window)
+        opening, (wanted, by_text) = firsts[bounds[:-1]], flattened(part["starts"])
+        starts, _ = _code_points(words, opening, opening + window)
+        chosen = np.isin(words.text[opening] << 32 | starts, run_numbers(by_text) << 32 | wanted)[run_numbers(bounds)]
+        yield _pieces(part, words, firsts[chosen], firsts[chosen] + window, True, digests[chosen])
+
+
+def _word_hashes(words: Words) -> np.ndarray:
+    return hashed(pc.utf8_lower(pc.utf8_normalize(words.distinct, "NFKC")))[words.codes]
+
+
+def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(chained(hashes, places_in_runs(bounds).view(np.uint64)), bounds[:-1])
+
+
+def _windows(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Each window's first word, hash and seed, then the bounds of the stretches among the windows."""
+    phrases = _sliding(chained, hashes, 1, SEED_WORDS)
+    digests = _sliding(chained, phrases, SEED_WORDS, window)
+    firsts = np.flatnonzero(words.text[: len(digests)] == words.text[window - 1 :])
+    seeds = _sliding(np.minimum, phrases, 1, window - SEED_WORDS + 1)[firsts]
+    places = places_in_runs(np.union1d(run_bounds(seeds), run_bounds(words.text[firsts])))
+    # Text that repeats itself keeps one seed. It makes several stretches, so that none holds a window and its copy.
+    return firsts, digests[firsts], seeds, np.append(np.flatnonzero(places % window == 0), len(firsts))
+
+
+def _sliding(combine: Callable, values: np.ndarray, covered: int, length: int) -> np.ndarray:
+    """From values that each stand for `covered` consecutive places, those that stand for `length`."""
+    while step := min(covered, length - covered):
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _pieces(
+    part: pa.RecordBatch,
+    words: Words,
+    firsts: np.ndarray,
+    ends: np.ndarray,
+    passage: bool,
+    seeds: np.ndarray,
+    digests: np.ndarray | None = None,
+) -> tuple:
+    """The columns of `PIECES` for the words from `firsts` up to `ends`. A seed that hashes them all needs no digest."""
+    text = words.text[firsts]
+    owners, last = part.select(["rank", "version"]).take(text).columns, ends == words.bounds[text + 1]
+    keys = (key.view(np.int64) for key in (seeds, np.zeros_like(seeds) if digests is None else digests))
+    return *owners, *_code_points(words, firsts, ends), ends - firsts, last, np.full(len(text), passage), *keys
+
+
+def _code_points(words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of words start and end in their texts. Each takes the white space after it along, leaving no gaps."""
+    text = words.text[firsts]
+    starts = np.where(firsts == words.bounds[text], words.byte_bounds[text], words.starts[firsts])
+    ends = np.where(ends == words.bounds[text + 1], words.byte_bounds[text + 1], words.starts.take(ends, mode="clip"))
+    in_bytes = np.stack([words.byte_bounds[text], starts, ends])
+    origins, starts, ends = in_bytes - np.searchsorted(np.flatnonzero(words.data & 0xC0 == 0x80), in_bytes)
+    return starts - origins, ends - origins
 
 
 def _opens_unit(words: Words, hashes: np.ndarray, unit: str) -> np.ndarray:

@@ -52,6 +52,30 @@ def test_a_passage_inside_a_line_goes_and_other_text_stays(spark, stops):
         assert len(set(text.split()) & set(passage.split())) < 50
 
 
+@pytest.mark.parametrize("stops", [".", ""])
+def test_passages_of_fifty_to_sixty_words_go_whole_from_inside_sentences(spark, stops):
+    def plain(seed, words):
+        return prose(seed, words, "abcdefgé😀").lower().replace(".", "").split()
+
+    rows, expected = [], []
+    for seed in range(0, 440, 10):
+        passage = plain(seed, 50 + seed % 11)
+        for place in (19, 37):
+            passage[place] += stops
+        # The earliest text holds only a part, so the whole passage first occurs in the second.
+        for key, pasted in enumerate([passage[16:38], passage, passage, passage], seed + 1):
+            own = plain(key, 30)
+            rows.append((key, " ".join(own[:15] + pasted + own[15:])))
+            expected.append((key, " ".join(own)) if key > seed + 2 else rows[-1])
+    assert_rows(cleaned(spark, rows), expected)
+
+
+def test_a_passage_that_overlaps_its_copies_keeps_its_first_occurrence(spark):
+    rows = [(1, "again " * 200), (2, f"own {'again ' * 50}words"), (3, f"other {'again ' * 49}text")]
+    expected = [(1, "again " * 50), (2, "own words"), rows[2], (4, "alone " * 50)]
+    assert_rows(cleaned(spark, [*rows, (4, "alone " * 100)]), expected)
+
+
 def test_common_words_with_stops_between_them_are_no_passage(spark):
     words = [f"{word}!!" for word in prose(0, 300).upper().split()]
     rows = [(seed, " ".join(random.Random(seed).sample(words, 200))) for seed in range(5)]
