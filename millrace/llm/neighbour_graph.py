@@ -5,6 +5,7 @@ so no task holds more than a shard, and a lost executor costs one step at most.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -27,6 +28,8 @@ INTRODUCTIONS = 4
 ENTRY_POINTS = 16
 # Descent and search end when less than this share of the entries is new.
 SETTLED = 0.05
+# So many queries are also answered by brute force, to measure the recall of a search.
+PROBES = 256
 # Bounds on a task: the bytes of the vectors next to its nodes, its list entries, and the rows in one array operation.
 SHARD_BYTES, SHARD_ENTRIES, ROWS_AT_ONCE = 128 << 20, 1 << 19, 256
 
@@ -40,11 +43,11 @@ class NeighbourGraph:
     shards: int
 
 
-def build_graph(embeddings: DataFrame, degree: int = 32, max_steps: int | None = None) -> NeighbourGraph:
+def build_graph(embeddings: DataFrame, degree: int = 32) -> NeighbourGraph:
     """Link each of the nonzero `usable_vectors` to `degree` near ones, and to the nearest of those that link to it.
 
-    In each step, the neighbours of every node meet each other. By default there is one step for each factor of
-    `degree` in the number of nodes, which is how far introductions must travel. Short vectors end in zeros.
+    In each step, the neighbours of every node meet each other. Steps go on until the lists have `SETTLED`, which they
+    must, as an entry only gives way to a better one. Short vectors end in zeros.
     """
     nodes = materialized(_points(embeddings))
     rows, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
@@ -52,46 +55,92 @@ def build_graph(embeddings: DataFrame, degree: int = 32, max_steps: int | None =
     shards = shard_count(nodes.sparkSession, rows, max(1, members_per_shard // (2 * degree)))
     with scratch(nodes.sparkSession) as stored:
         lists = stored(merge_offers(empty_lists(nodes), _seed_offers(nodes, rows, degree, shards), degree, shards))
-        for _ in range(math.ceil(math.log(rows + 1, degree + 1)) if max_steps is None else max_steps):
+        while fresh_share(lists) >= SETTLED:
             met = map_shards(_neighbourhoods(nodes, lists, degree, shards), shards, partial(_introduce, degree), OFFERS)
             lists = stored(merge_offers(lists, met, degree, shards))
-            if fresh_share(lists) < SETTLED:
-                break
         links = _both_ways(lists, 2 * degree).groupBy(F.col("hub").alias("id"))
         return NeighbourGraph(nodes, materialized(links.agg(F.collect_set("member").alias("links"))), shards)
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 192, max_hops: int = 30) -> DataFrame:
+def search_graph(
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 192, min_recall: float = 0.95
+) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and the exact `score` of the `k` nearest nodes found for each query.
 
     Every query keeps the `beam` best nodes seen, and in each hop looks at the links of those that are new among them.
     It starts from a few fixed nodes and from the node with its own id, which it never returns. Queries are chosen
-    like nodes; ties go to the smaller id. A wider beam finds more.
+    like nodes; ties go to the smaller id.
+
+    The beam is doubled until `PROBES` of the queries have `min_recall` of their true neighbours; the default leaves
+    room for their sampling error above nine in ten. If a wider beam finds no more of them, the links don't lead
+    there, and every query is compared with every node.
     """
-    spark, size = graph.nodes.sparkSession, max(beam, k)
-    entry_points = [node for (node,) in graph.links.select("id").orderBy(F.xxhash64("id")).take(ENTRY_POINTS)]
-    with scratch(spark) as stored:
+    size = max(beam, k)
+    with scratch(graph.nodes.sparkSession) as stored:
         seekers, residents = stored(_points(queries)), stored(graph.nodes.withColumn("shard", _home(graph.shards)))
-        shards = shard_count(spark, seekers.count() * size, SHARD_ENTRIES)
+        truth = stored(_scan(residents, seekers.orderBy(F.xxhash64("id", F.lit(1))).limit(PROBES), graph.shards, k))
+        wanted, beams, before = min_recall * truth.count(), None, -1
+        while True:
+            beams = _walk(graph, residents, seekers, beams, size, stored)
+            found = _matches(beams, k)
+            hits = _hits(found, truth)
+            if hits >= wanted:
+                return materialized(found)
+            if hits <= before:
+                return materialized(_scan(residents, seekers, graph.shards, k))
+            size, before = 2 * size, hits
+
+
+def _walk(
+    graph: NeighbourGraph,
+    residents: DataFrame,
+    seekers: DataFrame,
+    beams: DataFrame | None,
+    size: int,
+    stored: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Settled beams of `size` nodes, reached from the entry points or from all entries of narrower `beams`."""
+    shards = shard_count(seekers.sparkSession, seekers.count() * size, SHARD_ENTRIES)
+    if beams is None:
+        entry_points = [node for (node,) in graph.links.select("id").orderBy(F.xxhash64("id")).take(ENTRY_POINTS)]
         starts = F.array_append(F.lit(entry_points).cast("array<long>"), F.col("id"))
         beams, frontier = empty_lists(seekers), seekers.select("id", F.explode(starts).alias("via"))
-        for _ in range(max_hops):
-            reached = (
-                frontier.join(graph.links.withColumnRenamed("id", "via"), "via")
-                .groupBy("id")
-                .agg(F.flatten(F.collect_list("links")).alias("reached"))
-                .join(beams.select("id", "neighbours", "floor"), "id")
-                .join(seekers, "id")
-            )
-            schema = "shard int, id long, vector array<double>, floor double, candidates array<long>"
-            requests = map_batches(reached, partial(_request, graph.shards), schema)
-            offers = visit_shards(residents, requests, graph.shards, partial(_score, size), OFFERS)
-            beams = stored(merge_offers(beams, offers, size, shards))
-            if fresh_share(beams) < SETTLED:
-                break
-            frontier = _entries(beams).where("fresh").select("id", F.col("neighbour").alias("via"))
-        found = _entries(beams).selectExpr("id AS query_id", "neighbour AS vec_id", "score")
-        return materialized(best_matches(found, k))
+    else:
+        frontier = beams.select("id", F.explode("neighbours").alias("via"))
+    while True:
+        reached = (
+            frontier.join(graph.links.withColumnRenamed("id", "via"), "via")
+            .groupBy("id")
+            .agg(F.flatten(F.collect_list("links")).alias("reached"))
+            .join(beams.select("id", "neighbours", "floor"), "id")
+            .withColumn("floor", F.when(F.size("neighbours") < size, -math.inf).otherwise(F.col("floor")))
+            .join(seekers, "id")
+        )
+        schema = "shard int, id long, vector array<double>, floor double, candidates array<long>"
+        requests = map_batches(reached, partial(_request, graph.shards), schema)
+        offers = visit_shards(residents, requests, graph.shards, partial(_score, size), OFFERS)
+        beams = stored(merge_offers(beams, offers, size, shards))
+        if fresh_share(beams) < SETTLED:
+            return beams
+        frontier = _entries(beams).where("fresh").select("id", F.col("neighbour").alias("via"))
+
+
+def _scan(residents: DataFrame, seekers: DataFrame, shards: int, k: int) -> DataFrame:
+    """The true `k` best matches of each seeker, which visits every shard for them."""
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
+    visitors = seekers.select("id", F.col("vector").cast("array<double>"), everywhere)
+    return _matches(visit_shards(residents, visitors, shards, partial(_score_all, k), OFFERS), k)
+
+
+def _matches(lists: DataFrame, k: int) -> DataFrame:
+    best = F.inline(F.slice(F.arrays_zip("neighbours", "scores"), 1, k)).alias("vec_id", "score")
+    return best_matches(lists.select(F.col("id").alias("query_id"), best), k)
+
+
+def _hits(found: DataFrame, truth: DataFrame) -> int:
+    """How many matches are as near as their query's last true one, rounding aside. Of tied nodes any will do."""
+    bars = truth.groupBy("query_id").agg(F.min("score").alias("bar"))
+    return found.join(F.broadcast(bars), "query_id").where("score >= bar - 1e-12 * abs(bar)").count()
 
 
 def _points(embeddings: DataFrame) -> DataFrame:
@@ -193,6 +242,20 @@ def _request(shards: int, batches: Batches) -> Results:
             yield homes[order[bounds[:-1]]], *query.columns, as_lists(reached[order], bounds)
 
 
+def _score_all(k: int, nodes: pa.RecordBatch, seekers: Batches) -> Results:
+    nodes = nodes.sort_by("id")
+    ids, vectors = nodes["id"].to_numpy(), as_matrix(nodes["vector"]).astype(np.float64)
+    for batch in seekers:
+        queries, offers = as_matrix(batch["vector"], vectors.shape[1])[:, : vectors.shape[1]], []
+        for own, query in zip(batch["id"].to_numpy(), queries):
+            scores = np.einsum("ij,j->i", vectors, query)
+            best = np.argsort(-scores, kind="stable")[: k + 1]
+            best = best[ids[best] != own][:k]
+            offers.append((ids[best], scores[best]))
+        bounds = bounds_of([len(scores) for _, scores in offers])
+        yield batch["id"], *(as_lists(np.concatenate(column), bounds) for column in zip(*offers))
+
+
 def _score(size: int, nodes: pa.RecordBatch, requests: Batches) -> Results:
     nodes = nodes.sort_by("id")
     ids, vectors = nodes["id"].to_numpy(), as_matrix(nodes["vector"]).astype(np.float64)

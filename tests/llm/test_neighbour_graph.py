@@ -3,10 +3,11 @@ import math
 import numpy as np
 import pytest
 
-from millrace.llm import jobs
-from millrace.llm.neighbour_graph import build_graph, search_graph
+from millrace.llm import jobs, neighbour_graph
+from millrace.llm.neighbour_graph import SETTLED, NeighbourGraph, build_graph, search_graph
+from millrace.llm.neighbour_lists import fresh_share
 from tests.llm.support import embeddings, table_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def brute_force(vectors, queries, k):
@@ -46,6 +47,25 @@ def test_descent_finds_the_links_and_a_narrow_beam_serves_outside_queries(spark)
     assert recall(found, brute_force(vectors, queries, 5)) >= 0.9
 
 
+def test_the_descent_settles_and_a_beam_too_narrow_for_the_table_widens(spark, monkeypatch):
+    shares = []
+    monkeypatch.setattr(neighbour_graph, "fresh_share", lambda lists: shares.append(fresh_share(lists)) or shares[-1])
+    points = np.random.default_rng(0).normal(size=(2000, 64))
+    vectors = dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    graph = build_graph(embeddings(spark, vectors.items()), degree=12)
+    settled, queries = shares[-1], {key: vectors[key] for key in range(400)}
+    found = search_graph(graph, embeddings(spark, queries.items()), k=20, beam=20).collect()
+    assert recall(found, brute_force(vectors, queries, 20)) >= 0.9
+    assert settled < SETTLED
+
+
+def test_neighbours_that_no_link_leads_to_are_found(spark):
+    vectors, queries = {key: [float(key), 1.0] for key in range(10)}, {100: [1.0, 0.0]}
+    nodes = frame(spark, "id long, vector array<float>", vectors.items())
+    graph = NeighbourGraph(nodes, frame(spark, "id long, links array<long>", [(0, [1]), (1, [0])]), shards=2)
+    assert_rows(search_graph(graph, embeddings(spark, queries.items()), k=3), brute_force(vectors, queries, 3))
+
+
 def test_few_rows_with_ties_and_odd_vectors_are_all_found(spark):
     vectors = {-5: [1.0, 0.0], 1: [1.0, 0.0], 2: [-1.0, 0.5], 3: [1e30, 1e30], 4: [1e-30, 0.0], 2**62: [0.25, 0.0]}
     unusable = [(6, None), (7, [0.0, 0.0]), (8, []), (9, [1.0, None]), (10, [math.nan, 1.0]), (None, [1.0, 1.0])]
