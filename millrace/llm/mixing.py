@@ -20,8 +20,8 @@ from millrace.llm.shards import Batches, Results, map_batches
 from millrace.llm.words import per_text, word_count
 from millrace.session import scratch
 
-# The share of the scarcest domain's tokens that a mix may plan on. All of them can't be had without everything else.
-HEADROOM = 0.9
+# The least shares by which a budget is lowered, one after the other, for as long as its targets are missed.
+BUDGET_CUTS = (0.005, 0.01, 0.02, 0.04, 0.08, 0.16, 0.32)
 MAX_STRIDE = 50
 
 
@@ -100,8 +100,9 @@ def fit_rates(
 ) -> Rates:
     """Fit rates up to `max_rate` to all rows of `members` (`tokens`, `posterior`), in one pass for each step.
 
-    The targets share `budget` tokens. By default that is the size of the corpus, or less if the scarcest domain
-    can't fill its share of that. The descent ends once every total is within `tolerance` of the budget from its
+    The targets share `budget` tokens. By default that is the most, up to the size of the corpus, for which they are
+    met, so a corpus that is on target stays whole. If no budget meets them, it is the most of which the scarcest
+    domain can fill its share. A descent ends once every total is within `tolerance` of the budget from its
     target, or all steps together couldn't move one that far any more.
     """
     if not weights.any():
@@ -112,22 +113,49 @@ def fit_rates(
         return Rates(1, max_rate)
     overlap = overlap.reshape(len(shares), len(shares))
     supply = overlap.sum(axis=1)
-    if budget is None:
-        budget = min(supply.sum(), HEADROOM * max_rate * (supply[shares > 0] / shares[shares > 0]).min())
+    if budget is None and np.abs(supply / supply.sum() - shares).max() <= tolerance:
+        return Rates(1, max_rate)
 
     # With misses weighed by the inverse overlap, a step of length 1 is exact unless it takes a rate out of bounds.
     weighing = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
-    rates = Rates(min(budget / supply.sum(), max_rate), max_rate)
-    totals, stride = rates.start * supply, 1.0
-    for _ in range(max_steps):
-        rates = replace(rates, steps=(*rates.steps, stride * weighing @ (totals - budget * shares)))
-        *reached, moved = _summed(members, rates.outcome)
-        change, totals = reached - totals, np.array(reached)
-        if min(np.abs(totals - budget * shares).max(), max_steps * np.abs(change).max()) <= tolerance * budget:
+
+    def descend(budget: float) -> tuple[Rates, np.ndarray]:
+        """The rates for a budget, and the tokens that each domain still lacks."""
+        rates = Rates(min(budget / supply.sum(), max_rate), max_rate)
+        totals, stride = rates.start * supply, 1.0
+        for _ in range(max_steps):
+            rates = replace(rates, steps=(*rates.steps, stride * weighing @ (totals - budget * shares)))
+            *reached, moved = _summed(members, rates.outcome)
+            change, totals = reached - totals, np.array(reached)
+            if min(np.abs(totals - budget * shares).max(), max_steps * np.abs(change).max()) <= tolerance * budget:
+                break
+            # Barzilai and Borwein's rule lengthens the step by as much as rates at their bounds have held it back.
+            stride = min(moved / (change @ weighing @ change), MAX_STRIDE)
+        return rates, budget * shares - totals
+
+    if budget is not None:
+        return descend(budget)[0]
+    budget = min(supply.sum(), max_rate * (supply[shares > 0] / shares[shares > 0]).min())
+    fullest, lacking = descend(budget)
+    if np.abs(lacking).max() <= tolerance * budget:
+        return fullest
+    for cut in BUDGET_CUTS:
+        budget = min((1 - cut) * budget, max_rate * _budget_bound(members, shares, weighing @ lacking))
+        if budget < 1:
             break
-        # Barzilai and Borwein's rule lengthens the step by as much as rates at their bounds have held it back.
-        stride = min(moved / (change @ weighing @ change), MAX_STRIDE)
-    return rates
+        rates, lacking = descend(budget)
+        if np.abs(lacking).max() <= tolerance * budget:
+            return rates
+    return fullest
+
+
+def _budget_bound(members: DataFrame, shares: np.ndarray, prices: np.ndarray) -> float:
+    """A budget above which rates up to 1 can't meet `shares`.
+
+    Whatever `prices` the domains' tokens have, no mix is worth more than all documents of positive worth together.
+    """
+    worth = _summed(members, lambda tokens, posteriors: tokens @ np.maximum(posteriors @ prices, 0))
+    return worth.item() / (shares @ prices) if shares @ prices > 0 else np.inf
 
 
 def _summed(members: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:

@@ -44,6 +44,28 @@ def test_targets_out_of_reach_get_the_closest_rates(spark):
     assert np.allclose(rates.of(posteriors), [0.5, 2])
 
 
+@pytest.mark.parametrize("tokens, weights", [([1000], [1.0]), ([7000, 3001], [0.7, 0.3])])
+def test_a_corpus_on_target_stays_whole(spark, tokens, weights):
+    posteriors = np.eye(len(tokens))
+    rates = fit_rates(members(spark, np.array(tokens), posteriors), np.array(weights), max_rate=1)
+    assert (rates.of(posteriors) == 1).all()
+
+
+@pytest.mark.parametrize(
+    "posteriors, expected",
+    [([[1.0, 0.0], [0.0, 1.0]], [1 / 9, 1]), ([[0.95, 0.05], [0.0, 1.0]], [1 / 8.1, 1])],
+)
+def test_the_budget_is_the_largest_that_meets_the_targets(spark, posteriors, expected):
+    tokens, posteriors = np.array([900, 100]), np.array(posteriors)
+    rates = fit_rates(members(spark, tokens, posteriors), np.ones(2), max_rate=1)
+    assert rates.of(posteriors) == pytest.approx(expected, rel=0.01)
+
+
+def test_targets_that_no_budget_meets_do_not_empty_the_mix(spark):
+    tokens, posteriors = np.array([1000]), np.array([[0.6, 0.4]])
+    assert fit_rates(members(spark, tokens, posteriors), np.ones(2), max_rate=1).of(posteriors) > 0.75
+
+
 def test_odd_rows_are_planned_and_drawn(spark):
     rows = [(seed, prose(seed, 50, "abc" if seed % 4 else "xyz")) for seed in range(80)]
     labels = [(seed, "common" if seed % 4 else "rare") for seed in range(40)] + [(None, "other"), (1, None)]

@@ -36,7 +36,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert trimmed[400].text == f"{prose(400, 300)} {prose(401, 300)}"
     assert trimmed[400].n_chars == len(trimmed[400].text)
     assert trimmed | {400: distinct[400]} == distinct
-    assert mixed.items() <= trimmed.items() and len(mixed) > 0.8 * len(trimmed)
+    assert mixed == trimmed
     packed = corpus_pipeline.pack_sequences(spark, with_clashes(docs), folder)
     assert {row.doc_id for row in packed.collect()} == mixed.keys()
 
