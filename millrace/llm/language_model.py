@@ -50,7 +50,7 @@ class NgramModel:
     size_bytes: int
 
 
-def train_model(docs: DataFrame, order: int = 3, min_count: int = 2, shard_bytes: int = 8 << 20) -> NgramModel:
+def train_model(docs: DataFrame, order: int = 3, min_count: int = 1, shard_bytes: int = 8 << 20) -> NgramModel:
     """Count the n-grams up to `order` of every row's `text`, in one shard for every `shard_bytes` of text.
 
     Repeated rows count again, and null text is empty. N-grams of several words enter the filter from `min_count` on.

@@ -66,6 +66,13 @@ def test_scores_from_the_filter_are_close_to_those_from_exact_counts(spark):
     assert scores[0] > scores[-1]
 
 
+def test_phrases_seen_once_count_by_default(spark):
+    texts = [prose(seed, 150) for seed in range(10)]
+    docs = documents(spark, enumerate(texts))
+    scores = [row.score for row in score_texts(docs, train_model(docs)).orderBy("doc_id").collect()]
+    assert scores == pytest.approx(list(trigram_scores(texts, texts)), rel=0.01)
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_scores_on_odd_rows(spark, spread_out):
     texts = [*ODD_TEXTS, prose(0, 40_000, "abc"), *[prose(1, 30)] * 3, prose(2, 30)]
     docs = documents(spark, [(place % 7 or None, text) for place, text in enumerate(texts)])
