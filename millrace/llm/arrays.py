@@ -32,6 +32,12 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run. Spark copies these whole, where it reads a list value by value."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+
 def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     """One Arrow list for each row."""
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

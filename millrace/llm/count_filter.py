@@ -51,6 +51,10 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """The rounded count of each key in the shard given for it; 0 if it is absent."""
+        return LEVEL_COUNTS[self.levels(keys, shards)]
+
+    def levels(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        """Like `counts`, but as places in `LEVEL_COUNTS`, of one byte each."""
         blocks, bounds = self.bits.view(BLOCK), self.bounds // BLOCK.itemsize
         starts, sizes = bounds[shards], np.diff(bounds).view(np.uint64)[shards]
         levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
@@ -60,4 +64,4 @@ class CountFilter:
             if not len(present):
                 break
             levels[present] = level + 1
-        return LEVEL_COUNTS[levels]
+        return levels

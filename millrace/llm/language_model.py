@@ -1,34 +1,41 @@
 """Score texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 Tokens are the words of a text with A-Z in lower case, then one end token. N-grams are known by 64-bit hashes and
-counted over all training texts in shards of bounded size. A model that is small enough is broadcast, and texts are
-scored where they are read. A larger one stays in its shards, and the questions go to it; the scores are the same.
+counted over all training texts in shards of bounded size. The filter grows with the corpus, so it stays in its shards,
+and bundles of texts send their questions to it. They do so in waves, each of which frees its disk before the next.
 """
 
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from millrace.functions.columns import total
-from millrace.llm.arrays import as_lists, bounds_of, chained, flattened, run_bounds, run_numbers
-from millrace.llm.count_filter import BLOCK, CountFilter, fill_shard, shard_of
+from millrace.llm.arrays import as_binaries, as_lists, bounds_of, chained, flattened, run_bounds, run_numbers
+from millrace.llm.count_filter import LEVEL_COUNTS, CountFilter, fill_shard, shard_of
 from millrace.llm.shards import Batches, Results, hash_shard, map_batches, shard_count, visit_shards
-from millrace.llm.words import ROW_BYTES, SLICE_BYTES, Words, hashed, slices, whole_text
-from millrace.session import materialized
+from millrace.llm.words import Words, hashed, raw_bytes, slices, whole_text
+from millrace.session import FREE_SHUFFLES, materialized, overridden, scratch
 
 # The end of a text, which is also the context of its first word.
 END = 1
 SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 # A context that was seen `c` times gives its own estimate the weight MAX_TRUST * c / (c + HALF_TRUST_COUNT).
 MAX_TRUST, HALF_TRUST_COUNT = 0.3, 10.0
+# Within a shard, 32 bits tell phrases apart better than the filter does, and they halve the shuffle.
+PHRASE = np.dtype(np.uint32)
+# Every wave moves the model again, so there are few, and each asks about as many bytes as the model has, or more.
+MAX_WAVES, MIN_WAVE_BYTES = 4, 64 << 20
+# The bytes of questions that one task answers. A shard that gets more is copied.
+TASK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,11 @@ class Corpus:
     tokens: int
     vocabulary: int
 
+    @property
+    def vocabulary_bytes(self) -> int:
+        """The size of all words' hashes, exact counts and levels."""
+        return self.vocabulary * (8 + np.min_scalar_type(self.tokens).itemsize + 1)
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -60,10 +72,11 @@ def train_model(docs: DataFrame, order: int = 3, min_count: int = 1, shard_bytes
     schema = "shard int, words array<long>, word_counts array<long>, phrases array<int>, phrase_counts array<long>"
     counted = map_batches(texts, partial(_count_slices, order, shards), schema).repartitionById(shards, "shard")
     schema = "shard int, bits binary, words array<long>, counts array<long>, tokens long"
-    table = materialized(map_batches(counted, partial(_build_shard, min_count), schema))
+    with overridden(docs.sparkSession, FREE_SHUFFLES):
+        table = materialized(map_batches(counted, partial(_build_shard, min_count), schema))
     tokens, words, filter_bytes = table.agg(total("tokens"), total(F.size("words")), total(F.length("bits"))).first()
-    word_bytes = words * (8 + np.min_scalar_type(tokens).itemsize)
-    return NgramModel(table, Corpus(order, shards, tokens, words), filter_bytes + word_bytes)
+    corpus = Corpus(order, shards, tokens, words)
+    return NgramModel(table, corpus, filter_bytes + corpus.vocabulary_bytes)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 192 << 20) -> DataFrame:
@@ -73,127 +86,164 @@ def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 1
     - `base_score`, the log10 probability by exact word counts with add-one smoothing;
     - `score`, the same by the filter's counts, with each longer context's estimate interpolated.
 
-    A model without training texts gives both scores as 0.
+    A model without training texts gives both scores as 0. A vocabulary of up to `max_broadcast_bytes` is broadcast, so
+    that the shards are asked only for phrases; the scores are the same either way.
     """
     added = StructType.fromDDL(SCORES)
     carried = F.struct("*").withField("text", F.lit(""))
     rows = docs.drop(*added.names).select(whole_text("text").alias("text"), carried.alias("doc"))
     schema = StructType([rows.schema["doc"], *added]).toNullable()
-    score = _score_in_place if model.size_bytes <= max_broadcast_bytes else _score_by_asking
-    return score(rows, model, schema).select("doc.*", *added.names).drop("text")
-
-
-def _score_in_place(rows: DataFrame, model: NgramModel, schema: StructType) -> DataFrame:
-    corpus, shared = model.corpus, rows.sparkSession.sparkContext.broadcast(_gathered(model))
-
-    def score(batches: Batches) -> Results:
+    spark, corpus = docs.sparkSession, model.corpus
+    fits = corpus.vocabulary_bytes <= max_broadcast_bytes
+    vocabulary = spark.sparkContext.broadcast(_vocabulary(model)) if fits else None
+    with scratch(spark) as stored:
+        # Stored, so that a text stays in its bundle when a task runs again.
+        bundles = stored(_bundled(rows))
+        asked_bytes = bundles.agg(total("tokens")).first()[0] * max(1, corpus.order - 1) * PHRASE.itemsize
+        waves = min(MAX_WAVES, asked_bytes // max(model.size_bytes, MIN_WAVE_BYTES) + 1)
+        copies = math.ceil(shard_count(spark, asked_bytes // waves, TASK_BYTES) / corpus.shards)
+        parts = (bundles.where(hash_shard(waves, "bundle", F.lit("wave")) == wave) for wave in range(waves))
+        with overridden(spark, FREE_SHUFFLES):
+            scored = [materialized(_score_bundles(part, model, vocabulary, copies, schema)) for part in parts]
+    if fits:
+        vocabulary.destroy()
+    return reduce(DataFrame.union, scored).select("doc.*", *added.names).drop("text")
+
+
+def _vocabulary(model: NgramModel) -> list[np.ndarray]:
+    """All words in order, their exact counts and their levels in the filter. Fetched task by task."""
+    kinds = [np.uint64, np.min_scalar_type(model.corpus.tokens), np.uint8]
+
+    def pack(batches: Batches) -> Results:
+        for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            yield shard["shard"], *([own.astype(kind).tobytes()] for own, kind in zip(_shard_words(shard), kinds))
+
+    sizes = np.zeros(model.corpus.shards, np.int64)
+    for shard, size in model.table.select("shard", F.size("words")).collect():
+        sizes[shard] = size
+    bounds = bounds_of(sizes)
+    columns = [np.zeros(bounds[-1], kind) for kind in kinds]
+    packed = map_batches(model.table, pack, "shard int, words binary, counts binary, levels binary")
+    for shard, *parts in packed.toLocalIterator():
+        for column, part in zip(columns, parts):
+            column[bounds[shard] : bounds[shard + 1]] = np.frombuffer(part, column.dtype)
+    return columns
+
+
+def _bundled(rows: DataFrame) -> DataFrame:
+    """A row for each slice of texts, which holds their `docs` and what `_tokens` makes of them."""
+
+    def bundle(batches: Batches) -> Results:
         for part in (batch[some] for batch in batches for some in slices(batch["text"])):
-            bits, bounds, words, counts = shared.value
-            grams, count_filter = _Grams(part["text"], corpus.order), CountFilter(bits, bounds)
-            exact = _exact_counts(words, counts, grams.keys[0])
-            rounded = [
-                count_filter.counts(_stored_keys(keys, length), shard_of(keys, corpus.shards))
-                for length, keys in enumerate(grams.keys, 1)
-            ]
-            yield part["doc"], *grams.scores(corpus, exact, rounded)
-
-    return map_batches(rows, score, schema)
-
-
-def _gathered(model: NgramModel) -> tuple[np.ndarray, ...]:
-    """All shards' filter bytes and their bounds, and all words in order with their counts. Fetched task by task."""
-    sizes = np.tile([BLOCK.itemsize, 0], (model.corpus.shards, 1))
-    for shard, *own in model.table.select("shard", F.length("bits"), F.size("words")).collect():
-        sizes[shard] = own
-    of_bits, of_words = bounds_of(sizes[:, 0]), bounds_of(sizes[:, 1])
-    bits, words = np.zeros(of_bits[-1], np.uint8), np.zeros(of_words[-1], np.uint64)
-    counts = np.zeros(len(words), np.min_scalar_type(model.corpus.tokens))
-    packed = map_batches(model.table, _packed_shards, "shard int, bits binary, words binary, counts binary")
-    for row in packed.toLocalIterator():
-        own = slice(*of_words[row.shard : row.shard + 2])
-        words[own], counts[own] = np.frombuffer(row.words, np.uint64), np.frombuffer(row.counts, np.int64)
-        bits[of_bits[row.shard] : of_bits[row.shard + 1]] = np.frombuffer(row.bits, np.uint8)
-    return bits, of_bits, words, counts
-
-
-def _packed_shards(batches: Batches) -> Results:
-    for batch in batches:
-        packed = ([own.values.to_numpy().tobytes() for own in batch[name]] for name in ("words", "counts"))
-        yield batch["shard"], batch["bits"], *packed
-
-
-def _score_by_asking(rows: DataFrame, model: NgramModel, schema: StructType) -> DataFrame:
-    """Bundle the texts, send each shard the n-grams that a bundle has in it, and score it from the answers."""
-    corpus, spark = model.corpus, rows.sparkSession
-    bundles = shard_count(spark, rows.agg(total(F.octet_length("text") + ROW_BYTES)).first()[0], SLICE_BYTES)
-    # Stored, so that a text stays in its bundle when a task runs again.
-    bundled = materialized(rows.withColumn("bundle", hash_shard(bundles, F.monotonically_increasing_id())))
-
-    def ask(bundle: pa.Table) -> pa.Table:
-        questions = []
-        for length, keys in enumerate(_Grams(bundle["text"].combine_chunks(), corpus.order).keys, 1):
-            shards = shard_of(keys, corpus.shards).astype(np.int32)
-            bounds = run_bounds(shards)
-            header = np.tile([[bundle["bundle"][0].as_py()], [length]], len(bounds) - 1).astype(np.int32)
-            columns = [shards[bounds[:-1]], *header, as_lists(keys.view(np.int64), bounds)]
-            questions.append(pa.table(columns, ["shard", "bundle", "length", "keys"]))
-        return pa.concat_tables(questions)
+            bounds, spellings, codes = _tokens(part["text"])
+            # Most high bytes are zero, so the codes compress best with bytes of the same place side by side.
+            packed = pa.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+            docs = as_lists(part["doc"], np.array([0, len(part)]))
+            yield [len(codes)], [bounds], [spellings.tobytes()], [packed], docs
+
+    schema = StructType.fromDDL("tokens long, bounds array<long>, spellings binary, codes binary")
+    schema = schema.add("docs", ArrayType(rows.schema["doc"].dataType)).toNullable()
+    return map_batches(rows, bundle, schema).withColumn("bundle", F.monotonically_increasing_id())
+
+
+def _unbundled(bundle: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What `_tokens` made of the texts of one row of `_bundled`."""
+    places = pa.decompress(bundle["codes"][0].as_buffer(), 4 * bundle["tokens"][0].as_py(), "zstd")
+    codes = np.stack(np.frombuffer(places, np.uint8).reshape(4, -1), axis=1).ravel().view(np.int32)
+    return bundle["bounds"][0].values.to_numpy(), np.frombuffer(bundle["spellings"][0].as_buffer(), np.uint64), codes
+
+
+def _score_bundles(
+    bundles: DataFrame, model: NgramModel, vocabulary: Broadcast | None, copies: int, schema: StructType
+) -> DataFrame:
+    """Send one of each shard's `copies` the n-grams that a bundle has in it, and score the bundle from the answers."""
+    corpus = model.corpus
+
+    def ask(batches: Batches) -> Results:
+        for bundle in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            bounds, spellings, codes = _unbundled(bundle)
+            words = _distinct(spellings[:0] if vocabulary else spellings)
+            phrases = _distinct(_phrase_hashes(bounds, spellings[codes], corpus.order))
+            reached, of_words, of_phrases = _by_shard(corpus.shards, words, phrases)
+            asked = as_binaries(words, of_words), as_binaries(phrases.astype(PHRASE), of_phrases)
+            yield reached, pa.repeat(bundle["bundle"][0], len(reached)), *asked
 
     def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = _Grams(bundle["text"].combine_chunks(), corpus.order)
-
-        def answered(length: int, name: str) -> np.ndarray:
-            own, keys = answers.filter(pc.field("length") == length).sort_by("shard"), grams.keys[length - 1]
-            counts = np.zeros(len(keys))
-            counts[np.isin(shard_of(keys, corpus.shards), own["shard"])] = pc.list_flatten(own[name]).to_numpy()
-            return counts
-
-        rounded = [answered(length, "rounded") for length in range(1, corpus.order + 1)]
-        return pa.table([bundle["doc"], *grams.scores(corpus, answered(1, "exact"), rounded)], schema.names)
-
-    questions = bundled.groupBy("bundle").applyInArrow(ask, "shard int, bundle int, length int, keys array<long>")
-    answer_schema = "shard int, bundle int, length int, rounded array<double>, exact array<long>"
-    residents = model.table.withColumn("number", F.col("shard"))
-    answers = materialized(visit_shards(residents, questions, corpus.shards, _answer, answer_schema))
-    return bundled.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(score, schema)
+        grams, answers = _Grams(*_unbundled(bundle), corpus.order), answers.sort_by("home")
+
+        def answered(keys: np.ndarray, name: str, kind: type) -> np.ndarray:
+            found = np.zeros(len(keys), kind)
+            held = np.isin(shard_of(keys, corpus.shards), answers["home"])
+            found[held] = raw_bytes(answers[name].combine_chunks())[0].view(kind)
+            return found
+
+        if vocabulary:
+            of_words = _looked_up(grams.words, *vocabulary.value)
+        else:
+            of_words = answered(grams.words, "counts", np.int64), answered(grams.words, "word_levels", np.uint8)
+        scores = grams.scores(corpus, *of_words, answered(grams.phrases, "phrase_levels", np.uint8))
+        return pa.table([pc.list_flatten(bundle["docs"]), *scores], schema.names)
+
+    questions = map_batches(bundles.drop("docs"), ask, "home int, bundle long, words binary, phrases binary")
+    questions = questions.withColumn("shard", F.col("home") * copies + hash_shard(copies, "bundle"))
+    first_copy = F.col("shard") * copies
+    residents = model.table.select("shard", "bits") if vocabulary else model.table
+    residents = residents.withColumn("shard", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+    answer_schema = "home int, bundle long, counts binary, word_levels binary, phrase_levels binary"
+    answers = visit_shards(residents, questions, corpus.shards * copies, _answer, answer_schema)
+    return bundles.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(score, schema)
 
 
 def _answer(shard: pa.RecordBatch, questions: Batches) -> Results:
+    """The level of each phrase, and the count and level of each word if `shard` comes with its words."""
+    own_words = _shard_words(shard) if "words" in shard.column_names else None
+    for asked in (batch[some] for batch in questions for some in slices(batch["phrases"])):
+        of_words = [pa.nulls(len(asked), pa.binary())] * 2
+        if own_words:
+            words, bounds = raw_bytes(asked["words"])
+            of_words = [as_binaries(found, bounds // 8) for found in _looked_up(words.view(np.uint64), *own_words)]
+        phrases, bounds = raw_bytes(asked["phrases"])
+        levels = _levels(shard, phrases.view(PHRASE).astype(np.uint64))
+        yield asked["home"], asked["bundle"], *of_words, as_binaries(levels, bounds // PHRASE.itemsize)
+
+
+def _levels(shard: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
     bits = np.frombuffer(shard["bits"][0].as_buffer(), np.uint8)
-    count_filter = CountFilter(bits, np.array([0, len(bits)]))
-    words, counts = flattened(shard["words"])[0].view(np.uint64), flattened(shard["counts"])[0]
-    for batch in questions:
-        for length in pc.unique(batch["length"]).to_pylist():
-            asked = batch.filter(pc.equal(batch["length"], length))
-            keys, bounds = flattened(asked["keys"])
-            keys = _stored_keys(keys.view(np.uint64), length)
-            rounded = as_lists(count_filter.counts(keys, np.zeros(len(keys), np.int64)), bounds)
-            exact = as_lists(_exact_counts(words, counts, keys), bounds) if length == 1 else [None] * len(asked)
-            yield pa.repeat(shard["number"][0], len(asked)), asked["bundle"], asked["length"], rounded, exact
+    return CountFilter(bits, np.array([0, len(bits)])).levels(keys, np.zeros(len(keys), np.int64))
+
+
+def _shard_words(shard: pa.RecordBatch) -> list[np.ndarray]:
+    """One shard's words in order, their exact counts and their levels in the filter."""
+    words = flattened(shard["words"])[0].view(np.uint64)
+    return [words, flattened(shard["counts"])[0], _levels(shard, words)]
 
 
 class _Grams:
-    """The n-grams of some texts: that of length `n + 1` which ends in token `i` is `keys[n][codes[n][i]]`.
+    """The distinct `words` and `phrases` of some texts, both sorted.
 
-    Each length's keys are distinct and sorted. Before a text's first word stand end tokens.
+    Token `i` is `words[word_codes[i]]`, and the phrase of length `n + 2` that ends in it `phrases[phrase_codes[n, i]]`.
     """
 
-    def __init__(self, texts: pa.Array, order: int):
-        self.bounds, hashes = _gram_hashes(texts, order)
-        self.keys, self.codes = zip(*(np.unique(of_length, return_inverse=True) for of_length in hashes))
+    def __init__(self, bounds: np.ndarray, spellings: np.ndarray, codes: np.ndarray, order: int):
+        self.words, of_spellings = np.unique(spellings, return_inverse=True)
+        self.phrases, of_phrases = np.unique(_phrase_hashes(bounds, spellings[codes], order), return_inverse=True)
+        self.bounds, self.word_codes = bounds, of_spellings[codes]
+        self.phrase_codes = of_phrases.reshape(order - 1, len(codes))
 
-    def scores(self, corpus: Corpus, exact: np.ndarray, rounded: list[np.ndarray]) -> list[np.ndarray]:
-        """The columns of `SCORES`, given the exact count of each word and the filter's count of each key."""
+    def scores(
+        self, corpus: Corpus, exact: np.ndarray, word_levels: np.ndarray, phrase_levels: np.ndarray
+    ) -> list[np.ndarray]:
+        """The columns of `SCORES`, given the exact count of each word and the filter's level of each n-gram."""
         text = run_numbers(self.bounds)
         smoothed_total = corpus.tokens + corpus.vocabulary + 1
-        seen = exact[self.codes[0]]
-        shorter = np.where(seen > 0, rounded[0][self.codes[0]], 0)
+        seen = exact[self.word_codes]
+        shorter = np.where(seen > 0, LEVEL_COUNTS[word_levels[self.word_codes]], 0)
         probability = (shorter + 1) / smoothed_total
-        for of_keys, codes in zip(rounded[1:], self.codes[1:]):
+        for codes in self.phrase_codes:
             context = np.roll(shorter, 1)
             context[self.bounds[:-1]] = seen[self.bounds[1:] - 1]
             # No n-gram is more frequent than its parts, which rules out most false finds.
-            shorter = np.minimum(of_keys[codes], np.minimum(context, shorter))
+            shorter = np.minimum(LEVEL_COUNTS[phrase_levels[codes]], np.minimum(context, shorter))
             trust = MAX_TRUST * context / (context + HALF_TRUST_COUNT)
             probability = (1 - trust) * probability + trust * shorter / np.maximum(context, 1)
         per_token = (np.log10((seen + 1.0) / smoothed_total), np.log10(np.minimum(probability, 1)))
@@ -202,42 +252,55 @@ class _Grams:
         return sizes + [np.bincount(text, terms) for terms in per_token]
 
 
-def _gram_hashes(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The bounds of each text's tokens, and for each length the hash of the n-gram that ends in each token."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounds of each text's tokens, the word hash of each spelling, and the number of each token's spelling."""
     words = Words(texts)
-    bounds = words.bounds + np.arange(len(words.bounds))
-    hashes = [np.insert(hashed(pc.ascii_lower(words.distinct))[words.codes], words.bounds[1:], END)]
-    padding = np.array([END], np.uint64)
+    spellings = np.insert(hashed(pc.ascii_lower(words.distinct)), 0, END)
+    return words.bounds + np.arange(len(words.bounds)), spellings, np.insert(words.codes + 1, words.bounds[1:], 0)
+
+
+def _phrase_hashes(bounds: np.ndarray, words: np.ndarray, order: int) -> np.ndarray:
+    """Length by length, the hash of the phrase that ends in each token. Before a text's first word stand end tokens."""
+    hashes, padding = [words], np.array([END], np.uint64)
     for _ in range(order - 1):
         contexts = np.roll(hashes[-1], 1)
         contexts[bounds[:-1]] = padding
-        hashes.append(chained(contexts, hashes[0]))
+        hashes.append(chained(contexts, words))
         padding = chained(padding, END)
-    return bounds, hashes
+    return np.concatenate([words[:0], *hashes[1:]])
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, whose hash table is far slower than a sort when few keys repeat."""
+    keys = np.sort(keys)
+    return keys[run_bounds(keys)[:-1]]
 
 
-def _stored_keys(keys: np.ndarray, length: int) -> np.ndarray:
-    """Within a shard, 32 bits tell phrases apart better than the filter does, and they halve the shuffle."""
-    return keys if length == 1 else keys & 0xFFFFFFFF
+def _by_shard(shards: int, *sorted_keys: np.ndarray) -> list[np.ndarray]:
+    """The shards in which any of the keys belong, and then for each array the bounds of those shards' keys."""
+    homes = [shard_of(keys, shards) for keys in sorted_keys]
+    reached = _distinct(np.concatenate([own[run_bounds(own)[:-1]] for own in homes]))
+    return [reached, *(np.searchsorted(own, np.append(reached, shards)) for own in homes)]
 
 
-def _exact_counts(words: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _looked_up(wanted: np.ndarray, words: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """Each column's values for the `wanted` among the sorted `words`; 0 for an absent one."""
     if not len(words):
-        return np.zeros(len(wanted), np.int64)
+        return [np.zeros(len(wanted), column.dtype) for column in columns]
     places = np.searchsorted(words, wanted).clip(max=len(words) - 1)
-    return np.where(words[places] == wanted, counts[places], 0)
+    known = words[places] == wanted
+    return [column[places] * known for column in columns]
 
 
 def _count_slices(order: int, shards: int, batches: Batches) -> Results:
     """Each slice's own counts, so that a frequent n-gram reaches its shard once for each slice."""
     for texts in (batch["text"][some] for batch in batches for some in slices(batch["text"])):
-        words, *phrases = _gram_hashes(texts, order)[1]
-        counted = [np.unique(keys, return_counts=True) for keys in (words, np.concatenate([words[:0], *phrases]))]
-        homes = [shard_of(keys, shards) for keys, _ in counted]
-        reached = np.union1d(*(own[run_bounds(own)[:-1]] for own in homes))
+        of_texts, spellings, codes = _tokens(texts)
+        words = spellings[codes]
+        counted = [np.unique(keys, return_counts=True) for keys in (words, _phrase_hashes(of_texts, words, order))]
+        reached, *of_shards = _by_shard(shards, *(keys for keys, _ in counted))
         columns = [reached]
-        for (keys, counts), own, width in zip(counted, homes, (np.int64, np.int32)):
-            bounds = np.searchsorted(own, np.append(reached, shards))
+        for (keys, counts), bounds, width in zip(counted, of_shards, (np.int64, np.int32)):
             columns += [as_lists(keys.astype(width), bounds), as_lists(counts, bounds)]
         yield columns
 

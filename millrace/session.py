@@ -39,6 +39,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+# With this, Spark drops an action's shuffle files when it ends, without waiting for a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # The most that a broadcast may hold in memory, and how much Parquet data is taken to grow on its way there.
 BROADCAST_LIMIT_BYTES = 64 << 20
 PARQUET_EXPANSION = 8

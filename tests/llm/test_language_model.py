@@ -1,14 +1,19 @@
 import math
 import random
+import time
 import zlib
 from collections import Counter
+from contextlib import suppress
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from millrace.llm import jobs
+from millrace.llm import jobs, language_model
 from millrace.llm.count_filter import CountFilter, fill_shard
 from millrace.llm.language_model import HALF_TRUST_COUNT, MAX_TRUST, score_texts, train_model
+from millrace.session import shared_folder
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows
 from tests.support import assert_rows
 
@@ -82,6 +87,47 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores_on_odd_rows(spark,
     assert_rows(asked, broadcast.collect())
 
 
+def work_files(spark):
+    """The size of each shuffle file and of each stored Parquet file."""
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    paths = [path for folder in local for path in Path(folder).rglob("shuffle_*.data")]
+    paths += Path(shared_folder(spark)).rglob("*.parquet")
+    sizes = {}
+    for path in paths:
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
+def test_training_and_scoring_leave_only_the_model_and_the_scores_on_disk(spark):
+    texts = [prose(seed, 1000) for seed in range(100)]
+    docs, earlier = documents(spark, enumerate(texts)), work_files(spark)
+
+    def bytes_left():
+        return sum(size for path, size in work_files(spark).items() if path not in earlier)
+
+    model = train_model(docs)
+    scored = score_texts(docs, model, 0)
+    assert len(scored.collect()) == len(texts)
+    # Spark removes shuffle files in the background.
+    deadline = time.monotonic() + 5
+    while bytes_left() > 1.25 * model.size_bytes and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert 0 < bytes_left() <= 1.25 * model.size_bytes
+
+
+@pytest.mark.parametrize("limit", [1 << 30, 0])
+def test_waves_and_copied_shards_score_every_row_once(spark, monkeypatch, limit):
+    texts = [prose(seed % 20, 300) for seed in range(30)]
+    docs = documents(spark, enumerate(texts)).repartition(12)
+    model = train_model(docs, shard_bytes=25_000)
+    at_once = score_texts(docs, model).orderBy("doc_id").collect()
+    assert [row.score for row in at_once] == pytest.approx(list(trigram_scores(texts, texts)), rel=0.01)
+    monkeypatch.setattr(language_model, "MIN_WAVE_BYTES", 1)
+    monkeypatch.setattr(language_model, "TASK_BYTES", 4000)
+    assert_rows(score_texts(docs, replace(model, size_bytes=1), limit), at_once)
+
+
 @pytest.mark.parametrize("limit", [1 << 30, -1])
 def test_empty_tables(spark, limit):
     nothing, some = documents(spark, []), documents(spark, [(1, "two words")])
