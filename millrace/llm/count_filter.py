@@ -2,18 +2,21 @@
 
 A count is rounded to a level on a logarithmic scale, and its key is added once for each level up to that one. A lookup
 asks for level after level until one is missing. It can thus overshoot, ever less often by each further level, but
-never falls short. All bits of one entry lie in the same 64-bit block, so a probe reads memory once.
+never falls short. An entry's bits lie anywhere in its shard: kept in one block, they would crowd some blocks, and
+false finds would be nearly three times as frequent.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from millrace.llm.arrays import chained
 
-# About one probe in 150 finds an entry that was never added.
+# About one probe in 400 finds an entry that was never added.
 BITS_PER_ENTRY, BITS_SET = 14, 5
-BLOCK = np.dtype("<u8")
+# Keys are handled so many at a time, which keeps their arrays in the processor's cache.
+CHUNK_KEYS = 1 << 15
 # The least count of each level from 1 on, and the count that each level from 0 on is read as.
 LEVEL_STARTS = np.unique(np.ceil(1.5 ** np.arange(100)).astype(np.int64))
 LEVEL_COUNTS = np.concatenate([[0], np.sqrt(LEVEL_STARTS[:-1] * (LEVEL_STARTS[1:] - 1.0))])
@@ -27,19 +30,25 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 def fill_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The bytes of a filter that holds `counts`, sized to fit them."""
     levels = np.searchsorted(LEVEL_STARTS, counts, side="right")
-    blocks = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, BLOCK)
+    flags = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 64 + 1) * 64, bool)
     for level in range(levels.max(initial=0)):
         keys, levels = keys[levels > level], levels[levels > level]
-        np.bitwise_or.at(blocks, *_entry(keys, level, len(blocks)))
-    return blocks.view(np.uint8)
+        for some in _chunks(len(keys)):
+            for places in _entry(keys[some], level, len(flags)):
+                flags[places] = True
+    return np.packbits(flags, bitorder="little")
 
 
-def _entry(keys: np.ndarray, level: int, blocks: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """For each key at a level: which of so many blocks holds it, and the bits that it sets there."""
-    hashes, bits = chained(keys, level), np.zeros(len(keys), np.uint64)
-    for number in range(BITS_SET):
-        bits |= 1 << (hashes >> 6 * number & 63)
-    return (((hashes >> 32) * blocks) >> 32).view(np.int64), bits
+def _chunks(keys: int) -> Iterator[slice]:
+    return (slice(first, first + CHUNK_KEYS) for first in range(0, keys, CHUNK_KEYS))
+
+
+def _entry(keys: np.ndarray, level: int, bits: np.ndarray | int) -> Iterator[np.ndarray]:
+    """For each key at a level: which of so many bits it sets, one bit after the other."""
+    hashes = chained(keys, level)
+    for _ in range(BITS_SET):
+        yield (((hashes >> 32) * bits) >> 32).view(np.int64)
+        hashes *= 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -55,12 +64,16 @@ class CountFilter:
 
     def levels(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """Like `counts`, but as places in `LEVEL_COUNTS`, of one byte each."""
-        blocks, bounds = self.bits.view(BLOCK), self.bounds // BLOCK.itemsize
-        starts, sizes = bounds[shards], np.diff(bounds).view(np.uint64)[shards]
+        sizes = np.diff(self.bounds).astype(np.uint64) * 8
         levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(len(LEVEL_COUNTS) - 1):
-            block, bits = _entry(keys[present], level, sizes[present])
-            present = present[blocks.take(starts[present] + block) & bits == bits]
+            found = np.ones(len(present), np.uint8)
+            for some in _chunks(len(present)):
+                own = shards[present[some]] if len(sizes) > 1 else 0
+                starts = self.bounds[own]
+                for places in _entry(keys[present[some]], level, sizes[own]):
+                    found[some] &= self.bits.take(starts + (places >> 3)) >> (places.astype(np.uint8) & 7)
+            present = present[found.view(bool)]
             if not len(present):
                 break
             levels[present] = level + 1

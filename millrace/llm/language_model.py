@@ -69,7 +69,7 @@ def train_model(docs: DataFrame, order: int = 3, min_count: int = 1, shard_bytes
     """
     texts = docs.select(whole_text("text").alias("text"))
     shards = max(1, math.ceil(docs.agg(total(F.octet_length("text"))).first()[0] / shard_bytes))
-    schema = "shard int, words array<long>, word_counts array<long>, phrases array<int>, phrase_counts array<long>"
+    schema = "shard int, words binary, word_counts binary, phrases binary, phrase_counts binary"
     counted = map_batches(texts, partial(_count_slices, order, shards), schema).repartitionById(shards, "shard")
     schema = "shard int, bits binary, words array<long>, counts array<long>, tokens long"
     with overridden(docs.sparkSession, FREE_SHUFFLES):
@@ -300,11 +300,16 @@ def _count_slices(order: int, shards: int, batches: Batches) -> Results:
         counted = [np.unique(keys, return_counts=True) for keys in (words, _phrase_hashes(of_texts, words, order))]
         reached, *of_shards = _by_shard(shards, *(keys for keys, _ in counted))
         columns = [reached]
-        for (keys, counts), bounds, width in zip(counted, of_shards, (np.int64, np.int32)):
-            columns += [as_lists(keys.astype(width), bounds), as_lists(counts, bounds)]
+        for (keys, counts), bounds, width in zip(counted, of_shards, (np.uint64, PHRASE)):
+            columns += [as_binaries(keys.astype(width), bounds), as_binaries(counts.astype(np.uint32), bounds)]
         yield columns
 
 
+def _slice_counts(keys: pa.Array, counts: pa.Array, width: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The (keys, counts) that `_count_slices` sent. A slice's counts fit in 32 bits, but their sums need not."""
+    return raw_bytes(keys)[0].view(width), raw_bytes(counts)[0].view(np.uint32).astype(np.int64)
+
+
 def _added_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of several (keys, counts), sorted, and the sum of each one's counts."""
     keys, counts = map(np.concatenate, zip(*parts))
@@ -317,8 +322,8 @@ def _build_shard(min_count: int, batches: Batches) -> Results:
     words, phrases, shard = [], [], None
     for batch in batches:
         shard = batch["shard"][:1]
-        words.append((flattened(batch["words"])[0].view(np.uint64), flattened(batch["word_counts"])[0]))
-        phrases.append((flattened(batch["phrases"])[0].view(np.uint32), flattened(batch["phrase_counts"])[0]))
+        words.append(_slice_counts(batch["words"], batch["word_counts"], np.uint64))
+        phrases.append(_slice_counts(batch["phrases"], batch["phrase_counts"], PHRASE))
         # Adding up only when the backlog outgrows the totals keeps both memory and sorting in proportion.
         for parts in (words, phrases):
             if sum(len(keys) for keys, _ in parts[1:]) > len(parts[0][0]):

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from millrace.llm import jobs, language_model
-from millrace.llm.count_filter import CountFilter, fill_shard
+from millrace.llm.count_filter import BITS_SET, CountFilter, fill_shard
 from millrace.llm.language_model import HALF_TRUST_COUNT, MAX_TRUST, score_texts, train_model
 from millrace.session import shared_folder
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows
@@ -141,3 +141,13 @@ def test_the_filter_rounds_counts_and_seldom_invents_one():
     bits = fill_shard(keys[:20_000], counts)
     stored, absent = np.split(CountFilter(bits, np.array([0, len(bits)])).counts(keys, np.zeros(40_000, int)), 2)
     assert (stored >= counts / 1.23).all() and (stored > counts * 1.23).mean() < 0.01 and (absent > 0).mean() < 0.01
+
+
+def test_false_finds_are_as_rare_as_the_size_of_the_filter_allows():
+    keys = np.random.default_rng(1).integers(0, 2**64, 240_000, np.uint64)
+    shards = np.arange(len(keys)) % 2
+    parts = [fill_shard(keys[shard:40_000:2], np.ones(20_000, int)) for shard in (0, 1)]
+    bits = np.concatenate(parts)
+    stored, absent = np.split(CountFilter(bits, np.array([0, len(parts[0]), len(bits)])).counts(keys, shards), [40_000])
+    ideal = (1 - math.exp(-BITS_SET * len(stored) / (8 * len(bits)))) ** BITS_SET
+    assert (stored >= 1).all() and (absent > 0).mean() < 1.2 * ideal
