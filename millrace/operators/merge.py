merge_write_stats: read a load once for both of its merges

Symptom: Five writes scanned trade_events ten times, and the two loads that are merged twice were also measured, shuffled and deduplicated twice.
Evidence: For 1,227,000 events the job read 14,225,218 rows in 30 stages, shuffled 585 MB and took 1,044 CPU seconds a GB.
Fix: prepared() deduplicates and measures a load once and keeps it on executor disk, partitioned by key, for any number of merge_into calls; a cached source is no longer copied to scratch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 878 -> 805 s, shuffle 4.95 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.87 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3336 -> 2515 s, shuffle 28.81 -> 16.99 GB, spill 0.00 -> 0.00 GB, read 23.75 -> 25.88 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 835 -> 831 s, shuffle 4.90 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.82 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,9 +1,11 @@
 """MERGE as a join: update, insert and delete by key, so that replaying a load changes nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,18 @@ from millrace.errors import AmbiguousSource, NullKeys, SchemaRefused
 from millrace.functions.columns import quoted, same_key
 from millrace.operators.dedup import latest_per_key, repeated_keys
 from millrace.operators.reach import Reach, worth_searching
-from millrace.session import fits_broadcast, scratch
+from millrace.session import fits_broadcast, overridden, scratch
 from millrace.sources.commits import Commit, Stamp
 from millrace.sources.table_schema import conform, reconcile
 from millrace.sources.versioned import CHANGE_TYPE, SEGMENT, VersionedTable, with_change_type
 
+PREPARED_SOURCE_SETTINGS = {
+    # The rows stay partitioned by key, so that no merge shuffles them again.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false",
+    # Encoding their columns takes about as long as deduplicating them a second time.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 @dataclass(frozen=True)
 class MergeSpec:
@@ -90,18 +99,51 @@ def _change_types(spec: MergeSpec) -> str:
         ELSE array(NULL) END"""
 
 
-def merge_into(table: VersionedTable, source: DataFrame, spec: MergeSpec, stamp: Stamp = Stamp()) -> Commit:
+@dataclass(frozen=True)
+class PreparedSource:
+    """A source with one row for each key, chosen by `order_by`, and the reach of those rows."""
+
+    rows: DataFrame
+    order_by: Sequence[str]
+    reach: Reach
+
+    def suits(self, table: VersionedTable, spec: MergeSpec) -> bool:
+        same_rows = (list(self.reach.keys), list(self.order_by)) == (list(spec.keys), list(spec.order_by))
+        return same_rows and set(self.reach.partition_keys) <= set(table.partition_by)
+
+
+@contextmanager
+def prepared(table: VersionedTable, source: DataFrame, spec: MergeSpec) -> Iterator[PreparedSource]:
+    """Read and deduplicate `source` once, for all merges of a block that have the `keys` and `order_by` of `spec`.
+
+    The rows wait on the executors' disks, as shuffle files do, and lost parts are recomputed.
+    """
+    rows = _one_per_key(source, spec)
+    with overridden(rows.sparkSession, PREPARED_SOURCE_SETTINGS):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield PreparedSource(rows, spec.order_by, Reach.of(rows, spec.keys, table.partition_by))
+    finally:
+        rows.unpersist()
+
+
+def merge_into(
+    table: VersionedTable, source: DataFrame | PreparedSource, spec: MergeSpec, stamp: Stamp = Stamp()
+) -> Commit:
     """Merge `source` into a table as one new version, creating the table if it is absent.
 
-    `source` is evaluated more than once and must be repeatable. `rewrite_matches` says what is rewritten.
+    `source` must be repeatable, and is evaluated more than once unless it is `prepared`. `rewrite_matches` says what
+    is rewritten.
     """
     if table.has_applied(stamp):
         return table.resolve()
-    base = table.commits.latest()
-    reach = Reach.of(source, spec.keys, table.partition_by)
+    base, is_prepared = table.commits.latest(), isinstance(source, PreparedSource)
+    if is_prepared and not source.suits(table, spec):
+        raise ValueError("the source was prepared for other keys, another order or other partitions")
+    reach = source.reach if is_prepared else Reach.of(source, spec.keys, table.partition_by)
     if reach.null_keys and not spec.null_safe:
         raise NullKeys(f"{reach.null_keys} source rows have a null in {list(spec.keys)}")
-    source = _one_per_key(source, spec)
+    source = source.rows if is_prepared else _one_per_key(source, spec)
     if base is None:
         inserted = source.where(f"{spec.insert} AND NOT (({spec.delete_when or 'false'}) <=> true)")
         return table.append(inserted, stamp.labelled("create"))
@@ -133,7 +175,7 @@ def rewrite_matches(
 
     matches = same_key("old", "new", spec.keys, spec.null_safe)
     with scratch(table.spark) as stored:
-        source = stored(source)
+        source = source if source.is_cached else stored(source)
         offered = conform(source, schema).select(*map(quoted, {*spec.keys, *spec.order_by})).alias("new")
         candidates = table.scan_located(reached, schema).where(reach.key_range).alias("old")
         met = stored(

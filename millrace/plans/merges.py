@@ -10,7 +10,7 @@ from millrace.domain.trades import KEY, UPSERT
 from millrace.errors import AmbiguousSource
 from millrace.functions.columns import total
 from millrace.operators.medallion import upsert_silver
-from millrace.operators.merge import MergeSpec, merge_into
+from millrace.operators.merge import MergeSpec, merge_into, prepared
 from millrace.plans.schedule import CUT_OFF, job, loads, new_table, silver_trades, trade_loads
 from millrace.sources.commits import Stamp
 from millrace.sources.inputs import read_input
@@ -105,14 +105,14 @@ def merge_write_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     silver = silver_trades(spark)
     first, second, third = trade_loads(spark, data_dir)
-    for operation, load, spec in [
-        ("create", first, UPSERT),
-        ("upsert", second, UPSERT),
-        ("replay", second, UPSERT),
-        ("update_only", third, replace(UPSERT, insert=False)),
-        ("delete", third, replace(UPSERT, delete_matched=True)),
+    merge_into(silver, first.rows, UPSERT, Stamp(operation="create"))
+    for load, writes in [
+        (second, {"upsert": UPSERT, "replay": UPSERT}),
+        (third, {"update_only": replace(UPSERT, insert=False), "delete": replace(UPSERT, delete_matched=True)}),
     ]:
-        merge_into(silver, load.rows, spec, Stamp(operation=operation))
+        with prepared(silver, load.rows, UPSERT) as source:
+            for operation, spec in writes.items():
+                merge_into(silver, source, spec, Stamp(operation=operation))
     return silver.history().drop("committed_at", "retained")
 
 

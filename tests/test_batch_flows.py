@@ -12,9 +12,19 @@ from millrace.operators.backfill import backfill
 from millrace.operators.incremental import Rollup, refresh
 from millrace.plans import bronze, bronze_sql, gold, gold_sql, merges, nightly_sql
 from millrace.plans.nightly import RiskRun
+from millrace.plans.schedule import Load, trade_loads
 from millrace.plans.shared_sql import LOAD_NO
 from millrace.sources.inputs import read_input
-from tests.support import assert_matches_sql, assert_rows, files_read, frame, input_frame, input_rows, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    counting_reads,
+    files_read,
+    frame,
+    input_frame,
+    input_rows,
+    run_sql,
+)
 
 
 def fail(*_, **__):
@@ -49,6 +59,15 @@ def test_write_statistics_count_the_keys_of_each_load(spark, odd_dir):
     )
 
 
+def test_write_statistics_read_a_load_once_for_both_its_merges(spark, odd_dir, monkeypatch):
+    first, *later = trade_loads(spark, odd_dir)
+    counted = [counting_reads(load.rows) for load in later]
+    loads = [first, *(Load(rows, load.stamp) for load, (rows, _) in zip(later, counted))]
+    monkeypatch.setattr(merges, "trade_loads", lambda *_: loads)
+    assert merges.merge_write_stats(spark, odd_dir).count() == 5
+    assert [read.value for _, read in counted] == [load.rows.count() for load in later]
+
+
 def test_the_trade_layers_take_loads_in_any_order_and_again(spark, odd_dir, tmp_path):
     records, instruments = read_input(spark, odd_dir, "topic_records"), read_input(spark, odd_dir, "instruments")
     late = records.where("appended_at >= '2024-01-24'")

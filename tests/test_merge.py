@@ -8,9 +8,9 @@ import pytest
 from millrace import MergeSpec, VersionedTable, merge_into, upsert_silver
 from millrace.errors import AmbiguousSource, NullKeys, SchemaRefused, VersionNotAvailable
 from millrace.operators import reach
-from millrace.operators.merge import append_new
+from millrace.operators.merge import append_new, merge, prepared
 from millrace.sources import versioned
-from tests.support import assert_rows, data_files, files_read, frame
+from tests.support import assert_rows, counting_reads, data_files, files_read, frame, physical_plan
 
 SCHEMA = "id int, part string, seq int, text string, amount int"
 Item = namedtuple("Item", "id part seq text amount")
@@ -82,6 +82,44 @@ def test_replaying_a_load_changes_no_row(spark, new_table, strategy):
     assert_rows(table.read(1), stored.values())
 
 
+def test_a_prepared_load_with_copies_and_null_keys_is_read_once_for_all_its_merges(spark, new_table, strategy):
+    table, stored, spec = new_table("part"), {}, SPECS["null_safe"]
+    first, second = random_loads(null_keys=True)
+    later = [replace(spec, keep_newer=True), replace(spec, delete_matched=True)]
+    for load, specs in [(first, [spec]), (second * 2, later), ([], [spec])]:
+        rows, read = counting_reads(frame(spark, SCHEMA, load))
+        with prepared(table, rows, spec) as source:
+            for each in specs:
+                merge_into(table, source, each)
+                merge_by_hand(stored, load, each)
+                assert_rows(table.read(), stored.values())
+        assert read.value == len(load) and not source.rows.storageLevel.useDisk
+
+
+def test_a_prepared_load_is_neither_shuffled_again_nor_kept_in_memory(spark, new_table):
+    table, spec = new_table(), MergeSpec(["id"], order_by=["seq"])
+    load = spark.range(100).selectExpr("id % 50 AS id", "id AS seq")
+    merge_into(table, load, spec)
+    with prepared(table, load, spec) as source:
+        above_the_cache = physical_plan(merge(table.read(), source.rows, spec)).partition("InMemoryRelation")[0]
+        assert above_the_cache.count("Exchange") == 1 and not source.rows.storageLevel.useMemory
+
+
+def test_a_prepared_load_is_refused_for_null_keys_or_another_rule(spark, new_table):
+    table = new_table("part")
+    with prepared(table, frame(spark, SCHEMA, [(None, "a", 1, "x", 1)]), UPSERT) as source:
+        with pytest.raises(NullKeys):
+            merge_into(table, source, UPSERT)
+        for target, spec in [
+            (table, replace(UPSERT, keys=["id"])),
+            (table, replace(UPSERT, order_by=["amount"])),
+            (new_table(), UPSERT),
+        ]:
+            with pytest.raises(ValueError, match="prepared for other"):
+                merge_into(target, source, spec)
+    assert not table.exists()
+
+
 def test_only_partitions_with_a_source_key_are_rewritten(spark, new_table):
     table = new_table("part")
     merge_into(table, frame(spark, SCHEMA, [(1, "a", 0, "x", 1), (1, "b", 0, "x", 1)]), UPSERT)
