@@ -15,6 +15,7 @@ from millrace.domain import quotes as quote_rules
 from millrace.domain.trades import BOOKING
 from millrace.functions.columns import same_key
 from millrace.functions.times import interval_text, millis_between, span_micros
+from millrace.operators.hot_keys import hot_keys
 from millrace.operators.medallion import auto_compacted
 from millrace.operators.ordered import over_earlier_rows
 from millrace.sources.commits import Stamp
@@ -27,6 +28,9 @@ QUOTE_LIFETIME = timedelta(seconds=60)
 # Bookings are matched one slice of event time after another.
 MATCH_SLICE = timedelta(minutes=5)
 TICKS_PER_WINDOW = 64
+SLICED_TRADE = ["slice", "trade_id"]
+# Up to so many rows of a trade in one slice, a plain join makes at most 250 comparisons a row.
+BUSY_TRADE_ROWS = 1000
 
 
 def _slot(time: Column | str, width: timedelta) -> Column:
@@ -71,22 +75,36 @@ def match_valuations(
 def pair_valuations(slices: DataFrame, how: str, within: timedelta) -> DataFrame:
     """The pairs within complete slices, at a cost that follows their number.
 
-    A trade's valuations are summed up by tick. A booking looks at those few summaries, and meets only the ticks
-    in which it has a match. A tick is shorter than the window, so it has one if either of its ends is inside.
+    A trade with few rows in a slice takes a single join. Only those with many are worth a search by tick.
     """
-    trade, tick = ["slice", "trade_id"], _slot(F.col("valued_at").cast("timestamp"), within / TICKS_PER_WINDOW)
-    bookings = slices.where("position_id IS NULL").selectExpr(*trade, "event_id", "desk", "event_timestamp booked_at")
-    valuations = (
-        slices.where("position_id IS NOT NULL")
-        .selectExpr(*trade, "position_id", "position_value", "event_timestamp AS valued_at")
-        .withColumn("tick", tick)
+    busy = hot_keys(slices, SLICED_TRADE, BUSY_TRADE_ROWS)
+    if busy is None:
+        return _pairs(slices, how, within)
+    return _pairs(slices.where(~busy), how, within).unionByName(_pairs(slices.where(busy), how, within, by_tick=True))
+
+
+def _pairs(slices: DataFrame, how: str, within: timedelta, by_tick: bool = False) -> DataFrame:
+    """Join the bookings in `slices` with the valuations there.
+
+    With `by_tick`, a trade's valuations are summed up by tick. A booking looks at those few summaries, and meets only
+    the ticks in which it has a match. A tick is shorter than the window, so it has one if either of its ends is inside.
+    """
+    key = SLICED_TRADE
+    bookings = slices.where("position_id IS NULL").selectExpr(*key, "event_id", "desk", "event_timestamp booked_at")
+    valuations = slices.where("position_id IS NOT NULL").selectExpr(
+        *key, "position_id", "position_value", "event_timestamp AS valued_at"
     )
-    ticks = valuations.groupBy(*trade, "tick").agg(F.min("valued_at").alias("first"), F.max("valued_at").alias("last"))
     opens, closes = F.col("booked_at"), F.col("booked_at") + within
-    overlaps = same_key("own", "other", trade) & (F.col("first") <= closes) & (F.col("last") >= opens)
-    placed = bookings.alias("own").join(ticks.alias("other"), overlaps, how).select("own.*", "tick")
-    follows = same_key("own", "other", [*trade, "tick"]) & F.col("valued_at").between(opens, closes)
-    pairs = placed.alias("own").join(valuations.alias("other"), follows, how)
+    if by_tick:
+        tick = _slot(F.col("valued_at").cast("timestamp"), within / TICKS_PER_WINDOW)
+        valuations = valuations.withColumn("tick", tick)
+        ends = F.min("valued_at").alias("first"), F.max("valued_at").alias("last")
+        ticks = valuations.groupBy(*key, "tick").agg(*ends)
+        overlaps = same_key("own", "other", key) & (F.col("first") <= closes) & (F.col("last") >= opens)
+        bookings = bookings.alias("own").join(ticks.alias("other"), overlaps, how).select("own.*", "tick")
+        key = [*key, "tick"]
+    follows = same_key("own", "other", key) & F.col("valued_at").between(opens, closes)
+    pairs = bookings.alias("own").join(valuations.alias("other"), follows, how)
     times = "booked_at", "valued_at", millis_between("booked_at", "valued_at").alias("delay_ms")
     return pairs.select("event_id", "position_id", "own.trade_id", "desk", *times, "position_value")
 

@@ -9,10 +9,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from millrace.operators import ordered
+from millrace.operators import hot_keys, ordered
 from millrace.plans import stream_analytics, stream_analytics_sql, stream_loads, stream_loads_sql
 from millrace.plans.schedule import LOAD_CUTS
-from millrace.session import overridden
+from millrace.session import cached, overridden
 from millrace.sources.inputs import INPUT_SCHEMAS, read_input
 from millrace.streaming import joins, lateness, runner, silence, tables, windows
 from millrace.streaming.drill import FailureDrill
@@ -21,7 +21,7 @@ from millrace.streaming.inbox import BATCH_BYTES_SETTING, read_inbox
 from millrace.streaming.replay import Replay
 from millrace.streaming.runner import LARGE_STATE_SETTING, batch_sink, file_sink
 from millrace.streaming.scoring import PipelineScorer, scoring_sink
-from tests.support import assert_matches_sql, assert_rows, input_frame, input_rows
+from tests.support import assert_matches_sql, assert_rows, frame, input_frame, input_rows, physical_plan
 
 NOON = datetime(2024, 1, 20, 12)
 
@@ -128,6 +128,33 @@ def test_a_busy_trade_costs_only_its_pairs_and_runs_on_several_tasks(spark, spre
     assert {row.event_id for row in tasks} == {0} and len(tasks) > 3 and sum(row["count"] for row in tasks) == 100_000
 
 
+def test_trades_with_few_rows_are_paired_in_a_single_join(spark, spread_out):
+    ids = "string(id DIV 2) trade_id", "if(id % 2 = 0, id, NULL) event_id", "if(id % 2 = 1, id, NULL) position_id"
+    others = "id DIV 100 slice", "'' desk", "0 position_value", f"TIMESTAMP_NTZ '{NOON}' event_timestamp"
+    pairs = joins.pair_valuations(spark.range(10_000).selectExpr(*ids, *others), "inner", joins.VALUATION_WINDOW)
+    plan = physical_plan(pairs)
+    assert (plan.count("Join"), plan.count("Exchange"), pairs.count()) == (1, 2, 5000)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("limit, groups", [(1000, 9), (4, 9), (4, 0)], ids=["none busy", "some busy", "all busy"])
+def test_odd_rows_are_paired_alike_whichever_trades_are_busy(spark, spread_out, monkeypatch, how, limit, groups):
+    monkeypatch.setattr(joins, "BUSY_TRADE_ROWS", limit)
+    monkeypatch.setattr(hot_keys, "MAX_HOT_GROUPS", groups)
+    bookings = [(1, "busy", 0), (2, "busy", 4), (3, "", 1), (3, "", 1), (4, None, 0), (5, "late", 0), (6, "alone", 0)]
+    valuations = [(n, "busy", n) for n in (0, 3, 5, 9)] + [(10, "", 6), (11, None, 0), (12, "late", 6)]
+    rows = [(0, trade, number, None, minute(time), None, None) for number, trade, time in bookings]
+    rows += [(0, trade, None, number, minute(time), None, None) for number, trade, time in valuations]
+    schema = """slice bigint, trade_id string, event_id bigint, position_id bigint, event_timestamp timestamp_ntz,
+        desk string, position_value double"""
+    matched = [(1, 0), (1, 3), (1, 5), (2, 5), (2, 9), (3, 10), (3, 10)]
+    unmatched = [(4, None), (5, None), (6, None)] if how == "left" else []
+    for given, expected in [(rows, matched + unmatched), ([], [])]:
+        with cached(frame(spark, schema, given)) as slices:
+            pairs = joins.pair_valuations(slices, how, joins.VALUATION_WINDOW)
+            assert_rows(pairs.select("event_id", "position_id"), expected)
+
+
 def test_reports_from_both_ends_of_time_are_counted(spark, inputs):
     times = [datetime(1969, 12, 31), NOON, datetime(9999, 12, 31, 23, 55)]
     reports = [{"topic": "orders", "sent_at": time, "reported_at": time} for time in times]
