@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import estimated_rows
+
 # Keys are counted in so many groups that an average one stays this many times below the limit.
 HEADROOM = 16
 # With fewer groups, keys that are only fairly busy would often share one and pass the limit together.
@@ -19,7 +21,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> Column | None:
     Keys are counted in groups by their hash, so it is also true for the others in a hot group, and for all if very
     many groups are hot. It never parts the rows of a key, and null is a key too. `rows` should be cached.
     """
-    size = _row_count(rows)
+    size = estimated_rows(rows)
     if size <= limit:
         return None
     group = F.pmod(F.xxhash64(F.struct(*keys)), max(MIN_GROUPS, HEADROOM * size // limit))
@@ -28,9 +30,3 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> Column | None:
     if not hot:
         return None
     return group.isin([row.group for row in hot]) if len(hot) <= MAX_HOT_GROUPS else F.lit(True)
-
-
-def _row_count(rows: DataFrame) -> int:
-    """Spark counts rows as it caches them, which saves a pass."""
-    known = rows._jdf.queryExecution().optimizedPlan().stats().rowCount()
-    return int(known.get()) if known.isDefined() else rows.count()

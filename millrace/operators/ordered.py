@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import as_column, or_zero, quoted, same_key
+from millrace.operators.hot_keys import hot_keys
 from millrace.session import checkpointed, is_tiny
 
 # The most rows of one key that are left to a single task.
@@ -72,7 +73,7 @@ def _every_key_fits_a_task(rows: DataFrame, keys: Sequence[str]) -> bool:
     """True if that is cheap to prove: the rows are very few, or they are cached and can be counted."""
     if is_tiny(rows):
         return True
-    return rows.is_cached and rows.groupBy(*keys).count().where(f"count > {ROWS_PER_TASK}").isEmpty()
+    return rows.is_cached and hot_keys(rows, keys, ROWS_PER_TASK) is None
 
 
 def as_of_join(

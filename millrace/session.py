@@ -161,6 +161,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def estimated_rows(rows: DataFrame) -> int:
+    """The number of rows that Spark noted while caching them, which retried tasks can distort; else a fresh count."""
+    known = rows._jdf.queryExecution().optimizedPlan().stats().rowCount()
+    return int(known.get()) if known.isDefined() else rows.count()
+
+
+def is_empty(rows: DataFrame) -> bool:
+    """Whether `cached` rows are none. They are read only to confirm an estimate of zero."""
+    return estimated_rows(rows) == 0 and rows.coalesce(1).isEmpty()
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether Spark would broadcast all of `rows` by itself. Skew in so little data isn't worth handling."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import HOUR, start_of
 from millrace.operators.logistic import LogisticModel
 from millrace.operators.medallion import auto_compacted
-from millrace.session import cached, concurrently
+from millrace.session import cached, concurrently, is_empty
 from millrace.sources.commits import Stamp
 from millrace.sources.inputs import INPUT_SCHEMAS
 from millrace.sources.versioned import VersionedTable
@@ -65,6 +65,9 @@ class Surveillance:
         bookings, desk_hours = self.bookings, self.desk_hours
 
         def publish(hours: DataFrame, stamp: Stamp) -> None:
+            # Most batches close no hour. The first still creates the tables.
+            if bookings.exists() and desk_hours.exists() and is_empty(hours):
+                return
             with cached(model.transform(quoted_bookings(hours, details=DETAILS))) as scored:
                 concurrently(
                     hours.sparkSession,

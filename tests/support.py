@@ -1,7 +1,8 @@
 """Helpers for building small frames and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -98,5 +99,17 @@ def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.mapInArrow(note, rows.schema), read
 
 
+def jobs_started(spark: SparkSession, step: Callable[[], object]) -> int:
+    """Run `step`, and count the Spark jobs that it starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        step()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

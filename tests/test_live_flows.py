@@ -67,3 +67,27 @@ def test_quiet_sources_close_the_open_hour_and_leave_the_next_one_open(spark, tm
         assert_rows(surveillance.desk_hours.read().drop("max_score"), hours[: number + 1])
     assert_rows(surveillance.bookings.read().select("event_id", "quote_id"), [(0, None), (1, 7)])
     assert spark.read.format("statestore").load(surveillance.checkpoint).isEmpty()
+
+
+def test_only_batches_that_close_an_hour_are_written_and_odd_rows_are_kept(spark, tmp_path, new_table, spread_out):
+    def land(minutes, events, quotes):
+        at = START + timedelta(minutes=minutes)
+        usual = {"event_timestamp": at, "received_at": at, "status": "NEW", "bid": Decimal(1), "ask": Decimal(2)}
+        for table, rows in [("trade_events", events), ("market_quotes", quotes)]:
+            landed = input_frame(spark, table, [usual | row for row in rows]).coalesce(1)
+            landed.write.mode("append").parquet(f"{tmp_path}/{table}")
+        surveillance.sink().run_available(surveillance.checkpoint)
+        commits = surveillance.bookings.resolve(), surveillance.desk_hours.resolve()
+        return [(commit.version, commit.row_count) for commit in commits]
+
+    model = new_table()
+    DEPLOYED_MODEL.save(model)
+    sources = f"{tmp_path}/trade_events", f"{tmp_path}/market_quotes"
+    surveillance = Surveillance(spark, *sources, model.path, f"{tmp_path}/target", f"{tmp_path}/checkpoint")
+    repeated = {"event_id": 1, "instrument": "", "desk": "", "price": Decimal(3)}
+    events = [repeated, repeated, {"event_id": 2, "instrument": ""}, {"event_id": 3, "price": Decimal(3)}]
+    assert land(0, [], []) == [(0, 0), (0, 0)]
+    assert land(0, events, [{"quote_id": 7, "instrument": ""}, {"quote_id": 8}]) == [(0, 0), (0, 0)]
+    assert land(90, [{"event_id": 4}], [{"quote_id": 9, "instrument": ""}]) == [(1, 3), (1, 2)]
+    assert_rows(surveillance.bookings.read().select("event_id", "quote_id"), [(1, 7), (2, 7), (3, None)])
+    assert_rows(surveillance.desk_hours.read().drop("max_score"), [("", START, 1, 1, 1), (None, START, 2, 1, 0)])

@@ -8,10 +8,12 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators import ordered
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.lineage import trace_to_roots
 from millrace.operators.ordered import as_of_join, exact_median, over_earlier_rows, step_summary
-from tests.support import assert_rows, frame
+from millrace.session import cached
+from tests.support import assert_rows, frame, jobs_started, physical_plan
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -41,6 +43,22 @@ def test_sums_and_maxima_over_earlier_rows(spark):
     assert_rows(found, expected)
 
 
+def test_cached_rows_that_fit_one_task_are_not_read_to_count_their_keys(spark):
+    with cached(spark.range(1000).where("id % 2 = 0").selectExpr("id % 7 AS key", "id")) as rows:
+        assert jobs_started(spark, lambda: over_earlier_rows(rows, ["key"], ["id"], {"total": "id"})) == 0
+
+
+@pytest.mark.parametrize("limit, in_ranges", [(1000, False), (350, False), (100, True)])
+def test_cached_rows_are_cut_into_ranges_only_if_a_key_is_too_large(spark, monkeypatch, limit, in_ranges):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", limit)
+    rows = skewed_rows(7)
+    expected = [(*row, sum(key == row[0] and at < row[1] for key, at, _ in rows)) for row in rows]
+    with cached(frame(spark, SCHEMA, rows)) as given:
+        numbered = over_earlier_rows(given, ["key"], ["at"], {"number": F.lit(1)})
+        assert ("_range" in physical_plan(numbered)) == in_ranges
+        assert_rows(numbered, expected)
+
+
 def test_as_of_join_finds_the_state_at_or_before_each_row(spark):
     history = skewed_rows(2)
     rows = [*skewed_rows(3), *history[:20], ("hot", None, 0), ("unknown", 0, 0), ("unknown", 0, 0)]
