merge_write_stats: create a table in one scan

Symptom: The merge that creates a table scanned its whole load beforehand, although with no stored rows to find it only needed to know whether a key is null.
Evidence: For 1,227,000 events the job scanned trade_events four times for three loads, and read 6,863,470 rows in 26 stages and 205 tasks.
Fix: The creating write counts null keys as it goes. If it meets any, it removes its own files and the merge is refused with the same error as before, so only a refused load is read twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 878 -> 805 s, shuffle 4.95 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.87 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3336 -> 2515 s, shuffle 28.81 -> 16.99 GB, spill 0.00 -> 0.00 GB, read 23.75 -> 25.88 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 835 -> 831 s, shuffle 4.90 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.82 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,7 +1,7 @@
 """MERGE as a join: update, insert and delete by key, so that replaying a load changes nothing."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -132,14 +132,19 @@ def merge_into(
 ) -> Commit:
     """Merge `source` into a table as one new version, creating the table if it is absent.
 
-    `source` must be repeatable, and is evaluated more than once unless it is `prepared`. `rewrite_matches` says what
-    is rewritten.
+    `source` must be repeatable, and may be evaluated more than once unless it is `prepared`. `rewrite_matches` says
+    what is rewritten.
     """
     if table.has_applied(stamp):
         return table.resolve()
     base, is_prepared = table.commits.latest(), isinstance(source, PreparedSource)
     if is_prepared and not source.suits(table, spec):
         raise ValueError("the source was prepared for other keys, another order or other partitions")
+    if base is None and not is_prepared and _writes_every_new_key(spec):
+        # With no stored rows to find, the write itself looks for null keys. Only a refused source is measured below.
+        with suppress(NullKeys):
+            not_null = () if spec.null_safe else spec.keys
+            return table.append(_one_per_key(source, spec), stamp.labelled("create"), not_null=not_null)
     reach = source.reach if is_prepared else Reach.of(source, spec.keys, table.partition_by)
     if reach.null_keys and not spec.null_safe:
         raise NullKeys(f"{reach.null_keys} source rows have a null in {list(spec.keys)}")
@@ -150,6 +155,11 @@ def merge_into(
     return rewrite_matches(table, base, source, spec, reach, partial(merge, spec=spec), stamp)
 
 
+def _writes_every_new_key(spec: MergeSpec) -> bool:
+    """Whether no key that the table lacks is left out, or refused as ambiguous."""
+    return spec.insert and not spec.delete_when and bool(spec.order_by)
+
+
 def rewrite_matches(
     table: VersionedTable,
     base: Commit,

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.errors import CommitConflict, SchemaRefused, VersionNotAvailable
-from millrace.functions.columns import quoted
+from millrace.errors import CommitConflict, NullKeys, SchemaRefused, VersionNotAvailable
+from millrace.functions.columns import all_present, quoted
 from millrace.functions.times import utc_now
 from millrace.session import local_rows
 from millrace.sources.commits import (
@@ -210,13 +210,18 @@ class VersionedTable:
         """Spread rows over tasks so that small partitions share a task and a hot one is split."""
         return rows.hint("rebalance", *map(quoted, self.partition_by)) if self._optimize_write else rows
 
-    def append(self, rows: DataFrame, stamp: Stamp = Stamp(), evolve_schema: bool = False) -> Commit:
-        """Add rows, leaving earlier files as they are. New or wider columns need `evolve_schema`."""
+    def append(
+        self, rows: DataFrame, stamp: Stamp = Stamp(), evolve_schema: bool = False, not_null: Sequence[str] = ()
+    ) -> Commit:
+        """Add rows, leaving earlier files as they are. New or wider columns need `evolve_schema`.
+
+        If the write meets a null in a column of `not_null`, it is discarded and `NullKeys` is raised.
+        """
         if self.has_applied(stamp):
             return self.resolve()
         started, base = time.monotonic(), self._base()
         schema = reconcile(base.schema, rows.schema, evolve_schema or base.version < 0)
-        written, count = self._write_counted(self.arranged(conform(rows, schema)))
+        written, count = self._write_counted(self.arranged(conform(rows, schema)), not_null=not_null)
         stats = _stats(started, written, inserted=count)
         return self._commit(base, "append", stamp, stats, schema=schema, segments=base.segments + written)
 
@@ -281,7 +286,7 @@ class VersionedTable:
             written = self._write_files(tagged.where(f"{HOLDER} <> 'departed'").drop(CHANGE_TYPE), layout)
         counts = seen.get
         if written and not layout and not any(counts.values()):
-            self.storage.delete_own(f"data/{WRITE_ID}={written[0].values[WRITE_ID]}")
+            self._discard(written)
             kept, written = base.segments, ()
         added = tuple(segment for segment in written if segment.values[HOLDS] != "departed")
         return self._commit(
@@ -324,13 +329,25 @@ class VersionedTable:
             return base.row_count
         return self.scan(dropped, base.schema).count() if dropped else 0
 
-    def _write_counted(self, rows: DataFrame, layout: str = "") -> tuple[tuple[Segment, ...], int]:
+    def _write_counted(
+        self, rows: DataFrame, layout: str = "", not_null: Sequence[str] = ()
+    ) -> tuple[tuple[Segment, ...], int]:
         if not rows.columns:
             return (), 0
         # Observed in the writing stage, where Spark counts a retried task only once.
-        seen = Observation()
-        written = self._write_files(rows.observe(seen, F.expr("count(*) AS row_count")), layout)
-        return written, seen.get["row_count"]
+        seen, counters = Observation(), [F.expr("count(*) AS row_count")]
+        if not_null:
+            counters.append(F.count_if(~all_present(not_null)).alias("incomplete"))
+        written = self._write_files(rows.observe(seen, *counters), layout)
+        counts = seen.get
+        if counts.get("incomplete"):
+            self._discard(written)
+            raise NullKeys(f"{counts['incomplete']} rows have a null in {list(not_null)}")
+        return written, counts["row_count"]
+
+    def _discard(self, written: Sequence[Segment]) -> None:
+        """Remove the folder of a write that this object has just made and won't commit."""
+        self.storage.delete_own(f"data/{WRITE_ID}={written[0].values[WRITE_ID]}")
 
     def _write_files(self, rows: DataFrame, layout: str) -> tuple[Segment, ...]:
         folder, levels = self.storage.new_folder(f"data/{WRITE_ID}=w"), (TASK_GROUP, *self.partition_by)

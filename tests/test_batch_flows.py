@@ -59,13 +59,13 @@ def test_write_statistics_count_the_keys_of_each_load(spark, odd_dir):
     )
 
 
-def test_write_statistics_read_a_load_once_for_both_its_merges(spark, odd_dir, monkeypatch):
-    first, *later = trade_loads(spark, odd_dir)
-    counted = [counting_reads(load.rows) for load in later]
-    loads = [first, *(Load(rows, load.stamp) for load, (rows, _) in zip(later, counted))]
+def test_write_statistics_read_each_load_once(spark, odd_dir, monkeypatch):
+    given = trade_loads(spark, odd_dir)
+    counted = [counting_reads(load.rows) for load in given]
+    loads = [Load(rows, load.stamp) for load, (rows, _) in zip(given, counted)]
     monkeypatch.setattr(merges, "trade_loads", lambda *_: loads)
     assert merges.merge_write_stats(spark, odd_dir).count() == 5
-    assert [read.value for _, read in counted] == [load.rows.count() for load in later]
+    assert [read.value for _, read in counted] == [load.rows.count() for load in given]
 
 
 def test_the_trade_layers_take_loads_in_any_order_and_again(spark, odd_dir, tmp_path):

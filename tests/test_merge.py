@@ -82,6 +82,27 @@ def test_replaying_a_load_changes_no_row(spark, new_table, strategy):
     assert_rows(table.read(1), stored.values())
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_the_load_that_creates_a_table_is_read_once(spark, new_table, null_safe):
+    spec = replace(UPSERT, null_safe=null_safe)
+    for load in (random_loads(null_safe)[0] * 2, []):
+        table, stored = new_table("part"), {}
+        rows, read = counting_reads(frame(spark, SCHEMA, load))
+        commit = merge_into(table, rows, spec)
+        merge_by_hand(stored, load, spec)
+        assert (read.value, commit.operation, commit.row_count) == (len(load), "create", len(stored))
+        assert_rows(table.read(), stored.values())
+
+
+@pytest.mark.parametrize("spec", [UPSERT, SPECS["update_only"], SPECS["delete_when"], MergeSpec(UPSERT.keys)])
+@pytest.mark.parametrize("key", [(None, "a"), (1, None)])
+def test_a_first_load_with_null_keys_leaves_neither_a_table_nor_files(spark, new_table, spec, key):
+    table, load = new_table("part"), [(1, "", 0, "x", 1), (*key, 1, "x", 1), (*key, 2, "gone", 1)]
+    with pytest.raises(NullKeys, match="2 source rows"):
+        merge_into(table, frame(spark, SCHEMA, load), spec)
+    assert not table.exists() and not data_files(table)
+
+
 def test_a_prepared_load_with_copies_and_null_keys_is_read_once_for_all_its_merges(spark, new_table, strategy):
     table, stored, spec = new_table("part"), {}, SPECS["null_safe"]
     first, second = random_loads(null_keys=True)
